@@ -1,5 +1,6 @@
 """Time stamps. Everything here works in UTC, whatever the session's time zone."""
 
+import re
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -10,23 +11,23 @@ from thermospell.functions.months import year_of_code
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The stamp formats that stations have used over the years, as (length, shape).
+# The stamp formats that stations have used over the years.
 STAMP_FORMATS = {
-    "long_year": (19, r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"),
-    "short_year": (17, r"\A\d\d-\d\d-\d\d \d\d:\d\d:\d\d"),
-    "compact": (14, r"\A(?!0000)\d{14}"),
+    "long_year": "yyyy-MM-dd HH:mm:ss",
+    "short_year": "yy-MM-dd HH:mm:ss",
+    "compact": "yyyyMMddHHmmss",
 }
 
 
 def has_format(text: Column, stamp_format: str) -> Column:
-    """Whether the trimmed text has the shape of one of ``STAMP_FORMATS``, digit for digit."""
-    length, shape = STAMP_FORMATS[stamp_format]
-    stamp = F.trim(text)
-    return (F.octet_length(stamp) == length) & stamp.rlike(shape)
+    """Whether the trimmed text has the shape of one of ``STAMP_FORMATS``, digit for digit. No year is 0000."""
+    pattern, stamp = STAMP_FORMATS[stamp_format], F.trim(text)
+    shape = re.sub("[a-zA-Z]", "[0-9]", pattern.replace("yyyy", "(?!0000)yyyy"))
+    return (F.octet_length(stamp) == len(pattern)) & stamp.rlike(f"^{shape}")
 
 
 def parse_stamp(text: Column, file_month: Column) -> Column:
-    """The instant that a stamp in any known format names, or null if it names none.
+    """The instant that a stamp names, if it matches a known format digit for digit; otherwise null.
 
     A two-digit year is the one nearest to the year of ``file_month`` (YYYYMM), the earlier on a tie, so
     '00-01-01' in the file of December 1999 is in 2000. Stamps are respelled as ISO text and cast, which
@@ -34,7 +35,6 @@ def parse_stamp(text: Column, file_month: Column) -> Column:
     """
     stamp = F.trim(text)
     century = F.floor((year_of_code(file_month) + 49 - stamp.substr(1, 2).try_cast("int")) / 100)
-    with_century = F.when(century.between(1, 99), F.concat(F.lpad(century.cast("string"), 2, "0"), stamp))
     with_separators = F.concat_ws(
         " ",
         F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2)),
@@ -42,10 +42,12 @@ def parse_stamp(text: Column, file_month: Column) -> Column:
     )
     iso_text = (
         F.when(has_format(text, "long_year"), stamp)
-        .when(has_format(text, "short_year"), with_century)
+        .when(has_format(text, "short_year"), F.concat(century.cast("string"), stamp))
         .when(has_format(text, "compact"), with_separators)
     )
-    return F.concat(iso_text, F.lit("Z")).try_cast("timestamp")
+    # Looking up a zone costs as much as the rest of the cast, so it is only named where it matters.
+    zone = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
+    return F.concat(iso_text, zone).try_cast("timestamp")
 
 
 def utc_date(instant: Column) -> Column:

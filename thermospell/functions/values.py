@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stricter than Spark's cast, which also takes 'NaN', '1f' and hexadecimal numbers.
-_DECIMAL_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+# Spark's cast also takes 'NaN', '1f', tabs and hexadecimal numbers; within these characters it is strict.
+_DECIMAL_CHARACTERS = r"\A[-+.0-9eE ]++\z"
 
 
 def null_if_empty(text: Column) -> Column:
@@ -26,10 +26,14 @@ def finite(number: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The finite decimal number that the text spells, spaces around it ignored; otherwise null."""
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # Unlike ``finite``, nullif evaluates its argument only once.
+    return F.nullif(F.nullif(_as_double(text), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_unreadable_number(text: Column) -> Column:
     """Whether something was written that is no finite decimal number."""
-    return ~is_blank(text) & decimal_number(text).isNull()
+    return ~is_blank(text) & ~(F.abs(_as_double(text)) < math.inf).eqNullSafe(True)
+
+
+def _as_double(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))

@@ -35,12 +35,12 @@ def find_level_shifts(maxima: DataFrame, sites: SiteMap) -> DataFrame:
     )
     # Whole tenths, as the reports have: many equal values are what keeps a crowded site's pool small.
     change = F.rint((F.col("daily_max") - a_year_ago) * 10) / 10
-    changes = maxima.select(*DAY_KEY, change.alias("change")).dropna()
+    changes = maxima.select(*DAY_KEY, change.alias("value")).dropna()
 
-    own, lower, upper = F.col("change"), F.col("lower_middle"), F.col("upper_middle")
+    own, lower, upper = F.col("value"), F.col("lower_middle"), F.col("upper_middle")
     remainder = own - (lower + upper) / 2
     beyond_both = own - F.greatest(lower, F.least(upper, own))
-    remainders = with_neighbour_middles(changes, "change", sites, MIN_WITNESSES).select(
+    remainders = with_neighbour_middles(changes, sites, MIN_WITNESSES).select(
         "station",
         F.unix_date("obs_date").alias("day"),
         remainder.alias("remainder"),

@@ -1,5 +1,8 @@
 """Climate zones: stations grouped by the shape of their year."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,7 +13,8 @@ from thermospell.sources.storage import checkpoint
 MONTHS = 12
 MIN_VALUES_PER_MONTH = 20
 ZONES = 4
-RESTARTS = 5
+RESTARTS = 6
+MAX_ITERATIONS = 200
 
 
 def seasonal_profiles(maxima: DataFrame) -> DataFrame:
@@ -26,22 +30,15 @@ def seasonal_profiles(maxima: DataFrame) -> DataFrame:
 
 
 def assign_zones(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
-    """Cluster the profiles by k-means, keeping the best of several seeded starts.
-
-    Zones are numbered from the coolest up. ``distance`` is from a profile to the mean of its zone.
-    """
-    profiles = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
-    if profiles.isEmpty():
-        clustered = profiles.withColumn("cluster", F.lit(0))
-    else:
-        starts = (KMeans(k=zones, seed=seed, maxIter=200, predictionCol="cluster") for seed in range(RESTARTS))
-        best = min((start.fit(profiles) for start in starts), key=lambda model: model.summary.trainingCost)
-        clustered = best.transform(profiles)
-
+    """Each station's ``zone``, numbered from the coolest up, and its ``distance`` from that zone's mean profile."""
+    clustered = _cluster(checkpoint(profiles.withColumn("features", array_to_vector("profile"))), zones)
     centre = F.array(*[F.avg(F.col("profile")[month]) for month in range(MONTHS)])
-    centres = sorted(clustered.groupBy("cluster").agg(centre.alias("centre")).collect(), key=lambda row: sum(row.centre))
-    zone = F.array_position(F.lit([row.cluster for row in centres]).cast("array<int>"), F.col("cluster")).cast("int")
-    own_centre = F.element_at(F.lit([row.centre for row in centres]).cast("array<array<double>>"), zone)
+    centres = clustered.groupBy("cluster").agg(centre.alias("centre")).collect()
+    centres.sort(key=lambda row: (sum(row.centre), row.centre))
+
+    clusters = F.lit([row.cluster for row in centres]).cast("array<int>")
+    zone = F.array_position(clusters, F.col("cluster")).cast("int")
+    own_centre = F.get(F.lit([row.centre for row in centres]).cast("array<array<double>>"), zone - 1)
     return clustered.select(
         "station",
         zone.alias("zone"),
@@ -50,5 +47,17 @@ def assign_zones(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
     )
 
 
+def _cluster(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Add ``cluster`` from the best of several seeded k-means runs, as one run may stop at a poor split."""
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0))
+    # With one seeding step per cluster, even a handful of very unevenly spaced profiles gets enough seeds.
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    fit = inheritable_thread_target(profiles.sparkSession)(lambda seed: kmeans.fit(profiles, {kmeans.seed: seed}))
+    with ThreadPoolExecutor(RESTARTS) as pool:
+        best = min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles)
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -10,7 +10,8 @@ from thermospell.operators.fixed_width import READING_FIELDS, Archive, first_occ
 
 def header_fields(lines: DataFrame) -> DataFrame:
     """One row per header line and field, with the field's order, name, position and width."""
-    fields = headers(lines).select("file_name", "line_no", F.posexplode("layout").alias("index", "field"))
+    # A plain explode makes Catalyst infer a filter that would work out a layout for every line of the archive.
+    fields = headers(lines).select("*", F.posexplode_outer("layout").alias("index", "field"))
     return fields.select(
         "file_name",
         "line_no",

@@ -29,14 +29,17 @@ _TO_END_OF_LINE = 2**30
 def header_layout(header: Column) -> Column:
     """A header's fields as an array of ``name``, ``start`` (from 0) and ``width`` (null for the last)."""
     cells = F.regexp_extract_all(F.rtrim(header, F.lit(WHITE_SPACE)), F.lit(r"(?:\A# )?[^ ]+ *"), 0)
-    return F.transform(
-        cells,
-        lambda cell, index: F.struct(
-            F.trim(F.when(index == 0, F.substr(cell, F.lit(2))).otherwise(cell)).alias("name"),
-            F.length(F.array_join(F.slice(cells, 1, index), "")).alias("start"),
-            F.when(index < F.size(cells) - 1, F.length(cell)).alias("width"),
-        ),
-    )
+
+    def add_field(fields: Column, cell: Column) -> Column:
+        previous = F.try_element_at(fields, F.lit(-1))
+        field = F.struct(
+            F.substring_index(F.rtrim(cell), " ", -1).alias("name"),
+            F.zeroifnull(previous["start"] + previous["width"]).alias("start"),
+            F.when(cell.endswith(" "), F.length(cell)).alias("width"),
+        )
+        return F.concat(fields, F.array(field))
+
+    return F.aggregate(cells, F.array().cast("array<struct<name: string, start: int, width: int>>"), add_field)
 
 
 def headers(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermospell.operators.daily import DAY_KEY
@@ -16,54 +19,80 @@ MIN_SHARED_DATES = 30
 FIRST_SEARCH_DEPTH = 8
 
 _SITE_DAY = ["site", "obs_date"]
+_MIDDLES = "site string, obs_date date, value double, neighbours bigint, lower_middle double, upper_middle double"
 
 
-def with_neighbour_middles(series: DataFrame, column: str, sites: SiteMap, min_neighbours: int) -> DataFrame:
-    """The rows of a daily ``series`` that have enough ``neighbours``, with the middle of their values.
+def with_neighbour_middles(series: DataFrame, sites: SiteMap, min_neighbours: int) -> DataFrame:
+    """The rows of ``station``, ``obs_date`` and ``value`` that have enough neighbours, and what those say.
 
-    ``lower_middle`` and ``upper_middle`` are the two middle values of ``column`` among the other stations in
-    reach on that date; they are equal for an odd number. All stations of a site see the same pool apart from
-    themselves. So the pool is built once per site and date, from counts of equal values, and each station
-    then takes its own value out of it.
+    ``neighbours`` counts the other stations in reach with a value on that date. ``lower_middle`` and
+    ``upper_middle`` are their two middle values, which are equal for an odd number.
+
+    All stations of a site see the same pool apart from themselves, so pools are built per site, from counts
+    of equal values. A site's year travels to its neighbours as one row, and only to those with data in it.
     """
-    value, neighbours = F.col(column), F.col("neighbours")
-    placed = series.join(sites.members, "station")
-    tallies = placed.groupBy(F.col("site").alias("near_site"), "obs_date", value).count()
-    ascending = Window.partitionBy(*_SITE_DAY).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pools = tallies.join(sites.links, "near_site").select(
-        *_SITE_DAY,
-        value,
-        F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, 0)).alias("rank"),
-        (F.sum("count").over(whole) - 1).alias("neighbours"),
+    years = checkpoint(_pack_years(series, sites))
+    tallies = (
+        _unpack_years(years)
+        .groupBy(*_SITE_DAY, "value")
+        .count()
+        .groupBy(F.col("site").alias("near_site"), F.year("obs_date").alias("year"))
+        .agg(F.collect_list(F.struct("obs_date", "value", "count")).alias("tallies"))
     )
-    around_middle = [
-        F.min(F.when(F.col("rank") >= F.floor((neighbours + 1) / 2) + step, value)) for step in range(3)
-    ]
+    wanted = sites.links.join(years.select("site", "year").distinct().hint("shuffle_hash"), "site")
     middles = (
-        pools.where(neighbours >= min_neighbours)
-        .groupBy(*_SITE_DAY, neighbours)
-        .agg(F.array(*around_middle).alias("middle"))
+        tallies.join(wanted.hint("shuffle_hash"), ["near_site", "year"])
+        .select("site", "year", (F.col("site") == F.col("near_site")).alias("is_own"), "tallies")
+        .groupBy("site", "year")
+        .applyInArrow(lambda pool: _middles(pool, min_neighbours), _MIDDLES)
     )
+    return _unpack_years(years).join(middles.hint("merge"), [*_SITE_DAY, "value"]).drop("site")
+
+
+def _pack_years(series: DataFrame, sites: SiteMap) -> DataFrame:
+    """One row per placed station and year, with ``values`` as a map from date to value."""
+    values = F.map_from_entries(F.collect_list(F.struct("obs_date", "value")))
+    years = series.groupBy("station", F.year("obs_date").alias("year")).agg(values.alias("values"))
+    return years.join(sites.members.hint("shuffle_hash"), "station")
+
+
+def _unpack_years(years: DataFrame) -> DataFrame:
+    return years.select("station", "site", F.explode("values").alias("obs_date", "value"))
+
 
-    def without_own(index: int) -> Column:
-        middle = F.col("middle")
-        return F.when(middle[index] < value, middle[index]).otherwise(middle[index + 1])
+def _middles(pool: pa.Table, min_neighbours: int) -> pa.Table:
+    """Sort one site's year by date and value, and read the middle ranks off the running count."""
+    is_own = np.repeat(pool["is_own"].to_numpy(), pc.list_value_length(pool["tallies"]).to_numpy())
+    dates, values, counts = (field.to_numpy() for field in pc.list_flatten(pool["tallies"]).flatten())
+    order = np.lexsort((values, dates))
+    dates, values, own = dates[order], values[order], np.flatnonzero(is_own[order])
+    ranks_before = np.concatenate([[0], counts[order].cumsum()])
 
-    return placed.join(middles.hint("shuffle_hash"), _SITE_DAY).select(
-        *series.columns,
-        neighbours,
-        without_own(0).alias("lower_middle"),
-        F.when(neighbours % 2 == 1, without_own(0)).otherwise(without_own(1)).alias("upper_middle"),
+    first, last = (ranks_before[np.searchsorted(dates, dates[own], side)] for side in ("left", "right"))
+    enough = last - first - 1 >= min_neighbours
+    own, first, neighbours = own[enough], first[enough], (last - first - 1)[enough]
+
+    def without_own(rank: np.ndarray) -> np.ndarray:
+        return values[np.searchsorted(ranks_before, rank + (rank > ranks_before[own])) - 1]
+
+    return pa.table(
+        {
+            "site": pa.repeat(pool["site"][0], len(own)),
+            "obs_date": dates[own],
+            "value": values[own],
+            "neighbours": neighbours,
+            "lower_middle": without_own(first + (neighbours + 1) // 2),
+            "upper_middle": without_own(first + neighbours // 2 + 1),
+        }
     )
 
 
 def disagreeing_maxima(maxima: DataFrame, sites: SiteMap, max_deviation: float = MAX_DEVIATION) -> DataFrame:
     """Maxima that are further than ``max_deviation`` from the median of at least three neighbours."""
+    compared = with_neighbour_middles(maxima.withColumnRenamed("daily_max", "value"), sites, MIN_NEIGHBOURS)
     median = (F.col("lower_middle") + F.col("upper_middle")) / 2
     return (
-        with_neighbour_middles(maxima, "daily_max", sites, MIN_NEIGHBOURS)
-        .select(*DAY_KEY, "daily_max", "neighbours", median.alias("neighbour_median"))
+        compared.select(*DAY_KEY, F.col("value").alias("daily_max"), "neighbours", median.alias("neighbour_median"))
         .withColumn("deviation", F.round(F.col("daily_max") - F.col("neighbour_median"), 3))
         .where(F.abs("deviation") > max_deviation)
     )
@@ -77,18 +106,15 @@ def fill_gaps(maxima: DataFrame, sites: SiteMap, depth: int = FIRST_SEARCH_DEPTH
     Gaps for which a station beyond those could still matter are searched again four times as deep, so the
     result is exact without comparing all stations of a crowded site with each other.
     """
-    values = maxima.join(sites.members, "station")
     years = checkpoint(
-        values.groupBy("station", "site", F.year("obs_date").alias("year")).agg(
-            F.map_from_entries(F.collect_list(F.struct("obs_date", "daily_max"))).alias("series")
-        )
-        .withColumn("dates", F.sum(F.size("series")).over(Window.partitionBy("station")))
+        _pack_years(maxima.withColumnRenamed("daily_max", "value"), sites)
+        .withColumn("dates", F.sum(F.size("values")).over(Window.partitionBy("station")))
         .where(F.col("dates") >= MIN_SHARED_DATES)
     )
-    values = years.select("station", "site", F.explode("series").alias("obs_date", "daily_max"))
-    gaps, estimates = _gaps(values), []
+    links = sites.links.join(years.select(F.col("site").alias("near_site")).distinct(), "near_site", "semi")
+    gaps, estimates = _gaps(years), []
     while True:
-        attempt = checkpoint(_estimate(gaps, values, years, sites.links, depth))
+        attempt = checkpoint(_estimate(gaps, years, links, depth))
         estimates.append(attempt.where("settled"))
         gaps = attempt.where(~F.col("settled")).select("station", *_SITE_DAY)
         if gaps.isEmpty():
@@ -96,25 +122,25 @@ def fill_gaps(maxima: DataFrame, sites: SiteMap, depth: int = FIRST_SEARCH_DEPTH
         depth *= 4
 
 
-def _gaps(values: DataFrame) -> DataFrame:
-    next_date = F.lead("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
-    missing = F.sequence(F.date_add("obs_date", 1), F.date_sub("next_date", 1))
-    return (
-        values.withColumn("next_date", next_date)
-        .where(F.datediff("next_date", "obs_date") > 1)
-        .select("station", "site", F.explode(missing).alias("obs_date"))
-    )
+def _gaps(years: DataFrame) -> DataFrame:
+    dates = F.map_keys("values")
+    next_start = F.lead(F.array_min(dates)).over(Window.partitionBy("station").orderBy("year"))
+    missing = F.array_except(F.sequence(F.array_min(dates), "until"), dates)
+    spans = years.withColumn("until", F.coalesce(F.date_sub(next_start, 1), F.array_max(dates)))
+    return spans.select("station", "site", F.explode(missing).alias("obs_date"))
 
 
-def _estimate(gaps: DataFrame, values: DataFrame, years: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+def _estimate(gaps: DataFrame, years: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     """Estimates from the first ``depth`` stations of each site. The next one stands in for all the rest."""
     place = F.row_number().over(Window.partitionBy(*_SITE_DAY).orderBy("station"))
     on_offer = (
-        values.withColumn("place", place)
+        _unpack_years(years)
+        .withColumn("place", place)
         .where(F.col("place") <= depth + 1)
         .withColumnsRenamed({"station": "donor", "site": "near_site"})
     )
-    offers = checkpoint(gaps.join(links, "site").hint("shuffle_hash").join(on_offer, ["near_site", "obs_date"]))
+    asked = gaps.join(links.hint("shuffle_hash"), "site")
+    offers = checkpoint(asked.join(on_offer.hint("merge"), ["near_site", "obs_date"]))
     offsets = _offsets(offers.select("station", "donor").distinct(), years)
 
     untried = F.col("place") > depth
@@ -128,7 +154,7 @@ def _estimate(gaps: DataFrame, values: DataFrame, years: DataFrame, links: DataF
         .agg(
             F.count("*").cast("int").alias("donors"),
             F.min_by("donor", "choice").alias("nearest_donor"),
-            F.avg(F.col("daily_max") + F.col("offset")).alias("estimated_max"),
+            F.avg(F.col("value") + F.col("offset")).alias("estimated_max"),
             (~F.bool_or(untried)).alias("settled"),
         )
     )
@@ -136,9 +162,9 @@ def _estimate(gaps: DataFrame, values: DataFrame, years: DataFrame, links: DataF
 
 def _offsets(pairs: DataFrame, years: DataFrame) -> DataFrame:
     """The mean of station minus donor, for pairs that share enough dates. Series travel a year to a row."""
-    own = years.select("station", "year", "series")
-    theirs = years.select(F.col("station").alias("donor"), "year", F.col("series").alias("donor_series"))
-    differences = F.map_values(F.map_zip_with("series", "donor_series", lambda _, mine, other: mine - other))
+    own = years.select("station", "year", "values")
+    theirs = years.select(F.col("station").alias("donor"), "year", F.col("values").alias("donor_values"))
+    differences = F.map_values(F.map_zip_with("values", "donor_values", lambda _, mine, other: mine - other))
     return (
         own.join(pairs.hint("shuffle_hash"), "station")
         .join(theirs.hint("shuffle_hash"), ["donor", "year"])

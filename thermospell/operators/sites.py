@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from thermospell.functions.geo import great_circle_km, grid_cell
 from thermospell.functions.values import finite
-from thermospell.operators.joins import sized_for_join
-from thermospell.sources.storage import checkpoint
 
 NEIGHBOUR_RADIUS_KM = 30.0
 
+_SPOT = ("latitude", "longitude")
+
 
 class SiteMap(NamedTuple):
-    """``members`` (station, site) and ``links`` (site, near_site, distance_km), both ready to be joined.
+    """``members`` (station, site) and ``links`` (site, near_site, distance_km).
 
     Links go both ways, and every site is linked to itself.
     """
@@ -34,22 +34,20 @@ def map_sites(stations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Si
     Distances are measured only between sites in touching grid cells, so the work grows with the number of
     sites and not with its square.
     """
-    spot = ["latitude", "longitude"]
-    placed = stations.select("station", *[finite(F.col(name)).alias(name) for name in spot]).dropna()
-    # The checkpoint fixes the generated ids, which could come out differently if a task ran again.
-    sites = checkpoint(placed.select(*spot).distinct().withColumn("site", F.monotonically_increasing_id()))
-
-    cell = grid_cell(F.col("latitude"), F.col("longitude"), radius_km)
+    latitude, longitude = (F.col(name) for name in _SPOT)
+    placed = stations.where(finite(latitude).isNotNull() & finite(longitude).isNotNull()).withColumn(
+        "site", F.concat_ws(",", latitude, longitude)
+    )
+    sites = placed.select("site", *_SPOT, F.array(*grid_cell(latitude, longitude, radius_km)).alias("cell")).distinct()
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3)])
     searching = sites.withColumn("step", F.explode(steps)).withColumn(
-        "cell", F.array(*[index + F.col("step")[axis] for axis, index in enumerate(cell)])
+        "near_cell", F.zip_with("cell", "step", lambda index, step: index + step)
     )
-    found = sites.select(F.array(*cell).alias("cell"), *[F.col(name).alias(f"near_{name}") for name in sites.columns])
-    distance = great_circle_km(*[F.col(name) for name in (*spot, "near_latitude", "near_longitude")])
+    found = sites.toDF(*[f"near_{name}" for name in sites.columns])
+    distance = great_circle_km(latitude, longitude, F.col("near_latitude"), F.col("near_longitude"))
     links = (
-        searching.join(found.hint("shuffle_hash"), "cell")
+        searching.join(found.hint("shuffle_hash"), "near_cell")
         .select("site", "near_site", distance.alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )
-    members = placed.join(sites.hint("shuffle_hash"), spot).select("station", "site")
-    return SiteMap(sized_for_join(members), sized_for_join(links))
+    return SiteMap(placed.select("station", "site"), links)

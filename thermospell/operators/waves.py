@@ -7,7 +7,7 @@ applied in one pass, with one shuffle of the qualifying days only.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermospell.operators.rules import HEATWAVE, STANDARD_RULES, WaveRule
@@ -24,9 +24,8 @@ WAVE_SCHEMA = (
 
 def per_rule(rules: Sequence[WaveRule], value: Callable[[WaveRule], float]) -> Column:
     """The ``value`` of the rule that a row's ``wave_type`` names."""
-    return F.create_map(*[F.lit(item) for rule in rules for item in (rule.name, value(rule))])[
-        F.col("wave_type")
-    ]
+    names = F.lit([rule.name for rule in rules]).cast("array<string>")
+    return F.map_from_arrays(names, F.lit([value(rule) for rule in rules]))[F.col("wave_type")]
 
 
 def is_wave(rules: Sequence[WaveRule], duration: Column, special_days: Column) -> Column:
@@ -132,7 +131,7 @@ def dates_of_run() -> Column:
     return F.explode(F.sequence("from_date", "to_date")).alias("obs_date")
 
 
-def _spell_window():
+def _spell_window() -> WindowSpec:
     return Window.partitionBy("station", "wave_type", "run_id").orderBy("obs_date")
 
 

@@ -1,4 +1,4 @@
-"""Jobs over bundles: rows of ``bundle`` and ``payload``. Both list unreadable bundles in a side output."""
+"""Jobs over bundles: rows of ``bundle`` and ``payload``. All list unreadable bundles in a side output."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def extract_months(bundles: DataFrame, months: MonthRange, output: str) -> DataF
 
     Values stay as they were written. A rerun replaces the months that it extracts and keeps the others.
     """
-    rows = _bundle_rows(bundles, months, output)
+    rows = bundle_rows(bundles, months, output)
     bundle = F.regexp_extract("file_name", r"(?s)(.*)/", 1).cast(bundles.schema["bundle"].dataType)
     landed = rows.select(bundle.alias("bundle"), "file_month", "line_no", *EXTRACT_FIELDS.values())
     return write_monthly_csv(landed, f"{output}/months")
@@ -34,10 +34,11 @@ def extract_months(bundles: DataFrame, months: MonthRange, output: str) -> DataF
 
 def waves_in_bundles(bundles: DataFrame, output: str) -> DataFrame:
     """The waves of every station, over all months of all bundles together."""
-    return find_waves(days_from_readings(clean_readings(_bundle_rows(bundles, None, output))))
+    return find_waves(days_from_readings(clean_readings(bundle_rows(bundles, None, output))))
 
 
-def _bundle_rows(bundles: DataFrame, months: MonthRange | None, output: str) -> DataFrame:
+def bundle_rows(bundles: DataFrame, months: MonthRange | None, output: str) -> DataFrame:
+    """The data lines of ``months`` (or all) as text rows. Unreadable bundles go to ``output/unreadable``."""
     unpacked = unpack_bundles(bundles, months)
     write_table(unpacked.unreadable, output, "unreadable")
     archive = Archive(unpacked.lines)

@@ -1,8 +1,10 @@
 """The full refresh: raw, clean, daily and wave tables from the archive, resumable after a stop."""
 
 import logging
+from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.operators.archive_audit import file_verdicts
@@ -40,10 +42,11 @@ class MedallionRefresh:
     the first unfinished one on, so it can be repeated after any stop. Use a new folder for a new refresh.
     """
 
-    def __init__(self, lines: DataFrame, folder: str):
-        self._spark = lines.sparkSession
-        self._archive = Archive(lines)
+    def __init__(self, spark: SparkSession, folder: str, read_lines: Callable[[], DataFrame]):
+        """``read_lines`` gives the archive's numbered lines. It is not called if the raw layers are finished."""
+        self._spark = spark
         self._folder = folder
+        self._read_lines = read_lines
 
     def run(self) -> DataFrame:
         """Build what is missing and return the stored wave table."""
@@ -61,6 +64,10 @@ class MedallionRefresh:
         """A stored layer."""
         return self._spark.read.schema(LAYERS[layer]).parquet(f"{self._folder}/{layer}")
 
+    @cached_property
+    def _archive(self) -> Archive:
+        return Archive(self._read_lines())
+
     def _build(self, layer: str) -> DataFrame:
         match layer:
             case "raw":

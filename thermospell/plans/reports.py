@@ -13,6 +13,7 @@ from thermospell.operators.display import display_form, report_table, with_label
 from thermospell.operators.fixed_width import Archive
 from thermospell.operators.rules import STANDARD_RULES, WaveRule
 from thermospell.operators.waves import find_waves
+from thermospell.plans.bundles import bundle_rows
 from thermospell.sources.month_tables import month_writer, read_months
 from thermospell.sources.raw_store import RawStore
 from thermospell.sources.storage import checkpoint
@@ -49,6 +50,14 @@ def archive_report(
     return report_table(checkpoint(station_waves(store.readings(months), station, [rule])), rule.name)
 
 
+def bundle_report(
+    bundles: DataFrame, rule: WaveRule, months: MonthRange, output: str, station: str = DEFAULT_STATION
+) -> DataFrame:
+    """The table of ``archive_report``, straight from packed bundles; see ``bundle_rows`` for ``output``."""
+    landed = bundle_rows(bundles, months, output)
+    return report_table(checkpoint(station_waves(landed, station, [rule])), rule.name)
+
+
 def show_report(report: DataFrame, rule: WaveRule) -> None:
     """Print the number of waves and all of them as a labelled table."""
     count = report.count()

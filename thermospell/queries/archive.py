@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from thermospell.functions.months import MonthRange
 from thermospell.operators import archive_audit
 from thermospell.operators.deliveries import classify_files
-from thermospell.operators.fixed_width import Archive
 from thermospell.plans.bundles import extract_months
 from thermospell.plans.medallion import MedallionRefresh
+from thermospell.queries.inputs import read_archive, read_bundles
 from thermospell.queries.shared_sql import PARSED_ARCHIVE, WAVES_FROM_LANDED
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
 from thermospell.sources.storage import scratch_folder
@@ -19,10 +19,6 @@ EXTRACTED_MONTHS = MonthRange(199912, 200208)
 LAST_MIGRATED_MONTH = 200112
 
 
-def _archive(spark: SparkSession, data_dir: str) -> Archive:
-    return Archive(read_table(spark, data_dir, "archive_lines"))
-
-
 def _row_counts(store: RawStore, name: str) -> DataFrame:
     return store.rows().groupBy(*MONTH_KEY).agg(F.count("*").alias(name))
 
@@ -48,7 +44,7 @@ HEADER_LAYOUTS_SQL = f"WITH {PARSED_ARCHIVE} SELECT * RENAME (header_no AS line_
 
 def fixed_width_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamp, station and temperatures of every data line, as text, whatever its file's layout."""
-    return _archive(spark, data_dir).rows()
+    return read_archive(spark, data_dir).rows()
 
 
 FIXED_WIDTH_PARSE_SQL = f"WITH {PARSED_ARCHIVE} FROM parsed"
@@ -56,7 +52,7 @@ FIXED_WIDTH_PARSE_SQL = f"WITH {PARSED_ARCHIVE} FROM parsed"
 
 def archive_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's lines by kind, and whether the file can be used as it is."""
-    return archive_audit.audit_lines(_archive(spark, data_dir))
+    return archive_audit.audit_lines(read_archive(spark, data_dir))
 
 
 ARCHIVE_LINE_AUDIT_SQL = rf"""WITH {PARSED_ARCHIVE},
@@ -104,7 +100,7 @@ FROM steps WHERE names <> old_names OR starts <> old_starts"""
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that should be requested again from each network, and why."""
-    return archive_audit.delivery_holes(_archive(spark, data_dir))
+    return archive_audit.delivery_holes(read_archive(spark, data_dir))
 
 
 MISSING_MONTHS_SQL = f"""WITH {PARSED_ARCHIVE},
@@ -119,7 +115,7 @@ WHERE file_month % 100 BETWEEN 1 AND 12 AND coalesce(station_count, 0) = 0"""
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate all current files into the raw table, and take a census of its fields."""
-    archive, store = _archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
+    archive, store = read_archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
     store.add_newer(archive, archive.current_files(), "backfill")
     return archive_audit.field_census(store.rows())
 
@@ -133,7 +129,7 @@ def bronze_monthly_ingest(
     spark: SparkSession, data_dir: str, last_migrated: int = LAST_MIGRATED_MONTH
 ) -> DataFrame:
     """What a scheduled run adds to a raw table that holds the first deliveries up to ``last_migrated``."""
-    archive, store = _archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
+    archive, store = read_archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
     migrated = archive.files().where(F.col("is_first") & (F.col("file_month") <= last_migrated))
     store.add_missing(archive, migrated, "setup")
     store.add_missing(archive, archive.current_files(), "scheduled")
@@ -151,7 +147,7 @@ FROM counted_files ANTI JOIN setup USING (network, file_month) WHERE is_current
 
 def bronze_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the redeliveries change in a raw table that holds every month's first delivery."""
-    archive, store = _archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
+    archive, store = read_archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
     store.add_newer(archive, archive.files().where("is_first"), "setup")
     before = _row_counts(store, "rows_before")
     store.add_newer(archive, archive.current_files(), "redelivery")
@@ -178,8 +174,8 @@ WHERE latest.is_current AND earliest.is_first AND latest.row_count > 0"""
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the raw, clean, daily and wave tables of all stations from the archive; return the waves."""
-    lines = read_table(spark, data_dir, "archive_lines")
-    return MedallionRefresh(lines, scratch_folder(spark, "medallion")).run()
+    folder = scratch_folder(spark, "medallion")
+    return MedallionRefresh(spark, folder, lambda: read_table(spark, data_dir, "archive_lines")).run()
 
 
 MEDALLION_REFRESH_SQL = f"""WITH {PARSED_ARCHIVE},
@@ -189,6 +185,5 @@ FROM waves"""
 
 def bundle_extract(spark: SparkSession, data_dir: str, months: MonthRange = EXTRACTED_MONTHS) -> DataFrame:
     """Unpack some months from all uploaded bundles, land them as CSV, and read that back."""
-    bundles = read_table(spark, data_dir, "archive_bundles").withColumnRenamed("bundle_id", "bundle")
-    landed = extract_months(bundles, months, scratch_folder(spark, "extract"))
+    landed = extract_months(read_bundles(spark, data_dir), months, scratch_folder(spark, "extract"))
     return landed.withColumnRenamed("bundle", "bundle_id")

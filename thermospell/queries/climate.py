@@ -11,8 +11,8 @@ from thermospell.models.forecasts import forecast_next_day, warn_of_heatwaves
 from thermospell.models.trend import seasonal_trends
 from thermospell.models.zones import assign_zones, seasonal_profiles
 from thermospell.operators import climatology
+from thermospell.queries.inputs import read_days, read_maxima
 from thermospell.queries.shared_sql import REPORTED_DAYS
-from thermospell.queries.waves import read_days, read_maxima
 from thermospell.sources.tables import read_table
 
 FIRST_FORECAST = date(2003, 1, 1)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermospell.operators import profiles, sensors
-from thermospell.queries.readings import ALL_STATION_WAVES_SQL, read_clean
+from thermospell.queries.inputs import read_clean
+from thermospell.queries.readings import ALL_STATION_WAVES_SQL
 from thermospell.queries.shared_sql import CLEAN_READINGS, WAVES_FROM_DAYS
 from thermospell.sources.tables import read_table
 

@@ -15,6 +15,7 @@ from thermospell.operators.waves import find_waves
 from thermospell.plans import merges
 from thermospell.plans.reports import lake_report, store_readings_by_month
 from thermospell.plans.requests import serve_requests
+from thermospell.queries.inputs import read_clean
 from thermospell.queries.shared_sql import CLEAN_READINGS, DAYS_FROM_CLEAN, WAVES_FROM_DAYS, WAVES_FROM_LANDED
 from thermospell.sources.storage import scratch_folder, write_table
 from thermospell.sources.tables import read_table
@@ -23,11 +24,6 @@ REPORTED_MONTHS = MonthRange(199912, 200207)
 FIRST_MERGED_LOAD = date(2002, 8, 15)
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ``readings``, computed on the fly."""
-    return clean_readings(read_table(spark, data_dir, "readings"))
-
-
 def _loads_split_at(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
     readings, is_earlier = read_clean(spark, data_dir), F.col("loaded_at") < start_of(day)
     return readings.where(is_earlier), readings.where(~is_earlier)

@@ -5,19 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from thermospell.models.homogenization import find_level_shifts, remove_level_shifts
 from thermospell.operators import districts, neighbours
 from thermospell.operators.events import group_into_events
-from thermospell.operators.sites import SiteMap, map_sites
 from thermospell.operators.waves import find_waves
+from thermospell.queries.inputs import read_days, read_maxima, read_sites
 from thermospell.queries.shared_sql import NEARBY_STATIONS, REPORTED_DAYS, REPORTED_WAVES
-from thermospell.queries.waves import read_days, read_maxima
 from thermospell.sources.tables import read_table
 
 
-def read_sites(spark: SparkSession, data_dir: str) -> SiteMap:
-    """The sites of the registered stations that send daily reports."""
-    reporting = read_table(spark, data_dir, "daily_reports").select("station").distinct()
-    return map_sites(read_table(spark, data_dir, "stations").join(reporting, "station", "semi"))
-
-
 def top_waves_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most severe heatwaves and coldwaves of each district."""
     return districts.most_severe_waves(read_days(spark, data_dir), read_table(spark, data_dir, "stations"))

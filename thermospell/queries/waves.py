@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from thermospell.functions.stamps import start_of
 from thermospell.operators import wave_analysis
-from thermospell.operators.daily import daily_maxima, days_from_reports
+from thermospell.operators.daily import days_from_reports
 from thermospell.operators.rules import COLDWAVE, HEATWAVE, rules_from_table
 from thermospell.operators.waves import find_waves, wave_calendar
 from thermospell.plans import merges
+from thermospell.queries.inputs import read_days, read_maxima
 from thermospell.queries.shared_sql import REPORTED_DAYS, REPORTED_WAVES
 from thermospell.sources.exports import EXPORT_OPTIONS, export_waves
 from thermospell.sources.storage import checkpoint, scratch_folder
@@ -23,16 +24,6 @@ SWEPT_LIMITS = (23, 24, 25, 26, 27)
 SWEPT_LENGTHS = (3, 5, 7)
 
 
-def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``daily_reports`` as one row per station and date."""
-    return days_from_reports(read_table(spark, data_dir, "daily_reports"))
-
-
-def read_maxima(spark: SparkSession, data_dir: str, at_least: float | None = None) -> DataFrame:
-    """The maxima of ``read_days``, for the days that have one."""
-    return daily_maxima(read_table(spark, data_dir, "daily_reports"), at_least)
-
-
 def reporting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken stretches of reported days: the spans in which a wave can be seen at all."""
     return wave_analysis.streaks(read_maxima(spark, data_dir))

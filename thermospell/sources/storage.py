@@ -7,6 +7,8 @@ reach, so losing an executor loses nothing that cannot be read or computed again
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,9 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path} was written by another job")
 
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -82,6 +87,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/thermospell/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed again at the end of the block."""
+    folder = scratch_folder(spark, label)
+    location = Location(spark, folder)
+    location.make_folder()
+    try:
+        yield folder
+    finally:
+        location._remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint. Best for small results."""
     context = rows.sparkSession.sparkContext

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from thermospell.operators.joins import lookup_join
-from thermospell.sources.storage import Location, materialize
+from thermospell.sources.storage import Location, scratch_folder, write_table
 
 
 def read_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
     """The numbered lines of the files below ``folder``. Files that miss ``name_glob`` are not opened."""
-    return number_lines(scan_text(spark.read, folder, name_glob), folder)
+    return number_lines(scan_text(spark.read, folder, name_glob), folder, scratch_folder(spark, "text"))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, name_glob: str) -> DataFrame:
@@ -28,14 +28,14 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, name_glob
     )
 
 
-def number_lines(scan: DataFrame, folder: str) -> DataFrame:
+def number_lines(scan: DataFrame, folder: str, staging: str) -> DataFrame:
     """Number the lines of ``scan_text`` within their files, without gathering a file in one task.
 
     Each task counts up through its splits, and a split is then shifted by the lines in the splits before
-    it. The scan is stored first: Spark may cut files differently once the number of executors changes,
-    and the counts would no longer fit.
+    it. The scan is first stored in ``staging``: Spark may cut files differently once the number of executors
+    changes, and the counts would no longer fit a second scan.
     """
-    counted = materialize(scan.withColumn("ordinal", F.monotonically_increasing_id()), "lines")
+    counted = write_table(scan.withColumn("ordinal", F.monotonically_increasing_id()), staging, "lines")
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         counted.groupBy("uri", "split")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thermospell.functions.file_names import month_file_glob
 from thermospell.operators.fixed_width import Archive
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
+from thermospell.sources.storage import temporary_folder
 from thermospell.sources.text_files import number_lines, scan_text
 from thermospell.streaming.job import StreamJob
 
@@ -30,8 +31,9 @@ class ArchiveIngest(StreamJob):
         return scan_text(reader.option("maxFileAge", "36500d"), self._archive_folder, month_file_glob())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        archive = Archive(number_lines(batch, self._archive_folder))
-        self.store.add_newer(archive, archive.current_files(), "stream")
+        with temporary_folder(self._spark, "batch") as staging:
+            archive = Archive(number_lines(batch, self._archive_folder, staging))
+            self.store.add_newer(archive, archive.current_files(), "stream")
 
     def result(self) -> DataFrame:
         """Rows, distinct stations and filled maxima of each stored network and month."""
