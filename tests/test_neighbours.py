@@ -8,7 +8,8 @@ from tests.helpers import assert_matches_sql, assert_rows, days_frame, frame, ro
 from thermospell.models.homogenization import find_level_shifts, remove_level_shifts
 from thermospell.operators.components import connected_components
 from thermospell.operators.events import group_into_events
-from thermospell.operators.neighbours import disagreeing_maxima, fill_gaps
+from thermospell.operators.gap_filling import fill_gaps
+from thermospell.operators.neighbours import disagreeing_maxima
 from thermospell.operators.sites import map_sites
 from thermospell.operators.waves import find_waves
 from thermospell.queries.inputs import read_maxima, read_sites

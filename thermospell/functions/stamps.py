@@ -1,6 +1,5 @@
 """Time stamps. Everything here works in UTC, whatever the session's time zone."""
 
-import re
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -20,34 +19,40 @@ STAMP_FORMATS = {
 
 
 def has_format(text: Column, stamp_format: str) -> Column:
-    """Whether the trimmed text has the shape of one of ``STAMP_FORMATS``, digit for digit. No year is 0000."""
-    pattern, stamp = STAMP_FORMATS[stamp_format], F.trim(text)
-    shape = re.sub("[a-zA-Z]", "[0-9]", pattern.replace("yyyy", "(?!0000)yyyy"))
-    return (F.octet_length(stamp) == len(pattern)) & stamp.rlike(f"^{shape}")
+    """Whether a readable stamp is in this one of the ``STAMP_FORMATS``; their lengths tell them apart."""
+    return F.octet_length(F.trim(text)) == len(STAMP_FORMATS[stamp_format])
 
 
 def parse_stamp(text: Column, file_month: Column) -> Column:
     """The instant that a stamp names, if it matches a known format digit for digit; otherwise null.
 
     A two-digit year is the one nearest to the year of ``file_month`` (YYYYMM), the earlier on a tie, so
-    '00-01-01' in the file of December 1999 is in 2000. Stamps are respelled as ISO text and cast, which
-    is faster than pattern parsing and does not depend on the session's parser policy.
+    '00-01-01' in the file of December 1999 is in 2000. No year is 0000.
+
+    Stamps are respelled in the long format and cast, which is several times faster than pattern parsing and
+    does not depend on the session's parser policy. The cast would also take one-digit fields, fractions and
+    zones, but with the separators in their places and a digit at the end there is no room for those.
     """
-    stamp = F.trim(text)
-    century = F.floor((year_of_code(file_month) + 49 - stamp.substr(1, 2).try_cast("int")) / 100)
-    with_separators = F.concat_ws(
-        " ",
-        F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2)),
-        F.concat_ws(":", stamp.substr(9, 2), stamp.substr(11, 2), stamp.substr(13, 2)),
-    )
-    iso_text = (
+    stamp = _in_long_format(text, file_month)
+    separated = (stamp.substr(5, 1) == b"-") & (stamp.substr(11, 1) == b" ") & (stamp.substr(17, 1) == b":")
+    is_exact = separated & stamp.substr(19, 1).between(b"0", b"9") & (stamp >= b"0001")
+    # Looking up a zone costs as much as the rest of the cast, so it is only named where it matters.
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), stamp).otherwise(F.concat(stamp, F.lit(b"Z")))
+    return F.when(is_exact, zoned.cast("string").try_cast("timestamp"))
+
+
+def _in_long_format(text: Column, file_month: Column) -> Column:
+    """The stamp as bytes, which Spark can cut without walking through their characters."""
+    stamp = F.trim(text).cast("binary")
+    century = F.floor((year_of_code(file_month) + 49 - stamp.substr(1, 2).cast("string").try_cast("int")) / 100)
+    pieces = [stamp.substr(1, 4)]
+    for index, separator in enumerate("-- ::"):
+        pieces += [F.lit(separator.encode()), stamp.substr(5 + 2 * index, 2)]
+    return (
         F.when(has_format(text, "long_year"), stamp)
-        .when(has_format(text, "short_year"), F.concat(century.cast("string"), stamp))
-        .when(has_format(text, "compact"), with_separators)
+        .when(has_format(text, "short_year"), F.concat(century.cast("string").cast("binary"), stamp))
+        .when(has_format(text, "compact"), F.concat(*pieces))
     )
-    # Looking up a zone costs as much as the rest of the cast, so it is only named where it matters.
-    zone = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
-    return F.concat(iso_text, zone).try_cast("timestamp")
 
 
 def utc_date(instant: Column) -> Column:

@@ -1,8 +1,9 @@
 """Learned outlooks. One model serves all stations, so it also serves stations that it has never seen."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,11 @@ from thermospell.models.trend import season_terms
 from thermospell.operators.rules import HEATWAVE
 from thermospell.operators.wave_analysis import station_timeline
 from thermospell.operators.waves import find_spells, is_wave
-from thermospell.sources.storage import checkpoint, materialize
+from thermospell.sources.storage import checkpoint
 
 RECENT_DAYS = 20
+# How far back the first forecasts look for their recent days.
+RUN_UP_DAYS = 60
 # A change from one day to the next beyond this many degrees is more often a keying error than weather.
 BELIEVABLE_STEP = 8.0
 BELIEVABLE_DEGREES = 45.0
@@ -28,38 +31,45 @@ def forecast_next_day(days: DataFrame, train_before: date) -> DataFrame:
     The linear model pulls yesterday's maximum back towards the station's recent level and the season, and
     learns how much of an unbelievable jump to discount.
     """
-    last, second_last = (_within(_earlier("daily_max", lag), BELIEVABLE_DEGREES) for lag in (1, 2))
+    last, second_last = (_within(F.col(name), BELIEVABLE_DEGREES) for name in ("previous_max", "earlier_max"))
     step = F.zeroifnull(last - second_last)
-    above_recent = last - _recent_level(until=-1)
-    day_range = _within(last - _earlier("daily_min", 1), BELIEVABLE_DEGREES)
+    day_range = _within(last - F.col("previous_min"), BELIEVABLE_DEGREES)
     features = {
+        "constant": F.lit(1.0),
         "last": last,
         "step": _within(step, BELIEVABLE_STEP),
         "step_excess": step - _within(step, BELIEVABLE_STEP),
-        "above_recent": above_recent,
+        "above_recent": last - F.col("recent_level"),
         "day_range": F.zeroifnull(day_range),
         "has_range": day_range.isNotNull().cast("double"),
         **season_terms(F.col("obs_date")),
     }
-    examples = materialize(
-        days.where(F.col("daily_max").isNotNull())
-        .select(
-            "station",
-            "obs_date",
-            F.col("daily_max").alias("actual_max"),
-            _earlier("daily_max", 1).alias("previous_max"),
-            _earlier("obs_date", 1).alias("previous_date"),
-            *[value.alias(name) for name, value in features.items()],
-        )
-        .where(F.datediff("obs_date", "previous_date") == 1),
-        "examples",
+    past = days.where(F.col("obs_date") < train_before)
+    training = _with_day_before(past).withColumns(features)
+    forecast = _least_squares(training, list(features), _within(F.col("actual_max"), BELIEVABLE_DEGREES), last)
+
+    with_run_up = days.where(F.col("obs_date") >= train_before - timedelta(RUN_UP_DAYS))
+    return (
+        _with_day_before(with_run_up)
+        .where(F.col("obs_date") >= train_before)
+        .withColumns(features)
+        .select("station", "obs_date", "actual_max", "previous_max", forecast.alias("predicted_max"))
     )
-    is_past = F.col("obs_date") < train_before
-    training = examples.where(is_past).withColumn("label", _within(F.col("actual_max"), BELIEVABLE_DEGREES))
-    forecast = _learn(training, list(features), "gaussian", untrained=F.col("last"))
-    return examples.where(~is_past).select(
-        "station", "obs_date", "actual_max", "previous_max", forecast.alias("predicted_max")
+
+
+def _with_day_before(days: DataFrame) -> DataFrame:
+    """The maxima that follow another, with what was known on the evening before."""
+    known = days.where(F.col("daily_max").isNotNull()).select(
+        "station",
+        "obs_date",
+        F.col("daily_max").alias("actual_max"),
+        _earlier("obs_date", 1).alias("previous_date"),
+        _earlier("daily_max", 1).alias("previous_max"),
+        _earlier("daily_min", 1).alias("previous_min"),
+        _earlier("daily_max", 2).alias("earlier_max"),
+        _recent_level(until=-1).alias("recent_level"),
     )
+    return known.where(F.datediff("obs_date", "previous_date") == 1)
 
 
 def warn_of_heatwaves(days: DataFrame, train_before: date) -> DataFrame:
@@ -69,19 +79,23 @@ def warn_of_heatwaves(days: DataFrame, train_before: date) -> DataFrame:
     station's level before them, and the time of year.
     """
     limit = HEATWAVE.qualify.limit
-    today, yesterday = F.col("daily_max"), _earlier("daily_max", 1)
+    today, yesterday = F.col("daily_max"), F.col("previous_max")
     signs = {
         "today": _within(today - limit, 2 * BELIEVABLE_STEP),
         "yesterday": _within(yesterday - limit, 2 * BELIEVABLE_STEP),
         "cooler_day": _within(F.least(today, yesterday) - limit, 2 * BELIEVABLE_STEP),
-        "recent_level": F.zeroifnull(_recent_level(until=-2) - limit),
+        "recent_level": F.zeroifnull(F.col("level_before") - limit),
     }
-    on_second_day = F.col("hot_before") & ~F.col("hot_two_before")
     known = days.where(today.isNotNull()).withColumns(
-        {**signs, "hot_before": _was_hot(1), "hot_two_before": _was_hot(2)}
+        {
+            "previous_max": _earlier("daily_max", 1),
+            "level_before": _recent_level(until=-2),
+            "is_second_day": _was_hot(1) & ~_was_hot(2),
+        }
     )
+    on_second_day = F.col("is_second_day")
     spells = find_spells(
-        known, [HEATWAVE], extras=[F.max(F.when(on_second_day, F.col(name))).alias(name) for name in signs]
+        known, [HEATWAVE], extras=[F.max(F.when(on_second_day, sign)).alias(name) for name, sign in signs.items()]
     )
     season = season_terms(F.col("from_date"))
     examples = checkpoint(
@@ -91,19 +105,34 @@ def warn_of_heatwaves(days: DataFrame, train_before: date) -> DataFrame:
     )
     training = examples.where(F.col("to_date") < train_before)
     training = training.withColumn("label", F.col("became_wave").cast("double"))
-    log_odds = _learn(training, [*signs, *season], "binomial", untrained=F.lit(0.0))
+    log_odds = _log_odds(training, [*signs, *season])
     return examples.where(F.col("from_date") >= train_before).select(
         "station", "from_date", "became_wave", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )
 
 
-def _learn(training: DataFrame, features: Sequence[str], family: str, untrained: Column) -> Column:
-    """The linear predictor of a model of ``label``; ``untrained`` if there is too little to learn from."""
-    seen = training.agg(F.count("*").alias("examples"), (F.min("label") < F.max("label")).alias("varied")).first()
-    if seen.examples < MIN_EXAMPLES or not seen.varied:
+def _least_squares(training: DataFrame, features: Sequence[str], label: Column, untrained: Column) -> Column:
+    """The best linear predictor of ``label``; ``untrained`` if there is too little to learn from.
+
+    One pass reduces the examples to the mean products of their columns, so they need not be stored.
+    """
+    terms = [F.col(name) for name in features]
+    products = F.array(*[F.array(*[F.avg(a * b) for b in (*terms, label)]) for a in terms])
+    examples, moments = training.agg(F.count("*"), products).first()
+    if examples < MIN_EXAMPLES:
         return untrained
+    equations = np.array(moments)
+    weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(terms)), equations[:, -1])
+    return sum(float(weight) * term for weight, term in zip(weights, terms))
+
+
+def _log_odds(training: DataFrame, features: Sequence[str]) -> Column:
+    """The predictor of a logistic model of ``label``; even odds if there is too little to learn from."""
+    examples, has_both_outcomes = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
+    if examples < MIN_EXAMPLES or not has_both_outcomes:
+        return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(vectors)
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(vectors)
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))
 
@@ -118,8 +147,12 @@ def _was_hot(days_ago: int) -> Column:
 
 
 def _recent_level(until: int) -> Column:
-    recent = station_timeline().rowsBetween(until - RECENT_DAYS + 1, until)
-    return F.avg(_within(F.col("daily_max"), BELIEVABLE_DEGREES)).over(recent)
+    """A moving mean, as the difference of two running totals: Spark would add up a sliding frame anew for each row."""
+    up_to_end, before_start = (
+        station_timeline().rowsBetween(Window.unboundedPreceding, last) for last in (until, until - RECENT_DAYS)
+    )
+    total, count = F.sum(_within(F.col("daily_max"), BELIEVABLE_DEGREES)), F.count("*")
+    return F.try_divide(*[part.over(up_to_end) - F.zeroifnull(part.over(before_start)) for part in (total, count)])
 
 
 def _within(value: Column, bound: float) -> Column:

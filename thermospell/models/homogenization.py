@@ -11,11 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermospell.operators.daily import DAY_KEY
+from thermospell.operators.daily import packed_maxima
 from thermospell.operators.neighbours import with_neighbour_middles
+from thermospell.operators.packing import YEAR_DAYS
 from thermospell.operators.sites import SiteMap
 
-YEAR = 365
 # With one neighbour there is no telling which of the two moved.
 MIN_WITNESSES = 2
 MIN_COMPARED_DAYS = 120
@@ -27,15 +27,18 @@ MAX_REMAINDER = 5.0
 _SHIFTS = "station string, day int, shift double, compared_days int"
 
 
-def find_level_shifts(maxima: DataFrame, sites: SiteMap) -> DataFrame:
+def find_level_shifts(reports: DataFrame, sites: SiteMap) -> DataFrame:
     """One row per shift: ``station``, ``shifted_on``, ``shift`` in degrees, and the ``compared_days`` behind it."""
-    same_day = Window.partitionBy("station", F.pmod(F.unix_date("obs_date"), F.lit(YEAR))).orderBy("obs_date")
-    a_year_ago = F.when(
-        F.datediff("obs_date", F.lag("obs_date").over(same_day)) == YEAR, F.lag("daily_max").over(same_day)
-    )
+    by_year = Window.partitionBy("station").orderBy("first_date")
+    follows_on = F.datediff("first_date", F.lag("first_date").over(by_year)) == YEAR_DAYS
     # Whole tenths, as the reports have: many equal values are what keeps a crowded site's pool small.
-    change = F.rint((F.col("daily_max") - a_year_ago) * 10) / 10
-    changes = maxima.select(*DAY_KEY, change.alias("value")).dropna()
+    change = F.zip_with("value", "a_year_ago", lambda now, then: F.rint((now - then) * 10) / 10)
+    changes = (
+        packed_maxima(reports)
+        .withColumn("a_year_ago", F.when(follows_on, F.lag("value").over(by_year)))
+        .where(F.col("a_year_ago").isNotNull())
+        .select("station", "first_date", change.alias("value"))
+    )
 
     own, lower, upper = F.col("value"), F.col("lower_middle"), F.col("upper_middle")
     remainder = own - (lower + upper) / 2
@@ -68,8 +71,8 @@ def _find_plateaus(series: pd.DataFrame) -> pd.DataFrame:
     """Take the year-long plateau that explains most of one station's remainders, subtract it, and repeat."""
     series = series.sort_values("day")
     day = series["day"].to_numpy()
-    remainder, evidence = (series[name].to_numpy().clip(-MAX_REMAINDER, MAX_REMAINDER) for name in ("remainder", "evidence"))
-    ends = np.searchsorted(day, day + YEAR)
+    remainder, evidence = series[["remainder", "evidence"]].to_numpy().T.clip(-MAX_REMAINDER, MAX_REMAINDER)
+    ends = np.searchsorted(day, day + YEAR_DAYS)
     counts = ends - np.arange(len(day))
     found = []
     while True:

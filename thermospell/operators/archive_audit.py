@@ -111,18 +111,19 @@ def delivery_holes(archive: Archive) -> DataFrame:
 
 def field_census(raw_rows: DataFrame) -> DataFrame:
     """For each network, month and field of the raw table: how often it is filled, and its longest value."""
-    # Every row also counts under the empty name, which no field has, so one pass gives the row totals too.
-    named = {"": F.lit(""), **{field: F.col(field) for field in READING_FIELDS}}
-    usual = [F.struct(F.lit(name).alias("key"), value.alias("value")) for name, value in named.items()]
-    values = raw_rows.select(
-        "network", "file_month", F.inline(F.concat(F.array(*usual), F.map_entries("other_fields")))
-    )
-    census = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("network", "file_month", F.col("key").alias("field_name"))
-        .agg(F.count("*").alias("filled"), F.max(F.length("value")).alias("longest"))
-        .withColumn("row_count", F.max("filled").over(Window.partitionBy("network", "file_month")))
-    )
-    return census.where(F.col("field_name") != "").select(
-        "network", "file_month", "field_name", "row_count", "filled", "longest"
+    month = ["network", "file_month"]
+
+    def measured(value: str) -> list[Column]:
+        return [F.count(value).alias("filled"), F.max(F.length(value)).alias("longest")]
+
+    usual_fields = [F.struct(F.lit(field).alias("field_name"), *measured(field)) for field in READING_FIELDS]
+    usual = raw_rows.groupBy(*month).agg(F.count("*").alias("row_count"), F.array(*usual_fields).alias("fields"))
+    other_values = raw_rows.select(*month, F.explode("other_fields").alias("field_name", "value"))
+    others = other_values.groupBy(*month, "field_name").agg(*measured("value"))
+    return (
+        usual.select(*month, "row_count", F.inline("fields"))
+        .unionByName(others, allowMissingColumns=True)
+        .withColumn("row_count", F.max("row_count").over(Window.partitionBy(*month)))
+        .where(F.col("filled") > 0)
+        .select(*month, "field_name", "row_count", "filled", "longest")
     )

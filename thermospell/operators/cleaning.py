@@ -26,9 +26,9 @@ def with_observed_at(landed: DataFrame) -> DataFrame:
     if missing := [name for name in REQUIRED_COLUMNS if name not in present]:
         raise ValueError(f"landed rows lack the column {', '.join(missing)}; they have {landed.columns}")
     absent = {name: F.lit(None).cast("string") for name in MEASURE_COLUMNS if name not in present}
+    parsed = landed.withColumns({**absent, "observed_at": parse_stamp(F.col("dtg"), F.col("file_month"))})
     # Catalyst copies a plain column's expression into every filter on it; this way a stamp is parsed once.
-    observed_at = F.explode(F.array(parse_stamp(F.col("dtg"), F.col("file_month"))))
-    return landed.withColumns(absent).withColumn("observed_at", observed_at)
+    return parsed.withColumn("observed_at", F.explode(F.array("observed_at")))
 
 
 def clean_readings(landed: DataFrame, station: str | None = None) -> DataFrame:

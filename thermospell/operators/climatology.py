@@ -17,10 +17,8 @@ def unusually_warm_spells(
     A month with fewer than ``min_values`` days over all years has no limit, and so no warm days.
     """
     pool = Window.partitionBy("station", "calendar_month")
-    ranked = (
-        maxima.repartition("station")
-        .withColumn("calendar_month", F.month("obs_date"))
-        .withColumns({"rank": F.row_number().over(pool.orderBy("daily_max")), "size": F.count("*").over(pool)})
+    ranked = maxima.withColumn("calendar_month", F.month("obs_date")).withColumns(
+        {"rank": F.row_number().over(pool.orderBy("daily_max")), "size": F.count("*").over(pool)}
     )
     reaches_percentile = F.col("rank") * 100 >= F.col("size") * percent
     limit = F.min(F.when(reaches_percentile, F.col("daily_max"))).over(pool)
@@ -51,32 +49,34 @@ def anomalies(maxima: DataFrame, reach_days: int = 7, min_pool: int = 30) -> Dat
 
 
 def broken_records(days: DataFrame, min_earlier_years: int = 5) -> DataFrame:
-    """Days with a maximum above ('high') or a minimum below ('low') that of the same day in all earlier years."""
-    earlier = (
-        Window.partitionBy("station", "day_of_year")
-        .orderBy("obs_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-
-    def contest(record_type: str, measure: str, sign: int):
-        value = F.col(measure)
-        entry = F.when(value.isNotNull(), F.struct((-sign * value).alias("order"), "obs_date", value))
-        standing = F.min(entry).over(earlier)
-        is_record = (F.count(value).over(earlier) >= min_earlier_years) & (-sign * value < standing["order"])
-        return F.struct(
-            is_record.alias("is_record"),
-            F.lit(record_type).alias("record_type"),
-            value.alias("temperature"),
-            standing[measure].alias("previous_record"),
-            standing["obs_date"].alias("previous_date"),
-        )
+    """Days with a maximum above ('high') or a minimum below ('low') that of the same day in all earlier years.
 
+    A first value and every record after it make a chain, in which the record that a day broke is the one before.
+    """
+    same_day = Window.partitionBy("station", "day_of_year").orderBy("obs_date")
+    earlier = same_day.rowsBetween(Window.unboundedPreceding, -1)
+    high, low = F.col("daily_max"), F.col("daily_min")
+    compared = days.withColumn("day_of_year", F.month("obs_date") * 100 + F.day("obs_date")).withColumns(
+        {
+            "highest": F.max(high).over(earlier),
+            "highs": F.count(high).over(earlier),
+            "lowest": F.min(low).over(earlier),
+            "lows": F.count(low).over(earlier),
+        }
+    )
+    contests = F.stack(
+        F.lit(2),
+        *(F.lit("high"), high, "highs", high > F.col("highest")),
+        *(F.lit("low"), low, "lows", low < F.col("lowest")),
+    ).alias("record_type", "temperature", "earlier_years", "beats_them")
+    chain = Window.partitionBy("station", "day_of_year", "record_type").orderBy("obs_date")
     return (
-        days.withColumn("day_of_year", F.month("obs_date") * 100 + F.day("obs_date"))
-        .withColumn("contests", F.array(contest("high", "daily_max", 1), contest("low", "daily_min", -1)))
-        .select("station", "obs_date", F.inline("contests"))
-        .where("is_record")
-        .drop("is_record")
+        compared.select("station", "obs_date", "day_of_year", contests)
+        .where(F.coalesce("beats_them", F.col("temperature").isNotNull()))
+        .withColumn("previous_record", F.lag("temperature").over(chain))
+        .withColumn("previous_date", F.lag("obs_date").over(chain))
+        .where(F.col("earlier_years") >= min_earlier_years)
+        .drop("day_of_year", "earlier_years", "beats_them")
     )
 
 
@@ -89,19 +89,16 @@ def hottest_spans(maxima: DataFrame, length: int = 5) -> DataFrame:
         F.year("obs_date").alias("obs_year"),
         F.lag("obs_date", length - 1).over(timeline).alias("from_date"),
         F.col("obs_date").alias("to_date"),
-        F.round(F.sum("daily_max").over(span), 2).alias("total"),
+        F.sum("daily_max").over(span).alias("total"),
         F.min("daily_max").over(span).alias("coolest_max"),
     ).where(F.datediff("to_date", "from_date") == length - 1)
-    best = F.min(F.struct((-F.col("total")).alias("order"), "from_date", "to_date", "total", "coolest_max"))
+    in_year = Window.partitionBy("station", "obs_year")
+    total = F.round("total", 2)
+    # Rounding is slow, so only the spans that could tie for first place after it are rounded and ranked.
     return (
-        spans.groupBy("station", "obs_year")
-        .agg(best.alias("best"))
-        .select(
-            "station",
-            "obs_year",
-            "best.from_date",
-            "best.to_date",
-            (F.col("best.total") / length).alias("mean_max"),
-            "best.coolest_max",
-        )
+        spans.withColumn("behind", F.max("total").over(in_year) - F.col("total"))
+        .where(F.col("behind") < 0.02)
+        .withColumn("place", F.row_number().over(in_year.orderBy(total.desc(), "to_date")))
+        .where(F.col("place") == 1)
+        .select("station", "obs_year", "from_date", "to_date", (total / length).alias("mean_max"), "coolest_max")
     )

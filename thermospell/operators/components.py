@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes, the more is settled in the first.
     """
     both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
-    roots = both_ways.repartitionByRange("src").mapInArrow(_local_roots, "node bigint, root bigint")
+    # The order makes a task that is run again cut the same chunks, and so name the same roots.
+    parts = both_ways.repartitionByRange("src").sortWithinPartitions("src", "dst")
+    roots = parts.mapInArrow(_local_roots, "node bigint, root bigint")
     roots = checkpoint(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
 
     parents = roots.select("node", "parent").distinct()

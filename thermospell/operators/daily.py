@@ -4,13 +4,20 @@ These aggregations combine rows before the shuffle. However many rows a station
 most 366 a year, which is why later steps can safely use a window over a whole station.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospell.functions.values import finite
+from thermospell.operators.packing import in_station_order, pack_blocks, pack_years, unpack
 
 DAY_KEY = ["station", "obs_date"]
 DAY_SCHEMA = "station string, obs_date date, daily_max double, daily_min double"
+BLOCK_SCHEMA = "station string, first_date date, daily_max array<double>, daily_min array<double>"
+
+# In a block, null means that a date has no report, and this that it has one without a maximum.
+_NO_MAXIMUM = -math.inf
 
 
 def days_from_readings(readings: DataFrame, *extras: Column) -> DataFrame:
@@ -20,19 +27,34 @@ def days_from_readings(readings: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
-def days_from_reports(reports: DataFrame, *extras: Column) -> DataFrame:
-    """Combine any number of reports of a day into the highest finite maximum and lowest finite minimum."""
-    return (
-        reports.where(F.col("obs_date").isNotNull())
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.max(finite(F.col("daily_max"))).alias("daily_max"),
-            F.min(finite(F.col("daily_min"))).alias("daily_min"),
-            *extras,
-        )
+def combine_days(parts: DataFrame, *extras: Column) -> DataFrame:
+    """Combine rows that each cover a part of a day's readings."""
+    return parts.groupBy(*DAY_KEY).agg(
+        F.max("daily_max").alias("daily_max"), F.min("daily_min").alias("daily_min"), *extras
     )
 
 
+def days_from_reports(reports: DataFrame) -> DataFrame:
+    """Combine any number of reports of a day into the highest finite maximum and lowest finite minimum."""
+    days = days_from_blocks(in_station_order(blocks_from_reports(reports)))
+    return days.select(*DAY_KEY, "daily_max", "daily_min")
+
+
+def blocks_from_reports(reports: DataFrame) -> DataFrame:
+    """The days of ``days_from_reports``, still packed."""
+    values = {
+        "daily_max": F.coalesce(finite(F.col("daily_max")), F.lit(_NO_MAXIMUM)),
+        "daily_min": finite(F.col("daily_min")),
+    }
+    return pack_blocks(reports.withColumns(values), daily_max="max", daily_min="min")
+
+
+def days_from_blocks(blocks: DataFrame) -> DataFrame:
+    """Unpack the rows of ``blocks_from_reports``."""
+    days = unpack(blocks, "daily_max", "daily_min")
+    return days.withColumn("daily_max", F.nullif("daily_max", F.lit(_NO_MAXIMUM)))
+
+
 def daily_maxima(reports: DataFrame, at_least: float | None = None) -> DataFrame:
     """Only the days that have a maximum, without their minimum.
 
@@ -41,4 +63,13 @@ def daily_maxima(reports: DataFrame, at_least: float | None = None) -> DataFrame
     """
     if at_least is not None:
         reports = reports.where(F.col("daily_max") >= at_least)
-    return days_from_reports(reports.where(finite(F.col("daily_max")).isNotNull())).drop("daily_min")
+    return unpack(in_station_order(_blocks_of_maxima(reports)), "daily_max").select(*DAY_KEY, "daily_max")
+
+
+def packed_maxima(reports: DataFrame) -> DataFrame:
+    """The ``daily_maxima`` as packed years of ``value``, the form in which neighbours are compared."""
+    return pack_years(_blocks_of_maxima(reports).withColumnRenamed("daily_max", "value"), "value")
+
+
+def _blocks_of_maxima(reports: DataFrame) -> DataFrame:
+    return pack_blocks(reports.where(finite(F.col("daily_max")).isNotNull()), daily_max="max")

@@ -25,6 +25,14 @@ def sized_for_join(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows) else "shuffle_hash")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Skip the rows that match no row of ``wanted`` (a checkpoint), if that can be done without a shuffle.
+
+    This is for saving work only: where ``wanted`` is too large to broadcast, all rows are kept.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,175 +1,114 @@
-"""Checking and completing a station's daily maxima with those of the stations around it."""
-
-from functools import reduce
+"""Checking a station's daily values against the median of the stations around it."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.operators.daily import DAY_KEY
-from thermospell.operators.sites import SiteMap
+from thermospell.operators.daily import DAY_KEY, packed_maxima
+from thermospell.operators.packing import YEAR_DAYS, unpack
+from thermospell.operators.sites import CROWD, SiteMap, at_sites
 from thermospell.sources.storage import checkpoint
 
 MIN_NEIGHBOURS = 3
 MAX_DEVIATION = 8.0
-MAX_DONORS = 3
-MIN_SHARED_DATES = 30
-FIRST_SEARCH_DEPTH = 8
-
-_SITE_DAY = ["site", "obs_date"]
-_MIDDLES = "site string, obs_date date, value double, neighbours bigint, lower_middle double, upper_middle double"
 
+_STATIONS_PER_SHARD = 4096
+_SITE_YEAR = ["site", "first_date"]
+_CENTRE = {"pool_size": "bigint", "below": "double", "centre": "double", "above": "double"}
 
-def with_neighbour_middles(series: DataFrame, sites: SiteMap, min_neighbours: int) -> DataFrame:
-    """The rows of ``station``, ``obs_date`` and ``value`` that have enough neighbours, and what those say.
 
-    ``neighbours`` counts the other stations in reach with a value on that date. ``lower_middle`` and
-    ``upper_middle`` are their two middle values, which are equal for an odd number.
-
-    All stations of a site see the same pool apart from themselves, so pools are built per site, from counts
-    of equal values. A site's year travels to its neighbours as one row, and only to those with data in it.
-    """
-    years = checkpoint(_pack_years(series, sites))
-    tallies = (
-        _unpack_years(years)
-        .groupBy(*_SITE_DAY, "value")
-        .count()
-        .groupBy(F.col("site").alias("near_site"), F.year("obs_date").alias("year"))
-        .agg(F.collect_list(F.struct("obs_date", "value", "count")).alias("tallies"))
-    )
-    wanted = sites.links.join(years.select("site", "year").distinct().hint("shuffle_hash"), "site")
-    middles = (
-        tallies.join(wanted.hint("shuffle_hash"), ["near_site", "year"])
-        .select("site", "year", (F.col("site") == F.col("near_site")).alias("is_own"), "tallies")
-        .groupBy("site", "year")
-        .applyInArrow(lambda pool: _middles(pool, min_neighbours), _MIDDLES)
+def disagreeing_maxima(
+    reports: DataFrame, sites: SiteMap, max_deviation: float = MAX_DEVIATION, crowd: int = CROWD
+) -> DataFrame:
+    """Daily maxima that are further than ``max_deviation`` from the median of at least three neighbours."""
+    compared = with_neighbour_middles(packed_maxima(reports), sites, MIN_NEIGHBOURS, crowd)
+    median = (F.col("lower_middle") + F.col("upper_middle")) / 2
+    deviation = F.col("value") - median
+    # Rounding goes through decimals and is slow, so it is only done for the few days that come close.
+    is_far = (F.abs(deviation) > max_deviation - 1) & (F.abs(F.round(deviation, 3)) > max_deviation)
+    return compared.where(is_far).select(
+        *DAY_KEY,
+        F.col("value").alias("daily_max"),
+        "neighbours",
+        median.alias("neighbour_median"),
+        F.round(deviation, 3).alias("deviation"),
     )
-    return _unpack_years(years).join(middles.hint("merge"), [*_SITE_DAY, "value"]).drop("site")
-
-
-def _pack_years(series: DataFrame, sites: SiteMap) -> DataFrame:
-    """One row per placed station and year, with ``values`` as a map from date to value."""
-    values = F.map_from_entries(F.collect_list(F.struct("obs_date", "value")))
-    years = series.groupBy("station", F.year("obs_date").alias("year")).agg(values.alias("values"))
-    return years.join(sites.members.hint("shuffle_hash"), "station")
-
-
-def _unpack_years(years: DataFrame) -> DataFrame:
-    return years.select("station", "site", F.explode("values").alias("obs_date", "value"))
 
 
-def _middles(pool: pa.Table, min_neighbours: int) -> pa.Table:
-    """Sort one site's year by date and value, and read the middle ranks off the running count."""
-    is_own = np.repeat(pool["is_own"].to_numpy(), pc.list_value_length(pool["tallies"]).to_numpy())
-    dates, values, counts = (field.to_numpy() for field in pc.list_flatten(pool["tallies"]).flatten())
-    order = np.lexsort((values, dates))
-    dates, values, own = dates[order], values[order], np.flatnonzero(is_own[order])
-    ranks_before = np.concatenate([[0], counts[order].cumsum()])
+def with_neighbour_middles(years: DataFrame, sites: SiteMap, min_neighbours: int, crowd: int = CROWD) -> DataFrame:
+    """From packed years of ``value``, the days that have enough neighbours, and what those say.
 
-    first, last = (ranks_before[np.searchsorted(dates, dates[own], side)] for side in ("left", "right"))
-    enough = last - first - 1 >= min_neighbours
-    own, first, neighbours = own[enough], first[enough], (last - first - 1)[enough]
-
-    def without_own(rank: np.ndarray) -> np.ndarray:
-        return values[np.searchsorted(ranks_before, rank + (rank > ranks_before[own])) - 1]
+    ``neighbours`` counts the other stations in reach with a value on that date. ``lower_middle`` and
+    ``upper_middle`` are their two middle values, which are equal for an odd number.
 
-    return pa.table(
-        {
-            "site": pa.repeat(pool["site"][0], len(own)),
-            "obs_date": dates[own],
-            "value": values[own],
-            "neighbours": neighbours,
-            "lower_middle": without_own(first + (neighbours + 1) // 2),
-            "upper_middle": without_own(first + neighbours // 2 + 1),
-        }
+    All stations of a site see the same pool apart from themselves. Leaving one value out moves the middle by
+    at most one place, so the three values at the centre of a site's pool answer for all of its stations.
+    """
+    shards = F.ceil(F.coalesce("crowd_size", F.lit(1)) / _STATIONS_PER_SHARD)
+    placed = checkpoint(at_sites(years, sites, crowd).withColumn("shard", F.pmod(F.xxhash64("station"), shards)))
+    days = unpack(
+        placed.join(_pool_centres(placed, sites).hint("shuffle_hash"), [*_SITE_YEAR, "shard"]).repartition("station"),
+        "value",
+        *_CENTRE,
     )
-
-
-def disagreeing_maxima(maxima: DataFrame, sites: SiteMap, max_deviation: float = MAX_DEVIATION) -> DataFrame:
-    """Maxima that are further than ``max_deviation`` from the median of at least three neighbours."""
-    compared = with_neighbour_middles(maxima.withColumnRenamed("daily_max", "value"), sites, MIN_NEIGHBOURS)
-    median = (F.col("lower_middle") + F.col("upper_middle")) / 2
-    return (
-        compared.select(*DAY_KEY, F.col("value").alias("daily_max"), "neighbours", median.alias("neighbour_median"))
-        .withColumn("deviation", F.round(F.col("daily_max") - F.col("neighbour_median"), 3))
-        .where(F.abs("deviation") > max_deviation)
+    value, size, below, centre, above = (F.col(name) for name in ("value", *_CENTRE))
+    lower = F.when(below < value, below).otherwise(centre)
+    upper = F.when(size % 2 == 0, lower).when(centre < value, centre).otherwise(above)
+    return days.where(size > min_neighbours).select(
+        *DAY_KEY, value, (size - 1).alias("neighbours"), lower.alias("lower_middle"), upper.alias("upper_middle")
     )
 
 
-def fill_gaps(maxima: DataFrame, sites: SiteMap, depth: int = FIRST_SEARCH_DEPTH) -> DataFrame:
-    """Estimate the maxima missing inside each station's record from its three nearest donors.
+def _pool_centres(placed: DataFrame, sites: SiteMap) -> DataFrame:
+    """The ``_CENTRE`` of each site's pools as packed years, with a copy for each shard of its stations.
 
-    A donor has a value on the missing date and shares at least 30 dates with the station; its value is
-    shifted by the mean difference over those dates. Only ``depth`` stations per site are tried at first.
-    Gaps for which a station beyond those could still matter are searched again four times as deep, so the
-    result is exact without comparing all stations of a crowded site with each other.
+    A year travels to a near site as one row, and only if that site has data in it. A crowd sends counts of
+    equal values instead of its series, so pools do not grow with it.
     """
-    years = checkpoint(
-        _pack_years(maxima.withColumnRenamed("daily_max", "value"), sites)
-        .withColumn("dates", F.sum(F.size("values")).over(Window.partitionBy("station")))
-        .where(F.col("dates") >= MIN_SHARED_DATES)
-    )
-    links = sites.links.join(years.select(F.col("site").alias("near_site")).distinct(), "near_site", "semi")
-    gaps, estimates = _gaps(years), []
-    while True:
-        attempt = checkpoint(_estimate(gaps, years, links, depth))
-        estimates.append(attempt.where("settled"))
-        gaps = attempt.where(~F.col("settled")).select("station", *_SITE_DAY)
-        if gaps.isEmpty():
-            return reduce(DataFrame.unionByName, estimates).drop("site", "settled")
-        depth *= 4
-
-
-def _gaps(years: DataFrame) -> DataFrame:
-    dates = F.map_keys("values")
-    next_start = F.lead(F.array_min(dates)).over(Window.partitionBy("station").orderBy("year"))
-    missing = F.array_except(F.sequence(F.array_min(dates), "until"), dates)
-    spans = years.withColumn("until", F.coalesce(F.date_sub(next_start, 1), F.array_max(dates)))
-    return spans.select("station", "site", F.explode(missing).alias("obs_date"))
-
-
-def _estimate(gaps: DataFrame, years: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Estimates from the first ``depth`` stations of each site. The next one stands in for all the rest."""
-    place = F.row_number().over(Window.partitionBy(*_SITE_DAY).orderBy("station"))
-    on_offer = (
-        _unpack_years(years)
-        .withColumn("place", place)
-        .where(F.col("place") <= depth + 1)
-        .withColumnsRenamed({"station": "donor", "site": "near_site"})
+    is_crowd = F.col("crowd_size").isNotNull()
+    tallies = (
+        placed.where(is_crowd)
+        .select(*_SITE_YEAR, F.posexplode("value").alias("slot", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*_SITE_YEAR, "slot", "value")
+        .count()
+        .groupBy(*_SITE_YEAR)
+        .agg(F.collect_list(F.struct("slot", "value", "count")).alias("tallies"))
     )
-    asked = gaps.join(links.hint("shuffle_hash"), "site")
-    offers = checkpoint(asked.join(on_offer.hint("merge"), ["near_site", "obs_date"]))
-    offsets = _offsets(offers.select("station", "donor").distinct(), years)
-
-    untried = F.col("place") > depth
-    nearest_first = Window.partitionBy(*DAY_KEY).orderBy(F.round(F.col("distance_km") * 1000), "donor")
+    offered = placed.where(~is_crowd).select(*_SITE_YEAR, "value").unionByName(tallies, allowMissingColumns=True)
+    site_years = placed.groupBy(*_SITE_YEAR).agg(F.max("shard").alias("last_shard"))
+    wanted = sites.links.join(site_years.hint("shuffle_hash"), "site")
+    centre_of = F.arrow_udf(_centres, ", ".join(f"{name} array<{kind}>" for name, kind in _CENTRE.items()))
     return (
-        offers.join(offsets.hint("shuffle_hash"), ["station", "donor"], "left")
-        .where(untried | F.col("offset").isNotNull())
-        .withColumn("choice", F.row_number().over(nearest_first))
-        .where(F.col("choice") <= MAX_DONORS)
-        .groupBy(*DAY_KEY, "site")
-        .agg(
-            F.count("*").cast("int").alias("donors"),
-            F.min_by("donor", "choice").alias("nearest_donor"),
-            F.avg(F.col("value") + F.col("offset")).alias("estimated_max"),
-            (~F.bool_or(untried)).alias("settled"),
-        )
+        offered.withColumnRenamed("site", "near_site")
+        .join(wanted.hint("shuffle_hash"), ["near_site", "first_date"])
+        .groupBy(*_SITE_YEAR, "last_shard")
+        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("value", "tallies")])
+        .withColumn("found", centre_of("value", "tallies"))
+        .select(*_SITE_YEAR, "found.*", F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard"))
     )
 
 
-def _offsets(pairs: DataFrame, years: DataFrame) -> DataFrame:
-    """The mean of station minus donor, for pairs that share enough dates. Series travel a year to a row."""
-    own = years.select("station", "year", "values")
-    theirs = years.select(F.col("station").alias("donor"), "year", F.col("values").alias("donor_values"))
-    differences = F.map_values(F.map_zip_with("values", "donor_values", lambda _, mine, other: mine - other))
-    return (
-        own.join(pairs.hint("shuffle_hash"), "station")
-        .join(theirs.hint("shuffle_hash"), ["donor", "year"])
-        .select("station", "donor", F.explode(differences).alias("difference"))
-        .groupBy("station", "donor")
-        .agg(F.avg("difference").alias("offset"), F.count("difference").alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED_DATES)
-    )
+def _centres(series: pa.Array, tallies: pa.Array) -> pa.Array:
+    found = [_centre(years.values, counted.values) for years, counted in zip(series, tallies)]
+    offsets = np.arange(len(found) + 1) * YEAR_DAYS
+    columns = [pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for parts in zip(*found)]
+    return pa.StructArray.from_arrays(columns, list(_CENTRE))
+
+
+def _centre(years: pa.Array, tallies: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """Sort one site's year by day and value, and read the central ranks off the running count."""
+    slots, values, counts = (field.to_numpy() for field in tallies.flatten())
+    singles = years.to_numpy(zero_copy_only=False)
+    known = np.flatnonzero(~np.isnan(singles))
+    # The last entry counts for nothing; it is what ranks beyond the end of the year point to.
+    slots = np.concatenate([slots, known % YEAR_DAYS, [YEAR_DAYS]]).astype(np.int16)
+    values = np.concatenate([values, singles[known], [0.0]])
+    counts = np.concatenate([counts, np.ones_like(known), [0]])
+
+    order = values.argsort()
+    order = order[slots[order].argsort(kind="stable")]
+    sizes = np.bincount(slots, counts)[:YEAR_DAYS].astype(np.int64)
+    ranks = sizes.cumsum() - sizes + sizes // 2 + np.arange(3)[:, None]
+    return sizes, *values[order].take(np.searchsorted(counts[order].cumsum(), ranks), mode="clip")

@@ -58,22 +58,25 @@ def point_runs(
     pieces that are long enough or touch an end of their chunk go on to be stitched per station, and
     their number is bounded by the calendar rather than by the readings.
     """
-    instant = F.col("observed_at")
-    in_chunk = Window.partitionBy("station", "chunk").orderBy(instant)
-    chunked = points.withColumns(
-        {"state": state, "chunk": F.floor(F.unix_seconds(instant) / chunk_seconds)}
-    ).withColumns(
-        {"opens": F.lag(instant).over(in_chunk).isNull(), "closes": F.lead(instant).over(in_chunk).isNull()}
-    )
+    instant, own_state = F.col("observed_at"), F.col("state")
     long_enough = seconds_between(F.col("started_at"), F.col("ended_at")) >= min_span
 
     def follows_on(order: WindowSpec, end: Column, start: Column) -> Column:
-        same_state = F.lag("state").over(order) == F.col("state")
+        same_state = F.lag(own_state).over(order) == own_state
         return same_state & (seconds_between(F.lag(end).over(order), start) <= max_gap)
 
+    in_chunk = Window.partitionBy("station", "chunk").orderBy(instant)
+    # A point for which none of these holds is a run by itself, and too short to keep.
+    ties = {
+        "opens": F.lag(instant).over(in_chunk).isNull(),
+        "closes": F.lead(instant).over(in_chunk).isNull(),
+        "continues": follows_on(in_chunk, instant, instant),
+        "may_go_on": (F.lead(own_state).over(in_chunk) == own_state) | F.lit(min_span <= 0),
+    }
+    chunked = points.withColumns({"state": state, "chunk": F.floor(F.unix_seconds(instant) / chunk_seconds)})
+    candidates = chunked.withColumns(ties).where(own_state.isNotNull() & F.greatest(*ties))
     pieces = (
-        label_chains(chunked, in_chunk, follows_on(in_chunk, instant, instant))
-        .where(F.col("state").isNotNull())
+        label_chains(candidates, in_chunk, F.col("continues"))
         .groupBy("station", "chunk", "run_id", "state")
         .agg(
             F.min(instant).alias("started_at"),

@@ -4,14 +4,18 @@ A station's readings are never gathered in one task: they are reduced per day fi
 of time.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermospell.functions.stamps import DAY, HOUR, seconds_between, utc_date
 from thermospell.operators.daily import DAY_KEY, days_from_readings
+from thermospell.operators.joins import narrowed_to
 from thermospell.operators.rules import HEATWAVE
 from thermospell.operators.runs import CHUNK_SECONDS, point_runs
 from thermospell.operators.waves import WAVE_KEY, WAVE_VALUES, find_waves
+from thermospell.sources.storage import checkpoint
 
 # Readings further apart than this say nothing about the time between them.
 MAX_PAUSE = 6 * HOUR
@@ -33,9 +37,14 @@ def points(readings: DataFrame) -> DataFrame:
 
 
 def hot_episodes(readings: DataFrame, limit: float = HEATWAVE.special.limit) -> DataFrame:
-    """Unbroken stretches of an hour or more in which every reading reaches ``limit``."""
-    is_hot = F.when(F.col("tx") >= limit, True)
-    return point_runs(points(readings), is_hot, MAX_PAUSE, MIN_EPISODE).drop("state")
+    """Unbroken stretches of an hour or more in which every reading reaches ``limit``.
+
+    A cooler reading only matters between two hot ones, and then it shares a date with one of them. So the
+    readings of all other dates need not be shuffled.
+    """
+    is_hot = F.col("tx") >= limit
+    on_hot_days = narrowed_to(readings, checkpoint(readings.where(is_hot).select(*DAY_KEY).distinct()))
+    return point_runs(points(on_hot_days), F.when(is_hot, True), MAX_PAUSE, MIN_EPISODE).drop("state")
 
 
 def stuck_periods(readings: DataFrame) -> DataFrame:
@@ -80,16 +89,17 @@ def with_quality_flags(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS)
     A spike lies far above or far below both the plausible reading before it and the one after. So that
     these two are at hand in every chunk, readings near a chunk's end also visit the chunk next to it.
     """
-    tx, tn, second = F.col("tx"), F.col("tn"), F.unix_seconds("observed_at")
-    chunks_in_reach = F.sequence(
-        F.floor((second - MAX_PAUSE) / chunk_seconds), F.floor((second + MAX_PAUSE) / chunk_seconds)
+    tx, tn, instant = F.col("tx"), F.col("tn"), F.col("observed_at")
+    first_chunk, own_chunk, last_chunk = (
+        F.floor((F.unix_seconds(instant) + reach) / chunk_seconds) for reach in (-MAX_PAUSE, 0, MAX_PAUSE)
     )
     plausible = F.abs(tx) <= PLAUSIBLE_DEGREES
-    in_chunk = Window.partitionBy("station", "chunk", "plausible").orderBy("observed_at")
-    rise_from_previous, rise_from_next = (
-        F.when(F.abs(second - other(second).over(in_chunk)) <= MAX_PAUSE, tx - other(tx).over(in_chunk))
-        for other in (F.lag, F.lead)
-    )
+    in_chunk = Window.partitionBy("station", "chunk", "plausible").orderBy(instant)
+
+    def rise_from(other: Callable[[Column], Column]) -> Column:
+        is_close = F.abs(seconds_between(other(instant).over(in_chunk), instant)) <= MAX_PAUSE
+        return F.when(is_close, tx - other(tx).over(in_chunk))
+
     before, after = F.col("rise_from_previous"), F.col("rise_from_next")
     smaller_jump = F.least(F.abs(before), F.abs(after))
     flags = {
@@ -99,10 +109,10 @@ def with_quality_flags(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS)
     }
     return (
         instants(readings)
-        .withColumns({"plausible": plausible, "chunk": F.explode(chunks_in_reach)})
-        .withColumns({"rise_from_previous": rise_from_previous, "rise_from_next": rise_from_next})
-        .where(F.col("chunk") == F.floor(second / chunk_seconds))
-        .select("station", "observed_at", tx, tn, *[flag.eqNullSafe(True).alias(name) for name, flag in flags.items()])
+        .withColumns({"plausible": plausible, "chunk": F.explode(F.sequence(first_chunk, last_chunk))})
+        .withColumns({"rise_from_previous": rise_from(F.lag), "rise_from_next": rise_from(F.lead)})
+        .where(F.col("chunk") == own_chunk)
+        .select("station", instant, tx, tn, *[flag.eqNullSafe(True).alias(name) for name, flag in flags.items()])
         .withColumn("is_faulty", F.greatest(*flags))
     )
 

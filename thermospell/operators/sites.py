@@ -14,6 +14,8 @@ from thermospell.functions.geo import great_circle_km, grid_cell
 from thermospell.functions.values import finite
 
 NEIGHBOUR_RADIUS_KM = 30.0
+# The series of a site with more stations than this are summarized before they go to other sites.
+CROWD = 8
 
 _SPOT = ("latitude", "longitude")
 
@@ -38,7 +40,8 @@ def map_sites(stations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Si
     placed = stations.where(finite(latitude).isNotNull() & finite(longitude).isNotNull()).withColumn(
         "site", F.concat_ws(",", latitude, longitude)
     )
-    sites = placed.select("site", *_SPOT, F.array(*grid_cell(latitude, longitude, radius_km)).alias("cell")).distinct()
+    cell = F.array(*grid_cell(latitude, longitude, radius_km))
+    sites = placed.select("site", *_SPOT, cell.alias("cell")).distinct()
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3)])
     searching = sites.withColumn("step", F.explode(steps)).withColumn(
         "near_cell", F.zip_with("cell", "step", lambda index, step: index + step)
@@ -51,3 +54,9 @@ def map_sites(stations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> Si
         .where(F.col("distance_km") <= radius_km)
     )
     return SiteMap(placed.select("station", "site"), links)
+
+
+def at_sites(rows: DataFrame, sites: SiteMap, crowd: int = CROWD) -> DataFrame:
+    """The rows of placed stations with their ``site``, and its ``crowd_size`` if it has over ``crowd`` stations."""
+    crowds = sites.members.groupBy("site").agg(F.count("*").alias("crowd_size")).where(F.col("crowd_size") > crowd)
+    return rows.join(sites.members.join(crowds, "site", "left").hint("shuffle_hash"), "station")

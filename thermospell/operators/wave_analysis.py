@@ -146,7 +146,10 @@ def yearly_summary(days: DataFrame) -> DataFrame:
             *[F.count_if(matches).alias(f"{name}_days") for name, matches in of_type.items()],
         )
     )
-    return day_counts.join(wave_counts, ["station", "obs_year"], "left").fillna(0)
+    # Unlike a join, a union leaves both sides with the same input, so Spark reads and shuffles it once.
+    counts = day_counts.unionByName(wave_counts, allowMissingColumns=True)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[2:]]
+    return counts.groupBy("station", "obs_year").agg(*totals)
 
 
 def heatwave_night_lows(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermospell.functions.months import month_code
 from thermospell.functions.stamps import utc_date
 from thermospell.operators.cleaning import latest_versions
-from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, days_from_readings, days_from_reports
+from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings, days_from_reports
 from thermospell.operators.waves import WAVE_KEY, WAVE_SCHEMA, WAVE_VALUES, find_waves
 from thermospell.sources.snapshot_table import SnapshotTable
 from thermospell.sources.storage import checkpoint
@@ -40,7 +40,7 @@ def merge_into_days(table: SnapshotTable, readings: DataFrame) -> None:
     Extremes combine, so earlier loads are not read again, and months without new readings keep their files.
     """
     new_days = checkpoint(days_from_readings(readings).drop("readings"))
-    table.merge(new_days, lambda stored, new: days_from_reports(stored.unionByName(new)))
+    table.merge(new_days, lambda stored, new: combine_days(stored.unionByName(new)))
 
 
 def day_outcomes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -24,14 +24,19 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(read_table(spark, data_dir, "readings"))
 
 
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``daily_reports`` as they came in."""
+    return read_table(spark, data_dir, "daily_reports")
+
+
 def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``daily_reports`` as one row per station and date."""
-    return days_from_reports(read_table(spark, data_dir, "daily_reports"))
+    return days_from_reports(read_reports(spark, data_dir))
 
 
 def read_maxima(spark: SparkSession, data_dir: str, at_least: float | None = None) -> DataFrame:
     """The maxima of ``read_days``, for the days that have one."""
-    return daily_maxima(read_table(spark, data_dir, "daily_reports"), at_least)
+    return daily_maxima(read_reports(spark, data_dir), at_least)
 
 
 def read_sites(spark: SparkSession, data_dir: str) -> SiteMap:

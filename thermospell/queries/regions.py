@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermospell.models.homogenization import find_level_shifts, remove_level_shifts
-from thermospell.operators import districts, neighbours
+from thermospell.operators import districts
 from thermospell.operators.events import group_into_events
+from thermospell.operators.gap_filling import fill_gaps
+from thermospell.operators.neighbours import disagreeing_maxima
 from thermospell.operators.waves import find_waves
-from thermospell.queries.inputs import read_days, read_maxima, read_sites
+from thermospell.queries.inputs import read_days, read_reports, read_sites
 from thermospell.queries.shared_sql import NEARBY_STATIONS, REPORTED_DAYS, REPORTED_WAVES
 from thermospell.sources.tables import read_table
 
@@ -48,7 +50,7 @@ FROM affected GROUP BY district, wave_type, run"""
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily maxima that disagree sharply with the stations within 30 km on the same day."""
-    return neighbours.disagreeing_maxima(read_maxima(spark, data_dir), read_sites(spark, data_dir))
+    return disagreeing_maxima(read_reports(spark, data_dir), read_sites(spark, data_dir))
 
 
 NEIGHBOUR_CHECK_SQL = f"""WITH {REPORTED_DAYS}, {NEARBY_STATIONS}
@@ -60,7 +62,7 @@ GROUP BY a.station, a.obs_date, a.daily_max HAVING neighbours >= 3 AND abs(devia
 
 def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of missing daily maxima from the nearest stations, so that gaps need not break waves."""
-    return neighbours.fill_gaps(read_maxima(spark, data_dir), read_sites(spark, data_dir))
+    return fill_gaps(read_reports(spark, data_dir), read_sites(spark, data_dir))
 
 
 NEIGHBOUR_GAP_FILL_SQL = f"""WITH {REPORTED_DAYS}, {NEARBY_STATIONS},
@@ -84,7 +86,7 @@ FROM chosen GROUP BY ALL"""
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a station's level jumped against its neighbours, as after a move, and by how much."""
-    return find_level_shifts(read_maxima(spark, data_dir), read_sites(spark, data_dir))
+    return find_level_shifts(read_reports(spark, data_dir), read_sites(spark, data_dir))
 
 
 def series_homogenization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermospell.operators.joins import lookup_join
 from thermospell.sources.month_tables import month_writer
 from thermospell.sources.storage import checkpoint
-from thermospell.sources.text_files import read_lines
+from thermospell.sources.text_files import first_lines, scan_text
 
 # Quotes inside a field are doubled, a backslash is ordinary text, and white space is part of the value.
 DIALECT = {
@@ -36,12 +36,7 @@ def write_monthly_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def load_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str] = LANDING_COLUMNS) -> DataFrame:
-    """All CSV files below ``folder`` as one table of strings; see ``parse_csv_lines``."""
-    return parse_csv_lines(read_lines(spark, folder), columns)
-
-
-def parse_csv_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Split numbered CSV lines and pick ``columns`` (header name to result name) by each file's header.
+    """All CSV files below ``folder`` as one table of strings, with ``columns`` (header name to result name).
 
     Spark's CSV reader applies one file's header to all files by position, which silently swaps columns
     when layouts differ. Here the first line of every file says where that file's columns are. Empty lines
@@ -49,14 +44,15 @@ def parse_csv_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     No field may span lines.
     """
     line = F.col("line")
-    lines = lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-    headers = checkpoint(lines.where(F.col("line_no") == 1).select("file_name", line.alias("header")))
+    lines = scan_text(spark.read, folder).withColumn(
+        "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    )
+    headers = checkpoint(first_lines(lines, folder).withColumnRenamed("line", "header"))
     width = (headers.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0) + 1
 
-    layouts = _with_cells(headers, F.col("header"), width).select(
-        "file_name", "header", F.array(*[F.array_position("cells", name) for name in columns]).alias("places")
-    )
-    body = lookup_join(lines.where(line != ""), layouts, ["file_name"], spread_by=["line_no"])
+    places = F.array(*[F.array_position("cells", name) for name in columns])
+    layouts = _with_cells(headers, F.col("header"), width).withColumn("places", places).drop("cells")
+    body = lookup_join(lines.where(line != ""), layouts, ["uri"], spread_by=["line"])
     values = [
         F.get("cells", F.col("places")[index].cast("int") - 1).alias(alias)
         for index, alias in enumerate(columns.values())

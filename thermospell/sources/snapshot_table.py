@@ -2,13 +2,17 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermospell.sources.storage import Location, empty_table
 
+MAX_FOLDERS_PER_PERIOD = 32
+
 
 class SnapshotTable:
     """Parquet folders by calendar ``period`` (such as YYYYMM), and a small list of those that are current.
@@ -24,7 +28,10 @@ class SnapshotTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._period = (F.lit(0) if period is None else period).alias("period")
+        self._columns = StructType.fromDDL(schema).names
+        self._has_periods = period is not None
+        self._period = (period if self._has_periods else F.lit(0)).alias("period")
+        self._last_seen: dict | None = None
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of ``periods`` (default: all)."""
@@ -46,8 +53,10 @@ class SnapshotTable:
         return batch_id is not None and batch_id <= self._snapshot()["batch_id"]
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, periods=(), batch_id=batch_id)
+        """Add rows. Periods that many appends have scattered are gathered into one folder along the way."""
+        folders = Counter(map(_period_of, self._snapshot()["folders"]))
+        scattered = {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}
+        self.replace(self.read(scattered).unionByName(rows), scattered, batch_id)
 
     def merge(
         self,
@@ -69,8 +78,10 @@ class SnapshotTable:
         before = self._snapshot()
         version = before["version"] + 1
         write = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        filed = rows.select(*empty_table(self._spark, self._schema).columns, self._period)
-        filed.hint("rebalance", "period").write.partitionBy("period").parquet(f"{self._path}/data/{write}")
+        filed = rows.select(*self._columns, self._period)
+        if self._has_periods:
+            filed = filed.hint("rebalance", "period")
+        filed.write.partitionBy("period").parquet(f"{self._path}/data/{write}")
 
         kept = [] if periods is None else [f for f in before["folders"] if _period_of(f) not in periods]
         after = {
@@ -78,7 +89,7 @@ class SnapshotTable:
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
             "folders": kept + self._folders_of(write),
         }
-        self._location(f"snapshots/{version:08d}.json").publish_text(json.dumps(after))
+        self._snapshot_file(version).publish_text(json.dumps(after))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier snapshots and stopped writes, for a retention job to expire."""
@@ -90,10 +101,16 @@ class SnapshotTable:
         return stored and stored & {row.period for row in rows.select(self._period).distinct().collect()}
 
     def _snapshot(self) -> dict:
-        names = self._location("snapshots").names()
-        if not names:
-            return {"version": 0, "batch_id": -1, "folders": []}
-        return json.loads(self._location(f"snapshots/{names[-1]}").read_text())
+        """The latest snapshot. The folder is listed once; after that, only newer versions are looked for."""
+        if self._last_seen is None:
+            versions = [int(name.removesuffix(".json")) for name in self._location("snapshots").names()]
+            self._last_seen = {"version": max(versions, default=1) - 1, "batch_id": -1, "folders": []}
+        while (newer := self._snapshot_file(self._last_seen["version"] + 1)).exists():
+            self._last_seen = json.loads(newer.read_text())
+        return self._last_seen
+
+    def _snapshot_file(self, version: int) -> Location:
+        return self._location(f"snapshots/{version:08d}.json")
 
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._location(f"data/{write}").names()]

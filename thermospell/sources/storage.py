@@ -41,6 +41,10 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """How many files lie below this folder; 1 for a file."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

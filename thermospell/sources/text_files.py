@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFr
     return number_lines(scan_text(spark.read, folder, name_glob), folder, scratch_folder(spark, "text"))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, name_glob: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, name_glob: str = "*") -> DataFrame:
     """Lines with the file and the split that they came from, as a batch or as a stream."""
     text = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_glob)
     return text.select(
@@ -28,6 +28,17 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, name_glob
     )
 
 
+def first_lines(scan: DataFrame, folder: str) -> DataFrame:
+    """The ``uri``, ``file_name`` and first ``line`` of each file in a ``scan_text``."""
+    return (
+        scan.where(F.col("split") == 0)
+        .withColumn("ordinal", F.monotonically_increasing_id())
+        .groupBy("uri")
+        .agg(F.min_by("line", "ordinal").alias("line"))
+        .withColumn("file_name", _name_below(Location(scan.sparkSession, folder), F.col("uri")))
+    )
+
+
 def number_lines(scan: DataFrame, folder: str, staging: str) -> DataFrame:
     """Number the lines of ``scan_text`` within their files, without gathering a file in one task.
 

@@ -8,7 +8,7 @@ from thermospell.operators.fixed_width import Archive
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
 from thermospell.sources.storage import temporary_folder
 from thermospell.sources.text_files import number_lines, scan_text
-from thermospell.streaming.job import StreamJob
+from thermospell.streaming.job import StreamJob, file_stream
 
 
 class ArchiveIngest(StreamJob):
@@ -26,9 +26,7 @@ class ArchiveIngest(StreamJob):
 
     def watch(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to hand to ``start`` or ``catch_up``."""
-        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark overlooks files dated a week before the newest, as copies with their dates kept are.
-        return scan_text(reader.option("maxFileAge", "36500d"), self._archive_folder, month_file_glob())
+        return scan_text(file_stream(self._spark, files_per_batch), self._archive_folder, month_file_glob())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(self._spark, "batch") as staging:

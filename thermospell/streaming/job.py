@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from thermospell.sources.tables import SCHEMAS
 
@@ -15,6 +15,8 @@ class StreamJob(ABC):
     complete it without doing anything twice.
     """
 
+    needs_arrival_order = False
+
     def __init__(self, folder: str):
         self._progress = f"{folder}/progress"
 
@@ -36,6 +38,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-def watch_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def watch_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land below ``inbox``, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file, by default all in one batch."""
+    # Spark would overlook files dated a week before the newest, as copies with their dates kept are.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

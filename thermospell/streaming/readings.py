@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermospell.functions.months import month_code
+from thermospell.functions.months import month_code, year_of_code
 from thermospell.functions.stamps import DAY, seconds_between, utc_date
 from thermospell.operators.cleaning import QUARANTINE_SCHEMA, clean_readings, faulty_readings
-from thermospell.operators.daily import DAY_SCHEMA, days_from_readings, days_from_reports
+from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings
 from thermospell.operators.districts import combine_heat_windows, heat_windows
-from thermospell.operators.joins import lookup_join
+from thermospell.operators.joins import lookup_join, narrowed_to
 from thermospell.operators.rules import HEATWAVE
 from thermospell.sources.snapshot_table import SnapshotTable
 from thermospell.sources.storage import checkpoint
@@ -26,14 +26,21 @@ class DistinctReadings(StreamJob):
         super().__init__(folder)
         month = month_code(utc_date(F.col("observed_at")))
         self.accepted = SnapshotTable(spark, f"{folder}/accepted", self._SCHEMA, month)
-        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        year = year_of_code(F.col("file_month"))
+        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, year)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(faulty_readings(batch).where("dropped"), batch_id)
-        arrived = clean_readings(batch).select("station", "observed_at", "tx", "tn")
-        new, known = arrived.distinct().alias("new"), self.accepted.read_around(arrived).alias("known")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in arrived.columns]
-        self.accepted.append(new.join(known.hint("merge"), same, "anti"), batch_id)
+        arrived = clean_readings(batch)
+        # A reading can only repeat one of the same station and date, so only those are fetched to compare.
+        days = checkpoint(arrived.groupBy(*DAY_KEY).agg(F.min("observed_at").alias("observed_at")))
+        stored = self.accepted.read_around(days)
+        known = narrowed_to(stored.withColumn("obs_date", utc_date(F.col("observed_at"))), days.select(*DAY_KEY))
+        copies = arrived.withColumn("is_new", F.lit(True)).unionByName(
+            known.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        )
+        readings = copies.groupBy(*stored.columns).agg(F.bool_and("is_new").alias("is_new"))
+        self.accepted.append(readings.where("is_new").drop("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self.accepted.read()
@@ -52,7 +59,7 @@ class DailyExtremes(StreamJob):
         arrived = days_from_readings(clean_readings(batch), F.max("loaded_at").alias("last_loaded_at"))
         totals = [F.sum("readings").alias("readings"), F.max("last_loaded_at").alias("last_loaded_at")]
         self.days.merge(
-            checkpoint(arrived), lambda stored, new: days_from_reports(stored.unionByName(new), *totals), batch_id
+            checkpoint(arrived), lambda stored, new: combine_days(stored.unionByName(new), *totals), batch_id
         )
 
     def result(self) -> DataFrame:
@@ -85,12 +92,14 @@ class LateReadings(StreamJob):
     The mark is the latest instant in the station's earlier loads. Loads must arrive in order and whole.
     """
 
+    needs_arrival_order = True
     _SCHEMA = "station string, loaded_at timestamp, obs_date date, late_rows bigint, seconds_behind bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self.marks = SnapshotTable(spark, f"{folder}/marks", "station string, newest timestamp")
-        self.late_days = SnapshotTable(spark, f"{folder}/late_days", self._SCHEMA)
+        year = F.year(utc_date(F.col("loaded_at")))
+        self.late_days = SnapshotTable(spark, f"{folder}/late_days", self._SCHEMA, year)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         readings = clean_readings(batch).select("station", "loaded_at", "observed_at", "obs_date")

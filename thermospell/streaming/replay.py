@@ -4,23 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.sources.storage import Location
-from thermospell.sources.tables import read_table
+from thermospell.sources.tables import read_table, table_path
 from thermospell.streaming.job import StreamJob, watch_inbox
 
 ARRIVAL_COLUMNS = {"readings": "loaded_at", "daily_reports": "received_at"}
-DELIVERIES = 3
+BATCHES = 3
+
+# No streaming job reads these, so they are not copied.
+_UNUSED_COLUMNS = ("rh_10", "remark")
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, job: StreamJob, folder: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, table: str, job: StreamJob, folder: str, batches: int = BATCHES
 ) -> DataFrame:
-    """Deliver every row of a table to ``folder/inbox`` in order of arrival, and return the job's result.
+    """Stream every row of a table through a job in several batches, and return the job's result.
 
-    The history is cut into deliveries of about equal size, and rows that arrived together stay together.
-    The job catches up after each, from its saved progress. It can then go on watching the same inbox.
+    A table of many files is read where it lies, and the job can go on watching it. A single file, or any table
+    for a job that needs rows in their order of arrival, is delivered to ``folder/inbox`` piece by piece instead.
     """
-    rows = read_table(spark, data_dir, table)
-    arrival = F.unix_micros(ARRIVAL_COLUMNS[table])
+    path = table_path(data_dir, table)
+    files = Location(spark, path).file_count()
+    if files > batches and not job.needs_arrival_order:
+        job.catch_up(watch_inbox(spark, path, table, files_per_batch=files // batches))
+    else:
+        _deliver_in_order(read_table(spark, data_dir, table).drop(*_UNUSED_COLUMNS), table, job, folder, batches)
+    return job.result()
+
+
+def _deliver_in_order(rows: DataFrame, table: str, job: StreamJob, folder: str, deliveries: int) -> None:
+    """Cut the rows into deliveries of about equal size; those that arrived together stay together."""
+    spark, arrival = rows.sparkSession, F.unix_micros(ARRIVAL_COLUMNS[table])
     shares = [(index + 1) / deliveries for index in range(deliveries)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
@@ -34,4 +47,3 @@ def replay(
         if waiting.exists():
             waiting.move_to(f"{inbox}/history-{index}")
             job.catch_up(stream)
-    return job.result()

@@ -1,10 +1,12 @@
 """Streaming jobs over daily reports: alerts and a live board, both read off a table of spells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermospell.operators.daily import DAY_SCHEMA, days_from_reports
+from thermospell.functions.values import finite
+from thermospell.operators.daily import BLOCK_SCHEMA, blocks_from_reports, days_from_blocks, days_from_reports
 from thermospell.operators.joins import sized_for_join
+from thermospell.operators.packing import BLOCK_DAYS
 from thermospell.operators.rules import COLDWAVE, HEATWAVE, STANDARD_RULES
 from thermospell.operators.runs import summarize_runs
 from thermospell.operators.waves import WAVE_KEY, per_rule, spell_progress
@@ -43,27 +45,29 @@ class SpellTracker:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reported = SnapshotTable(spark, f"{folder}/reported", DAY_SCHEMA, F.year("obs_date"))
+        self.reported = SnapshotTable(spark, f"{folder}/reported", BLOCK_SCHEMA, F.year("first_date"))
         self.spells = SnapshotTable(spark, f"{folder}/spells", SPELL_SCHEMA, F.year("from_date"))
 
-    def update(self, new_days: DataFrame, batch_id: int) -> None:
-        """Take in the days of one batch, which are read more than once."""
-        self.reported.append(new_days, batch_id)
-        stretches = sized_for_join(self._stretches(new_days))
-        first_year, last_year = stretches.agg(F.min(F.year("first")), F.max(F.year("last"))).first()
-        if first_year is None:
+    def update(self, reports: DataFrame, batch_id: int) -> None:
+        """Take in the reports of one batch."""
+        self.reported.append(blocks_from_reports(reports), batch_id)
+        stretches = sized_for_join(self._stretches(reports))
+        first, last = stretches.agg(F.min(F.year(F.date_sub("first", BLOCK_DAYS))), F.max(F.year("last"))).first()
+        if first is None:
             return
-        years = range(first_year, last_year + 1)
+        years = range(first, last + 1)
 
-        def in_stretch(day: str):
+        def in_stretch(day: str) -> Column:
             return F.col(day).between(F.col("first"), F.col("last")).eqNullSafe(True)
 
-        days = days_from_reports(self.reported.read(years).join(stretches, "station").where(in_stretch("obs_date")))
+        # Several batches may have stored a block for the same days, so these are combined like reports.
+        stored = days_from_blocks(self.reported.read(years).join(stretches, "station"))
+        days = days_from_reports(stored.where(in_stretch("obs_date")))
         unaffected = self.spells.read(years).join(stretches, "station", "left").where(~in_stretch("from_date"))
         self.spells.replace(unaffected.drop("first", "last").unionByName(spells_with_alerts(days)), years, batch_id)
 
-    def _stretches(self, new_days: DataFrame) -> DataFrame:
-        reported = new_days.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    def _stretches(self, reports: DataFrame) -> DataFrame:
+        reported = reports.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
         touches = (F.col("to_date") >= F.date_sub("first", 1)) & (F.col("from_date") <= F.date_add("last", 1))
         return (
             reported.hint("shuffle_hash")
@@ -84,7 +88,7 @@ class WaveAlerts(StreamJob):
         self.tracker = SpellTracker(spark, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.tracker.update(days_from_reports(batch), batch_id)
+        self.tracker.update(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The standing alerts."""
@@ -100,10 +104,9 @@ class OpenSpells(StreamJob):
         self.board = SnapshotTable(spark, f"{folder}/board", BOARD_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_days = days_from_reports(batch)
-        self.tracker.update(new_days, batch_id)
+        self.tracker.update(batch, batch_id)
         latest = (
-            new_days.where(F.col("daily_max").isNotNull())
+            batch.where(F.col("obs_date").isNotNull() & finite(F.col("daily_max")).isNotNull())
             .select("station", F.col("obs_date").alias("latest_date"))
             .unionByName(self.board.read().select("station", "latest_date"))
             .groupBy("station")
