@@ -94,7 +94,8 @@ def _readings(chance):
             instant, kinds = start, _kinds(chance, 80)
             while (day := (instant - start).days) < len(kinds):
                 rows += [_reading(chance, station, instant, kinds[day]) for _ in range(chance.choice([1, 1, 2]))]
-                instant += timedelta(seconds=chance.choices([1, 3600, 21600, 21601, 86400, 90000], [9, 40, 40, 4, 1, 1])[0])
+                (pause,) = chance.choices([1, 3600, 21600, 21601, 86400, 90000], [9, 40, 40, 4, 1, 1])
+                instant += timedelta(seconds=pause)
     return rows + chance.sample(rows, 200)
 
 

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -33,13 +35,21 @@ def setting(spark):
         spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shared_dir(setting, tmp_path):
+    """An empty folder that the session names as the shared one, as a cluster would."""
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting(SHARED_FOLDER_SETTING, str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables of a realistic shape."""

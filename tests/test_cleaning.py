@@ -1,3 +1,7 @@
+import itertools
+import math
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -30,6 +34,46 @@ def test_stamps_in_every_format(spark):
     assert found == [(instant, instant.date()) for *_, instant in cases]
 
 
+def strict_instant(text, file_year):
+    stamp = text.strip(" ")
+    separated = r"([0-9]{4}|[0-9]{2})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})"
+    if not (match := re.fullmatch(separated, stamp) or re.fullmatch("([0-9]{4})" + "([0-9]{2})" * 5, stamp)):
+        return None
+    year, *rest = map(int, match.groups())
+    if len(match[1]) == 2:
+        year = min(range(year, 10_000, 100), key=lambda candidate: abs(candidate - file_year))
+    try:
+        return datetime(year, *rest)
+    except ValueError:
+        return None
+
+
+def test_damaged_stamps_are_read_like_a_strict_parser_reads_them(spark):
+    # Made-up damage: characters replaced, dropped and added, among them all that Spark's cast gives a meaning.
+    chance, stamps = random.Random(2), set()
+    while len(stamps) < 60_000:
+        stamp = chance.choice(["2004-02-29 23:59:50", "04-02-09 03:05:00", "20040229235950"])
+        for _ in range(chance.randint(1, 4)):
+            place, added = chance.randint(0, len(stamp)), chance.choice([*"0169-+:. TZ\t\né", "", "", ""])
+            stamp = stamp[:place] + added + stamp[place + chance.randint(0, 1) :]
+        stamps.add(stamp)
+    landed = frame(spark, [(f"<{stamp}>", stamp, "", "", 200402) for stamp in stamps], LANDED)
+    expected = [(f"<{stamp}>", instant) for stamp in stamps if (instant := strict_instant(stamp, 2004))]
+    assert len(expected) > 100
+    assert_rows(clean_readings(landed).select("station", "observed_at"), expected)
+
+
+def test_all_short_texts_are_read_like_a_strict_parser_reads_numbers(spark):
+    # Made-up junk: every text of five of these characters.
+    texts = ["".join(letters) for letters in itertools.product("01.-e \tfx", repeat=5)] + ["0x.1p1", "9" * 400 + ".0"]
+    numbers = [text for text in texts if re.fullmatch(r" *-?([0-9]+\.?[0-9]*|\.[0-9]+)(e-?[0-9]+)? *", text)]
+    landed = frame(spark, [(f"<{text}>", NOON, text, "", 200308) for text in texts], LANDED)
+    assert_rows(
+        clean_readings(landed).select("station", "tx").dropna(),
+        [(f"<{text}>", float(text)) for text in numbers if math.isfinite(float(text))],
+    )
+
+
 @pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
 def test_unreadable_stamps_are_quarantined_under_any_parser_policy(spark, setting, policy):
     setting("spark.sql.legacy.timeParserPolicy", policy)

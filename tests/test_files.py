@@ -111,7 +111,8 @@ def test_bundles_extract_like_one_by_one(spark, data_dir):
 def test_a_bundle_damaged_anywhere_gives_no_lines_and_is_listed(spark):
     members = [("kis_tot_200301", ["first"]), ("kis_tot_200302", ["second"])]
     whole, plain = bundle(members), bundle(members, "w")
-    damaged = [None, b"", b"no archive", gzip.compress(b"no tar"), plain, whole[:60], whole[:-1], gzip.compress(plain[:1024])]
+    cut_short = [whole[:60], whole[:-1], gzip.compress(plain[:1024])]
+    damaged = [None, b"", b"no archive", gzip.compress(b"no tar"), plain, *cut_short]
     unpacked = unpack_bundles(frame(spark, list(enumerate([whole, *damaged])), BUNDLES))
     assert_rows(unpacked.lines, [("0/kis_tot_200301", 1, "first"), ("0/kis_tot_200302", 1, "second")])
     assert_rows(unpacked.unreadable.select("bundle"), [(str(number + 1),) for number in range(len(damaged))])

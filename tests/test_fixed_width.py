@@ -38,7 +38,9 @@ def test_the_first_field_starts_with_the_line_and_the_last_has_no_width(spark):
 
 
 @pytest.mark.parametrize("block_lines", [1, 3])
-def test_the_size_of_blocks_changes_nothing(spark, awkward_dir, block_lines):
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "-1"])
+def test_the_size_of_blocks_changes_nothing(spark, setting, awkward_dir, block_lines, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
     archive = Archive(read_table(spark, awkward_dir, "archive_lines"), block_lines)
     assert_matches_sql(archive.rows(), FIXED_WIDTH_PARSE_SQL, awkward_dir)
     assert_matches_sql(audit_lines(archive), ARCHIVE_LINE_AUDIT_SQL, awkward_dir)
@@ -48,3 +50,10 @@ def test_the_size_of_blocks_changes_nothing(spark, awkward_dir, block_lines):
 def test_the_index_is_broadcast_only_within_the_limit(spark, setting, awkward_dir, limit, join):
     setting(BROADCAST_LIMIT_SETTING, limit)
     assert join in plan_of(Archive(read_table(spark, awkward_dir, "archive_lines")).rows())
+
+
+def test_lines_are_not_tried_against_every_header_of_a_file_with_many(spark):
+    line = data_line(STAMP, "A", "1", "2")
+    rows = Archive(lines_frame(spark, {"f": [HEADER, line, SWAPPED, line] * 50}), block_lines=7).rows()
+    assert "ShuffledHashJoin" in plan_of(rows)
+    assert_rows(rows.select("line_no", "tx_dryb_10"), [(n, "1" if n % 4 else "2") for n in range(2, 201, 2)])

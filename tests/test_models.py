@@ -86,7 +86,8 @@ def test_gumbel_parameters_maximize_the_likelihood(spark, sample_dir):
     assert [row[:2] for row in fits] == [(station, len(peaks)) for station, peaks in samples.items()] != []
     for station, _, location, scale, level_10, level_50 in fits:
         steps = itertools.product([-1e-5, 0, 1e-5], repeat=2)
-        best = max(steps, key=lambda step: log_likelihood(samples[station], location + step[0] * scale, scale * (1 + step[1])))
+        peaks = samples[station]
+        best = max(steps, key=lambda step: log_likelihood(peaks, location + step[0] * scale, scale * (1 + step[1])))
         assert best == (0, 0)
         chances = [math.exp(-math.exp((location - level) / scale)) for level in (level_10, level_50)]
         assert chances == pytest.approx([0.9, 0.98])
@@ -101,7 +102,8 @@ def test_gumbel_fits_shift_with_the_data_and_need_unequal_peaks(spark):
         for year, peak in enumerate(values, 1990)
         for day in series(f"{year}-01-01", [peak] * 300, station=station)
     ]
-    (_, _, location, scale, *_), (_, _, shifted, same_scale, *_) = rows_of(gumbel_return_levels(days_frame(spark, days)))
+    fits = gumbel_return_levels(days_frame(spark, days))
+    (_, _, location, scale, *_), (_, _, shifted, same_scale, *_) = rows_of(fits)
     assert (shifted - location, same_scale) == pytest.approx((1e4, scale))
 
 
@@ -109,7 +111,8 @@ def test_trends_equal_a_least_squares_fit(spark, data_dir):
     expected = []
     for station, rows in maxima_of(data_dir).groupby("station"):
         if len(rows) >= 730:
-            design = np.column_stack([np.ones(len(rows)), rows.t, np.cos(2 * np.pi * rows.t), np.sin(2 * np.pi * rows.t)])
+            angle = 2 * np.pi * rows.t
+            design = np.column_stack([np.ones(len(rows)), rows.t, np.cos(angle), np.sin(angle)])
             (a, b, c, d), (squares,), *_ = np.linalg.lstsq(design, rows.daily_max)
             expected.append((station, len(rows), a, 10 * b, math.hypot(c, d), math.sqrt(squares / len(rows))))
     assert expected
@@ -117,7 +120,8 @@ def test_trends_equal_a_least_squares_fit(spark, data_dir):
 
 
 def test_a_series_without_noise_is_fitted_exactly(spark):
-    exact = [12 + 0.03 * t + 3 * math.cos(2 * math.pi * t) - 4 * math.sin(2 * math.pi * t) for t in np.arange(730) / 365.25]
+    years = np.arange(730) / 365.25
+    exact = [12 + 0.03 * t + 3 * math.cos(2 * math.pi * t) - 4 * math.sin(2 * math.pi * t) for t in years]
     days = series("2000-01-01", exact) + series("2000-01-01", exact[1:], station="short")
     assert_rows(seasonal_trends(days_frame(spark, days)), [("A", 730, 12.0, 0.3, 5.0, 0.0)], tolerance=1e-6)
 
@@ -157,7 +161,9 @@ def test_outlooks_do_not_peek_ahead(spark, sample_dir, model, day, outlook, days
     days, changed_from = read_days(spark, sample_dir), date(2003, 7, 20)
     hotter = F.col("daily_max") + F.when(F.col("obs_date") >= changed_from, 9).otherwise(0)
     real, altered = (
-        model(history, date(2003, 1, 1)).where(F.date_add(day, days_known) <= changed_from).select("station", day, outlook)
+        model(history, date(2003, 1, 1))
+        .where(F.date_add(day, days_known) <= changed_from)
+        .select("station", day, outlook)
         for history in (days, days.withColumn("daily_max", hotter))
     )
     assert not real.isEmpty()

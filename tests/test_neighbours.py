@@ -5,15 +5,15 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_rows, days_frame, frame, rows_of, run_sql, series
-from thermospell.models.homogenization import find_level_shifts, remove_level_shifts
+from thermospell.models.homogenization import find_level_shifts, remove_level_shifts, wave_counts_before_and_after
 from thermospell.operators.components import connected_components
 from thermospell.operators.events import group_into_events
 from thermospell.operators.gap_filling import fill_gaps
 from thermospell.operators.neighbours import disagreeing_maxima
 from thermospell.operators.sites import map_sites
 from thermospell.operators.waves import find_waves
-from thermospell.queries.inputs import read_maxima, read_sites
-from thermospell.queries.regions import NEIGHBOUR_GAP_FILL_SQL, series_homogenization
+from thermospell.queries.inputs import read_reports, read_sites
+from thermospell.queries.regions import NEIGHBOUR_CHECK_SQL, NEIGHBOUR_GAP_FILL_SQL, series_homogenization
 from thermospell.queries.shared_sql import REPORTED_DAYS
 
 PLACES = "station string, latitude double, longitude double"
@@ -30,11 +30,18 @@ def test_a_crowd_on_one_spot_is_one_site_and_still_checked_exactly(spark):
     sites = map_sites(frame(spark, [(str(number), 52.0, 5.0) for number in range(crowd)], PLACES))
     days = [(str(number), date(2003, 8, 1), 20.0 + number % 3 if number else 35.0, None) for number in range(crowd)]
     assert sites.links.count() == 1
-    assert_rows(disagreeing_maxima(days_frame(spark, days), sites), [("0", date(2003, 8, 1), 35.0, crowd - 1, 21.0, 14.0)])
+    flagged = disagreeing_maxima(days_frame(spark, days), sites)
+    assert_rows(flagged, [("0", date(2003, 8, 1), 35.0, crowd - 1, 21.0, 14.0)])
+
+
+@pytest.mark.parametrize("crowd", [0, 1], ids=["all sites", "one site"])
+def test_counting_equal_values_gives_the_same_medians(spark, awkward_dir, crowd):
+    flagged = disagreeing_maxima(read_reports(spark, awkward_dir), read_sites(spark, awkward_dir), crowd=crowd)
+    assert_matches_sql(flagged, NEIGHBOUR_CHECK_SQL, awkward_dir)
 
 
 def test_a_shallow_first_search_for_donors_gives_the_same_estimates(spark, awkward_dir):
-    estimates = fill_gaps(read_maxima(spark, awkward_dir), read_sites(spark, awkward_dir), depth=1)
+    estimates = fill_gaps(read_reports(spark, awkward_dir), read_sites(spark, awkward_dir), depth=1)
     assert_matches_sql(estimates, NEIGHBOUR_GAP_FILL_SQL, awkward_dir)
 
 
@@ -88,3 +95,13 @@ def test_homogenization_keeps_every_day_and_its_reported_values(spark, data_dir)
     assert [row[:4] for row in rows] == rows_of(run_sql(f"WITH {REPORTED_DAYS} FROM days", data_dir))
     for _, _, high, low, adjustment, *adjusted in rows:
         assert adjusted == [None if value is None else value + adjustment for value in (high, low)]
+
+
+def test_removing_a_shift_makes_equal_summers_count_the_same(spark):
+    before_move = series("2001-08-01", [32.3] * 3 + [27.3] * 2 + [25.0]) + series("2002-08-01", [30.0] * 5)
+    days = days_frame(spark, before_move + series("2003-08-01", [30.0] * 3 + [25.0] * 2 + [22.7]))
+    shifts = frame(spark, [("A", date(2003, 1, 1), -2.3)], "station string, shifted_on date, shift double")
+    assert_rows(
+        wave_counts_before_and_after(remove_level_shifts(days, shifts)).drop("station", "wave_type"),
+        [(2001, 1, 6, 1, 5), (2002, 1, 5, 0, 0), (2003, 1, 5, 1, 5)],
+    )

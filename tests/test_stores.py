@@ -13,6 +13,7 @@ from thermospell.operators.daily import days_from_reports
 from thermospell.operators.fixed_width import Archive
 from thermospell.operators.waves import find_waves
 from thermospell.plans import merges
+from thermospell.sources import snapshot_table
 from thermospell.sources.raw_store import RawStore
 from thermospell.sources.snapshot_table import SnapshotTable
 from thermospell.sources.storage import SHARED_FOLDER_SETTING, Location, materialize, shared_folder, temporary_folder
@@ -121,6 +122,23 @@ def test_a_batch_is_applied_once_and_a_period_can_become_empty(spark, tmp_path):
     assert_rows(table.read(), [(0,), (0,)])
 
 
+def test_a_period_scattered_by_appends_is_gathered_and_other_readers_follow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot_table, "MAX_FOLDERS_PER_PERIOD", 2)
+    writer, reader = (SnapshotTable(spark, str(tmp_path), "id bigint", F.col("id") % 2) for _ in range(2))
+    assert reader.read().isEmpty()
+    for number in (1, 0, 2, 4):
+        writer.append(spark.range(number, number + 1))
+    assert_rows(reader.read(), [(0,), (1,), (2,), (4,)])
+    assert len(reader.read([0]).inputFiles()) == 1
+
+
+def test_loads_count_on_a_cluster_that_writes_no_success_markers(spark, setting, tmp_path):
+    setting("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    store = RawStore(spark, str(tmp_path))
+    offer(spark, store.add_missing, {"n/1/kis_tot_200301": "ab"})
+    assert stored_stations(store) == "ab"
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     location = Location(spark, str(tmp_path / "snapshot"))
     location.publish_text("first")
@@ -129,13 +147,12 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert location.read_text() == "first"
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, setting, tmp_path):
-    setting(SHARED_FOLDER_SETTING, str(tmp_path))
-    assert all(str(tmp_path) in path for path in materialize(spark.range(3), "numbers").inputFiles())
-    kept = stored_files(tmp_path)
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, shared_dir):
+    assert all(str(shared_dir) in path for path in materialize(spark.range(3), "numbers").inputFiles())
+    kept = stored_files(shared_dir)
     with temporary_folder(spark, "numbers") as folder:
         spark.range(3).write.parquet(f"{folder}/more")
-    assert kept and stored_files(tmp_path) == kept
+    assert kept and stored_files(shared_dir) == kept
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

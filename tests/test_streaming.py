@@ -15,7 +15,7 @@ from thermospell.sources.tables import SCHEMAS, read_table
 from thermospell.streaming.archive import ArchiveIngest
 from thermospell.streaming.job import watch_inbox
 from thermospell.streaming.readings import DailyExtremes, DistinctReadings, DistrictHeat, LateReadings
-from thermospell.streaming.replay import ARRIVAL_COLUMNS
+from thermospell.streaming.replay import ARRIVAL_COLUMNS, BATCHES
 from thermospell.streaming.spells import OpenSpells, WaveAlerts
 
 
@@ -44,7 +44,9 @@ def send_reports(spark, tmp_path):
         pytest.param(OpenSpells, "daily_reports", streams.STREAM_OPEN_SPELLS_SQL, id="board"),
     ],
 )
-def test_a_stop_after_each_write_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job_class, table, sql):
+def test_a_stop_after_each_write_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job_class, table, sql
+):
     inbox = write_files(tmp_path / "inbox", {})
 
     def restart():
@@ -67,6 +69,20 @@ def test_a_stop_after_each_write_loses_and_doubles_nothing(spark, awkward_dir, t
     assert_matches_sql(restart().result(), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_distinct_readings", "stream_late_readings", "stream_wave_alerts"])
+def test_a_history_in_many_files_is_copied_only_if_its_order_matters(spark, shared_dir, awkward_dir, tmp_path, name):
+    for table in ARRIVAL_COLUMNS:
+        rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+        folder = write_files(tmp_path / f"data/{table}.parquet", {})
+        for part in range(6):
+            pq.write_table(rows[part::6], f"{folder}/{part}.parquet")
+    result = getattr(streams, name)(spark, str(tmp_path / "data"))
+    assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), awkward_dir)
+    (job_folder,) = (shared_dir / "thermospell").iterdir()
+    assert len(list(job_folder.glob("progress/commits/[0-9]"))) == BATCHES
+    assert (job_folder / "inbox").exists() == (name == "stream_late_readings")
+
+
 def test_an_alert_is_raised_at_once_then_moved_and_withdrawn(spark, tmp_path, send_reports):
     job = WaveAlerts(spark, str(tmp_path / "job"))
     assert_rows(send_reports(job, series("2003-01-01", [-1.0] * 4, [-11.0, -12.0, -11.0, -2.0])), [])
@@ -88,7 +104,9 @@ def test_the_board_follows_the_latest_day_and_late_reports(spark, tmp_path, send
 
 def test_files_may_land_in_any_order_and_a_batch_may_run_twice(spark, tmp_path, monkeypatch):
     def land(stations_by_file):
-        files = {name: [HEADER, *[data_line("t", code, "1") for code in codes]] for name, codes in stations_by_file.items()}
+        files = {
+            name: [HEADER, *[data_line("t", code, "1") for code in codes]] for name, codes in stations_by_file.items()
+        }
         job = ArchiveIngest(spark, write_files(tmp_path / "archive", files), str(tmp_path / "job"))
         job.catch_up(job.watch())
         return job.result()

@@ -78,7 +78,10 @@ def test_reports_are_in_date_order_with_halves_away_from_zero(spark, wave_type,
     ]
     shown = with_labels(report_table(frame(spark, waves, WAVE_SCHEMA), wave_type))
     assert shown.columns == ["From date", "To date (inc.)", "Duration (in days)", *labels]
-    assert ordered_rows(shown) == [("2 Aug 2003", "8 Aug 2003", 7, 4, 35.1), ("10 Aug 2003", "15 Aug 2003", 6, 3, -10.3)]
+    assert ordered_rows(shown) == [
+        ("2 Aug 2003", "8 Aug 2003", 7, 4, 35.1),
+        ("10 Aug 2003", "15 Aug 2003", 6, 3, -10.3),
+    ]
 
 
 def test_the_calendar_marks_the_first_of_equal_peaks(spark):

@@ -28,6 +28,9 @@ class MonthRange:
         _check_months(start_month, end_month)
         return cls(start_year * 100 + start_month, end_year * 100 + end_month)
 
+    def __contains__(self, code: int) -> bool:
+        return self.first <= code <= self.last
+
     def contains(self, code: Column) -> Column:
         """Whether a YYYYMM column lies in the range."""
         return code.between(self.first, self.last)

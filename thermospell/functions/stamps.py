@@ -23,26 +23,12 @@ def has_format(text: Column, stamp_format: str) -> Column:
     return F.octet_length(F.trim(text)) == len(STAMP_FORMATS[stamp_format])
 
 
-def parse_stamp(text: Column, file_month: Column) -> Column:
-    """The instant that a stamp names, if it matches a known format digit for digit; otherwise null.
+def in_long_format(text: Column, file_month: Column) -> Column:
+    """A stamp of any format respelled in the long one, as bytes, which Spark cuts faster than text.
 
     A two-digit year is the one nearest to the year of ``file_month`` (YYYYMM), the earlier on a tie, so
-    '00-01-01' in the file of December 1999 is in 2000. No year is 0000.
-
-    Stamps are respelled in the long format and cast, which is several times faster than pattern parsing and
-    does not depend on the session's parser policy. The cast would also take one-digit fields, fractions and
-    zones, but with the separators in their places and a digit at the end there is no room for those.
+    '00-01-01' in the file of December 1999 is in 2000.
     """
-    stamp = _in_long_format(text, file_month)
-    separated = (stamp.substr(5, 1) == b"-") & (stamp.substr(11, 1) == b" ") & (stamp.substr(17, 1) == b":")
-    is_exact = separated & stamp.substr(19, 1).between(b"0", b"9") & (stamp >= b"0001")
-    # Looking up a zone costs as much as the rest of the cast, so it is only named where it matters.
-    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), stamp).otherwise(F.concat(stamp, F.lit(b"Z")))
-    return F.when(is_exact, zoned.cast("string").try_cast("timestamp"))
-
-
-def _in_long_format(text: Column, file_month: Column) -> Column:
-    """The stamp as bytes, which Spark can cut without walking through their characters."""
     stamp = F.trim(text).cast("binary")
     century = F.floor((year_of_code(file_month) + 49 - stamp.substr(1, 2).cast("string").try_cast("int")) / 100)
     pieces = [stamp.substr(1, 4)]
@@ -55,6 +41,20 @@ def _in_long_format(text: Column, file_month: Column) -> Column:
     )
 
 
+def parse_long_format(stamp: Column) -> Column:
+    """The instant that a stamp ``in_long_format`` names; null unless it is real and matches digit for digit.
+
+    A cast is several times faster than pattern parsing and does not depend on the session's parser policy.
+    It would also take one-digit fields, fractions and zones, but with the separators in their places and a
+    digit at the end there is no room for those. No year is 0000.
+    """
+    separated = (stamp.substr(5, 1) == b"-") & (stamp.substr(11, 1) == b" ") & (stamp.substr(17, 1) == b":")
+    is_exact = separated & stamp.substr(19, 1).between(b"0", b"9") & (stamp >= b"0001")
+    # Looking up a zone costs as much as the rest of the cast, so it is only named where it matters.
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), stamp).otherwise(F.concat(stamp, F.lit(b"Z")))
+    return F.when(is_exact, zoned.cast("string").try_cast("timestamp"))
+
+
 def utc_date(instant: Column) -> Column:
     """The calendar date of an instant; midnight belongs to the new day."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))

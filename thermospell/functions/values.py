@@ -36,4 +36,6 @@ def is_unreadable_number(text: Column) -> Column:
 
 
 def _as_double(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # The usual spelling, with nothing blank in front and one decimal, is none of those and skips the pattern.
+    is_usual = (text >= "+") & text.cast("binary").substr(-2, 2).between(b".0", b".9")
+    return F.when(is_usual | text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))

@@ -11,10 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermospell.operators.daily import packed_maxima
+from thermospell.operators.daily import DAY_KEY, packed_maxima
 from thermospell.operators.neighbours import with_neighbour_middles
 from thermospell.operators.packing import YEAR_DAYS
 from thermospell.operators.sites import SiteMap
+from thermospell.operators.waves import find_waves
 
 # With one neighbour there is no telling which of the two moved.
 MIN_WITNESSES = 2
@@ -67,6 +68,23 @@ def remove_level_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
+def wave_counts_before_and_after(adjusted: DataFrame) -> DataFrame:
+    """Waves and wave days in the ``reported`` and in the ``adjusted`` series of ``remove_level_shifts``.
+
+    There is a row for each station, wave type and year in which a wave starts in either of the two.
+    """
+    # Without rounding, a sum such as 32.3 - 2.3 would fall just short of the limit that it equals.
+    extremes = [F.rint(F.col(name) * 1e6) / 1e6 for name in ("adjusted_max", "adjusted_min")]
+    both = F.stack(F.lit(2), F.lit("reported"), "daily_max", "daily_min", F.lit("adjusted"), *extremes)
+    days = adjusted.select(*DAY_KEY, both.alias("series", "daily_max", "daily_min"))
+    totals = []
+    for series in ("reported", "adjusted"):
+        duration = F.when(F.col("series") == series, F.col("duration"))
+        totals += [F.count(duration).alias(f"{series}_waves"), F.zeroifnull(F.sum(duration)).alias(f"{series}_days")]
+    waves = find_waves(days, keys=["station", "series"])
+    return waves.groupBy("station", "wave_type", F.year("from_date").alias("obs_year")).agg(*totals)
+
+
 def _find_plateaus(series: pd.DataFrame) -> pd.DataFrame:
     """Take the year-long plateau that explains most of one station's remainders, subtract it, and repeat."""
     series = series.sort_values("day")

@@ -49,7 +49,9 @@ def assign_zones(profiles: DataFrame, zones: int = ZONES) -> DataFrame:
 
 def _cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster`` from the best of several seeded k-means runs, as one run may stop at a poor split."""
-    if profiles.isEmpty():
+    # MLlib fails if it is asked for more clusters than there are different points.
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     # With one seeding step per cluster, even a handful of very unevenly spaced profiles gets enough seeds.
     kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")

@@ -7,7 +7,7 @@ Landed rows have the text columns ``station``, ``dtg``, ``tx_dryb_10`` and ``tn_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.functions.stamps import parse_stamp, utc_date
+from thermospell.functions.stamps import in_long_format, parse_long_format, utc_date
 from thermospell.functions.values import decimal_number, is_blank, is_unreadable_number
 
 DEFAULT_STATION = "260_T_a"
@@ -26,9 +26,9 @@ def with_observed_at(landed: DataFrame) -> DataFrame:
     if missing := [name for name in REQUIRED_COLUMNS if name not in present]:
         raise ValueError(f"landed rows lack the column {', '.join(missing)}; they have {landed.columns}")
     absent = {name: F.lit(None).cast("string") for name in MEASURE_COLUMNS if name not in present}
-    parsed = landed.withColumns({**absent, "observed_at": parse_stamp(F.col("dtg"), F.col("file_month"))})
+    respelled = landed.withColumns({**absent, "observed_at": in_long_format(F.col("dtg"), F.col("file_month"))})
     # Catalyst copies a plain column's expression into every filter on it; this way a stamp is parsed once.
-    return parsed.withColumn("observed_at", F.explode(F.array("observed_at")))
+    return respelled.withColumn("observed_at", F.explode(F.array(parse_long_format(F.col("observed_at")))))
 
 
 def clean_readings(landed: DataFrame, station: str | None = None) -> DataFrame:

@@ -23,7 +23,10 @@ WHITE_SPACE = " \t\r"
 READING_FIELDS = {"DTG": "dtg", "LOCATION": "station", "TX_DRYB_10": "tx_dryb_10", "TN_DRYB_10": "tn_dryb_10"}
 
 BLOCK_LINES = 65_536
+_LINE_COUNTS = ("comment_lines", "blank_lines", "text_lines")
 _TO_END_OF_LINE = 2**30
+# When headers are broadcast, each line is tried against all those of its file.
+_MAX_BROADCAST_HEADERS_PER_FILE = 32
 
 
 def header_layout(header: Column) -> Column:
@@ -54,8 +57,8 @@ class Archive:
     """The numbered lines of many files (``file_name``, ``line_no``, ``line``), with an index of them.
 
     The index takes one pass over the lines and has a row for each header and for each block of
-    ``block_lines`` lines. Lines find their header by joining it on file and block. It is broadcast if it
-    measures small; if not, the blocks spread even the largest file over many tasks.
+    ``block_lines`` lines. If the headers measure small they are broadcast, and no line is shuffled. If not,
+    lines are joined to the index on file and block, which spreads even the largest file over many tasks.
     """
 
     def __init__(self, lines: DataFrame, block_lines: int = BLOCK_LINES):
@@ -72,7 +75,7 @@ class Archive:
         names = F.col("layout.name")
         per_file = self._index.groupBy("file_name").agg(
             F.count("header_no").alias("header_lines"),
-            *[F.sum(count).alias(count) for count in ("comment_lines", "blank_lines", "text_lines")],
+            *[F.sum(count).alias(count) for count in _LINE_COUNTS],
             F.coalesce(F.max("last_text_no") > F.min("header_no"), F.lit(False)).alias("has_rows"),
             *[
                 F.bool_and(F.array_contains(names, field)).alias(f"has_{column}")
@@ -97,13 +100,13 @@ class Archive:
         split, and rows carry their ``network`` and ``file_month``. With ``keep_other_fields``, the filled
         fields that were not asked for are kept in the map ``other_fields``.
         """
-        spans, carried = self._index.where(F.col("layout").isNotNull()), []
+        spans, keys, strategy = self._header_lookup
+        carried = []
         if files is not None:
             carried = ["network", "file_month"]
             spans = spans.join(files.select("file_name", *carried), "file_name")
         spans = spans.select(
-            "file_name",
-            "block",
+            *keys,
             "after_no",
             "before_no",
             *carried,
@@ -113,7 +116,7 @@ class Archive:
         line_no = F.col("line_no")
         governed = (
             self._lines.where(_is_text(F.col("line")))
-            .join(spans.hint("broadcast" if self._index_is_small else "shuffle_hash"), ["file_name", "block"])
+            .join(spans.hint(strategy), keys)
             .where((line_no > F.col("after_no")) & F.coalesce(line_no < F.col("before_no"), F.lit(True)))
         )
         values = [null_if_empty(_cut(F.col(f"{column}_at"))).alias(column) for column in fields.values()]
@@ -124,7 +127,7 @@ class Archive:
 
     @cached_property
     def _index(self) -> DataFrame:
-        """Line counts, and the ``layout`` in force between lines ``after_no`` and ``before_no`` of a block."""
+        """Line counts, and the ``layout`` in force between lines ``after_no`` and ``before_no``."""
         line = F.col("line")
         is_header = line.startswith(HEADER_MARK)
         entries = self._lines.groupBy(
@@ -144,14 +147,20 @@ class Archive:
             {
                 "header": F.last("header", ignorenulls=True).over(in_file),
                 "after_no": F.last("header_no", ignorenulls=True).over(in_file),
-                "before_no": F.lead("header_no").over(in_file),
+                "before_no": F.expr("lead(header_no) IGNORE NULLS").over(in_file),
+                "headers_so_far": F.count("header_no").over(in_file),
             }
         )
         return checkpoint(spans.withColumn("layout", header_layout(F.col("header"))).drop("header"))
 
     @cached_property
-    def _index_is_small(self) -> bool:
-        return fits_broadcast(self._index)
+    def _header_lookup(self) -> tuple[DataFrame, list[str], str]:
+        """The index rows that lines are joined to, with the keys and the strategy of that join."""
+        spans = self._index.drop(*_LINE_COUNTS, "last_text_no")
+        per_header = spans.where(F.col("header_no").isNotNull())
+        if fits_broadcast(per_header, F.count_if(F.col("headers_so_far") > _MAX_BROADCAST_HEADERS_PER_FILE) == 0):
+            return per_header, ["file_name"], "broadcast"
+        return spans.where(F.col("layout").isNotNull()), ["file_name", "block"], "shuffle_hash"
 
 
 def _is_blank(line: Column) -> Column:

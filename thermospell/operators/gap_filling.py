@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermospell.operators.daily import DAY_KEY, packed_maxima
+from thermospell.operators.daily import DAY_KEY, combine_days, packed_maxima
 from thermospell.operators.joins import lookup_join
 from thermospell.operators.packing import dates_with, unpack, value_on, year_start
+from thermospell.operators.rules import COLDWAVE, HEATWAVE
 from thermospell.operators.sites import CROWD, SiteMap, at_sites
+from thermospell.operators.waves import find_waves
 from thermospell.sources.storage import checkpoint
 
 MAX_DONORS = 3
@@ -43,6 +45,21 @@ def fill_gaps(reports: DataFrame, sites: SiteMap, depth: int = CROWD) -> DataFra
         depth *= 4
 
 
+def waves_across_gaps(days: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The waves that include ``estimated_days`` once the ``estimates`` of ``fill_gaps`` stand in for missing maxima.
+
+    Such a wave is either hidden by gaps altogether, or longer than the reports alone show it.
+    """
+    # Rounding keeps the noise of a mean from deciding on which side of a limit an estimate falls.
+    filled = estimates.select(*DAY_KEY, F.round("estimated_max", 6).alias("daily_max"), F.lit(True).alias("estimated"))
+    parts = days.unionByName(filled, allowMissingColumns=True)
+    # A date whose report has only a minimum is kept for the estimate that may join it.
+    could_count = F.coalesce(HEATWAVE.qualify.passes() | COLDWAVE.qualify.passes(), F.lit(True))
+    completed = combine_days(parts.where(could_count).repartition("station"), F.max("estimated").alias("estimated"))
+    waves = find_waves(completed, extras=[F.count("estimated").alias("estimated_days")])
+    return waves.where(F.col("estimated_days") > 0)
+
+
 def _with_gaps(years: DataFrame) -> DataFrame:
     """Add ``gaps``: the dates without a value from a year's first value up to that of the next year on record."""
     first, last = F.array_min("dates"), F.array_max("dates")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospell.sources.storage import checkpoint
@@ -12,11 +12,14 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows against the broadcast limit. This runs a job, so checkpoint them first."""
+def fits_broadcast(rows: DataFrame, *conditions: Column) -> bool:
+    """Whether the rows measure within the broadcast limit, and meet any further aggregate ``conditions``.
+
+    This runs a job, so checkpoint the rows first.
+    """
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + 16 * len(rows.columns)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return all(rows.agg(F.zeroifnull(F.sum(row_bytes)) <= limit, *conditions).first())
 
 
 def sized_for_join(rows: DataFrame) -> DataFrame:

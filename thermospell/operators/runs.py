@@ -66,7 +66,8 @@ def point_runs(
         return same_state & (seconds_between(F.lag(end).over(order), start) <= max_gap)
 
     in_chunk = Window.partitionBy("station", "chunk").orderBy(instant)
-    # A point for which none of these holds is a run by itself, and too short to keep.
+    # Without any of these a point is too short a run to keep. A chunk's ends stay even if their state is
+    # null, as they part the runs on either side.
     ties = {
         "opens": F.lag(instant).over(in_chunk).isNull(),
         "closes": F.lead(instant).over(in_chunk).isNull(),
@@ -74,7 +75,7 @@ def point_runs(
         "may_go_on": (F.lead(own_state).over(in_chunk) == own_state) | F.lit(min_span <= 0),
     }
     chunked = points.withColumns({"state": state, "chunk": F.floor(F.unix_seconds(instant) / chunk_seconds)})
-    candidates = chunked.withColumns(ties).where(own_state.isNotNull() & F.greatest(*ties))
+    candidates = chunked.withColumns(ties).where(F.greatest(*ties))
     pieces = (
         label_chains(candidates, in_chunk, F.col("continues"))
         .groupBy("station", "chunk", "run_id", "state")
@@ -100,6 +101,6 @@ def point_runs(
             F.sum("points").alias("points"),
             F.max("peak_tx").alias("peak_tx"),
         )
-        .where(long_enough)
+        .where(long_enough & own_state.isNotNull())
         .drop("run_id")
     )

@@ -13,7 +13,7 @@ from thermospell.operators.daily import DAY_SCHEMA, days_from_readings
 from thermospell.operators.fixed_width import Archive
 from thermospell.operators.waves import WAVE_SCHEMA, find_waves
 from thermospell.sources.month_tables import month_writer
-from thermospell.sources.storage import is_complete
+from thermospell.sources.storage import is_complete, replacing
 
 # The layers in the order in which they are built.
 LAYERS = {
@@ -57,7 +57,7 @@ class MedallionRefresh:
             if rebuilding:
                 rows = self._build(layer)
                 writer = month_writer(rows) if layer == "raw" else rows.write
-                writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self._folder}/{layer}")
+                replacing(writer).parquet(f"{self._folder}/{layer}")
         return self.read("waves")
 
     def read(self, layer: str) -> DataFrame:

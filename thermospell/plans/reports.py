@@ -16,7 +16,7 @@ from thermospell.operators.waves import find_waves
 from thermospell.plans.bundles import bundle_rows
 from thermospell.sources.month_tables import month_writer, read_months
 from thermospell.sources.raw_store import RawStore
-from thermospell.sources.storage import checkpoint
+from thermospell.sources.storage import checkpoint, replacing
 from thermospell.sources.tables import SCHEMAS
 from thermospell.sources.text_files import read_lines
 
@@ -68,7 +68,7 @@ def show_report(report: DataFrame, rule: WaveRule) -> None:
 
 def store_readings_by_month(landed: DataFrame, lake: str) -> None:
     """Write landed rows to ``lake/readings`` in year and month folders, in place of an earlier copy."""
-    month_writer(landed).mode("overwrite").parquet(f"{lake}/readings")
+    replacing(month_writer(landed)).parquet(f"{lake}/readings")
 
 
 def lake_report(spark: SparkSession, lake: str, months: MonthRange, station: str = DEFAULT_STATION) -> DataFrame:

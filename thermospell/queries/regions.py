@@ -2,17 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermospell.models.homogenization import find_level_shifts, remove_level_shifts
+from thermospell.models.homogenization import find_level_shifts, remove_level_shifts, wave_counts_before_and_after
 from thermospell.operators import districts
 from thermospell.operators.events import group_into_events
-from thermospell.operators.gap_filling import fill_gaps
+from thermospell.operators.gap_filling import fill_gaps, waves_across_gaps
 from thermospell.operators.neighbours import disagreeing_maxima
+from thermospell.operators.register import register_problems
 from thermospell.operators.waves import find_waves
 from thermospell.queries.inputs import read_days, read_reports, read_sites
-from thermospell.queries.shared_sql import NEARBY_STATIONS, REPORTED_DAYS, REPORTED_WAVES
+from thermospell.queries.shared_sql import NEARBY_STATIONS, REPORTED_DAYS, REPORTED_WAVES, WAVES_FROM_DAYS
 from thermospell.sources.tables import read_table
 
 
+def station_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose register entry is missing, incomplete or unused, and how much data that affects."""
+    stations, landed = read_table(spark, data_dir, "stations"), read_table(spark, data_dir, "readings")
+    return register_problems(stations, landed, read_reports(spark, data_dir))
+
+
+STATION_REGISTER_AUDIT_SQL = """
+WITH landed AS (SELECT trim(station, ' ') AS station FROM readings WHERE trim(station, ' ') <> ''),
+active AS (FROM landed UNION SELECT station FROM daily_reports),
+problems AS (
+    SELECT station, 'unregistered' AS problem FROM active ANTI JOIN stations USING (station)
+    UNION ALL SELECT station, 'no_data' FROM stations ANTI JOIN active USING (station)
+    UNION ALL SELECT station, 'no_district' FROM stations WHERE district IS NULL
+    UNION ALL SELECT station, 'no_position' FROM stations WHERE isfinite(latitude + longitude) IS NOT TRUE)
+SELECT *, (SELECT count(*) FROM landed WHERE station = p.station) AS readings,
+    (SELECT count(*) FROM daily_reports WHERE station = p.station) AS reports
+FROM problems p"""
+
+
 def top_waves_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most severe heatwaves and coldwaves of each district."""
     return districts.most_severe_waves(read_days(spark, data_dir), read_table(spark, data_dir, "stations"))
@@ -84,6 +104,22 @@ SELECT station, obs_date, count(*)::INT AS donors, arg_min(other, choice) AS nea
 FROM chosen GROUP BY ALL"""
 
 
+def gap_filled_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves that gaps hide or cut short, found by filling the gaps from the nearest stations."""
+    return waves_across_gaps(read_days(spark, data_dir), neighbour_gap_fill(spark, data_dir))
+
+
+GAP_FILLED_WAVES_SQL = f"""
+WITH estimates AS ({NEIGHBOUR_GAP_FILL_SQL}), reported AS (WITH {REPORTED_DAYS} FROM days),
+days AS (
+    SELECT station, obs_date, coalesce(daily_max, round(estimated_max, 6)) AS daily_max, daily_min, estimated_max
+    FROM reported FULL JOIN estimates USING (station, obs_date)),
+{WAVES_FROM_DAYS}
+SELECT station, wave_type, from_date, to_date, duration, special_days, extreme_temp,
+    count(estimated_max) AS estimated_days
+FROM days_in_waves GROUP BY ALL HAVING estimated_days > 0"""
+
+
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a station's level jumped against its neighbours, as after a move, and by how much."""
     return find_level_shifts(read_reports(spark, data_dir), read_sites(spark, data_dir))
@@ -94,6 +130,11 @@ def series_homogenization(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_level_shifts(read_days(spark, data_dir), level_shifts(spark, data_dir))
 
 
+def homogenized_wave_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's yearly waves and wave days, as reported and with its level shifts removed."""
+    return wave_counts_before_and_after(series_homogenization(spark, data_dir))
+
+
 def wave_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waves of neighbouring stations joined into weather events."""
     return group_into_events(find_waves(read_days(spark, data_dir)), read_sites(spark, data_dir))

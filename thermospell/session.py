@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only affect speed and how timestamps are shown.
+# No result depends on these settings; they only affect speed, disk use and how timestamps are shown.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding carries statistics, so time filters skip row groups.
@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Lists and sketches per station and month are small: keep them in the hash map instead of sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A stream that runs for months checkpoints in every batch; Spark can drop those that it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each batch of a stream runs the same plans again, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

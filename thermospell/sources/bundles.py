@@ -65,7 +65,7 @@ def _unpack_bundle(bundle: str, payload: bytes, months: MonthRange | None) -> It
         return
     with tarfile.open(fileobj=io.BytesIO(payload), mode="r:gz") as tar:
         for month, member in sorted(members.items(), key=lambda item: item[1].offset):
-            if months and not months.first <= int(month) <= months.last:
+            if months and int(month) not in months:
                 continue
             text = io.TextIOWrapper(tar.extractfile(member), "utf-8", errors="replace", newline="\n")
             line_no = 1

@@ -1,9 +1,12 @@
 """Tables kept in ``year=`` and ``month=`` folders, by the month of the file that a row came from."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.functions.months import MonthRange, year_of_code
+from thermospell.sources.storage import Location, empty_table
 
 
 def month_writer(rows: DataFrame, *inner_folders: str) -> DataFrameWriter:
@@ -17,8 +20,23 @@ def month_writer(rows: DataFrame, *inner_folders: str) -> DataFrameWriter:
 
 
 def read_months(spark: SparkSession, path: str, schema: str, months: MonthRange | None = None) -> DataFrame:
-    """Read a Parquet table written by ``month_writer``, opening only the folders of ``months``."""
-    rows = spark.read.schema(f"{schema}, year int, month int").parquet(path)
-    if months:
-        rows = rows.where(months.contains(F.col("year") * 100 + F.col("month")))
-    return rows.drop("year", "month")
+    """Read a Parquet table written by ``month_writer``. Files outside ``months`` are not even listed."""
+    folders = list(_folders_of(spark, path, months)) if months else [path]
+    if not folders:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(f"{schema}, year int, month int").option("basePath", path)
+    return reader.parquet(*folders).drop("year", "month")
+
+
+def _folders_of(spark: SparkSession, path: str, months: MonthRange) -> Iterator[str]:
+    """The stored folders of ``months``; that of a year stands for its months if all of them are wanted."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no table at {path}")
+    for year, year_folder in _numbered_folders(spark, path).items():
+        stored = _numbered_folders(spark, year_folder)
+        wanted = [folder for month, folder in stored.items() if year * 100 + month in months]
+        yield from [year_folder] if len(wanted) == len(stored) else wanted
+
+
+def _numbered_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    return {int(name.partition("=")[2]): f"{path}/{name}" for name in Location(spark, path).names()}

@@ -9,7 +9,7 @@ from thermospell.functions.months import MonthRange
 from thermospell.operators.fixed_width import READING_FIELDS, Archive
 from thermospell.operators.joins import lookup_join
 from thermospell.sources.month_tables import month_writer, read_months
-from thermospell.sources.storage import Location, checkpoint, empty_table, is_complete
+from thermospell.sources.storage import Location, checkpoint, empty_table, is_complete, replacing
 
 MONTH_KEY = ["network", "file_month"]
 
@@ -76,7 +76,7 @@ class RawStore:
         self._commit(files.withColumn("stored_by", F.lit(stored_by)), load)
 
     def _commit(self, entries: DataFrame, load: str) -> None:
-        entries.write.parquet(f"{self._ledger_path}/load={load}")
+        replacing(entries.write).parquet(f"{self._ledger_path}/load={load}")
 
     def _loads(self) -> list[str]:
         """The finished loads, oldest first."""

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -118,12 +118,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the Parquet table ``name`` inside ``folder``, in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    replacing(rows.write).parquet(f"{folder}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
+def replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer replace its whole folder and mark it when done, whatever the cluster's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return writer.mode("overwrite").options(**options)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark job finished writing this folder."""
+    """Whether a ``replacing`` writer finished this folder."""
     return Location(spark, f"{path}/_SUCCESS").exists()
 
 

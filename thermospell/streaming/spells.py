@@ -11,7 +11,6 @@ from thermospell.operators.rules import COLDWAVE, HEATWAVE, STANDARD_RULES
 from thermospell.operators.runs import summarize_runs
 from thermospell.operators.waves import WAVE_KEY, per_rule, spell_progress
 from thermospell.sources.snapshot_table import SnapshotTable
-from thermospell.sources.storage import checkpoint
 from thermospell.streaming.job import StreamJob
 
 SPELL_SCHEMA = (
