@@ -26,16 +26,12 @@ def finite(number: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """The finite decimal number that the text spells, spaces around it ignored; otherwise null."""
-    # Unlike ``finite``, nullif evaluates its argument only once.
-    return F.nullif(F.nullif(_as_double(text), F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    # Short text with nothing blank in front and one decimal can be nothing else, and skips the slow pattern.
+    is_usual = (F.octet_length(text) < 10) & (text >= "+") & text.cast("binary").substr(-2, 2).between(b".0", b".9")
+    return F.when(is_usual, number).when(text.rlike(_DECIMAL_CHARACTERS), finite(number))
 
 
 def is_unreadable_number(text: Column) -> Column:
     """Whether something was written that is no finite decimal number."""
-    return ~is_blank(text) & ~(F.abs(_as_double(text)) < math.inf).eqNullSafe(True)
-
-
-def _as_double(text: Column) -> Column:
-    # The usual spelling, with nothing blank in front and one decimal, is none of those and skips the pattern.
-    is_usual = (text >= "+") & text.cast("binary").substr(-2, 2).between(b".0", b".9")
-    return F.when(is_usual | text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    return decimal_number(text).isNull() & ~is_blank(text)

@@ -114,14 +114,14 @@ def warn_of_heatwaves(days: DataFrame, train_before: date) -> DataFrame:
 def _least_squares(training: DataFrame, features: Sequence[str], label: Column, untrained: Column) -> Column:
     """The best linear predictor of ``label``; ``untrained`` if there is too little to learn from.
 
-    One pass reduces the examples to the mean products of their columns, so they need not be stored.
+    One pass reduces the examples to the summed products of their columns, so they need not be stored.
     """
     terms = [F.col(name) for name in features]
-    products = F.array(*[F.array(*[F.avg(a * b) for b in (*terms, label)]) for a in terms])
-    examples, moments = training.agg(F.count("*"), products).first()
+    products = F.array(*[F.array(*[F.sum(a * b) for b in (*terms, label)]) for a in terms])
+    examples, sums = training.agg(F.count("*"), products).first()
     if examples < MIN_EXAMPLES:
         return untrained
-    equations = np.array(moments)
+    equations = np.array(sums) / examples
     weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(terms)), equations[:, -1])
     return sum(float(weight) * term for weight, term in zip(weights, terms))
 

@@ -4,6 +4,8 @@ A day minus the same day a year before is free of the station's altitude and sea
 median of that change is the weather, and what is left is the station's own doing. A shift shows in this
 remainder as a plateau exactly one year long. Comparing changes rather than temperatures means that
 neighbours may open and close, and the median outvotes a neighbour that moved itself.
+
+A shift needs a year of record before it to be dated correctly, and four months after it to be seen.
 """
 
 import numpy as np
@@ -17,6 +19,8 @@ from thermospell.operators.packing import YEAR_DAYS
 from thermospell.operators.sites import SiteMap
 from thermospell.operators.waves import find_waves
 
+# Few stations have long records, so witnesses are sought further afield than other neighbours.
+WITNESS_RADIUS_KM = 50.0
 # With one neighbour there is no telling which of the two moved.
 MIN_WITNESSES = 2
 MIN_COMPARED_DAYS = 120

@@ -34,7 +34,7 @@ def group_into_events(waves: DataFrame, sites: SiteMap) -> DataFrame:
         "wave_type",
         F.col("from_date").alias("obs_date"),
     )
-    edges = beginning_nearby.join(under_way.hint("shuffle_hash"), ["site", "wave_type", "obs_date"])
+    edges = beginning_nearby.join(under_way.hint("merge"), ["site", "wave_type", "obs_date"])
     events = onsets.drop("to_date").join(connected_components(edges).hint("shuffle_hash"), "node")
 
     has_site = F.col("site").isNotNull()

@@ -77,7 +77,7 @@ def _offers(asked: DataFrame, years: DataFrame, depth: int) -> DataFrame:
     offer = [*_GAP, "donor", "distance_km"]
     from_few = (
         asked.withColumn("first_date", year_start(F.col("obs_date")))
-        .join(donors.where(~is_crowd).hint("shuffle_hash"), ["near_site", "first_date"])
+        .join(donors.where(~is_crowd).hint("merge"), ["near_site", "first_date"])
         .select(*offer, value_on("value", F.col("obs_date")).alias("value"), F.lit(False).alias("untried"))
         .where(F.col("value").isNotNull())
     )
@@ -114,7 +114,7 @@ def _offsets(pairs: DataFrame, years: DataFrame) -> DataFrame:
     total = F.aggregate("differences", F.lit(0.0), lambda so_far, difference: so_far + difference)
     return (
         own.join(pairs.hint("shuffle_hash"), "station")
-        .join(theirs.hint("shuffle_hash"), ["donor", "first_date"])
+        .join(theirs.hint("merge"), ["donor", "first_date"])
         .select("station", "donor", differences.alias("differences"))
         .groupBy("station", "donor")
         .agg(F.sum(total).alias("total"), F.sum(F.size("differences")).alias("shared"))

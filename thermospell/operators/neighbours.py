@@ -48,7 +48,7 @@ def with_neighbour_middles(years: DataFrame, sites: SiteMap, min_neighbours: int
     shards = F.ceil(F.coalesce("crowd_size", F.lit(1)) / _STATIONS_PER_SHARD)
     placed = checkpoint(at_sites(years, sites, crowd).withColumn("shard", F.pmod(F.xxhash64("station"), shards)))
     days = unpack(
-        placed.join(_pool_centres(placed, sites).hint("shuffle_hash"), [*_SITE_YEAR, "shard"]).repartition("station"),
+        placed.join(_pool_centres(placed, sites).hint("merge"), [*_SITE_YEAR, "shard"]).repartition("station"),
         "value",
         *_CENTRE,
     )

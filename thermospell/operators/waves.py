@@ -44,14 +44,14 @@ def qualifying_days(days: DataFrame, rules: Sequence[WaveRule]) -> DataFrame:
         return qualifying_days(days, [HEATWAVE]).where(F.lit(False))
     verdicts = [
         F.struct(
-            rule.qualify.passes().alias("qualifies"),
             F.lit(rule.name).alias("wave_type"),
             rule.special.passes().eqNullSafe(True).alias("is_special"),
             (F.col(rule.extreme_measure) * rule.sign).alias("intensity"),
         )
         for rule in rules
     ]
-    return days.select("*", F.inline(F.array(*verdicts))).where("qualifies").drop("qualifies")
+    if_qualified = [F.when(rule.qualify.passes(), verdict) for rule, verdict in zip(rules, verdicts)]
+    return days.select("*", F.inline(F.array(*if_qualified))).where(F.col("wave_type").isNotNull())
 
 
 def find_spells(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermospell.operators.cleaning import clean_readings
 from thermospell.operators.daily import daily_maxima, days_from_reports
 from thermospell.operators.fixed_width import Archive
-from thermospell.operators.sites import SiteMap, map_sites
+from thermospell.operators.sites import NEIGHBOUR_RADIUS_KM, SiteMap, map_sites
 from thermospell.sources.tables import read_table
 
 
@@ -39,6 +39,6 @@ def read_maxima(spark: SparkSession, data_dir: str, at_least: float | None = Non
     return daily_maxima(read_reports(spark, data_dir), at_least)
 
 
-def read_sites(spark: SparkSession, data_dir: str) -> SiteMap:
-    """Where the ``stations`` are, and which of those places are within 30 km of each other."""
-    return map_sites(read_table(spark, data_dir, "stations"))
+def read_sites(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_RADIUS_KM) -> SiteMap:
+    """Where the ``stations`` are, and which of those places are within ``radius_km`` of each other."""
+    return map_sites(read_table(spark, data_dir, "stations"), radius_km)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermospell.models.homogenization import find_level_shifts, remove_level_shifts, wave_counts_before_and_after
+from thermospell.models import homogenization
 from thermospell.operators import districts
 from thermospell.operators.events import group_into_events
 from thermospell.operators.gap_filling import fill_gaps, waves_across_gaps
@@ -122,17 +122,18 @@ FROM days_in_waves GROUP BY ALL HAVING estimated_days > 0"""
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a station's level jumped against its neighbours, as after a move, and by how much."""
-    return find_level_shifts(read_reports(spark, data_dir), read_sites(spark, data_dir))
+    sites = read_sites(spark, data_dir, homogenization.WITNESS_RADIUS_KM)
+    return homogenization.find_level_shifts(read_reports(spark, data_dir), sites)
 
 
 def series_homogenization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported day, brought to its station's latest level so that wave counts compare across years."""
-    return remove_level_shifts(read_days(spark, data_dir), level_shifts(spark, data_dir))
+    return homogenization.remove_level_shifts(read_days(spark, data_dir), level_shifts(spark, data_dir))
 
 
 def homogenized_wave_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's yearly waves and wave days, as reported and with its level shifts removed."""
-    return wave_counts_before_and_after(series_homogenization(spark, data_dir))
+    return homogenization.wave_counts_before_and_after(series_homogenization(spark, data_dir))
 
 
 def wave_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables kept in ``year=`` and ``month=`` folders, by the month of the file that a row came from."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -39,4 +40,5 @@ def _folders_of(spark: SparkSession, path: str, months: MonthRange) -> Iterator[
 
 
 def _numbered_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    return {int(name.partition("=")[2]): f"{path}/{name}" for name in Location(spark, path).names()}
+    matches = (re.fullmatch(r"\w+=(-?\d+)", name) for name in Location(spark, path).names())
+    return {int(match[1]): f"{path}/{match[0]}" for match in matches if match}

@@ -8,7 +8,7 @@ from thermospell.functions.stamps import DAY, seconds_between, utc_date
 from thermospell.operators.cleaning import QUARANTINE_SCHEMA, clean_readings, faulty_readings
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings
 from thermospell.operators.districts import combine_heat_windows, heat_windows
-from thermospell.operators.joins import lookup_join, narrowed_to
+from thermospell.operators.joins import narrowed_to
 from thermospell.operators.rules import HEATWAVE
 from thermospell.sources.snapshot_table import SnapshotTable
 from thermospell.sources.storage import checkpoint
@@ -102,23 +102,23 @@ class LateReadings(StreamJob):
         self.late_days = SnapshotTable(spark, f"{folder}/late_days", self._SCHEMA, year)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = clean_readings(batch).select("station", "loaded_at", "observed_at", "obs_date")
-        load = ["station", "loaded_at"]
-        loads = readings.groupBy(*load).agg(F.min("observed_at").alias("oldest"), F.max("observed_at").alias("newest"))
+        readings, key = clean_readings(batch), ["station", "loaded_at", "obs_date"]
+        days = readings.groupBy(*key).agg(F.min("observed_at").alias("oldest"), F.max("observed_at").alias("newest"))
         # A stored mark has no loaded_at, so it sorts before the batch's loads.
-        history = checkpoint(loads).unionByName(self.marks.read(), allowMissingColumns=True)
-        earlier = Window.partitionBy("station").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        late_loads = (
-            history.withColumn("mark", F.max("newest").over(earlier))
-            .where(seconds_between(F.col("oldest"), F.col("mark")) > LATE_AFTER)
-            .select(*load, "mark")
-        )
+        history = days.unionByName(self.marks.read(), allowMissingColumns=True)
+        by_load = Window.partitionBy("station").orderBy(F.unix_micros("loaded_at"))
+        mark = F.max("newest").over(by_load.rangeBetween(Window.unboundedPreceding, -1))
+        history = checkpoint(history.withColumn("mark", mark))
+
+        # Only the days whose oldest reading is late are looked at again, to count their late readings.
+        suspects = history.where(seconds_between(F.col("oldest"), F.col("mark")) > LATE_AFTER)
+        instants = narrowed_to(readings, suspects.select(*key)).groupBy(*key, "observed_at").count()
         behind = seconds_between(F.col("observed_at"), F.col("mark"))
         late_days = (
-            lookup_join(readings, late_loads, load, spread_by=["observed_at"])
+            instants.join(suspects.hint("merge"), key)
             .where(behind > LATE_AFTER)
-            .groupBy(*load, "obs_date")
-            .agg(F.count("*").alias("late_rows"), F.max(behind).alias("seconds_behind"))
+            .groupBy(*key)
+            .agg(F.sum("count").alias("late_rows"), F.max(behind).alias("seconds_behind"))
         )
         # Marks move last, so a batch that is repeated is judged against the same marks as before.
         self.late_days.append(late_days, batch_id)
