@@ -131,6 +131,7 @@ def _archive(chance):
         "a/0/kis_tot_200112": [HEADER],
         "a/3/kis_tot_all/kis_tot_ 200407 ": month(2004, 7),
         "a/9/kis_tot_200101.bak": month(2001, 1),
+        "a/9/kis_tot_200101.gz": ["not compressed, whatever its name says"],
         "a/9/KIS_TOT_200101": month(2001, 1),
         "a/9/kis_tot_200113": [HEADER, line],
         "a/9/kis_tot_200101\n": [HEADER, line],

@@ -36,7 +36,7 @@ ARCHIVE = {
     "n/2/kis_tot_200307": month_text("2003-07-29", [20.0, 26.0, 26.0]),
     "n/1/kis_tot_200308": [*month_text("2003-08-01", [31.0, 35.05, 31.0, 26.0, 26.0]), data_line("no clock")],
     "n/1/kis_tot_200308.bak": month_text("2003-08-01", [50.0] * 9),
-    "n/1/kis_tot_200312": month_text("2003-12-29", [-1.0] * 3, [-11.0] * 3),
+    "n/1/kis_tot_200312 ": month_text("2003-12-29", [-1.0] * 3, [-11.0] * 3),
     "n/1/kis_tot_200401": month_text("2004-01-01", [-1.0] * 2, [-15.0, -2.0]),
     "m/1/kis_tot_200308": month_text("2003-08-10", [30.0] * 5, station="other"),
     "m/1/kis_tot_200309": ["no header"],
@@ -152,6 +152,12 @@ def test_commands_that_fill_the_raw_table(spark, archive_folder, tmp_path, comma
     assert {name for (name,) in stored} == ARCHIVE.keys() - left_out
 
 
+def test_the_load_command_unites_csv_files_by_name(spark, tmp_path):
+    folder = write_files(tmp_path / "csv", {"a.csv": ["DTG,LOCATION", "1,A"], "b.csv": ["LOCATION,DTG", "B,2"]})
+    main(["load", "--csv", folder, "--output", str(tmp_path / "out")])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("dtg", "station"), [("1", "A"), ("2", "B")])
+
+
 def test_the_query_command_saves_a_whole_result(spark, sample_dir, tmp_path):
     main(["query", "threshold_sweep", "--data", sample_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15

@@ -102,6 +102,16 @@ def test_the_board_follows_the_latest_day_and_late_reports(spark, tmp_path, send
     assert_rows(send_reports(job, series("2003-08-04", [20.0])), [("A", date(2003, 8, 4), "none", 0, 0, None)])
 
 
+def test_a_station_that_fell_silent_years_ago_stays_on_the_board(spark, tmp_path, send_reports):
+    job = OpenSpells(spark, str(tmp_path / "job"))
+    send_reports(job, series("1995-08-01", [31.0, 26.0]) + series("1995-12-31", [-1.0], [-11.0], "B"))
+    silent = ("A", date(1995, 8, 2), "hot", 2, 1, 3)
+    new_year = send_reports(job, series("1996-01-01", [-1.0], [-2.0], "B"))
+    assert_rows(new_year, [silent, ("B", date(1996, 1, 1), "cold", 2, 1, 3)])
+    years_later = send_reports(job, series("2003-08-01", [20.0], station="B"))
+    assert_rows(years_later, [silent, ("B", date(2003, 8, 1), "none", 0, 0, None)])
+
+
 def test_files_may_land_in_any_order_and_a_batch_may_run_twice(spark, tmp_path, monkeypatch):
     def land(stations_by_file):
         files = {

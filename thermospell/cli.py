@@ -17,6 +17,7 @@ from thermospell.plans.reports import archive_report, bundle_report, show_report
 from thermospell.queries.catalog import all_queries
 from thermospell.session import build_session
 from thermospell.sources.bundles import read_bundle_folder
+from thermospell.sources.csv_files import load_csv_folder
 from thermospell.sources.exports import EXPORT_OPTIONS
 from thermospell.sources.raw_store import RawStore
 from thermospell.sources.storage import scratch_folder
@@ -84,6 +85,9 @@ def _build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--bundles", required=True)
     extract.add_argument("--tables", required=True)
 
+    load = add("load", _load, saving)
+    load.add_argument("--csv", required=True, help="a folder of monthly CSV files, whose headers may differ")
+
     ingest = add("ingest", _ingest)
     ingest.add_argument("--archive", required=True)
     ingest.add_argument("--tables", required=True)
@@ -124,6 +128,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract_months(read_bundle_folder(spark, args.bundles), args.months, args.tables)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unite CSV files by column name into one table of text; without --output, show its first rows."""
+    _save_or_show(load_csv_folder(spark, args.csv), args)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the months that the raw table lacks; the first run is the backfill."""
     archive, store = Archive(read_lines(spark, args.archive, month_file_glob())), RawStore(spark, f"{args.tables}/raw")
@@ -153,7 +162,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query; without --output, show its first rows."""
-    result = all_queries()[args.name](spark, args.data)
+    _save_or_show(all_queries()[args.name](spark, args.data), args)
+
+
+def _save_or_show(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         _save(result, args)
     else:

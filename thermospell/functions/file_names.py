@@ -21,5 +21,9 @@ def month_of(file_name: Column) -> Column:
 
 
 def month_file_glob(months: MonthRange | None = None) -> str:
-    """A listing filter that lets every month file of the range through, and few other files."""
-    return f"*{MONTH_FILE_MARKER}*{months.glob()}*" if months else f"*{MONTH_FILE_MARKER}*"
+    """A listing filter that lets every month file of the range through, and few other files.
+
+    A name may end in spaces, plain or escaped, but not in an extension, by which Spark might try to unpack it.
+    """
+    code = months.glob() if months else "[0-9]" * 6
+    return f"*{MONTH_FILE_MARKER}*{code}{{,* ,*%20}}"

@@ -40,7 +40,7 @@ class MonthRange:
         alternatives = []
         for year in range(max(self.first // 100, 0), min(self.last // 100, 9999) + 1):
             codes = range(max(self.first, year * 100 + JANUARY), min(self.last, year * 100 + DECEMBER) + 1)
-            alternatives += [f"{year:04d}??"] if len(codes) == 12 else [f"{code:06d}" for code in codes]
+            alternatives += [f"{year:04d}[01][0-9]"] if len(codes) == 12 else [f"{code:06d}" for code in codes]
         return "{" + ",".join(alternatives) + "}"
 
 

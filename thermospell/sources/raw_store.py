@@ -35,6 +35,7 @@ class RawStore:
         self._spark = spark
         self._rows_path = f"{path}/rows"
         self._ledger_path = f"{path}/ledger"
+        self._finished: set[str] = set()
 
     def files(self) -> DataFrame:
         """The file in force for each network and month, with ``has_rows`` and ``stored_by``."""
@@ -80,9 +81,9 @@ class RawStore:
 
     def _loads(self) -> list[str]:
         """The finished loads, oldest first."""
-        names = Location(self._spark, self._ledger_path).names()
-        finished = (name for name in names if is_complete(self._spark, f"{self._ledger_path}/{name}"))
-        return [name.removeprefix("load=") for name in finished]
+        unchecked = set(Location(self._spark, self._ledger_path).names()) - self._finished
+        self._finished |= {name for name in unchecked if is_complete(self._spark, f"{self._ledger_path}/{name}")}
+        return [name.removeprefix("load=") for name in sorted(self._finished)]
 
     def _ledger(self, loads: list[str]) -> DataFrame:
         if not loads:

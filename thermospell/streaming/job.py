@@ -38,12 +38,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-def watch_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A stream of the Parquet files that land below ``inbox``, with the declared schema of ``table``."""
-    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file, by default all in one batch."""
     # Spark would overlook files dated a week before the newest, as copies with their dates kept are.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.sources.storage import Location
-from thermospell.sources.tables import read_table, table_path
-from thermospell.streaming.job import StreamJob, watch_inbox
+from thermospell.sources.tables import SCHEMAS, read_table, table_path
+from thermospell.streaming.job import StreamJob, file_stream, watch_inbox
 
 ARRIVAL_COLUMNS = {"readings": "loaded_at", "daily_reports": "received_at"}
 BATCHES = 3
@@ -25,7 +25,7 @@ def replay(
     path = table_path(data_dir, table)
     files = Location(spark, path).file_count()
     if files > batches and not job.needs_arrival_order:
-        job.catch_up(watch_inbox(spark, path, table, files_per_batch=files // batches))
+        job.catch_up(file_stream(spark, files // batches).schema(SCHEMAS[table]).parquet(path))
     else:
         _deliver_in_order(read_table(spark, data_dir, table).drop(*_UNUSED_COLUMNS), table, job, folder, batches)
     return job.result()

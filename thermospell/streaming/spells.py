@@ -1,5 +1,7 @@
 """Streaming jobs over daily reports: alerts and a live board, both read off a table of spells."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +47,20 @@ class SpellTracker:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.reported = SnapshotTable(spark, f"{folder}/reported", BLOCK_SCHEMA, F.year("first_date"))
-        self.spells = SnapshotTable(spark, f"{folder}/spells", SPELL_SCHEMA, F.year("from_date"))
-
-    def update(self, reports: DataFrame, batch_id: int) -> None:
-        """Take in the reports of one batch."""
+        self.spells = SnapshotTable(spark, f"{folder}/spells", SPELL_SCHEMA, F.year("to_date"))
+
+    def update(self, reports: DataFrame, batch_id: int) -> range:
+        """Take in the reports of one batch. Only spells that end in the returned years can have changed."""
+        since = reports.agg(F.year(F.date_sub(F.min("obs_date"), 1))).first()[0]
+        if since is None:
+            return range(0)
+        open_years = range(since, sys.maxsize)
         self.reported.append(blocks_from_reports(reports), batch_id)
-        stretches = sized_for_join(self._stretches(reports))
+        self._recompute(sized_for_join(_stretches(reports, self.spells.read(open_years))), batch_id)
+        return open_years
+
+    def _recompute(self, stretches: DataFrame, batch_id: int) -> None:
         first, last = stretches.agg(F.min(F.year(F.date_sub("first", BLOCK_DAYS))), F.max(F.year("last"))).first()
-        if first is None:
-            return
         years = range(first, last + 1)
 
         def in_stretch(day: str) -> Column:
@@ -65,18 +72,20 @@ class SpellTracker:
         unaffected = self.spells.read(years).join(stretches, "station", "left").where(~in_stretch("from_date"))
         self.spells.replace(unaffected.drop("first", "last").unionByName(spells_with_alerts(days)), years, batch_id)
 
-    def _stretches(self, reports: DataFrame) -> DataFrame:
-        reported = reports.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-        touches = (F.col("to_date") >= F.date_sub("first", 1)) & (F.col("from_date") <= F.date_add("last", 1))
-        return (
-            reported.hint("shuffle_hash")
-            .join(self.spells.read(), "station", "left")
-            .groupBy("station")
-            .agg(
-                F.min(F.least("first", F.when(touches, F.col("from_date")))).alias("first"),
-                F.max(F.greatest("last", F.when(touches, F.col("to_date")))).alias("last"),
-            )
+
+def _stretches(reports: DataFrame, spells: DataFrame) -> DataFrame:
+    """Each station's ``first`` and ``last`` reported date, widened to the ends of the spells that touch them."""
+    reported = reports.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    touches = (F.col("to_date") >= F.date_sub("first", 1)) & (F.col("from_date") <= F.date_add("last", 1))
+    return (
+        reported.hint("shuffle_hash")
+        .join(spells, "station", "left")
+        .groupBy("station")
+        .agg(
+            F.min(F.least("first", F.when(touches, F.col("from_date")))).alias("first"),
+            F.max(F.greatest("last", F.when(touches, F.col("to_date")))).alias("last"),
         )
+    )
 
 
 class WaveAlerts(StreamJob):
@@ -103,15 +112,20 @@ class OpenSpells(StreamJob):
         self.board = SnapshotTable(spark, f"{folder}/board", BOARD_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.tracker.update(batch, batch_id)
+        open_years = self.tracker.update(batch, batch_id)
+        if not open_years:
+            return
+        board, is_open = self.board.read(), F.year("latest_date") >= open_years.start
         latest = (
             batch.where(F.col("obs_date").isNotNull() & finite(F.col("daily_max")).isNotNull())
             .select("station", F.col("obs_date").alias("latest_date"))
-            .unionByName(self.board.read().select("station", "latest_date"))
+            .unionByName(board.where(is_open).select("station", "latest_date"))
             .groupBy("station")
             .agg(F.max("latest_date").alias("latest_date"))
         )
-        self.board.replace(_board(latest, self.tracker.spells.read()), batch_id=batch_id)
+        long_silent = board.where(~is_open).join(latest, "station", "anti")
+        updated = _board(latest, self.tracker.spells.read(open_years))
+        self.board.replace(updated.unionByName(long_silent), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()
