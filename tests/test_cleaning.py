@@ -10,7 +10,7 @@ from tests.awkward_tables import BAD_STAMPS
 from tests.helpers import assert_rows, frame, ordered_rows, plan_of
 from thermospell.operators.cleaning import clean_readings, faulty_readings
 from thermospell.operators.daily import days_from_readings
-from thermospell.queries.readings import all_station_waves
+from thermospell.queries.readings import all_station_waves, station_series
 
 LANDED = "station string, dtg string, tx_dryb_10 string, tn_dryb_10 string, file_month int"
 NOON = "2003-08-01 12:00:00"
@@ -94,10 +94,10 @@ def test_only_finite_decimal_numbers_are_temperatures(spark):
 
 
 def test_a_station_is_matched_trimmed_and_by_case(spark):
-    codes = ["260_T_a", "260_T_a  ", "260_t_a", "999_X_x", " ", None]
+    codes = ["260_T_a", "260_T_a  ", " 260_T_a", "260_T_ab", "260_t_a", "999_X_x", " ", None]
     landed = frame(spark, [(code, NOON, "1", "1", 200308) for code in codes], LANDED)
-    assert_rows(clean_readings(landed, "260_T_a").select("station"), [("260_T_a",)] * 2)
-    assert clean_readings(landed).count() == 4
+    assert_rows(clean_readings(landed, "260_T_a").select("station"), [("260_T_a",)] * 3)
+    assert clean_readings(landed).count() == 6
     assert_rows(faulty_readings(landed).select("station", "reason"), [(" ", "no_station"), (None, "no_station")])
 
 
@@ -128,3 +128,8 @@ def test_waves_take_one_narrow_scan_and_parse_each_stamp_once(spark, sample_dir)
     assert plan.count("Exchange") == 2
     assert plan.count("as timestamp)") == 1
     assert "remark" not in plan
+
+
+def test_the_filter_for_one_station_reaches_the_scan(spark, setting, sample_dir):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    assert "StringStartsWith(station,260_T_a)" in plan_of(station_series(spark, sample_dir))

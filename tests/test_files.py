@@ -130,6 +130,13 @@ def test_only_the_last_regular_member_of_a_requested_month_counts(spark):
     assert_rows(unpacked.lines, [("7/kis_tot_200301", 1, "kept\r"), ("7/kis_tot_200301", 2, "bad �")])
 
 
+def test_lines_keep_their_numbers_across_the_chunks_of_a_long_member(spark):
+    lines = [*["é" * (number % 7) for number in range(30_000)], *[""] * 40_000, "x" * 50_000, ""]
+    members = [("kis_tot_200301", lines), ("kis_tot_200302", b"")]
+    unpacked = unpack_bundles(frame(spark, [(7, bundle(members))], BUNDLES))
+    assert_rows(unpacked.lines.drop("file_name"), list(enumerate(lines, 1)))
+
+
 def test_a_rerun_replaces_its_months_and_odd_values_survive_the_csv(spark, tmp_path):
     def upload(*stations):
         lines = [HEADER, *[data_line("t", station) for station in stations]]

@@ -93,10 +93,8 @@ def warn_of_heatwaves(days: DataFrame, train_before: date) -> DataFrame:
             "is_second_day": _was_hot(1) & ~_was_hot(2),
         }
     )
-    on_second_day = F.col("is_second_day")
-    spells = find_spells(
-        known, [HEATWAVE], extras=[F.max(F.when(on_second_day, sign)).alias(name) for name, sign in signs.items()]
-    )
+    on_second_day = [F.max(F.when(F.col("is_second_day"), sign)).alias(name) for name, sign in signs.items()]
+    spells = find_spells(known, [HEATWAVE], extras=on_second_day)
     season = season_terms(F.col("from_date"))
     examples = checkpoint(
         spells.where(F.col("duration") >= 2).withColumns(

@@ -4,7 +4,7 @@ Landed rows have the text columns ``station``, ``dtg``, ``tx_dryb_10`` and ``tn_
 ``file_month`` that settles the century of two-digit years.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospell.functions.stamps import in_long_format, parse_long_format, utc_date
@@ -37,11 +37,10 @@ def clean_readings(landed: DataFrame, station: str | None = None) -> DataFrame:
     Rows without a station or a readable stamp are left out. An unreadable temperature becomes null and
     its row stays; so do repeats and implausible numbers. ``loaded_at`` is passed on where there is one.
     """
-    code = F.trim("station")
-    observed_at = F.col("observed_at")
+    code, observed_at = F.trim("station"), F.col("observed_at")
     return (
         with_observed_at(landed)
-        .where((code != "" if station is None else code == station) & observed_at.isNotNull())
+        .where((code != "" if station is None else _is_station(station)) & observed_at.isNotNull())
         .select(
             code.alias("station"),
             observed_at,
@@ -54,6 +53,12 @@ def clean_readings(landed: DataFrame, station: str | None = None) -> DataFrame:
     )
 
 
+def _is_station(station: str) -> Column:
+    """Parquet cannot test a trimmed value, but it can skip the row groups in which none starts the right way."""
+    written = F.col("station")
+    return (written.startswith(station) | written.startswith(" ")) & (F.trim(written) == station)
+
+
 def faulty_readings(landed: DataFrame) -> DataFrame:
     """The raw rows that cleaning leaves out (``dropped``) or blanks a value of, with the first ``reason``."""
     no_station = is_blank(F.col("station"))

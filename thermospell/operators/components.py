@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least doubles with each level, so even a long chain takes few; and the more that close ids mean close
     nodes, the more is settled in the first.
     """
-    both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
+    # Cutting into ranges reads its input twice, first for a sample.
+    both_ways = checkpoint(edges.select("src", "dst")).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     # The order makes a task that is run again cut the same chunks, and so name the same roots.
     parts = both_ways.repartitionByRange("src").sortWithinPartitions("src", "dst")
     roots = parts.mapInArrow(_local_roots, "node bigint, root bigint")

@@ -7,7 +7,7 @@ from thermospell.functions.months import month_code
 from thermospell.functions.stamps import utc_date
 from thermospell.operators.cleaning import latest_versions
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings, days_from_reports
-from thermospell.operators.joins import sized_for_join
+from thermospell.operators.joins import narrowed_to
 from thermospell.operators.waves import WAVE_KEY, WAVE_SCHEMA, WAVE_VALUES, find_waves
 from thermospell.sources.snapshot_table import SnapshotTable
 from thermospell.sources.storage import checkpoint
@@ -62,9 +62,9 @@ def update_waves(table: SnapshotTable, reports: DataFrame, new_reports: DataFram
 
     Only the stations that occur in ``new_reports`` are computed again.
     """
-    touched = sized_for_join(new_reports.select("station").distinct())
-    # Catalyst moves this join down to the scan if it is a broadcast; a shuffle waits until reports are combined.
-    current = find_waves(days_from_reports(reports).join(touched, "station", "semi"))
+    touched = checkpoint(new_reports.select("station").distinct())
+    # If the stations are too many to broadcast, the join waits until each one's reports are combined.
+    current = find_waves(days_from_reports(narrowed_to(reports, touched)).join(touched, "station", "semi"))
     changes = checkpoint(wave_changes(table.read().join(touched, "station", "semi"), current))
     apply_wave_changes(table, changes)
     return changes

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Station text compresses about twentyfold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Otherwise a stream starts a task for each new file, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Packed series grow many times over after a shuffle, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lists and sketches per station and month are small: keep them in the hash map instead of sorting.

@@ -7,18 +7,22 @@ import tarfile
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from thermospell.functions.file_names import MONTH_FILE_MARKER, MONTH_FILE_PATTERN
 from thermospell.functions.months import MonthRange
 from thermospell.sources.storage import materialize
 
-_CHUNK_BYTES = 4 * 1024 * 1024
-_UNPACKED = "file_name string, line_no bigint, line string, problem string"
+# Small enough that the thousands of chunks which a Parquet scan holds at a time fit in memory.
+_CHUNK_CHARACTERS = 16 * 1024
+_CHUNKS_PER_BATCH = 256
+_UNPACKED = pa.schema({"name": pa.string(), "first_no": pa.int64(), "text": pa.string(), "problem": pa.string()})
 
 
 class Unpacked(NamedTuple):
@@ -39,40 +43,47 @@ def unpack_bundles(bundles: DataFrame, months: MonthRange | None = None) -> Unpa
 
     A member is named ``<bundle>/kis_tot_YYYYMM``; of a month packed twice, the last member counts. A bundle
     that is damaged anywhere gives no lines at all. Gzip can only be read from the start, so one task
-    streams through each bundle in chunks. The lines are then stored, and later steps share a large
-    bundle among many tasks.
+    streams through each bundle. It only stores chunks of text; splitting them into lines, and all later
+    steps, share a large bundle among many tasks.
     """
     payloads = bundles.select(F.col("bundle").cast("string"), "payload")
-    unpacked = materialize(payloads.mapInArrow(partial(_unpack, months=months), _UNPACKED), "unpacked")
-    failed = F.col("problem").isNotNull()
+    chunks = payloads.mapInArrow(partial(_unpack, months=months), from_arrow_schema(_UNPACKED))
+    chunks = materialize(chunks, "unpacked")
+    lines = chunks.select("name", "first_no", F.posexplode(F.split("text", "\n")).alias("index", "line"))
+    line_no = F.col("first_no") + F.col("index")
     return Unpacked(
-        lines=unpacked.where(~failed).drop("problem"),
-        unreadable=unpacked.where(failed).select(F.col("file_name").alias("bundle"), "problem"),
+        lines=lines.select(F.col("name").alias("file_name"), line_no.alias("line_no"), "line"),
+        unreadable=chunks.where(F.col("problem").isNotNull()).select(F.col("name").alias("bundle"), "problem"),
     )
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], months: MonthRange | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for bundle, payload in zip(batch["bundle"], batch["payload"]):
-            yield from _unpack_bundle(bundle.as_py(), payload.as_py() or b"", months)
+    chunks = (
+        chunk
+        for batch in batches
+        for bundle, payload in zip(batch["bundle"], batch["payload"])
+        for chunk in _chunks_of(bundle.as_py(), payload.as_py() or b"", months)
+    )
+    while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _UNPACKED)
 
 
-def _unpack_bundle(bundle: str, payload: bytes, months: MonthRange | None) -> Iterator[pa.RecordBatch]:
+def _chunks_of(bundle: str, payload: bytes, months: MonthRange | None) -> Iterator[dict]:
+    """Runs of whole lines with the number of their first, or else the bundle's problem."""
     try:
         members = _month_members(payload)
     except (tarfile.TarError, zlib.error, EOFError, OSError, ValueError) as error:
-        yield _record_batch(bundle, 0, [None], f"{type(error).__name__}: {error}")
+        yield {"name": bundle, "problem": f"{type(error).__name__}: {error}"}
         return
     with tarfile.open(fileobj=io.BytesIO(payload), mode="r:gz") as tar:
         for month, member in sorted(members.items(), key=lambda item: item[1].offset):
             if months and int(month) not in months:
                 continue
-            text = io.TextIOWrapper(tar.extractfile(member), "utf-8", errors="replace", newline="\n")
-            line_no = 1
-            while chunk := text.readlines(_CHUNK_BYTES):
-                lines = [line.removesuffix("\n") for line in chunk]
-                yield _record_batch(f"{bundle}/{MONTH_FILE_MARKER}{month}", line_no, lines)
-                line_no += len(lines)
+            stream = io.TextIOWrapper(tar.extractfile(member), "utf-8", errors="replace", newline="\n")
+            name, line_no = f"{bundle}/{MONTH_FILE_MARKER}{month}", 1
+            while text := stream.read(_CHUNK_CHARACTERS) + stream.readline():
+                yield {"name": name, "first_no": line_no, "text": text.removesuffix("\n")}
+                line_no += text.count("\n")
 
 
 def _month_members(payload: bytes) -> dict[str, tarfile.TarInfo]:
@@ -83,14 +94,3 @@ def _month_members(payload: bytes) -> dict[str, tarfile.TarInfo]:
         if stream.seek(0, io.SEEK_END) < tar.offset + tarfile.BLOCKSIZE:
             raise tarfile.ReadError("the end-of-archive marker is missing")
     return members
-
-
-def _record_batch(name: str, first_no: int, lines: list, problem: str | None = None) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "file_name": pa.repeat(name, len(lines)),
-            "line_no": pa.array(range(first_no, first_no + len(lines)), pa.int64()),
-            "line": pa.array(lines, pa.string()),
-            "problem": pa.repeat(pa.scalar(problem, pa.string()), len(lines)),
-        }
-    )

@@ -1,5 +1,7 @@
 """Feeding stored history to a streaming job, to fill its tables before it goes live."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def replay(
     path = table_path(data_dir, table)
     files = Location(spark, path).file_count()
     if files > batches and not job.needs_arrival_order:
-        job.catch_up(file_stream(spark, files // batches).schema(SCHEMAS[table]).parquet(path))
+        job.catch_up(file_stream(spark, math.ceil(files / batches)).schema(SCHEMAS[table]).parquet(path))
     else:
         _deliver_in_order(read_table(spark, data_dir, table).drop(*_UNUSED_COLUMNS), table, job, folder, batches)
     return job.result()
