@@ -43,14 +43,17 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk.append(batch)
         size += batch.num_rows
         if size >= _EDGES_PER_CHUNK:
-            yield _shrink(pa.Table.from_batches(chunk))
+            yield stars(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:
-        yield _shrink(pa.Table.from_batches(chunk))
+        yield stars(pa.Table.from_batches(chunk))
 
 
-def _shrink(edges: pa.Table) -> pa.RecordBatch:
-    """Hook each root onto its smallest neighbouring root and shorten the paths, until no edge is left."""
+def stars(edges: pa.Table) -> pa.RecordBatch:
+    """Each ``node`` of the edges that one task holds, with the smallest node that they connect it to as ``root``.
+
+    Each root is hooked onto its smallest neighbouring root and the paths are shortened, until no edge is left.
+    """
     nodes, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
