@@ -130,22 +130,19 @@ class BacktrackingEncoder:
         for reversed_end, length in reversed(list(self._automaton.iter(data[::-1]))):
             untried[~reversed_end].append(length)
 
-        tokens: list[str] = []
-        start = 0
+        # The empty token stands before the first, which must be what its own bytes merge into.
+        tokens, start = [""], 0
         while start < size:
             if not untried[start]:
                 start -= len(tokens.pop())
                 continue
             end = start + untried[start].pop()
-            token = data[start:end]
-            if tokens:
-                pair = (tokens[-1], token)
-                fits = compatible(pair)
-                if not (self._check_pair(pair) if fits is None else fits):
-                    continue
-            tokens.append(token)
-            start = end
-        return tokens
+            pair = (tokens[-1], data[start:end])
+            fits = compatible(pair)
+            if fits or (fits is None and self._check_pair(pair)):
+                tokens.append(pair[1])
+                start = end
+        return tokens[1:]
 
     def _check_pair(self, pair: tuple[str, str]) -> bool:
         """Whether merging the bytes of two tokens ends in these two tokens."""
@@ -157,7 +154,7 @@ class BacktrackingEncoder:
             del ranks[at]
             for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[near] = rank_of(parts[near] + parts[near + 1], inf)
-        fits = tuple(parts) == pair
+        fits = parts == list(filter(None, pair))
         _remember(self._pairs, pair, fits)
         return fits
 
