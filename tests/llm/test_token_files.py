@@ -64,7 +64,7 @@ def test_batches_get_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr("thermospell.llm.tokenizing.MEMO_BYTES", 20_000)
     draw, tokenizer = random.Random(0), load_tokenizer(queries.vocabulary_path(name))
     parts = [*"    \n\t\x1c\x85   　'sA1.é—漢", "the", "'ll", "<|endoftext|>"]
-    batches = BatchTokenizer(tokenizer, token_lengths(tokenizer))
+    batches = BatchTokenizer(tokenizer, token_lengths(tokenizer), {})
     for _ in range(10):
         texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(300)]
         assert batches.encode(pa.array(["cut off", *texts], pa.binary())[1:]).to_pylist() == library_ids(texts, name)

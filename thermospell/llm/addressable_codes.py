@@ -26,9 +26,8 @@ WORDS_PER_RANK = 8
 
 def best_widths(ids: np.ndarray) -> list[int]:
     """The chunk widths that store these ids in the fewest bits."""
-    counts = np.bincount(np.frexp(ids)[1], minlength=2)
-    bits = len(counts) - 1
-    reaching = [len(ids), *(int(counts[low + 1 :].sum()) for low in range(1, bits))]
+    bits = max(int(ids.max()).bit_length(), 1)
+    reaching = [len(ids), *(np.count_nonzero(ids >= 1 << low) for low in range(1, bits))]
     mark_bits = 1 + 1 / WORDS_PER_RANK
     # For each bit, the cost and the widths of the best levels from that bit up.
     best = {bits: (0.0, [])}

@@ -5,8 +5,6 @@ Where SQL can state a query's result, the constant below it does so in DuckDB's
 
 import hashlib
 import os
-import zlib
-from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.llm import bpe
-from thermospell.llm.batches import flat_lists
 from thermospell.llm.boilerplate import drop_site_boilerplate
 from thermospell.llm.exact_dedup import exact_duplicate_groups
 from thermospell.llm.licenses import scan_licenses
@@ -136,18 +133,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
-
-    def ids_crc32(token_ids: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(token_ids)
-        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
-
     folder, docs = scratch_folder(spark, "token-files"), read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(ids_crc32, "bigint")("token_ids").alias("ids_crc32"),
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

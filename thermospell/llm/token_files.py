@@ -55,7 +55,8 @@ def write_token_files(
     shards.make_folder()
     shards_uri = shards.uri()
     loaded = load_tokenizer(tokenizer_path)
-    tokenizer = spark.sparkContext.broadcast((loaded, token_lengths(loaded)))
+    # A Python worker keeps a broadcast value for all its tasks, and with it the words that it has encoded.
+    tokenizer = spark.sparkContext.broadcast((loaded, token_lengths(loaded), {}))
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _file_system(shards_uri)
@@ -64,7 +65,8 @@ def write_token_files(
             name, (ids, offsets) = f"{uuid.uuid4().hex}.dac", flat_lists(shard["token_ids"])
             with files.open_output_stream(f"{path}/{name}") as sink:
                 write_shard(sink, shard["doc_id"], offsets, ids)
-            yield pa.record_batch({"shard": [name], "before": [written], "n_tokens": [len(ids)], "n_docs": [len(shard)]})
+            entry = {"shard": name, "before": written, "n_tokens": len(ids), "n_docs": len(shard)}
+            yield pa.RecordBatch.from_pylist([entry])
             written += len(ids)
 
     text = utf8(F.make_valid_utf8(text_column))
@@ -84,8 +86,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` (the number of tokens before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Each stored document's ``doc_id``, ``start`` (the number of tokens before it) and ``token_ids``.
+
+    ``as_bytes``, the ids come as little-endian unsigned 32-bit integers, ready to be viewed as a tensor.
+    """
     shards_uri = Location(spark, f"{folder}/shards").uri()
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,13 +99,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with files.open_input_file(f"{path}/{entry['shard']}") as file:
                 shard = Shard(file)
                 doc_ids, offsets, ids = shard.doc_ids(), shard.offsets(), shard.tokens()
+            token_ids = list_array(offsets, ids)
+            if as_bytes:
+                token_ids = pa.array([ids[start:end].astype("<u4").tobytes() for start, end in pairwise(offsets)])
             starts = entry["first_token"] + offsets[:-1]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": list_array(offsets, ids)})
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": token_ids})
 
     # A manifest row stands for megabytes, so the number of tasks is fixed instead of left to the rows' size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = read_manifest(spark, folder).repartitionByRange(tasks, "first_token")
-    return entries.mapInArrow(read_shards, "doc_id bigint, start bigint, token_ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    return entries.mapInArrow(read_shards, f"doc_id bigint, start bigint, token_ids {ids_type}")
 
 
 def tokens_at(positions: DataFrame, folder: str, position_column: str = "position") -> DataFrame:
@@ -125,12 +134,12 @@ def tokens_at(positions: DataFrame, folder: str, position_column: str = "positio
 
     # Equal stretches of the stream turn the search for a position's shard into an equi-join.
     overlapped = F.expr(f"sequence(first_token div {SHARD_TOKENS}, (first_token + n_tokens - 1) div {SHARD_TOKENS})")
-    stretches = read_manifest(spark, folder).select(F.explode(overlapped).alias("stretch"), F.struct("*").alias("entry"))
+    entries = read_manifest(spark, folder)
+    stretches = entries.select(F.explode(overlapped).alias("stretch"), F.struct("*").alias("entry"))
     stretches = stretches.groupBy("stretch").agg(F.collect_list("entry").alias("entries"))
     asked = positions.select(F.col(position_column).cast("bigint").alias("position"))
     asked = asked.withColumn("stretch", F.expr(f"position div {SHARD_TOKENS}"))
-    position = F.col("position")
-    holders = F.filter("entries", lambda shard: position.between(shard.first_token, shard.first_token + shard.n_tokens - 1))
+    holders = F.expr("filter(entries, e -> position >= e.first_token AND position < e.first_token + e.n_tokens)")
     located = lookup_join(asked, stretches, ["stretch"], ["position"], "left").withColumn("entry", F.get(holders, 0))
     located = located.select("position", "entry.shard", "entry.first_token").sortWithinPartitions("position")
     return located.mapInArrow(fetch, "position bigint, token_id int")
