@@ -3,21 +3,24 @@ import random
 import sys
 import unicodedata
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import ODD_DOCS, corpus_sql, docs_frame, odd_docs
-from thermospell.llm import bpe, queries
+from thermospell.llm import bpe, queries, word_memo
 
 
-def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+def library_encoder(ranks, pattern=word_memo.SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def assert_encodes_like_the_library(ranks, texts):
-    encoder, expected = bpe.BacktrackingEncoder(*bpe.latin1_vocabulary(ranks)), library_encoder(ranks)
-    assert [text[:40] for text in texts if encoder.encode(text).tolist() != expected(text)] == []
+def assert_encodes_like_the_library(ranks, texts, pattern=word_memo.SPLIT_PATTERN):
+    encoder = bpe.BacktrackingEncoder(*bpe.latin1_vocabulary(ranks), {}, {}, pattern)
+    batches = (pa.array(texts[start : start + 1000], pa.binary()) for start in range(0, len(texts), 1000))
+    found, expected = [ids for batch in batches for ids in encoder.encode(batch).to_pylist()], library_encoder(ranks, pattern)
+    assert [text[:40] for text, ids in zip(texts, found, strict=True) if ids != expected(text)] == []
 
 
 @pytest.fixture(scope="module")
@@ -25,13 +28,15 @@ def ranks():
     return bpe.read_ranks(queries.vocabulary_path(queries.RANKS_FILE))
 
 
-def test_random_joins_of_tokens_and_long_runs(ranks, monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 1000)
+@pytest.mark.parametrize("pattern", [word_memo.SPLIT_PATTERN, r"\S+ ?|\s"])
+def test_random_joins_of_tokens_and_long_runs(ranks, monkeypatch, pattern):
+    monkeypatch.setattr(bpe, "MEMO_PAIRS", 1000)
+    monkeypatch.setattr(word_memo, "MEMO_BYTES", 60_000)
     draw, tokens = random.Random(0), [token.strip() for token in ranks]
     texts = [b"".join(draw.choices(tokens, k=draw.randint(1, 6))).decode(errors="ignore") for _ in range(5000)]
     texts += ["".join(draw.choices(" \n\t\x1c\x85  'stdA1.é", k=12)) for _ in range(3000)]
     texts += [unit * 5001 for unit in ("a", "ab", " ", "=-", "0", "漢", "🙂")]
-    assert_encodes_like_the_library(ranks, texts)
+    assert_encodes_like_the_library(ranks, texts, pattern)
 
 
 def test_every_character_is_split_off_as_the_library_does(ranks):

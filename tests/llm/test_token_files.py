@@ -61,7 +61,7 @@ def test_small_ids_take_little_room_and_one_token_takes_a_few_reads():
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_batches_get_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr("thermospell.llm.tokenizing.MEMO_BYTES", 20_000)
+    monkeypatch.setattr("thermospell.llm.word_memo.MEMO_BYTES", 20_000)
     draw, tokenizer = random.Random(0), load_tokenizer(queries.vocabulary_path(name))
     parts = [*"    \n\t\x1c\x85   　'sA1.é—漢", "the", "'ll", "<|endoftext|>"]
     batches = BatchTokenizer(tokenizer, token_lengths(tokenizer), {})

@@ -69,6 +69,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(texts: pa.Array) -> list[str]:
+    """Texts of valid UTF-8 as Python strings."""
+    return texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Zero, then the running sum of the lengths."""
     lengths = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)

@@ -9,8 +9,7 @@ Bytes are held as Latin-1 strings, one character to a byte, because the automato
 """
 
 import base64
-from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from math import inf
 
@@ -22,18 +21,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.llm.batches import list_array, offsets_of, slices, utf8
+from thermospell.llm.batches import list_array, offsets_of, slices, strings_of, utf8
+from thermospell.llm.word_memo import SPLIT_PATTERN, Memo, encode_once, split_words
 
 Ranks = Mapping[bytes, int]
 
-# Cuts a text into the pieces that are encoded apart: contractions, words, numbers, punctuation and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A memo that is full starts again, and long pieces are not remembered. This bounds memory and changes no result.
-MEMO_ENTRIES = 400_000
-MEMO_PIECE_LENGTH = 64
+# The memo of token pairs starts again when it is full. This bounds memory and changes no result.
+MEMO_PAIRS = 400_000
 
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
+# Parts the two tokens of a pair. It is beyond Latin-1, so no token holds it.
+_PARTING = "\N{DIVIDES}"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,16 +50,17 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(latin1_vocabulary(ranks))
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must have no capturing groups")
+    vocabulary = docs.sparkSession.sparkContext.broadcast((*latin1_vocabulary(ranks), {}, {}))
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BacktrackingEncoder(*vocabulary.value, pattern)
         for batch in slices(batches, "text"):
-            packed = [encoder.encode(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
-            token_ids = list_array(offsets_of(map(len, packed)), np.concatenate(packed))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder.encode(batch["text"])})
 
-    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), utf8(text_column).alias("text"))
+    text = utf8(F.make_valid_utf8(text_column))
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text.alias("text"))
     return texts.mapInArrow(encode_batches, "doc_id bigint, token_ids array<int>")
 
 
@@ -97,30 +96,40 @@ def latin1_vocabulary(ranks: Ranks) -> tuple[dict[str, int], ahocorasick.Automat
 
 
 class BacktrackingEncoder:
-    """Encodes the texts of one task, remembering the pieces and token pairs that it has seen."""
-
-    def __init__(self, ranks: dict[str, int], automaton: ahocorasick.Automaton, pattern: str = SPLIT_PATTERN):
+    """Encodes batches of texts, remembering the ``words`` and the token ``pairs`` that it has seen."""
+
+    def __init__(
+        self,
+        ranks: dict[str, int],
+        automaton: ahocorasick.Automaton,
+        words: Memo,
+        pairs: dict[str, bool],
+        pattern: str = SPLIT_PATTERN,
+    ):
         self._ranks = ranks
         self._automaton = automaton
+        self._words = words
+        self._pairs = pairs
         self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must have no capturing groups")
-        self._pieces: dict[str, bytes] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        known = self._pieces.get
-        packed = [known(piece) or self._encode_piece(piece) for piece in self._pattern.findall(text)]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._cut(data)
-        packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-        if len(piece) <= MEMO_PIECE_LENGTH:
-            _remember(self._pieces, piece, packed)
-        return packed
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, given as valid UTF-8."""
+        find_pieces = self._pattern.findall
+        if self._pattern.pattern == SPLIT_PATTERN:
+            # The pattern is slow, and need only be run on the words that are new.
+            return encode_once(*split_words(texts), self._words, lambda new: self._encode_words(new, find_pieces))
+        pieces = pa.array(map(find_pieces, strings_of(texts)), pa.list_(pa.binary()))
+        ends = pieces.offsets.to_numpy()
+        return encode_once(pieces.values, ends, self._words, lambda new: self._encode_words(new, lambda one: [one]))
+
+    def _encode_words(self, words: pa.Array, find_pieces: Callable[[str], list[str]]) -> pa.ListArray:
+        tokens, ends = [], [0]
+        for word in strings_of(words):
+            for piece in find_pieces(word):
+                data = piece.encode().decode("latin-1")
+                tokens += [data] if data in self._ranks else self._cut(data)
+            ends.append(len(tokens))
+        return list_array(np.array(ends), np.fromiter(map(self._ranks.__getitem__, tokens), np.int32))
 
     def _cut(self, data: str) -> list[str]:
         size, compatible = len(data), self._pairs.get
@@ -137,16 +146,17 @@ class BacktrackingEncoder:
                 start -= len(tokens.pop())
                 continue
             end = start + untried[start].pop()
-            pair = (tokens[-1], data[start:end])
-            fits = compatible(pair)
+            token = data[start:end]
+            fits = compatible(pair := f"{tokens[-1]}{_PARTING}{token}")
             if fits or (fits is None and self._check_pair(pair)):
-                tokens.append(pair[1])
+                tokens.append(token)
                 start = end
         return tokens[1:]
 
-    def _check_pair(self, pair: tuple[str, str]) -> bool:
+    def _check_pair(self, pair: str) -> bool:
         """Whether merging the bytes of two tokens ends in these two tokens."""
-        rank_of, parts = self._ranks.get, list("".join(pair))
+        tokens = pair.removeprefix(_PARTING).split(_PARTING)
+        rank_of, parts = self._ranks.get, list("".join(tokens))
         ranks = [rank_of(left + right, inf) for left, right in pairwise(parts)]
         while (lowest := min(ranks, default=inf)) < inf:
             at = ranks.index(lowest)
@@ -154,12 +164,6 @@ class BacktrackingEncoder:
             del ranks[at]
             for near in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[near] = rank_of(parts[near] + parts[near + 1], inf)
-        fits = parts == list(filter(None, pair))
-        _remember(self._pairs, pair, fits)
-        return fits
-
-
-def _remember(memo: dict, key: object, value: object) -> None:
-    if len(memo) >= MEMO_ENTRIES:
-        memo.clear()
-    memo[key] = value
+        if len(self._pairs) >= MEMO_PAIRS:
+            self._pairs.clear()
+        return self._pairs.setdefault(pair, parts == tokens)

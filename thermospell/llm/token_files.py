@@ -55,7 +55,6 @@ def write_token_files(
     shards.make_folder()
     shards_uri = shards.uri()
     loaded = load_tokenizer(tokenizer_path)
-    # A Python worker keeps a broadcast value for all its tasks, and with it the words that it has encoded.
     tokenizer = spark.sparkContext.broadcast((loaded, token_lengths(loaded), {}))
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,30 +1,16 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library, each distinct word only once."""
 
-import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from thermospell.llm.batches import flat_bytes, flat_lists, list_array, offsets_of
+from thermospell.llm.batches import flat_bytes, list_array, offsets_of, strings_of
+from thermospell.llm.word_memo import Memo, encode_once, split_words
 
-# A memo that is full starts again. This bounds memory and changes no result.
-MEMO_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 512
 
-# Flags for the kinds of bytes. The last are those with which any white space can begin in UTF-8.
-_ALPHANUMERIC, _PUNCTUATION, _SPACE, _LINE_FEED, _MAY_BE_BLANK = 1, 2, 4, 8, 16
-_BYTES_OF_KIND = {
-    _ALPHANUMERIC: (string.ascii_letters + string.digits).encode(),
-    _PUNCTUATION: string.punctuation.encode(),
-    _SPACE: b" ",
-    _LINE_FEED: b"\n",
-    _MAY_BE_BLANK: b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3",
-}
-_KINDS = bytes(sum(kind for kind, members in _BYTES_OF_KIND.items() if byte in members) for byte in range(256))
-
 
 def load_tokenizer(path: str) -> Tokenizer:
     """A local tokenizer file, set to cut and pad nothing."""
@@ -37,7 +23,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 def token_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes of text that each id stands for, if this is a plain byte-level BPE tokenizer; otherwise None.
 
-    Such a tokenizer always cuts where ``_words`` does, and its tokens spell the text exactly.
+    Such a tokenizer always cuts where ``split_words`` does, and its tokens spell the text exactly.
     """
     splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
     is_plain = (
@@ -61,11 +47,10 @@ class BatchTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, with special tokens neither added nor recognised.
 
     With ``token_lengths``, texts are cut where the tokenizer would cut anyway, and it sees only the words that
-    are new, which is several times faster. Without, it sees the whole texts. ``memo`` starts as an empty
-    dictionary and may be handed on from task to task.
+    are new, which is several times faster. Without, it sees the whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, token_lengths: np.ndarray | None, memo: dict[str, pa.Array]):
+    def __init__(self, tokenizer: Tokenizer, token_lengths: np.ndarray | None, memo: Memo):
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
         self._token_lengths = token_lengths
@@ -76,50 +61,12 @@ class BatchTokenizer:
         if self._token_lengths is None:
             whole = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in whole], pa.list_(pa.int32()))
-        words, first_words = _words(texts)
-        words = words.dictionary_encode()
-        ids, offsets = flat_lists(self._ids_of(words.dictionary).take(words.indices))
-        return list_array(offsets[first_words], ids)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        memo = self._memo
-        if not memo or memo["words"].nbytes + memo["ids"].nbytes > MEMO_BYTES:
-            memo.update(words=pa.array([], pa.binary()), ids=pa.array([], pa.list_(pa.int32())))
-        # The few words of the batch make the hash table, and the many known ones probe it.
-        found = pc.index_in(memo["words"], distinct)
-        places = np.full(len(distinct), -1)
-        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(memo["words"]) + np.arange(len(new))
-        ids = pa.concat_arrays([memo["ids"], self._encode_words(new)])
-        memo.update(words=pa.concat_arrays([memo["words"], new]), ids=ids)
-        return ids.take(places)
+        return encode_once(*split_words(texts), self._memo, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        strings = strings_of(words)
         calls = ([strings[start : start + WORDS_PER_CALL]] for start in range(0, len(strings), WORDS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
         encoded = (encode(call, is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return list_array(np.searchsorted(offsets_of(self._token_lengths[ids]), flat_bytes(words)[1]), ids)
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into parts that no token spans, and the number of parts before each text.
-
-    Cuts go before a space or line feed that leads a word, after such a line feed, and before the punctuation
-    that follows a letter or digit.
-    """
-    data, offsets = flat_bytes(texts)
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
-    this, following = kinds[:-1], kinds[1:]
-    before_word = following & _MAY_BE_BLANK == 0
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = before_word & (this & (_SPACE | _LINE_FEED) > 0)
-    is_cut[1:-1] |= before_word & (this & _LINE_FEED > 0) | (this == _ALPHANUMERIC) & (following == _PUNCTUATION)
-    # White space at the end of a text does not lead the next text's first word.
-    is_cut[offsets[1:] - 1] = False
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return words, np.searchsorted(cuts, offsets)
