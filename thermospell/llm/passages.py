@@ -29,7 +29,7 @@ from thermospell.llm.chaining import Anchor, align_chain, collinear_chains
 from thermospell.llm.rows import hot_keys, salted_join
 from thermospell.llm.seeds import every_start, minimizers, repeated_seeds, words_of
 from thermospell.operators.joins import sized_for_join
-from thermospell.sources.storage import materialize
+from thermospell.sources.storage import checkpoint, materialize
 
 PASSAGES_TYPE = (
     "array<struct<source_id bigint, start int, end int, source_start int, source_end int, similarity double>>"
@@ -108,7 +108,18 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return texts.withColumn("doc", F.xxhash64("doc_id", "text"))
 
 
+def _distinct(texts: DataFrame) -> DataFrame:
+    """Each text once. Only rows with a repeated id can be repeated, so no others are shuffled for this."""
+    repeated = checkpoint(texts.groupBy(F.col("doc_id").alias("repeated")).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return texts
+    repeated, same_id = sized_for_join(repeated), F.col("doc_id").eqNullSafe(F.col("repeated"))
+    once = materialize(texts.join(repeated, same_id, "semi").distinct(), "repeated-ids")
+    return texts.join(repeated, same_id, "anti").unionByName(once)
+
+
 def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    texts = _distinct(texts)
     short = repeated_seeds(texts, minimizers(rules.seed_words, rules.window)).withColumn("length", F.lit(rules.seed_words))
     requests = _per_text(short, lambda matches: _requests(*matches, rules), "doc bigint, blocks array<int>")
     blocks = requests.select("doc", F.explode_outer("blocks").alias("block"))
@@ -125,7 +136,7 @@ def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
     jobs = _with_excerpts(materialize(chains, "chains"), involved)
     jobs = jobs.groupBy("doc").agg(F.collect_list(F.struct("source_id", "source_start", "excerpt", "anchors")).alias("jobs"))
     align = per_value(lambda text, own: _aligned(text, own, rules), PASSAGES_TYPE)
-    targets = involved.drop("blocks").join(jobs.hint("merge"), "doc").dropDuplicates(["doc"])
+    targets = involved.drop("blocks").join(jobs.hint("merge"), "doc")
     return targets.select("doc", "doc_id", align("text", "jobs").alias("passages"))
 
 
@@ -214,7 +225,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``source_id`` and the ``excerpt`` of each chain's source. A much-copied source is split."""
     uses = materialize(chains.groupBy("source").agg(F.count("*").alias("n_rows")), "source-uses")
     sources = texts.select(F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), "text")
-    sources = sources.join(sized_for_join(uses.select("source")), "source", "semi").dropDuplicates(["source"])
+    sources = sources.join(sized_for_join(uses.select("source")), "source", "semi")
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\S+"), 0)
     chains = salted_join(chains, sources.withColumn("words", words).drop("text"), hot_keys(uses, "source"), "source", "doc")
     excerpt = F.array_join(F.slice("words", F.col("source_start") + 1, "source_words"), " ")

@@ -1,29 +1,28 @@
 """Hashed runs of words (k-mers) as seeds, and the join that leads each to its first occurrence in the corpus.
 
-The tables here have a row per text: ``doc_id``, ``doc`` (a hash of id and text) and the ``text`` as bytes.
+The tables here have one row per text: ``doc_id``, ``doc`` (a hash of id and text) and the ``text`` as bytes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from thermospell.llm.batches import slices
+from thermospell.llm.batches import flat_bytes, flat_lists, slices
 from thermospell.llm.rows import hot_keys, with_salts
 from thermospell.sources.storage import materialize
 
-# From a row's word hashes and the row itself, to its seeds' starts, hashes and context checksums.
-Seeder = Callable[[np.ndarray, dict], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
 # The share of texts in which frequent seeds are looked for. It only decides how the work is split.
 HOT_SAMPLE = 0.02
 
-_BASE = 0x9E37_79B9_7F4A_7C15
-_INVERSE_BASE = pow(_BASE, -1, 2**64)
+# Small enough for the arrays of a slice to stay in the processor's cache.
+_SLICE_BYTES = 256 * 1024
+# An odd multiplier and its inverse.
+_BASES = (0x9E37_79B9_7F4A_7C15, pow(0x9E37_79B9_7F4A_7C15, -1, 2**64))
+# What each byte counts as: white space as 0, the zero byte as the space that is thereby free, A to Z as a to z.
+_BYTE_VALUES = bytes(0 if bytes([byte]).isspace() else byte or ord(" ") for byte in range(256)).lower()
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -31,39 +30,77 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def run_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Polynomial hashes of ``length`` words from each start, or of as many as are left."""
-    size = len(word_hashes)
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(word_hashes * np.full(size, _BASE, np.uint64).cumprod(), out=sums[1:])
-    unshift = np.full(size, _INVERSE_BASE, np.uint64).cumprod()
-    return ((sums[np.minimum(starts + length, size)] - sums[starts]) * unshift[starts]).view(np.int64)
+class SpanHasher:
+    """Polynomial hashes of any spans of a sequence of numbers, each in constant time."""
+
+    def __init__(self) -> None:
+        self._powers = self._inverses = np.ones(0, np.uint64)
+
+    def over(self, values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from the starts and ends of spans of ``values`` to their hashes."""
+        if len(values) > len(self._powers):
+            self._powers, self._inverses = (np.full(len(values), base, np.uint64).cumprod() for base in _BASES)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self._powers[: len(values)], out=sums[1:])
+
+        def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            plain = (sums[ends] - sums[starts]) * self._inverses[starts] * np.uint64(_BASES[0])
+            # Without this mixing, a hash of hashes would be just another polynomial of the bytes.
+            return (plain ^ plain >> 32) * np.uint64(_BASES[0])
+
+        return hashes
+
+
+class WordBatch:
+    """The ``words_of`` a batch of texts, all in a row. Text number n has those from ``firsts[n]`` on."""
+
+    def __init__(self, rows: pa.RecordBatch, hasher: SpanHasher):
+        data, offsets = flat_bytes(rows["text"])
+        data = np.frombuffer(np.insert(data, offsets, ord(" ")).tobytes().translate(_BYTE_VALUES), np.uint8)
+        starts, ends = np.flatnonzero(np.diff(data > 0)).reshape(-1, 2).T + 1
+        self.rows = rows
+        self.firsts = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+        self.text_of = np.repeat(np.arange(len(rows)), np.diff(self.firsts))
+        self._hashes = hasher.over(hasher.over(data)(starts, ends))
+
+    def left_from(self, starts: np.ndarray) -> np.ndarray:
+        """How many words their texts have from these on."""
+        return self.firsts[self.text_of[starts] + 1] - starts
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return self._hashes(starts, starts + lengths).view(np.int64)
+
+
+# Picks seeds, and gives their starts, hashes and context checksums.
+Seeder = Callable[[WordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def minimizers(seed_words: int, window: int) -> Seeder:
-    """Picks the seed with the smallest hash of every ``window`` in a row, so that equal stretches pick alike.
+    """Picks the seeds with the smallest hash of every ``window`` in a row, so that equal stretches pick alike.
 
     The context of a seed is its next ``window`` words, which reach at least to the following seed.
     """
 
-    def pick(word_hashes: np.ndarray, _: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        seeds = run_hashes(word_hashes, np.arange(len(word_hashes) - seed_words + 1), seed_words)
-        is_picked = np.zeros(len(seeds), bool)
-        if len(seeds) >= window:
-            is_picked[sliding_window_view(seeds, window).argmin(axis=1) + np.arange(len(seeds) - window + 1)] = True
-        starts = np.flatnonzero(is_picked)
-        return starts, seeds[starts], run_hashes(word_hashes, starts, window)
+    def pick(words: WordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        every = np.arange(words.firsts[-1])
+        left = words.left_from(every)
+        seeds = words.hashes(every, np.minimum(left, seed_words))
+        least = np.where(left >= window + seed_words - 1, _ahead(np.minimum, seeds, window), np.iinfo(np.int64).min)
+        starts = np.flatnonzero(seeds == _ahead(np.maximum, least[::-1], window)[::-1])
+        return starts, seeds[starts], words.hashes(starts, np.minimum(left[starts], window))
 
     return pick
 
 
 def every_start(seed_words: int, block_words: int) -> Seeder:
-    """Picks the seed at each start in the row's ``blocks``. Such a seed is its own context."""
+    """Picks the seed at each start in a row's ``blocks``. Such a seed is its own context."""
 
-    def pick(word_hashes: np.ndarray, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        starts = np.add.outer(np.array(row["blocks"], np.int64) * block_words, np.arange(block_words)).ravel()
-        starts = starts[starts + seed_words <= len(word_hashes)]
-        return starts, run_hashes(word_hashes, starts, seed_words), np.zeros_like(starts)
+    def pick(words: WordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        blocks, offsets = flat_lists(words.rows["blocks"])
+        texts = np.repeat(np.arange(len(words.rows)), np.diff(offsets))
+        starts = np.add.outer(words.firsts[texts] + blocks * block_words, np.arange(block_words))
+        starts = starts[starts + seed_words <= words.firsts[texts + 1, None]]
+        return starts, words.hashes(starts, seed_words), np.zeros_like(starts)
 
     return pick
 
@@ -76,15 +113,16 @@ def repeated_seeds(texts: DataFrame, seeder: Seeder) -> DataFrame:
 
     Seeds are shuffled once. Frequent ones are split for that, and the firsts of their parts compared afterwards.
     """
-    sampled = _seeds(texts.sample(HOT_SAMPLE, 0), seeder).groupBy("seed").agg((F.count("*") / HOT_SAMPLE).alias("n_rows"))
-    hot = hot_keys(materialize(sampled, "seed-sample"), "seed")
+    sampled = _seeds(texts.sample(HOT_SAMPLE, 0), seeder)
+    counts = sampled.groupBy("seed").agg((F.count("*") / HOT_SAMPLE).alias("n_rows"))
+    hot = hot_keys(materialize(counts, "seed-sample"), "seed")
     seeds = with_salts(_seeds(texts, seeder), hot, "seed").withColumn("salt", F.pmod("doc", "salts"))
 
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc", "start", "context")
     part, is_split = Window.partitionBy("seed", "salt"), F.col("salts") > 1
     is_shared = F.min("doc").over(part) != F.max("doc").over(part)
     seeds = seeds.withColumns({"first": F.min(place).over(part), "is_shared": is_shared})
-    seeds = materialize(seeds.where(is_split | F.col("is_shared")).distinct().drop("salt", "is_shared"), "shared-seeds")
+    seeds = materialize(seeds.where(is_split | F.col("is_shared")).drop("salt", "is_shared"), "shared-seeds")
 
     of_parts = seeds.where(is_split).groupBy("seed").agg(F.min("first").alias("overall"))
     seeds = seeds.join(F.broadcast(of_parts), "seed", "left").withColumn("first", F.coalesce("overall", "first"))
@@ -97,20 +135,27 @@ def repeated_seeds(texts: DataFrame, seeder: Seeder) -> DataFrame:
     )
 
 
+def _ahead(extreme: np.ufunc, values: np.ndarray, count: int) -> np.ndarray:
+    """The ``extreme`` of the ``count`` values from each one on, by doubling the reach."""
+    values, reach = values.copy(), 1
+    while (step := min(reach, count - reach)) > 0:
+        values[:-step] = extreme(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def _seeds(texts: DataFrame, seeder: Seeder) -> DataFrame:
     def seed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            picked = [
-                seeder(np.fromiter(map(xxh3_64_intdigest, words_of(row["text"])), np.uint64), row)
-                for row in batch.to_pylist()
-            ]
-            starts, seeds, contexts = map(np.concatenate, zip(*picked))
-            rows = np.repeat(np.arange(len(batch)), [len(own[0]) for own in picked])
+        hasher = SpanHasher()
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            words = WordBatch(batch, hasher)
+            starts, seeds, contexts = seeder(words)
+            rows = words.text_of[starts]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "doc": batch["doc"].take(rows),
-                    "start": starts.astype(np.int32),
+                    "start": (starts - words.firsts[rows]).astype(np.int32),
                     "seed": seeds,
                     "context": (contexts >> 32).astype(np.int32),
                 }
