@@ -176,6 +176,27 @@ def test_without_a_past_the_outlooks_fall_back_to_no_change_and_even_odds(spark)
     assert_rows(warn_of_heatwaves(days, date(2003, 1, 1)), [("A", date(2003, 7, 1), False, 0.5)])
 
 
+def test_a_forecast_after_a_long_outage_uses_the_days_before_it(spark, sample_dir):
+    days = read_days(spark, sample_dir)
+    for station, level in (("was cold", -5.0), ("was warm", 25.0)):
+        resumed = series("2002-09-01", [level] * 30, station=station)
+        resumed += series("2003-01-10", [10.0] * 3, station=station)
+        days = days.unionByName(days_frame(spark, resumed))
+    forecasts = forecast_next_day(days, date(2003, 1, 1)).where("station LIKE 'was %' AND obs_date = '2003-01-12'")
+    (_, after_cold), (_, after_warmth) = rows_of(forecasts.select("station", "predicted_max"))
+    assert after_warmth > after_cold + 1
+
+
+def test_a_few_examples_are_enough_to_fit_both_outlooks(spark):
+    seesaw = days_frame(spark, series("2002-12-02", [10.0, 14.0] * 16))
+    forecasts = forecast_next_day(seesaw, date(2003, 1, 1)).select("actual_max", "predicted_max")
+    # Repeating the day before would be four degrees off.
+    assert_rows(forecasts, [(10.0, 10.0), (14.0, 14.0)], tolerance=0.5)
+    spells = [day for year in range(1998, 2004) for day in series(f"{year}-07-01", [26.0, 26.0, 9.0, *[33.0] * 5])]
+    warnings = warn_of_heatwaves(days_frame(spark, spells), date(2003, 1, 1)).select("became_wave", "probability")
+    assert_rows(warnings, [(False, 0.0), (True, 1.0)], tolerance=0.1)
+
+
 def spread_within(profiles, zones):
     return sum(((profiles[zones == zone] - profiles[zones == zone].mean(axis=0)) ** 2).sum() for zone in set(zones))
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -113,6 +114,12 @@ def test_the_end_of_a_period_cuts_or_hides_a_wave(spark, last_day, effect):
     assert_rows(waves, [("A", "heatwave", august(1), august(7), 7, last_day, last_day, effect)])
 
 
+def test_a_thousand_and_one_rules_each_give_their_waves(spark):
+    rules = [replace(HEATWAVE, name=str(number), min_days=number % 7) for number in range(1001)]
+    waves = find_waves(days_frame(spark, series("2003-08-01", HOT)), rules)
+    assert_rows(waves.select("wave_type"), [(rule.name,) for rule in rules if rule.min_days <= 5])
+
+
 def test_an_unknown_comparison_is_refused():
     with pytest.raises(ValueError, match="unknown test"):
         DayTest("daily_max", "=", 25.0)

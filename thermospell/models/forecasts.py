@@ -1,7 +1,8 @@
 """Learned outlooks. One model serves all stations, so it also serves stations that it has never seen."""
 
+import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -16,14 +17,13 @@ from thermospell.operators.waves import find_spells, is_wave
 from thermospell.sources.storage import checkpoint
 
 RECENT_DAYS = 20
-# How far back the first forecasts look for their recent days.
-RUN_UP_DAYS = 60
 # A change from one day to the next beyond this many degrees is more often a keying error than weather.
 BELIEVABLE_STEP = 8.0
 BELIEVABLE_DEGREES = 45.0
-MIN_EXAMPLES = 30
 _RIDGE = 1e-3
 
+_log = logging.getLogger(__name__)
+
 
 def forecast_next_day(days: DataFrame, train_before: date) -> DataFrame:
     """Learn from the days before ``train_before``, and forecast each later maximum from the days before it.
@@ -48,9 +48,8 @@ def forecast_next_day(days: DataFrame, train_before: date) -> DataFrame:
     training = _with_day_before(past).withColumns(features)
     forecast = _least_squares(training, list(features), _within(F.col("actual_max"), BELIEVABLE_DEGREES), last)
 
-    with_run_up = days.where(F.col("obs_date") >= train_before - timedelta(RUN_UP_DAYS))
     return (
-        _with_day_before(with_run_up)
+        _with_day_before(days)
         .where(F.col("obs_date") >= train_before)
         .withColumns(features)
         .select("station", "obs_date", "actual_max", "previous_max", forecast.alias("predicted_max"))
@@ -110,14 +109,15 @@ def warn_of_heatwaves(days: DataFrame, train_before: date) -> DataFrame:
 
 
 def _least_squares(training: DataFrame, features: Sequence[str], label: Column, untrained: Column) -> Column:
-    """The best linear predictor of ``label``; ``untrained`` if there is too little to learn from.
+    """The best linear predictor of ``label``; ``untrained`` if there is no example at all.
 
     One pass reduces the examples to the summed products of their columns, so they need not be stored.
     """
     terms = [F.col(name) for name in features]
     products = F.array(*[F.array(*[F.sum(a * b) for b in (*terms, label)]) for a in terms])
     examples, sums = training.agg(F.count("*"), products).first()
-    if examples < MIN_EXAMPLES:
+    if not examples:
+        _log.warning("no days to learn from; forecasts repeat the day before")
         return untrained
     equations = np.array(sums) / examples
     weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(terms)), equations[:, -1])
@@ -125,9 +125,10 @@ def _least_squares(training: DataFrame, features: Sequence[str], label: Column,
 
 
 def _log_odds(training: DataFrame, features: Sequence[str]) -> Column:
-    """The predictor of a logistic model of ``label``; even odds if there is too little to learn from."""
-    examples, has_both_outcomes = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if examples < MIN_EXAMPLES or not has_both_outcomes:
+    """The predictor of a logistic model of ``label``; even odds unless both outcomes have been seen."""
+    (has_both_outcomes,) = training.agg(F.min("label") < F.max("label")).first()
+    if not has_both_outcomes:
+        _log.warning("the past spells do not show both outcomes; every probability is one half")
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(vectors)

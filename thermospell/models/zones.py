@@ -14,7 +14,8 @@ MONTHS = 12
 MIN_VALUES_PER_MONTH = 20
 ZONES = 4
 RESTARTS = 6
-MAX_ITERATIONS = 200
+# Every step of k-means lowers its cost, so it always converges and needs no limit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def seasonal_profiles(maxima: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     # With one seeding step per cluster, even a handful of very unevenly spaced profiles gets enough seeds.
-    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=_UNTIL_CONVERGED, predictionCol="cluster")
     fit = inheritable_thread_target(profiles.sparkSession)(lambda seed: kmeans.fit(profiles, {kmeans.seed: seed}))
     with ThreadPoolExecutor(RESTARTS) as pool:
         best = min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)

@@ -33,17 +33,20 @@ def anomalies(maxima: DataFrame, reach_days: int = 7, min_pool: int = 30) -> Dat
     """Each maximum beside its normal: the mean, over all years, of the days within ``reach_days`` of it.
 
     Days are placed in a leap year, and those near New Year are repeated at its other end to close the circle.
+    All years' days of one place are summed first, so the sliding sum runs over a year's worth of rows.
     """
     slot = F.col("slot")
     laps = F.explode(F.array(slot - _SLOTS, slot, slot + _SLOTS))
     pool = Window.partitionBy("station").orderBy("position").rangeBetween(-reach_days, reach_days)
     return (
         maxima.withColumn("slot", F.dayofyear(F.make_date(F.lit(_LEAP_YEAR), F.month("obs_date"), F.day("obs_date"))))
+        .groupBy("station", "slot")
+        .agg(F.sum("daily_max").alias("total"), F.collect_list(F.struct("obs_date", "daily_max")).alias("days"))
         .withColumn("position", laps)
         .where(F.col("position").between(1 - reach_days, _SLOTS + reach_days))
-        .withColumns({"pool_size": F.count("*").over(pool), "normal_max": F.avg("daily_max").over(pool)})
+        .withColumns({"pool_size": F.sum(F.size("days")).over(pool), "pool_total": F.sum("total").over(pool)})
         .where((F.col("position") == slot) & (F.col("pool_size") >= min_pool))
-        .select("station", "obs_date", "daily_max", "pool_size", "normal_max")
+        .select("station", F.inline("days"), "pool_size", F.expr("pool_total / pool_size").alias("normal_max"))
         .withColumn("anomaly", F.col("daily_max") - F.col("normal_max"))
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 MEASURES = ("daily_max", "daily_min")
 COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 EXTREME_SIGNS = {"highest": 1, "lowest": -1}
-MAX_RULES = 1000
 
 _log = logging.getLogger(__name__)
 
@@ -81,11 +80,8 @@ def rules_from_table(table: DataFrame) -> list[WaveRule]:
 
     Rules are configuration: they become part of the plan, so applying them needs no join.
     """
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} wave rules; apply them in several runs")
     rules = []
-    for row in rows:
+    for row in table.toLocalIterator():
         try:
             rules.append(
                 WaveRule(

@@ -6,6 +6,7 @@ applied in one pass, with one shuffle of the qualifying days only.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from thermospell.operators.rules import HEATWAVE, STANDARD_RULES, WaveRule
 from thermospell.operators.runs import label_day_runs, summarize_runs
 
 BY_STATION = ("station",)
+# More rules than this in one step would be too much code for Spark to compile.
+RULES_PER_PASS = 64
 WAVE_KEY = ["station", "wave_type", "from_date"]
 WAVE_VALUES = ["to_date", "duration", "special_days", "extreme_temp"]
 WAVE_SCHEMA = (
@@ -81,7 +84,10 @@ def find_waves(
     keys: Sequence[str] = BY_STATION,
     extras: Sequence[Column] = (),
 ) -> DataFrame:
-    """The spells of ``find_spells`` that are waves."""
+    """The spells of ``find_spells`` that are waves. Any number of rules may be given."""
+    if len(rules) > RULES_PER_PASS:
+        groups = (rules[start : start + RULES_PER_PASS] for start in range(0, len(rules), RULES_PER_PASS))
+        return reduce(DataFrame.unionByName, (find_waves(days, group, keys, extras) for group in groups))
     spells = find_spells(days, rules, keys, extras)
     return spells.where(is_wave(rules, F.col("duration"), F.col("special_days")))
 
