@@ -77,7 +77,7 @@ def test_planted_moves_are_found_at_the_right_stations_and_undone(spark):
     sites = map_sites(frame(spark, [(f"s{number}", 52 + number / 50, 5.0) for number in range(7)], PLACES))
 
     shifts = find_level_shifts(days_frame(spark, days), sites)
-    for (station, shifted_on, shift, _), (code, first, size) in zip(rows_of(shifts), moves, strict=True):
+    for (station, shifted_on, shift, *_), (code, first, size) in zip(rows_of(shifts.dropna()), moves, strict=True):
         assert station == code
         assert abs((shifted_on - start).days - first) <= 10
         assert shift == pytest.approx(size, abs=0.3)
@@ -90,18 +90,39 @@ def test_planted_moves_are_found_at_the_right_stations_and_undone(spark):
     assert np.abs(errors).mean() < 0.05
 
 
+def test_early_and_short_lived_shifts_are_found_and_stations_without_witnesses_are_marked(spark):
+    chance, start, day = np.random.default_rng(1), date(1995, 3, 1), np.arange(4 * 365)
+    season, weather = -np.cos(2 * np.pi * day / 365.25), chance.normal(0, 4, len(day))
+    moves = [("a", 800, 2.0), ("b", 200, 3.0), ("c", 100, 3.0), ("d", 700, 3.0), ("d", 850, -3.0), ("young", 90, -2.0)]
+    lengths = dict.fromkeys([*"abcdefghijk", "remote"], len(day)) | {"young": 200, "brief": 40}
+    days = []
+    for number, (station, length) in enumerate(lengths.items()):
+        values = number + (9 + number / 8) * season + weather + chance.normal(0, 0.7, len(day))
+        values += sum(size * (day >= first) for code, first, size in moves if code == station)
+        days += series(str(start), values[:length].round(1).tolist(), station=station)
+    places = [(code, 60.0 if code == "remote" else 52 + number / 100, 5.0) for number, code in enumerate(lengths)]
+
+    found = rows_of(find_level_shifts(days_frame(spark, days), map_sites(frame(spark, places, PLACES))))
+    assert {row[0]: row[-1] for row in found} == {code: code not in ("remote", "brief") for code in lengths}
+    assert [(station, (when - start).days, shift) for station, when, shift, *_ in found if when] == [
+        (station, pytest.approx(first, abs=10), pytest.approx(size, abs=0.3)) for station, first, size in moves
+    ]
+
+
 def test_homogenization_keeps_every_day_and_its_reported_values(spark, data_dir):
     rows = rows_of(series_homogenization(spark, data_dir))
     assert [row[:4] for row in rows] == rows_of(run_sql(f"WITH {REPORTED_DAYS} FROM days", data_dir))
-    for _, _, high, low, adjustment, *adjusted in rows:
+    for _, _, high, low, adjustment, *adjusted, assessed in rows:
+        assert assessed or adjustment == 0
         assert adjusted == [None if value is None else value + adjustment for value in (high, low)]
 
 
 def test_removing_a_shift_makes_equal_summers_count_the_same(spark):
     before_move = series("2001-08-01", [32.3] * 3 + [27.3] * 2 + [25.0]) + series("2002-08-01", [30.0] * 5)
     days = days_frame(spark, before_move + series("2003-08-01", [30.0] * 3 + [25.0] * 2 + [22.7]))
-    shifts = frame(spark, [("A", date(2003, 1, 1), -2.3)], "station string, shifted_on date, shift double")
+    schema = "station string, shifted_on date, shift double, assessed boolean"
+    shifts = frame(spark, [("A", date(2003, 1, 1), -2.3, True)], schema)
     assert_rows(
         wave_counts_before_and_after(remove_level_shifts(days, shifts)).drop("station", "wave_type"),
-        [(2001, 1, 6, 1, 5), (2002, 1, 5, 0, 0), (2003, 1, 5, 1, 5)],
+        [(2001, 1, 6, 1, 5, True), (2002, 1, 5, 0, 0, True), (2003, 1, 5, 1, 5, True)],
     )

@@ -1,74 +1,69 @@
 """Finding and removing the level shifts that station moves leave in a series.
 
-A day minus the same day a year before is free of the station's altitude and seasons. The neighbours'
-median of that change is the weather, and what is left is the station's own doing. A shift shows in this
-remainder as a plateau exactly one year long. Comparing changes rather than temperatures means that
-neighbours may open and close, and the median outvotes a neighbour that moved itself.
-
-A shift needs a year of record before it to be dated correctly, and four months after it to be seen.
+Each year of a station is compared with its *witnesses*: the nearest other stations with data in that year. One
+task then searches one station's differences, which the calendar bounds; see ``change_points``.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from thermospell.models.change_points import find_shifts
 from thermospell.operators.daily import DAY_KEY, packed_maxima
-from thermospell.operators.neighbours import with_neighbour_middles
 from thermospell.operators.packing import YEAR_DAYS
 from thermospell.operators.sites import SiteMap
 from thermospell.operators.waves import find_waves
+from thermospell.sources.storage import checkpoint
 
 # Few stations have long records, so witnesses are sought further afield than other neighbours.
 WITNESS_RADIUS_KM = 50.0
-# With one neighbour there is no telling which of the two moved.
-MIN_WITNESSES = 2
-MIN_COMPARED_DAYS = 120
-# Smaller plateaus also appear when a neighbour's move tilts the median.
-MIN_SHIFT = 1.0
-# Remainders are capped here, so that a keying error weighs no more than a large shift.
-MAX_REMAINDER = 5.0
-
-_SHIFTS = "station string, day int, shift double, compared_days int"
-
-
-def find_level_shifts(reports: DataFrame, sites: SiteMap) -> DataFrame:
-    """One row per shift: ``station``, ``shifted_on``, ``shift`` in degrees, and the ``compared_days`` behind it."""
-    by_year = Window.partitionBy("station").orderBy("first_date")
-    follows_on = F.datediff("first_date", F.lag("first_date").over(by_year)) == YEAR_DAYS
-    # Whole tenths, as the reports have: many equal values are what keeps a crowded site's pool small.
-    change = F.zip_with("value", "a_year_ago", lambda now, then: F.rint((now - then) * 10) / 10)
-    changes = (
-        packed_maxima(reports)
-        .withColumn("a_year_ago", F.when(follows_on, F.lag("value").over(by_year)))
-        .where(F.col("a_year_ago").isNotNull())
-        .select("station", "first_date", change.alias("value"))
-    )
-
-    own, lower, upper = F.col("value"), F.col("lower_middle"), F.col("upper_middle")
-    remainder = own - (lower + upper) / 2
-    beyond_both = own - F.greatest(lower, F.least(upper, own))
-    remainders = with_neighbour_middles(changes, sites, MIN_WITNESSES).select(
-        "station",
-        F.unix_date("obs_date").alias("day"),
-        remainder.alias("remainder"),
-        F.when(F.col("neighbours") == 2, beyond_both).otherwise(remainder).alias("evidence"),
-    )
-    shifts = remainders.groupBy("station").applyInPandas(_find_plateaus, _SHIFTS)
-    return shifts.select("station", F.date_from_unix_date("day").alias("shifted_on"), "shift", "compared_days")
+# Beyond about this many, further witnesses add more of their own weather than they average out.
+WITNESSES = 12
+
+_SHIFTS = pa.schema(
+    {
+        "station": pa.string(),
+        "shifted_on": pa.date32(),
+        "shift": pa.float64(),
+        "compared_days": pa.int32(),
+        "assessed": pa.bool_(),
+    }
+)
+
+
+def find_level_shifts(reports: DataFrame, sites: SiteMap, witnesses: int = WITNESSES) -> DataFrame:
+    """One row per shift: ``station``, ``shifted_on``, ``shift`` in degrees, and the ``compared_days`` behind it.
+
+    A station with maxima but without a shift has one row with nulls for these. ``assessed`` tells whether it was
+    found steady, or could not be compared with two witnesses for two months. A shift within a month of either end
+    of the compared days, or of another shift, cannot be dated and is not reported.
+    """
+    years = checkpoint(packed_maxima(reports))
+    theirs = years.withColumnRenamed("station", "witness").hint("merge")
+    compared = _witnesses(years, sites, witnesses).join(theirs, ["witness", "first_date"])
+    series = compared.unionByName(years, allowMissingColumns=True)
+    return series.groupBy("station").applyInArrow(_shifts_of_station, from_arrow_schema(_SHIFTS))
 
 
 def remove_level_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Add the ``adjustment`` that brings each day to its station's latest level, and the adjusted extremes."""
+    """Add the ``adjustment`` that brings each day to its station's latest level, and the adjusted extremes.
+
+    The days of a station that was not ``assessed`` stay as they are, which does not mean that they are steady.
+    """
     history = shifts.groupBy("station").agg(
-        F.sort_array(F.collect_list(F.struct("shifted_on", "shift"))).alias("shifts")
+        F.sort_array(F.collect_list(F.struct("shifted_on", "shift"))).alias("shifts"),
+        F.bool_or("assessed").alias("was_assessed"),
     )
     later = F.filter("shifts", lambda shift: shift["shifted_on"] > F.col("obs_date"))
     adjustment = F.aggregate(later, F.lit(0.0), lambda total, shift: total + shift["shift"])
     return (
         days.join(history.hint("shuffle_hash"), "station", "left")
-        .select(*days.columns, F.zeroifnull(adjustment).alias("adjustment"))
+        .withColumn("adjustment", F.zeroifnull(adjustment))
         .withColumns({f"adjusted_{end}": F.col(f"daily_{end}") + F.col("adjustment") for end in ("max", "min")})
+        .withColumn("assessed", F.col("was_assessed").eqNullSafe(True))
+        .drop("shifts", "was_assessed")
     )
 
 
@@ -80,32 +75,44 @@ def wave_counts_before_and_after(adjusted: DataFrame) -> DataFrame:
     # Without rounding, a sum such as 32.3 - 2.3 would fall just short of the limit that it equals.
     extremes = [F.rint(F.col(name) * 1e6) / 1e6 for name in ("adjusted_max", "adjusted_min")]
     both = F.stack(F.lit(2), F.lit("reported"), "daily_max", "daily_min", F.lit("adjusted"), *extremes)
-    days = adjusted.select(*DAY_KEY, both.alias("series", "daily_max", "daily_min"))
+    days = adjusted.select(*DAY_KEY, "assessed", both.alias("series", "daily_max", "daily_min"))
     totals = []
     for series in ("reported", "adjusted"):
         duration = F.when(F.col("series") == series, F.col("duration"))
         totals += [F.count(duration).alias(f"{series}_waves"), F.zeroifnull(F.sum(duration)).alias(f"{series}_days")]
-    waves = find_waves(days, keys=["station", "series"])
-    return waves.groupBy("station", "wave_type", F.year("from_date").alias("obs_year")).agg(*totals)
-
-
-def _find_plateaus(series: pd.DataFrame) -> pd.DataFrame:
-    """Take the year-long plateau that explains most of one station's remainders, subtract it, and repeat."""
-    series = series.sort_values("day")
-    day = series["day"].to_numpy()
-    remainder, evidence = series[["remainder", "evidence"]].to_numpy().T.clip(-MAX_REMAINDER, MAX_REMAINDER)
-    ends = np.searchsorted(day, day + YEAR_DAYS)
-    counts = ends - np.arange(len(day))
-    found = []
-    while True:
-        running = np.concatenate([[0.0], evidence.cumsum()])
-        heights = (running[ends] - running[:-1]) / counts
-        explained = heights**2 * counts * ((counts >= MIN_COMPARED_DAYS) & (np.abs(heights) >= MIN_SHIFT))
-        start = explained.argmax()
-        if not explained[start] > 0:
-            return pd.DataFrame(found, columns=["station", "day", "shift", "compared_days"])
-        plateau = slice(start, ends[start])
-        shift = round(remainder[plateau].mean(), 1)
-        found.append((series["station"].iat[0], day[start], shift, counts[start]))
-        evidence[plateau] -= heights[start]
-        remainder[plateau] -= shift
+    was_assessed = F.bool_or("assessed").alias("assessed")
+    waves = find_waves(days, keys=["station", "series"], extras=[was_assessed])
+    return waves.groupBy("station", "wave_type", F.year("from_date").alias("obs_year")).agg(*totals, was_assessed)
+
+
+def _witnesses(years: DataFrame, sites: SiteMap, count: int) -> DataFrame:
+    """Each ``station`` and packed year with each ``witness``; those that cover most of the year come first.
+
+    The choice is made per site, with one to spare for the station itself, so a crowd never turns into pairs.
+    """
+    is_patchy = F.size(F.array_compact("value")) < YEAR_DAYS / 2
+    placed = years.select("station", "first_date", is_patchy.alias("is_patchy")).join(sites.members, "station")
+
+    def foremost(rows: DataFrame, of: str, places: int, *order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(of, "first_date").orderBy("is_patchy", *order, "witness"))
+        return rows.withColumn("place", place).where(F.col("place") <= places).drop("place")
+
+    offered = foremost(placed.withColumnsRenamed({"station": "witness", "site": "near_site"}), "near_site", count + 1)
+    near = foremost(offered.join(sites.links, "near_site"), "site", count + 1, "distance_km")
+    others = placed.drop("is_patchy").join(near, ["site", "first_date"]).where(F.col("station") != F.col("witness"))
+    return foremost(others, "station", count, "distance_km").select("station", "first_date", "witness")
+
+
+def _shifts_of_station(rows: pa.Table) -> pa.Table:
+    """Lay the packed years of a station (without ``witness``) and of its witnesses side by side, and search them."""
+    firsts, year = np.unique(rows["first_date"].cast(pa.int32()).to_numpy(), return_inverse=True)
+    witness = rows["witness"].combine_chunks().dictionary_encode()
+    values = np.full((len(witness.dictionary) + 1, len(firsts), YEAR_DAYS), np.nan)
+    packed = rows["value"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    values[witness.indices.fill_null(-1).to_numpy(), year] = packed.reshape(-1, YEAR_DAYS)
+    days = np.add.outer(firsts, np.arange(YEAR_DAYS)).ravel()
+
+    shifts = find_shifts(days, (values[-1] - values[:-1]).reshape(-1, len(days)))
+    found = [{"shifted_on": day, "shift": size, "compared_days": compared} for day, size, compared in shifts or ()]
+    verdict = {"station": rows["station"][0].as_py(), "assessed": shifts is not None}
+    return pa.Table.from_pylist([verdict | shift for shift in found or [{}]], _SHIFTS)
