@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermospell.functions.months import DECEMBER, JANUARY
-from thermospell.operators.cleaning import DEFAULT_STATION
-from thermospell.operators.joins import lookup_join
+from thermospell.operators.cleaning import DEFAULT_STATION, clean_readings
+from thermospell.operators.joins import lookup_join, narrowed_to
 from thermospell.operators.rules import STANDARD_RULES
 from thermospell.operators.runs import day_runs
-from thermospell.operators.waves import WAVE_VALUES, find_waves, is_wave, qualifying_days
+from thermospell.operators.waves import WAVE_VALUES, find_waves, is_wave
+from thermospell.sources.storage import checkpoint
+
+_ARGUMENTS = ["station", "wave_type", "first_month", "last_month"]
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -40,43 +43,51 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(accepted: DataFrame, readings: DataFrame) -> DataFrame:
-    """The waves that each valid request finds in its own station's readings from its own files' months.
+def answer_requests(accepted: DataFrame, landed: DataFrame) -> DataFrame:
+    """The waves that each valid request finds in its own station's landed rows from its own files' months.
 
-    Requests are not joined to readings or even to days, only to the few spells that could hold a wave.
-    The work per request is therefore about the size of its answer, however popular its station.
+    Equal arguments are answered once, and only the stations that are asked for are cleaned. Arguments are not
+    joined to readings or even to days, only to the few spells that could hold a wave. The work per request is
+    therefore about the size of its answer, however popular its station.
     """
+    asked = checkpoint(accepted.select(*_ARGUMENTS).distinct())
+    wanted_rows = narrowed_to(landed.withColumn("station", F.trim("station")), asked.select("station").distinct())
     first, last = F.col("first_month"), F.col("last_month")
-    matched = lookup_join(accepted, _candidate_spells(readings), ["station", "wave_type"], ["request_id"])
+    matched = lookup_join(asked, _candidate_spells(clean_readings(wanted_rows)), _ARGUMENTS[:2], _ARGUMENTS[2:])
     parts_in_range = F.filter("parts", lambda part: part["file_month"].between(first, last))
     days = (
         matched.where((first <= F.col("last_file_month")) & (last >= F.col("first_file_month")))
-        .select("request_id", F.col("wave_type").alias("wanted"), first, last, F.inline("days"))
+        .select("station", F.col("wave_type").alias("wanted"), first, last, F.inline("days"))
         .withColumn("parts", parts_in_range)
         .withColumns({"daily_max": F.array_max("parts.daily_max"), "daily_min": F.array_min("parts.daily_min")})
     )
-    waves = find_waves(days, keys=["request_id", "wanted"]).where(F.col("wave_type") == F.col("wanted"))
-    return waves.select("request_id", "from_date", *WAVE_VALUES)
+    waves = find_waves(days, keys=["station", "wanted", "first_month", "last_month"]).where("wave_type = wanted")
+    return lookup_join(accepted, waves, _ARGUMENTS, ["request_id"]).select("request_id", "from_date", *WAVE_VALUES)
 
 
 def _candidate_spells(readings: DataFrame) -> DataFrame:
     """The stretches of days that contain every wave that any month range could find.
 
-    A day's readings may lie in several months' files, so its extremes depend on the range. But they are
-    always those of one of these parts: a day can only pass a test if one of its parts does.
+    A day's readings may lie in several months' files, so its extremes depend on the range. But each extreme is
+    that of one of these parts: a day can only pass a test if one of its parts does. The qualifying test and the
+    special one may be passed by different parts.
     """
+    chances = [
+        F.struct(
+            F.when(F.bool_or(rule.qualify.passes()), rule.name).alias("wave_type"),
+            F.bool_or(rule.special.passes()).alias("is_special"),
+        )
+        for rule in STANDARD_RULES
+    ]
     part = F.struct("file_month", "daily_max", "daily_min")
-    days = (
+    possible_days = (
         readings.groupBy("station", "obs_date", "file_month")
         .agg(F.max("tx").alias("daily_max"), F.min("tn").alias("daily_min"))
         .repartition("station")
         .groupBy("station", "obs_date")
-        .agg(F.collect_list(part).alias("parts"))
-    )
-    possible_days = (
-        qualifying_days(days.select("*", F.inline("parts")), STANDARD_RULES)
-        .groupBy("station", "wave_type", "obs_date")
-        .agg(F.bool_or("is_special").alias("is_special"), F.first("parts").alias("parts"))
+        .agg(F.collect_list(part).alias("parts"), F.array(*chances).alias("chances"))
+        .select("station", "obs_date", "parts", F.inline("chances"))
+        .where(F.col("wave_type").isNotNull())
     )
     spells = day_runs(
         possible_days,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.operators.cleaning import clean_readings
 from thermospell.operators.requests import answer_requests, validate_requests
 from thermospell.sources.storage import write_table
 
@@ -13,4 +12,4 @@ def serve_requests(requests: DataFrame, landed: DataFrame, output: str) -> DataF
     checked = validate_requests(requests)
     ok = F.col("status") == "ok"
     write_table(checked.where(~ok).select("request_id", "status"), output, "rejected")
-    return answer_requests(checked.where(ok), clean_readings(landed))
+    return answer_requests(checked.where(ok), landed)
