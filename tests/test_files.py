@@ -3,34 +3,50 @@
 import csv
 import gzip
 import io
+import random
 import re
 import tarfile
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import HEADER, assert_rows, bundle, data_line, frame, month_text, rows_of, write_files
+from tests.helpers import (
+    HEADER,
+    assert_rows,
+    bundle,
+    data_line,
+    frame,
+    month_text,
+    plan_of,
+    rows_of,
+    stored_files,
+    write_files,
+)
 from thermospell.functions.months import MonthRange
 from thermospell.operators.joins import BROADCAST_LIMIT_SETTING
 from thermospell.plans.bundles import EXTRACT_FIELDS, extract_months, waves_in_bundles
 from thermospell.queries.archive import EXTRACTED_MONTHS, bundle_extract
-from thermospell.sources.bundles import read_bundle_folder, unpack_bundles
+from thermospell.sources.bundles import _month_members, read_bundle_folder, unpack_bundles
 from thermospell.sources.csv_files import LANDING_COLUMNS, load_csv_folder
 from thermospell.sources.text_files import read_lines
 
 BUNDLES = "bundle bigint, payload binary"
 
 
-def csv_rows_one_by_one(texts):
+def csv_fields_one_by_one(texts):
     for name, text in texts.items():
         header, *lines = [line.removesuffix("\r") for line in text.split("\n")]
         for line in lines:
             if line and line != header:
-                values = dict(zip(*csv.reader([header, line])))
-                yield (name, *[values.get(column) or None for column in LANDING_COLUMNS])
+                yield name, dict(reversed(list(zip(*csv.reader([header, line])))))
 
 
-def bundle_rows_one_by_one(data_dir, months):
+def csv_rows_one_by_one(texts):
+    for name, values in csv_fields_one_by_one(texts):
+        yield (name, *[values.get(column) or None for column in LANDING_COLUMNS])
+
+
+def bundle_fields_one_by_one(data_dir):
     for upload in pq.read_table(f"{data_dir}/archive_bundles.parquet").to_pylist():
         for month, text in _month_texts(upload["payload"]).items():
             spans = {}
@@ -39,9 +55,15 @@ def bundle_rows_one_by_one(data_dir, months):
                     words = list(re.finditer("[^ ]+", line.rstrip(" \t\r")))[1:]
                     cuts = [0, *[word.start() for word in words[1:]], None]
                     spans = {word[0]: slice(cuts[n], cuts[n + 1]) for n, word in reversed(list(enumerate(words)))}
-                elif spans and line.strip(" \t\r") and line[0] != "#" and months.first <= month <= months.last:
-                    values = [line[spans.get(field, slice(0))].strip(" \t\r") or None for field in EXTRACT_FIELDS]
-                    yield (upload["bundle_id"], month, number, *values)
+                elif spans and line.strip(" \t\r") and line[0] != "#":
+                    values = {field: line[span].strip(" \t\r") for field, span in spans.items()}
+                    yield upload["bundle_id"], month, number, values
+
+
+def bundle_rows_one_by_one(data_dir, months):
+    for bundle_id, month, number, values in bundle_fields_one_by_one(data_dir):
+        if months.first <= month <= months.last:
+            yield (bundle_id, month, number, *[values.get(field) or None for field in EXTRACT_FIELDS])
 
 
 def _month_texts(payload):
@@ -96,6 +118,23 @@ def test_csv_columns_go_by_each_files_own_header(spark, tmp_path):
     )
 
 
+def test_a_stray_wide_file_does_not_widen_the_parse_of_the_others(spark, tmp_path):
+    narrow = plan_of(load_csv_folder(spark, write_files(tmp_path, {"a.csv": ["DTG,X", *["1,2"] * 50_000]})))
+    loaded = load_csv_folder(spark, write_files(tmp_path, {"stray.csv": ["," * 5000 + "DTG", "," * 5000 + "far"]}))
+    assert len(plan_of(loaded)) < 1.1 * len(narrow) and "from_csv" not in plan_of(loaded)
+    assert_rows(loaded.groupBy("dtg").count(), [("1", 50_000), ("far", 1)])
+
+
+def test_other_csv_columns_are_kept_under_their_first_name(spark, tmp_path):
+    lines = ['RH,,DTG,"a,""b",RH,rh,DTG', '1,2,3,4,5,6,7,8', ',,,"' + 'x"",' * 50_000 + '"', '"cut, short']
+    loaded = load_csv_folder(spark, write_files(tmp_path, {"a.csv": lines}), {"DTG": "dtg"}, keep_other_fields=True)
+    assert [tuple(row)[1:] for row in loaded.collect()] == [
+        ("3", {"RH": "1", 'a,"b': "4", "rh": "6"}),
+        (None, {'a,"b': 'x",' * 50_000}),
+        (None, {"RH": "cut, short"}),
+    ]
+
+
 def test_sample_csv_files_load_like_one_by_one(spark, sample_dir, tmp_path):
     texts = dict(rows_of(pq.read_table(f"{sample_dir}/landing_files.parquet")))
     folder = write_files(tmp_path, {name: text.encode() for name, text in texts.items()})
@@ -150,11 +189,36 @@ def test_a_rerun_replaces_its_months_and_odd_values_survive_the_csv(spark, tmp_p
     assert part.read_text().startswith("bundle,file_month,line_no,dtg,")
 
 
-def test_a_wave_may_span_bundles_and_a_second_upload_changes_nothing(spark, tmp_path):
+def test_a_rerun_empties_a_month_without_rows_and_keeps_every_field(spark, tmp_path):
+    def upload(*months):
+        members = [(f"kis_tot_20030{number}", ["# DTG RH_10", *lines]) for number, lines in enumerate(months, 1)]
+        return frame(spark, [(1, bundle(members))], BUNDLES)
+
+    extract_months(upload(["old"], ["old"], ["old"], ["kept"]), MonthRange(200301, 200304), str(tmp_path))
+    landed = extract_months(upload([], ['new   8"0']), MonthRange(200301, 200303), str(tmp_path))
+    expected = [(200302, "new", r'{"RH_10":"8\"0"}'), (200304, "kept", "{}")]
+    assert_rows(landed.select("file_month", "dtg", "other_fields"), expected)
+
+
+def test_a_bundle_is_read_once_in_small_pieces():
+    class Tape(io.BytesIO):
+        seek = None
+
+        def read(self, size):
+            assert 0 < size < 200_000
+            return super().read(size)
+
+    members = [(f"kis_tot_20030{month}", random.Random(month).randbytes(700_001)) for month in (1, 2, 1)]
+    unpacked = [(f"kis_tot_{month}", member.read()) for month, member in _month_members(Tape(bundle(members)))]
+    assert unpacked == members
+
+
+def test_a_wave_may_span_bundles_and_a_second_upload_changes_nothing(spark, shared_dir, tmp_path):
     july = bundle([("kis_tot_200307", month_text("2003-07-30", [31.0, 26.0]))])
     august = bundle([("kis_tot_200308", month_text("2003-08-01", [33.0, 26.0, 30.0]))])
-    folder = write_files(tmp_path / "in", {"a.tgz": july, "b.tgz": august, "again.tgz": august, "cut.tgz": july[:50]})
-    waves = waves_in_bundles(read_bundle_folder(spark, folder), str(tmp_path / "out"))
+    uploads = {"a.tgz": july, "b.tgz": august, "x/again.tgz": august, "x/cut.tgz": july[:50], "empty.tgz": b""}
+    waves = waves_in_bundles(read_bundle_folder(spark, write_files(tmp_path / "in", uploads)), str(tmp_path / "out"))
     assert_rows(waves.select("wave_type", "duration", "special_days", "extreme_temp"), [("heatwave", 5, 3, 33.0)])
-    ((unreadable, _),) = rows_of(spark.read.parquet(str(tmp_path / "out/unreadable")))
-    assert unreadable.endswith("/cut.tgz")
+    unreadable = spark.read.parquet(str(tmp_path / "out/unreadable"))
+    assert_rows(unreadable.select("bundle"), [("empty.tgz",), ("x/cut.tgz",)])
+    assert not stored_files(shared_dir)

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date
+from urllib.parse import unquote
 
 import pytest
 
@@ -23,12 +24,15 @@ from tests.helpers import (
 )
 from thermospell.cli import main
 from thermospell.functions.months import MonthRange
+from thermospell.operators.deliveries import delivered_files
 from thermospell.operators.rules import COLDWAVE, HEATWAVE
 from thermospell.operators.waves import WAVE_SCHEMA
 from thermospell.plans import medallion
 from thermospell.plans.reports import archive_report, lake_report, store_readings_by_month
+from thermospell.plans.restatement import RestatedLayers
+from thermospell.sources import text_files
 from thermospell.sources.exports import export_waves
-from thermospell.sources.raw_store import RawStore
+from thermospell.sources.raw_store import RawStore, filled_fields
 from thermospell.sources.tables import read_table
 
 ARCHIVE = {
@@ -63,6 +67,23 @@ def test_reports_from_monthly_files(spark, archive_folder, tmp_path, rule, argum
     assert ordered_rows(report) == expected
 
 
+@pytest.mark.parametrize("command", [["ingest"], ["heatwave", "--start-year", "2003", "--end-year", "2004"]])
+def test_a_second_run_opens_no_landed_or_superseded_file(spark, shared_dir, tmp_path, monkeypatch, command):
+    def run_with(files):
+        opened.clear()
+        main([*command, "--archive", write_files(tmp_path / "archive", files), "--tables", str(tmp_path / "tables")])
+        assert not stored_files(shared_dir)
+        return {unquote(uri).partition("/archive/")[2] for uri in opened}
+
+    opened, number_lines = [], text_files.number_lines
+    monkeypatch.setattr(
+        text_files, "number_lines", lambda scan, folder: opened.extend(scan.inputFiles()) or number_lines(scan, folder)
+    )
+    assert run_with(ARCHIVE) == ARCHIVE.keys() - {"n/1/kis_tot_200307", "n/1/kis_tot_200308.bak"}
+    assert run_with({}) == set()
+    assert run_with({"{n,m}*/1/kis_tot_200308": [HEADER, "x"]}) == {"{n,m}*/1/kis_tot_200308"}
+
+
 def test_a_range_without_files_gives_an_empty_report(spark, archive_folder, tmp_path):
     report = archive_report(spark, COLDWAVE, archive_folder, str(tmp_path / "raw"), 1950, 1960)
     assert report.columns == ["from_date", "to_date", "duration", "high_frost_days", "min_temperature"]
@@ -103,6 +124,29 @@ def test_a_stopped_refresh_keeps_finished_layers_and_redoes_the_rest(spark, tmp_
     assert_rows(refresh.read("unusable_files"), unusable)
 
 
+def test_a_redelivery_takes_back_its_days_and_waves_across_stops(spark, tmp_path, monkeypatch):
+    def deliver(files):
+        lines, layers = lines_frame(spark, files), RestatedLayers(spark, str(tmp_path))
+        layers.apply(lines, delivered_files(lines).where("is_current"), "test")
+        return layers
+
+    layers = deliver(ARCHIVE | {"m/1/kis_tot_200307": month_text("2003-07-31", [25.5])})
+    untouched = [table.read([200308]).inputFiles() for table in (layers.clean, layers.daily)]
+    again = {"n/3/kis_tot_200307": month_text("2003-07-29", [19.0]), "n/2/kis_tot_200401": [HEADER]}
+    for owner, step in ((RestatedLayers, "_restate_waves"), (RawStore, "_commit")):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(owner, step, stop)
+            deliver(again)
+    layers = deliver(again)
+    assert_rows(layers.daily.read([200307, 200401]).select("daily_max", "readings"), [(19.0, 1), (25.5, 1)])
+    waves = [("260_T_a", date(2003, 7, 31), 6), ("other", date(2003, 8, 10), 5)]
+    assert_rows(layers.waves.read().select("station", "from_date", "duration"), waves)
+    assert [table.read([200308]).inputFiles() for table in (layers.clean, layers.daily)] == untouched
+    finished = stored_files(tmp_path)
+    deliver(again)
+    assert stored_files(tmp_path) == finished
+
+
 def test_a_refresh_that_loses_rows_publishes_no_days(spark, tmp_path, monkeypatch):
     clean = medallion.clean_readings
     monkeypatch.setattr(medallion, "clean_readings", lambda raw: clean(raw, "other"))
@@ -152,10 +196,37 @@ def test_commands_that_fill_the_raw_table(spark, archive_folder, tmp_path, comma
     assert {name for (name,) in stored} == ARCHIVE.keys() - left_out
 
 
+def test_ingest_and_refresh_take_bundles(spark, shared_dir, tmp_path, capsys):
+    def run(command, uploads):
+        main([command, "--bundles", write_files(tmp_path / "in", uploads), "--tables", str(tmp_path / command)])
+        assert not stored_files(shared_dir)
+        return stored_files(tmp_path / command / "raw")
+
+    january, february = ("kis_tot_200301", ["# DTG RH_10", "t     80"]), ("kis_tot_200302", ["# DTG", "u"])
+    first = run("ingest", {"a b/é+.tgz": bundle([january])})
+    second = run("ingest", {"a b/é+.tgz": bundle([(january[0], ["# DTG", "ignored"]), february])})
+    assert first.items() < second.items() and run("ingest", {}) == second
+    stored = filled_fields(RawStore(spark, str(tmp_path / "ingest/raw")).rows(), "file_month")
+    assert_rows(stored, [(200301, "DTG", "t"), (200301, "RH_10", "80"), (200302, "DTG", "u")])
+    run("refresh", {"all.tgz": bundle(ARCHIVE.items())})
+    assert "Waves stored: 2" in capsys.readouterr().out
+
+
 def test_the_load_command_unites_csv_files_by_name(spark, tmp_path):
-    folder = write_files(tmp_path / "csv", {"a.csv": ["DTG,LOCATION", "1,A"], "b.csv": ["LOCATION,DTG", "B,2"]})
+    folder = write_files(tmp_path / "csv", {"a.csv": ["DTG,LOCATION", "1,A"], "b.csv": ["LOCATION,RH,DTG", "B,80,2"]})
     main(["load", "--csv", folder, "--output", str(tmp_path / "out")])
-    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("dtg", "station"), [("1", "A"), ("2", "B")])
+    loaded = spark.read.parquet(str(tmp_path / "out")).select("dtg", "station", "other_fields.RH")
+    assert_rows(loaded, [("1", "A", None), ("2", "B", "80")])
+
+
+def test_a_repeated_migration_leaves_the_same_table_and_lists_files_without_a_month(spark, shared_dir, tmp_path):
+    files = {"1/kis_tot_200301.csv": ["DTG,RH", "1,80", ","], "kis_tot_200313.csv": ["DTG", "2"], "empty.csv": b""}
+    for _ in range(2):
+        main(["migrate", "--csv", write_files(tmp_path / "csv", files), "--tables", str(tmp_path / "lake")])
+    stored = spark.read.parquet(str(tmp_path / "lake/rows")).select("year", "month", "DTG", "other_fields.RH")
+    assert_rows(stored, [(2003, 1, "1", "80"), (2003, 1, None, None)])
+    assert_rows(spark.read.parquet(str(tmp_path / "lake/without_month")), [("empty.csv",), ("kis_tot_200313.csv",)])
+    assert not stored_files(shared_dir)
 
 
 def test_the_query_command_saves_a_whole_result(spark, sample_dir, tmp_path):

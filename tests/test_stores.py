@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,8 +16,15 @@ from thermospell.operators.waves import find_waves
 from thermospell.plans import merges
 from thermospell.sources import snapshot_table
 from thermospell.sources.raw_store import RawStore
-from thermospell.sources.snapshot_table import SnapshotTable
-from thermospell.sources.storage import SHARED_FOLDER_SETTING, Location, materialize, shared_folder, temporary_folder
+from thermospell.sources.snapshot_table import BUCKET_BYTES_SETTING, SnapshotTable
+from thermospell.sources.storage import (
+    SHARED_FOLDER_SETTING,
+    Location,
+    checkpoint,
+    materialize,
+    shared_folder,
+    temporary_folder,
+)
 from thermospell.sources.tables import read_table
 
 READINGS = "station string, observed_at timestamp, obs_date date, tx double, tn double, loaded_at timestamp"
@@ -32,6 +40,10 @@ def stored_stations(store, months=None):
     return "".join(station for (station,) in rows_of(store.readings(months).select("station")))
 
 
+def plainly_read_stations(folder):
+    return "".join(sorted(pq.read_table(folder / "rows")["LOCATION"].to_pylist()))
+
+
 def reading(month, tx, tn=None, loaded_on=1):
     return ("A", datetime(2003, month, 1), date(2003, month, 1), tx, tn, datetime(2004, 1, loaded_on))
 
@@ -55,8 +67,11 @@ def test_a_redelivery_replaces_its_own_networks_month_even_if_empty(spark, tmp_p
     first = {"n/1/kis_tot_200301": "a", "n/1/kis_tot_200302": "b", "m/1/kis_tot_200301": "c"}
     again = {"n/2/kis_tot_200301": "x", "n/2/kis_tot_200302": ""}
     offer(spark, store.add_newer, first)
+    before = stored_files(tmp_path / "rows")
     offer(spark, store.add_newer, again)
-    assert stored_stations(store) == "cx"
+    assert stored_stations(store) == plainly_read_stations(tmp_path) == "cx"
+    ((of_other_network, _),) = before.items() & stored_files(tmp_path / "rows").items()
+    assert pq.ParquetFile(of_other_network).read()["network"].to_pylist() == ["m"]
     files = stored_files(tmp_path)
     offer(spark, store.add_newer, again)
     offer(spark, store.add_newer, first)
@@ -74,6 +89,36 @@ def test_a_half_written_month_does_not_count_as_present(spark, tmp_path, monkeyp
     assert stored_stations(store) == "ab"
 
 
+def test_a_stopped_load_leaves_no_trace_and_the_ledger_does_not_grow(spark, tmp_path, monkeypatch):
+    store = RawStore(spark, str(tmp_path))
+    offer(spark, store.add_newer, {"n/1/kis_tot_200301": "a"})
+    offer(spark, store.add_newer, {"m/1/kis_tot_200301": "b"})
+    ledger_files = len(stored_files(tmp_path / "ledger"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(RawStore, "_commit", stop)
+        offer(spark, store.add_newer, {"n/2/kis_tot_200301": "x", "withdrawn/1/kis_tot_200301": "w"})
+    assert stored_stations(store) == "b"
+    offer(spark, store.add_missing, {"n/2/kis_tot_200301": "x"})
+    assert stored_stations(store) == plainly_read_stations(tmp_path) == "bx"
+    for delivery in "34":
+        offer(spark, store.add_newer, {f"n/{delivery}/kis_tot_200301": delivery})
+    assert plainly_read_stations(tmp_path) == "4b"
+    assert len(stored_files(tmp_path / "ledger")) == ledger_files
+
+
+def test_one_late_reading_rewrites_one_bucket_of_a_large_month(spark, setting, tmp_path):
+    setting(BUCKET_BYTES_SETTING, "20000")
+    instants = [datetime(2003, 7, day, hour) for day in range(1, 32) for hour in range(24)]
+    rows = [(code, at, at.date(), hash((code, at)) / 1e9, None, at) for code in "ABCDEFGH" for at in instants]
+    table = merges.latest_readings_table(spark, str(tmp_path))
+    merges.upsert_readings(table, frame(spark, rows, READINGS))
+    before = set(table.read().inputFiles())
+    rows[1000] = (*rows[1000][:3], 5.0, 1.0, datetime(2004, 1, 1))
+    merges.upsert_readings(table, frame(spark, [rows[1000]], READINGS))
+    assert len(before) > 8 and len(before - set(table.read().inputFiles())) == 1
+    assert_rows(table.read([200307]).drop("first_loaded_at"), [(*row[:2], *row[3:]) for row in rows])
+
+
 def test_a_stop_during_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
     table = merges.latest_readings_table(spark, str(tmp_path))
     merges.upsert_readings(table, frame(spark, [reading(1, 5.0, 1.0), reading(2, 6.0)], READINGS))
@@ -150,8 +195,10 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, shared_dir):
     assert all(str(shared_dir) in path for path in materialize(spark.range(3), "numbers").inputFiles())
     kept = stored_files(shared_dir)
-    with temporary_folder(spark, "numbers") as folder:
+    with pytest.raises(Stopped), temporary_folder(spark, "numbers") as folder:
         spark.range(3).write.parquet(f"{folder}/more")
+        assert folder in checkpoint(spark.range(3)).inputFiles()[0]
+        stop()
     assert kept and stored_files(shared_dir) == kept
 
 

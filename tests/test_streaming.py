@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import HEADER, arrow_table, assert_matches_sql, assert_rows, data_line, series, stop, write_files
 from thermospell.queries import streams
+from thermospell.sources.snapshot_table import BUCKET_BYTES_SETTING
 from thermospell.sources.storage import Location
 from thermospell.sources.tables import SCHEMAS, read_table
 from thermospell.streaming.archive import ArchiveIngest
@@ -93,6 +94,28 @@ def test_an_alert_is_raised_at_once_then_moved_and_withdrawn(spark, tmp_path, se
     assert_rows(send_reports(job, series("2003-01-03", [4.0])), [])
 
 
+def test_a_late_report_leaves_other_buckets_and_the_years_between_untouched(spark, setting, tmp_path, send_reports):
+    setting(BUCKET_BYTES_SETTING, "6000")
+    job, stations = WaveAlerts(spark, str(tmp_path / "job")), [str(7**number)[-60:] for number in range(100, 200)]
+    summers = itertools.product(range(1998, 2002), stations)
+    send_reports(job, [day for year, code in summers for day in series(f"{year}-07-01", [31.0] * 4, station=code)])
+    before = {year: set(job.tracker.spells.read([year]).inputFiles()) for year in range(1998, 2002)}
+    late = [day for year in (1998, 2001) for day in series(f"{year}-07-05", [26.0], station=stations[0])]
+    assert_rows(send_reports(job, late).select("confirmed_on"), [(date(1998, 7, 5),), (date(2001, 7, 5),)])
+    current = set(job.tracker.spells.read().inputFiles())
+    assert [len(files - current) for files in before.values()] == [1, 0, 0, 1]
+    assert all(len(files) > 3 for files in before.values())
+
+
+def test_a_spell_of_several_years_is_split_by_one_late_report(spark, tmp_path, send_reports):
+    job = WaveAlerts(spark, str(tmp_path / "job"))
+    send_reports(job, series("2000-12-30", [-1.0] * 1100, [-20.0] * 1100))
+    alerts = send_reports(job, series("2002-06-01", [1.0]))
+    assert_rows(alerts.select("from_date"), [(date(2000, 12, 30),), (date(2002, 6, 2),)])
+    expected = [(518, 2000), (518, 2001), (518, 2002), (581, 2002), (581, 2003), (581, 2004)]
+    assert_rows(job.tracker.spells.read().select("duration", "year"), expected)
+
+
 def test_the_board_follows_the_latest_day_and_late_reports(spark, tmp_path, send_reports):
     job = OpenSpells(spark, str(tmp_path / "job"))
     board = send_reports(job, series("2003-08-01", [31.0, ..., 26.0, None]))

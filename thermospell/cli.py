@@ -5,13 +5,14 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermospell.functions.file_names import month_file_glob
 from thermospell.functions.months import DECEMBER, JANUARY, MonthRange
 from thermospell.operators.cleaning import DEFAULT_STATION
-from thermospell.operators.fixed_width import Archive
 from thermospell.operators.rules import STANDARD_RULES
-from thermospell.plans.bundles import extract_months
+from thermospell.plans.bundles import extract_months, unpacked_lines
+from thermospell.plans.ingest import ingest_bundles, ingest_folder, migrate_csv_folder
 from thermospell.plans.medallion import MedallionRefresh
 from thermospell.plans.reports import archive_report, bundle_report, show_report
 from thermospell.queries.catalog import all_queries
@@ -49,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     if args.run is _watch and args.job == "district-heat" and not args.stations:
         parser.error("district-heat needs --stations")
+    if args.run is _ingest and args.bundles and args.redeliveries:
+        parser.error("bundles are independent of each other, so --redeliveries needs --archive")
     args.run(build_session(args.master), args)
 
 
@@ -59,6 +62,11 @@ def _build_parser() -> argparse.ArgumentParser:
     months.add_argument("--end-year", type=int, required=True)
     months.add_argument("--end-month", type=int, default=DECEMBER)
 
+    files = argparse.ArgumentParser(add_help=False)
+    source = files.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archive", help="a folder of monthly fixed-width files")
+    source.add_argument("--bundles", help="a .tgz archive of monthly files, or a folder of such archives")
+
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--output", help="write the result to this new folder")
     saving.add_argument("--format", choices=["parquet", *EXPORT_OPTIONS], default="parquet")
@@ -74,10 +82,7 @@ def _build_parser() -> argparse.ArgumentParser:
         return command
 
     for rule in STANDARD_RULES:
-        report = add(rule.name, _report, months, saving, rule=rule)
-        source = report.add_mutually_exclusive_group(required=True)
-        source.add_argument("--archive", help="a folder of monthly fixed-width files")
-        source.add_argument("--bundles", help="a .tgz archive of monthly files, or a folder of such archives")
+        report = add(rule.name, _report, files, months, saving, rule=rule)
         report.add_argument("--station", default=DEFAULT_STATION)
         report.add_argument("--tables", help="the folder for landed rows and side outputs (default: a new one)")
 
@@ -88,13 +93,15 @@ def _build_parser() -> argparse.ArgumentParser:
     load = add("load", _load, saving)
     load.add_argument("--csv", required=True, help="a folder of monthly CSV files, whose headers may differ")
 
-    ingest = add("ingest", _ingest)
-    ingest.add_argument("--archive", required=True)
+    migrate = add("migrate", _migrate)
+    migrate.add_argument("--csv", required=True)
+    migrate.add_argument("--tables", required=True)
+
+    ingest = add("ingest", _ingest, files)
     ingest.add_argument("--tables", required=True)
     ingest.add_argument("--redeliveries", action="store_true", help="also replace months delivered again")
 
-    refresh = add("refresh", _refresh)
-    refresh.add_argument("--archive", required=True)
+    refresh = add("refresh", _refresh, files)
     refresh.add_argument("--tables", required=True)
 
     watch = add("watch", _watch)
@@ -130,19 +137,33 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unite CSV files by column name into one table of text; without --output, show its first rows."""
-    _save_or_show(load_csv_folder(spark, args.csv), args)
+    rows = load_csv_folder(spark, args.csv, keep_other_fields=True)
+    _save_or_show(rows.withColumn("other_fields", F.to_json("other_fields")) if args.format == "csv" else rows, args)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store monthly CSV files, with all their columns, as a Parquet table by year and month."""
+    migrate_csv_folder(spark, args.csv, args.tables)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the months that the raw table lacks; the first run is the backfill."""
-    archive, store = Archive(read_lines(spark, args.archive, month_file_glob())), RawStore(spark, f"{args.tables}/raw")
-    add = store.add_newer if args.redeliveries else store.add_missing
-    add(archive, archive.current_files(), "ingest")
+    store = RawStore(spark, f"{args.tables}/raw")
+    if args.bundles:
+        ingest_bundles(store, read_bundle_folder(spark, args.bundles), args.tables, "ingest")
+    else:
+        ingest_folder(store, args.archive, "ingest", args.redeliveries)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the raw, clean, daily and wave tables, or finish a refresh that was stopped."""
-    waves = MedallionRefresh(spark, args.tables, lambda: read_lines(spark, args.archive, month_file_glob())).run()
+
+    def lines() -> DataFrame:
+        if args.bundles:
+            return unpacked_lines(read_bundle_folder(spark, args.bundles), None, args.tables)
+        return read_lines(spark, args.archive, month_file_glob())
+
+    waves = MedallionRefresh(spark, args.tables, lines).run()
     print(f"Waves stored: {waves.count()}")
 
 

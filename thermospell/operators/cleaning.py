@@ -35,7 +35,7 @@ def clean_readings(landed: DataFrame, station: str | None = None) -> DataFrame:
     """Typed readings of one ``station`` or of all: station, observed_at, obs_date, tx, tn, file_month.
 
     Rows without a station or a readable stamp are left out. An unreadable temperature becomes null and
-    its row stays; so do repeats and implausible numbers. ``loaded_at`` is passed on where there is one.
+    its row stays; so do repeats and implausible numbers. ``loaded_at`` and ``network`` are passed on if there.
     """
     code, observed_at = F.trim("station"), F.col("observed_at")
     return (
@@ -48,7 +48,7 @@ def clean_readings(landed: DataFrame, station: str | None = None) -> DataFrame:
             decimal_number(F.col("tx_dryb_10")).alias("tx"),
             decimal_number(F.col("tn_dryb_10")).alias("tn"),
             "file_month",
-            *(["loaded_at"] if "loaded_at" in landed.columns else []),
+            *[name for name in ("loaded_at", "network") if name in landed.columns],
         )
     )
 

@@ -4,6 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermospell.functions.file_names import month_of, network_of
+from thermospell.operators.joins import lookup_join
+
+# Up to this many names are handed to the scan, which can then skip the parts of a table that hold none of them.
+_NAMES_IN_SCAN = 256
+
+
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """``classify_files`` for a table of lines, of which only the names are read."""
+    return classify_files(lines.select("file_name").distinct())
+
+
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of these ``files`` (a checkpoint)."""
+    names = [name for (name,) in files.select("file_name").take(_NAMES_IN_SCAN + 1)]
+    if len(names) <= _NAMES_IN_SCAN:
+        return lines.where(F.col("file_name").isin(names))
+    return lookup_join(lines, files.select("file_name"), ["file_name"], spread_by=["line_no"], how="semi")
 
 
 def classify_files(files: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def year_start(day: Column) -> Column:
     return F.date_sub(day, _day_in_year(day))
 
 
+def block_start(day: Column) -> Column:
+    """The ``first_date`` of the block that holds a date."""
+    return F.date_sub(day, _day_in_year(day) % BLOCK_DAYS)
+
+
 def value_on(values: str, day: Column) -> Column:
     """A packed row's value for a date; null if it has none or does not reach that far."""
     return F.get(values, F.datediff(day, "first_date"))

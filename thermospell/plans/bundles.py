@@ -1,4 +1,4 @@
-"""Jobs over bundles: rows of ``bundle`` and ``payload``. All list unreadable bundles in a side output."""
+"""Jobs over tables of bundles. All list unreadable bundles in ``output/unreadable`` and leave no unpacked text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,9 @@ from thermospell.operators.cleaning import clean_readings
 from thermospell.operators.daily import days_from_readings
 from thermospell.operators.fixed_width import Archive
 from thermospell.operators.waves import find_waves
-from thermospell.sources.bundles import unpack_bundles
+from thermospell.sources.bundles import bundle_of, unpack_bundles
 from thermospell.sources.csv_files import write_monthly_csv
-from thermospell.sources.storage import write_table
+from thermospell.sources.storage import temporary_folder, write_table
 
 EXTRACT_FIELDS = {
     "DTG": "dtg",
@@ -21,25 +21,33 @@ EXTRACT_FIELDS = {
 }
 
 
-def extract_months(bundles: DataFrame, months: MonthRange, output: str) -> DataFrame:
+def extract_months(bundles: DataFrame, months: MonthRange, output: str, keep_other_fields: bool = True) -> DataFrame:
     """Land the data lines of ``months`` as CSV under ``output/months`` and return that whole table.
 
-    Values stay as they were written. A rerun replaces the months that it extracts and keeps the others.
+    Values stay as they were written. Fields beyond ``EXTRACT_FIELDS`` are kept as a JSON object in
+    ``other_fields``. A rerun replaces all of its months, even by nothing, and keeps the others.
     """
-    rows = bundle_rows(bundles, months, output)
-    bundle = F.regexp_extract("file_name", r"(?s)(.*)/", 1).cast(bundles.schema["bundle"].dataType)
-    landed = rows.select(bundle.alias("bundle"), "file_month", "line_no", *EXTRACT_FIELDS.values())
-    return write_monthly_csv(landed, f"{output}/months")
-
-
-def waves_in_bundles(bundles: DataFrame, output: str) -> DataFrame:
-    """The waves of every station, over all months of all bundles together."""
-    return find_waves(days_from_readings(clean_readings(bundle_rows(bundles, None, output))))
-
-
-def bundle_rows(bundles: DataFrame, months: MonthRange | None, output: str) -> DataFrame:
-    """The data lines of ``months`` (or all) as text rows. Unreadable bundles go to ``output/unreadable``."""
+    with temporary_folder(bundles.sparkSession, "extract"):
+        archive = Archive(unpacked_lines(bundles, months, output))
+        bundle = bundle_of("network").cast(bundles.schema["bundle"].dataType).alias("bundle")
+        others = [F.to_json("other_fields").alias("other_fields")] if keep_other_fields else []
+        rows = archive.rows(archive.files(), EXTRACT_FIELDS, keep_other_fields)
+        landed = rows.select(bundle, "file_month", "line_no", *EXTRACT_FIELDS.values(), *others)
+        return write_monthly_csv(landed, f"{output}/months", months)
+
+
+def waves_in_bundles(
+    bundles: DataFrame, output: str, months: MonthRange | None = None, station: str | None = None
+) -> DataFrame:
+    """Store in ``output/waves`` the waves over all bundles together, by default of all months and stations."""
+    with temporary_folder(bundles.sparkSession, "bundle-waves"):
+        archive = Archive(unpacked_lines(bundles, months, output))
+        readings = clean_readings(archive.rows(archive.files()), station)
+        return write_table(find_waves(days_from_readings(readings)), output, "waves")
+
+
+def unpacked_lines(bundles: DataFrame, months: MonthRange | None, output: str) -> DataFrame:
+    """The numbered lines of ``months`` (or all). They rest on intermediate data, so use a ``temporary_folder``."""
     unpacked = unpack_bundles(bundles, months)
     write_table(unpacked.unreadable, output, "unreadable")
-    archive = Archive(unpacked.lines)
-    return archive.rows(archive.files(), EXTRACT_FIELDS)
+    return unpacked.lines

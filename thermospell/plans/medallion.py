@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermospell.functions.months import month_code
 from thermospell.operators.archive_audit import file_verdicts
 from thermospell.operators.cleaning import QUARANTINE_SCHEMA, clean_readings, faulty_readings
 from thermospell.operators.daily import DAY_SCHEMA, days_from_readings
 from thermospell.operators.fixed_width import Archive
 from thermospell.operators.waves import WAVE_SCHEMA, find_waves
 from thermospell.sources.month_tables import month_writer
-from thermospell.sources.storage import is_complete, replacing
+from thermospell.sources.storage import is_complete, replacing, temporary_folder
 
 # The layers in the order in which they are built.
 LAYERS = {
@@ -50,31 +51,29 @@ class MedallionRefresh:
 
     def run(self) -> DataFrame:
         """Build what is missing and return the stored wave table."""
-        rebuilding = False
-        for layer in LAYERS:
-            rebuilding = rebuilding or not is_complete(self._spark, f"{self._folder}/{layer}")
-            _log.info("%s layer %s", "building" if rebuilding else "keeping", layer)
-            if rebuilding:
-                rows = self._build(layer)
-                writer = month_writer(rows) if layer == "raw" else rows.write
-                replacing(writer).parquet(f"{self._folder}/{layer}")
+        rebuilding, archive = False, cache(lambda: Archive(self._read_lines()))
+        months = {"raw": F.col("file_month"), "clean": F.col("file_month"), "daily": month_code(F.col("obs_date"))}
+        with temporary_folder(self._spark, "refresh"):
+            for layer in LAYERS:
+                rebuilding = rebuilding or not is_complete(self._spark, f"{self._folder}/{layer}")
+                _log.info("%s layer %s", "building" if rebuilding else "keeping", layer)
+                if rebuilding:
+                    rows = self._build(layer, archive)
+                    writer = month_writer(rows, code=months[layer]) if layer in months else rows.write
+                    replacing(writer).parquet(f"{self._folder}/{layer}")
         return self.read("waves")
 
     def read(self, layer: str) -> DataFrame:
         """A stored layer."""
-        return self._spark.read.schema(LAYERS[layer]).parquet(f"{self._folder}/{layer}")
+        return self._spark.read.schema(LAYERS[layer]).parquet(f"{self._folder}/{layer}").drop("year", "month")
 
-    @cached_property
-    def _archive(self) -> Archive:
-        return Archive(self._read_lines())
-
-    def _build(self, layer: str) -> DataFrame:
+    def _build(self, layer: str, archive: Callable[[], Archive]) -> DataFrame:
         match layer:
             case "raw":
-                return self._archive.rows(self._archive.current_files())
+                return archive().rows(archive().current_files())
             case "unusable_files":
                 unusable = F.col("is_current") & F.col("verdict").isin("no_header", "no_location")
-                return file_verdicts(self._archive).where(unusable).select("file_name", "verdict")
+                return file_verdicts(archive()).where(unusable).select("file_name", "verdict")
             case "clean":
                 return clean_readings(self.read("raw"))
             case "quarantine":

@@ -1,15 +1,16 @@
 """Stored tables that take in later loads. Each merge is all or nothing, and repeating it changes nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermospell.functions.months import month_code
 from thermospell.functions.stamps import utc_date
 from thermospell.operators.cleaning import latest_versions
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings, days_from_reports
 from thermospell.operators.joins import narrowed_to
 from thermospell.operators.waves import WAVE_KEY, WAVE_SCHEMA, WAVE_VALUES, find_waves
-from thermospell.sources.snapshot_table import SnapshotTable
+from thermospell.sources.snapshot_table import SnapshotTable, by_month, by_year
 from thermospell.sources.storage import checkpoint
 
 LATEST_READINGS_SCHEMA = (
@@ -19,28 +20,36 @@ LATEST_READINGS_SCHEMA = (
 
 def latest_readings_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The latest version of each reading, by month of observation."""
-    return SnapshotTable(spark, path, LATEST_READINGS_SCHEMA, month_code(utc_date(F.col("observed_at"))))
+    return SnapshotTable(spark, path, LATEST_READINGS_SCHEMA, *by_month(utc_date(F.col("observed_at")), "station"))
 
 
 def upsert_readings(table: SnapshotTable, readings: DataFrame) -> None:
-    """Insert new readings and update those sent again, rewriting only the months that they fall in."""
-    versions = readings.select(
-        "station", "observed_at", "tx", "tn", "loaded_at", F.col("loaded_at").alias("first_loaded_at")
-    )
-    table.merge(versions, lambda stored, new: latest_versions(stored.unionByName(new)))
+    """Insert new readings and update those sent again, rewriting only the buckets that they fall in.
+
+    The load is read once, and only the load is reduced; a stored row is compared with at most one new version.
+    """
+    key, version = ["station", "observed_at"], F.struct("loaded_at", "tx", "tn")
+
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        new = new.select(*key, version.alias("new"), F.col("first_loaded_at").alias("new_since"))
+        both = stored.withColumn("old", version).join(new.hint("shuffle_hash"), key, "full")
+        first_loaded_at = F.least("first_loaded_at", "new_since").alias("first_loaded_at")
+        return both.withColumn("winner", F.greatest("old", "new")).select(*key, "winner.*", first_loaded_at)
+
+    table.merge(latest_versions(readings.withColumn("first_loaded_at", F.col("loaded_at"))), newest)
 
 
 def daily_table(spark: SparkSession, path: str) -> SnapshotTable:
     """Daily extremes, by month."""
-    return SnapshotTable(spark, path, DAY_SCHEMA, month_code(F.col("obs_date")))
+    return SnapshotTable(spark, path, DAY_SCHEMA, *by_month(F.col("obs_date"), "station"))
 
 
 def merge_into_days(table: SnapshotTable, readings: DataFrame) -> None:
     """Fold readings into the stored days.
 
-    Extremes combine, so earlier loads are not read again, and months without new readings keep their files.
+    Extremes combine, so earlier loads are not read again, and buckets without new readings keep their files.
     """
-    new_days = checkpoint(days_from_readings(readings).drop("readings"))
+    new_days = days_from_readings(readings).drop("readings")
     table.merge(new_days, lambda stored, new: combine_days(stored.unionByName(new)))
 
 
@@ -54,7 +63,7 @@ def day_outcomes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def wave_table(spark: SparkSession, path: str) -> SnapshotTable:
     """Waves, by the year in which they start."""
-    return SnapshotTable(spark, path, WAVE_SCHEMA, F.year("from_date"))
+    return SnapshotTable(spark, path, WAVE_SCHEMA, *by_year(F.col("from_date"), "station"))
 
 
 def update_waves(table: SnapshotTable, reports: DataFrame, new_reports: DataFrame) -> DataFrame:
@@ -70,20 +79,27 @@ def update_waves(table: SnapshotTable, reports: DataFrame, new_reports: DataFram
     return changes
 
 
-def wave_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The waves that were 'inserted', 'updated' or 'deleted' (``outcome``), the last with their old values."""
+def compare_waves(
+    old: DataFrame, new: DataFrame, outcomes: Sequence[str] = ("inserted", "deleted", "updated", "unchanged")
+) -> DataFrame:
+    """Every wave of either table with its latest values, and whether it came, went, changed or stayed."""
     was, now = F.col("was"), F.col("now")
     before = old.select(*WAVE_KEY, F.struct(*WAVE_VALUES).alias("was"))
     after = new.select(*WAVE_KEY, F.struct(*WAVE_VALUES).alias("now"))
-    outcome = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").otherwise("updated")
+    came, went, changed, stayed = outcomes
+    outcome = F.when(was.isNull(), came).when(now.isNull(), went).when(was != now, changed).otherwise(stayed)
     return (
         before.join(after, WAVE_KEY, "full")
-        .where(~was.eqNullSafe(now))
         .withColumns({"values": F.coalesce(now, was), "outcome": outcome})
         .select(*WAVE_KEY, "values.*", "outcome")
     )
 
 
+def wave_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The waves that were 'inserted', 'updated' or 'deleted' (``outcome``), the last with their old values."""
+    return compare_waves(old, new).where(F.col("outcome") != "unchanged")
+
+
 def apply_wave_changes(table: SnapshotTable, changes: DataFrame) -> None:
     """Apply the rows of ``wave_changes`` to the stored waves."""
 

@@ -3,22 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from thermospell.functions.file_names import month_file_glob
 from thermospell.functions.months import DECEMBER, JANUARY, MonthRange
 from thermospell.operators.cleaning import DEFAULT_STATION, clean_readings
 from thermospell.operators.daily import days_from_readings
 from thermospell.operators.display import display_form, report_table, with_labels
-from thermospell.operators.fixed_width import Archive
 from thermospell.operators.rules import STANDARD_RULES, WaveRule
 from thermospell.operators.waves import find_waves
-from thermospell.plans.bundles import bundle_rows
+from thermospell.plans.bundles import waves_in_bundles
+from thermospell.plans.ingest import ingest_folder
 from thermospell.sources.month_tables import month_writer, read_months
 from thermospell.sources.raw_store import RawStore
 from thermospell.sources.storage import checkpoint, replacing
 from thermospell.sources.tables import SCHEMAS
-from thermospell.sources.text_files import read_lines
 
 
 def station_waves(landed: DataFrame, station: str, rules: Sequence[WaveRule] = STANDARD_RULES) -> DataFrame:
@@ -39,23 +36,22 @@ def archive_report(
 ) -> DataFrame:
     """The report table of ``HEATWAVE`` or ``COLDWAVE`` from a folder of monthly fixed-width files.
 
-    Only files of the requested months are opened, so a wave is cut at the ends of the range. They are
-    landed in the raw table at ``store_path``, unless they are there already, and the report reads that.
+    The current files of the requested months are landed in the raw table at ``store_path``, unless they are there
+    already; no other file is opened. The report reads those months, so a wave is cut at the ends of the range.
     Without files or waves the result is empty.
     """
     months = MonthRange.of(start_year, end_year, start_month, end_month)
-    archive = Archive(read_lines(spark, archive_folder, month_file_glob(months)))
     store = RawStore(spark, store_path)
-    store.add_newer(archive, archive.current_files().where(months.contains(F.col("file_month"))), "report")
+    ingest_folder(store, archive_folder, "report", redeliveries=True, months=months)
     return report_table(checkpoint(station_waves(store.readings(months), station, [rule])), rule.name)
 
 
 def bundle_report(
     bundles: DataFrame, rule: WaveRule, months: MonthRange, output: str, station: str = DEFAULT_STATION
 ) -> DataFrame:
-    """The table of ``archive_report``, straight from packed bundles; see ``bundle_rows`` for ``output``."""
-    landed = bundle_rows(bundles, months, output)
-    return report_table(checkpoint(station_waves(landed, station, [rule])), rule.name)
+    """The table of ``archive_report``, straight from packed bundles; see ``plans.bundles`` for ``output``."""
+    waves = waves_in_bundles(bundles, output, months, station)
+    return report_table(waves.where(waves["wave_type"] == rule.name), rule.name)
 
 
 def show_report(report: DataFrame, rule: WaveRule) -> None:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from thermospell.functions.months import MonthRange
 from thermospell.operators import archive_audit
-from thermospell.operators.deliveries import classify_files
+from thermospell.operators.deliveries import delivered_files
 from thermospell.plans.bundles import extract_months
+from thermospell.plans.ingest import ingest_lines
 from thermospell.plans.medallion import MedallionRefresh
+from thermospell.plans.merges import compare_waves
+from thermospell.plans.restatement import RestatedLayers
 from thermospell.queries.inputs import read_archive, read_bundles
 from thermospell.queries.shared_sql import PARSED_ARCHIVE, WAVES_FROM_LANDED
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
-from thermospell.sources.storage import scratch_folder
+from thermospell.sources.storage import checkpoint, scratch_folder
 from thermospell.sources.tables import read_table
 
 SELECTED_MONTHS = MonthRange(199911, 200207)
@@ -23,9 +26,14 @@ def _row_counts(store: RawStore, name: str) -> DataFrame:
     return store.rows().groupBy(*MONTH_KEY).agg(F.count("*").alias(name))
 
 
+def _lines_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, data_dir, "archive_lines")
+    return lines, checkpoint(delivered_files(lines))
+
+
 def month_file_selection(spark: SparkSession, data_dir: str, months: MonthRange = SELECTED_MONTHS) -> DataFrame:
     """Each file's network and month, whether it is the current delivery, and whether a run would read it."""
-    files = classify_files(read_table(spark, data_dir, "archive_lines").select("file_name").distinct())
+    files = delivered_files(read_table(spark, data_dir, "archive_lines"))
     selected = F.col("is_current") & months.contains(F.col("file_month"))
     return files.drop("is_first").withColumn("selected", selected)
 
@@ -129,10 +137,9 @@ def bronze_monthly_ingest(
     spark: SparkSession, data_dir: str, last_migrated: int = LAST_MIGRATED_MONTH
 ) -> DataFrame:
     """What a scheduled run adds to a raw table that holds the first deliveries up to ``last_migrated``."""
-    archive, store = read_archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
-    migrated = archive.files().where(F.col("is_first") & (F.col("file_month") <= last_migrated))
-    store.add_missing(archive, migrated, "setup")
-    store.add_missing(archive, archive.current_files(), "scheduled")
+    (lines, files), store = _lines_and_files(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
+    ingest_lines(store, lines, files.where(F.col("is_first") & (F.col("file_month") <= last_migrated)), "setup")
+    ingest_lines(store, lines, files.where("is_current"), "scheduled")
     stored = store.files().join(_row_counts(store, "row_count"), MONTH_KEY)
     return stored.select(*MONTH_KEY, "file_name", "row_count", "stored_by")
 
@@ -147,10 +154,10 @@ FROM counted_files ANTI JOIN setup USING (network, file_month) WHERE is_current
 
 def bronze_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the redeliveries change in a raw table that holds every month's first delivery."""
-    archive, store = read_archive(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
-    store.add_newer(archive, archive.files().where("is_first"), "setup")
-    before = _row_counts(store, "rows_before")
-    store.add_newer(archive, archive.current_files(), "redelivery")
+    (lines, files), store = _lines_and_files(spark, data_dir), RawStore(spark, scratch_folder(spark, "raw"))
+    ingest_lines(store, lines, files.where("is_first"), "setup")
+    before = checkpoint(_row_counts(store, "rows_before"))
+    ingest_lines(store, lines, files.where("is_current"), "redelivery", redeliveries=True)
     return (
         store.files()
         .join(_row_counts(store, "rows_after"), MONTH_KEY)
@@ -183,7 +190,29 @@ landed AS (FROM parsed JOIN files USING (file_name) WHERE is_current), {WAVES_FR
 FROM waves"""
 
 
+def redelivery_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from each month's first delivery, apply the redeliveries, and say what became of each wave."""
+    (lines, files), layers = _lines_and_files(spark, data_dir), RestatedLayers(spark, scratch_folder(spark, "layers"))
+    layers.apply(lines, files.where("is_first"), "setup")
+    before = layers.waves.read()
+    layers.apply(lines, files.where("is_current"), "redelivery")
+    return compare_waves(before, layers.waves.read(), ("new", "withdrawn", "revised", "kept"))
+
+
+REDELIVERY_RESTATEMENT_SQL = f"""WITH {PARSED_ARCHIVE},
+old_waves AS (WITH landed AS (FROM parsed JOIN files USING (file_name) WHERE is_first), {WAVES_FROM_LANDED} FROM waves),
+new_waves AS ({MEDALLION_REFRESH_SQL})
+SELECT *, 'new' AS outcome FROM new_waves ANTI JOIN old_waves USING (station, wave_type, from_date)
+UNION ALL
+SELECT *, 'withdrawn' FROM old_waves ANTI JOIN new_waves USING (station, wave_type, from_date)
+UNION ALL
+SELECT *, 'revised'
+FROM (FROM new_waves EXCEPT FROM old_waves) SEMI JOIN old_waves USING (station, wave_type, from_date)
+UNION ALL
+SELECT *, 'kept' FROM (FROM new_waves INTERSECT FROM old_waves)"""
+
+
 def bundle_extract(spark: SparkSession, data_dir: str, months: MonthRange = EXTRACTED_MONTHS) -> DataFrame:
     """Unpack some months from all uploaded bundles, land them as CSV, and read that back."""
-    landed = extract_months(read_bundles(spark, data_dir), months, scratch_folder(spark, "extract"))
-    return landed.withColumnRenamed("bundle", "bundle_id")
+    bundles, output = read_bundles(spark, data_dir), scratch_folder(spark, "extract")
+    return extract_months(bundles, months, output, keep_other_fields=False).withColumnRenamed("bundle", "bundle_id")

@@ -1,4 +1,8 @@
-"""Bundles: gzip-compressed tar archives of monthly files, unpacked on the executors."""
+"""Bundles: gzip-compressed tar archives of monthly files, unpacked on the executors.
+
+A table of bundles has a ``bundle`` name and either its bytes as ``payload``, or the place of its file as
+``read_bundle_folder`` gives it.
+"""
 
 import gzip
 import io
@@ -8,21 +12,28 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from thermospell.functions.file_names import MONTH_FILE_MARKER, MONTH_FILE_PATTERN
 from thermospell.functions.months import MonthRange
+from thermospell.operators.joins import lookup_join
+from thermospell.sources.listings import file_system, list_files
 from thermospell.sources.storage import materialize
 
 # Small enough that the thousands of chunks which a Parquet scan holds at a time fit in memory.
 _CHUNK_CHARACTERS = 16 * 1024
 _CHUNKS_PER_BATCH = 256
-_UNPACKED = pa.schema({"name": pa.string(), "first_no": pa.int64(), "text": pa.string(), "problem": pa.string()})
+_UNPACKED = pa.schema(
+    {"name": pa.string(), "member": pa.int32(), "first_no": pa.int64(), "text": pa.string(), "problem": pa.string()}
+)
+# Other errors, such as those of the file system, fail the task, so that it is tried again.
+_DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
 
 
 class Unpacked(NamedTuple):
@@ -33,64 +44,81 @@ class Unpacked(NamedTuple):
 
 
 def read_bundle_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as a row of ``bundle`` (its path) and ``payload``."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return files.select(F.col("path").alias("bundle"), F.col("content").alias("payload"))
+    """Every file below ``folder``, even an empty one, as a bundle named by its path there. None is opened yet."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return list_files(spark, folder).selectExpr("file_name AS bundle", "folder", "path").repartition(tasks, "bundle")
 
 
 def unpack_bundles(bundles: DataFrame, months: MonthRange | None = None) -> Unpacked:
-    """Unpack the month files of ``months`` (default: all) from rows of ``bundle`` and ``payload``.
+    """Unpack the month files of ``months`` (default: all), but for a bundle's ``skipped_months``, if it has any.
+
+    A member is named ``<bundle>/kis_tot_YYYYMM``, so each bundle is a network of its own; see ``bundle_of``. Of
+    a month packed twice, the last member counts. A bundle that is damaged anywhere gives no lines at all.
 
-    A member is named ``<bundle>/kis_tot_YYYYMM``; of a month packed twice, the last member counts. A bundle
-    that is damaged anywhere gives no lines at all. Gzip can only be read from the start, so one task
-    streams through each bundle. It only stores chunks of text; splitting them into lines, and all later
-    steps, share a large bundle among many tasks.
+    Gzip can only be read from the start, so one task streams through each bundle, once and in bounded memory. It
+    stores chunks of text, and at the end names the members that turned out not to count. Splitting the chunks into
+    lines, and all later steps, share a large bundle among many tasks.
     """
-    payloads = bundles.select(F.col("bundle").cast("string"), "payload")
-    chunks = payloads.mapInArrow(partial(_unpack, months=months), from_arrow_schema(_UNPACKED))
-    chunks = materialize(chunks, "unpacked")
-    lines = chunks.select("name", "first_no", F.posexplode(F.split("text", "\n")).alias("index", "line"))
+    named = bundles.withColumn("bundle", F.col("bundle").cast("string"))
+    chunks = materialize(named.mapInArrow(partial(_unpack, months=months), from_arrow_schema(_UNPACKED)), "unpacked")
+    notes = chunks.where(F.isnull("first_no"))
+    void = notes.where(F.isnotnull("member")).select("name", "member")
+    kept = lookup_join(chunks, void, ["name", "member"], spread_by=["first_no"], how="anti")
+    lines = kept.select("name", "first_no", F.posexplode(F.split("text", "\n")).alias("index", "line"))
     line_no = F.col("first_no") + F.col("index")
     return Unpacked(
         lines=lines.select(F.col("name").alias("file_name"), line_no.alias("line_no"), "line"),
-        unreadable=chunks.where(F.col("problem").isNotNull()).select(F.col("name").alias("bundle"), "problem"),
+        unreadable=notes.where(F.isnotnull("problem")).select(F.col("name").alias("bundle"), "problem"),
     )
 
 
+def bundle_of(network: Column | str) -> Column:
+    """The name of the bundle that an unpacked file's network stands for."""
+    return F.url_decode(network)
+
+
 def _unpack(batches: Iterable[pa.RecordBatch], months: MonthRange | None) -> Iterator[pa.RecordBatch]:
-    chunks = (
-        chunk
-        for batch in batches
-        for bundle, payload in zip(batch["bundle"], batch["payload"])
-        for chunk in _chunks_of(bundle.as_py(), payload.as_py() or b"", months)
-    )
+    chunks = (chunk for batch in batches for bundle in batch.to_struct_array() for chunk in _chunks_of(bundle, months))
     while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, _UNPACKED)
 
 
-def _chunks_of(bundle: str, payload: bytes, months: MonthRange | None) -> Iterator[dict]:
-    """Runs of whole lines with the number of their first, or else the bundle's problem."""
-    try:
-        members = _month_members(payload)
-    except (tarfile.TarError, zlib.error, EOFError, OSError, ValueError) as error:
-        yield {"name": bundle, "problem": f"{type(error).__name__}: {error}"}
-        return
-    with tarfile.open(fileobj=io.BytesIO(payload), mode="r:gz") as tar:
-        for month, member in sorted(members.items(), key=lambda item: item[1].offset):
-            if months and int(month) not in months:
-                continue
-            stream = io.TextIOWrapper(tar.extractfile(member), "utf-8", errors="replace", newline="\n")
-            name, line_no = f"{bundle}/{MONTH_FILE_MARKER}{month}", 1
-            while text := stream.read(_CHUNK_CHARACTERS) + stream.readline():
-                yield {"name": name, "first_no": line_no, "text": text.removesuffix("\n")}
-                line_no += text.count("\n")
-
-
-def _month_members(payload: bytes) -> dict[str, tarfile.TarInfo]:
-    """The last regular member of each month. Reads to the very end, so that any damage raises."""
-    with gzip.GzipFile(fileobj=io.BytesIO(payload)) as stream, tarfile.open(fileobj=stream, mode="r:") as tar:
-        named = ((re.search(MONTH_FILE_PATTERN, member.name), member) for member in tar if member.isreg())
-        members = {match[1]: member for match, member in named if match}
+def _chunks_of(bundle: pa.StructScalar, months: MonthRange | None) -> Iterator[dict]:
+    """Runs of whole lines with the number of their first; then any problem, and the members that are void."""
+    label = bundle["bundle"].as_py()
+    skipped = bundle.get("skipped_months", pa.NA).as_py() or ()
+    names: list[str] = []
+    with _opened(bundle) as packed:
+        try:
+            for month, member in _month_members(packed):
+                if (months and month not in months) or month in skipped:
+                    continue
+                names.append(f"{quote(label, safe='')}/{MONTH_FILE_MARKER}{month:06d}")
+                stream, line_no = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n"), 1
+                while text := stream.read(_CHUNK_CHARACTERS) + stream.readline():
+                    yield dict(name=names[-1], member=len(names), first_no=line_no, text=text.removesuffix("\n"))
+                    line_no += text.count("\n")
+            in_force = {name: number for number, name in enumerate(names, 1)}
+        except _DAMAGE as error:
+            in_force = {}
+            yield {"name": label, "problem": f"{type(error).__name__}: {error}"}
+    for number, name in enumerate(names, 1):
+        if in_force.get(name) != number:
+            yield {"name": name, "member": number}
+
+
+def _opened(bundle: pa.StructScalar) -> pa.NativeFile:
+    if "payload" in bundle.keys():
+        return pa.BufferReader(bundle["payload"].as_buffer() or b"")
+    files, _ = file_system(bundle["folder"].as_py())
+    return files.open_input_file(bundle["path"].as_py())
+
+
+def _month_members(packed: pa.NativeFile) -> Iterator[tuple[int, BinaryIO]]:
+    """The regular members that are month files, in their order. Reads to the very end, so that any damage raises."""
+    with gzip.GzipFile(fileobj=packed, mode="rb") as stream, tarfile.open(fileobj=stream, mode="r:") as tar:
+        for member in tar:
+            if member.isreg() and (match := re.search(MONTH_FILE_PATTERN, member.name)):
+                yield int(match[1]), tar.extractfile(member)
         if stream.seek(0, io.SEEK_END) < tar.offset + tarfile.BLOCKSIZE:
             raise tarfile.ReadError("the end-of-archive marker is missing")
-    return members

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermospell.functions.months import MonthRange
+from thermospell.functions.values import null_if_empty
 from thermospell.operators.joins import lookup_join
-from thermospell.sources.month_tables import month_writer
-from thermospell.sources.storage import checkpoint
+from thermospell.sources.month_tables import month_folder, month_writer, stored_months
+from thermospell.sources.storage import replacing, replacing_folders
 from thermospell.sources.text_files import first_lines, scan_text
 
 # Quotes inside a field are doubled, a backslash is ordinary text, and white space is part of the value.
@@ -26,41 +28,60 @@ LANDING_COLUMNS = {
     "REMARK": "remark",
 }
 
+# The text between a field's quotes. If the closing one is missing, the field runs to the end of the line.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 
-def write_monthly_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows by ``file_month``, replacing those months and no others, and read the folder back."""
-    writer = month_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**DIALECT).csv(path, header=True)
+
+def write_monthly_csv(rows: DataFrame, path: str, months: MonthRange) -> DataFrame:
+    """Put the rows, by ``file_month``, in place of all of ``months`` and no others, and read the folder back."""
+    rowless = {month for month in stored_months(rows.sparkSession, path) if month in months}
+    replacing_folders(month_writer(rows)).options(**DIALECT).csv(path, header=True)
+    if rowless:
+        rowless -= {month for (month,) in rows.select("file_month").distinct().collect()}
+    for month in rowless:
+        replacing(rows.limit(0).write).options(**DIALECT).csv(month_folder(path, month), header=True)
     reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT)
     return reader.csv(path, header=True).select(*rows.columns)
 
 
-def load_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str] = LANDING_COLUMNS) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, folder: str, columns: Mapping[str, str] = LANDING_COLUMNS, keep_other_fields: bool = False
+) -> DataFrame:
     """All CSV files below ``folder`` as one table of strings, with ``columns`` (header name to result name).
 
     Spark's CSV reader applies one file's header to all files by position, which silently swaps columns
-    when layouts differ. Here the first line of every file says where that file's columns are. Empty lines
-    and repeated headers give no row. Short lines are filled with nulls and surplus fields are ignored.
-    No field may span lines.
+    when layouts differ. Here the first line of every file says where that file's columns are, and a line costs
+    its own length whatever other files hold. Empty lines and repeated headers give no row. Short lines are filled
+    with nulls and surplus fields are ignored. No field may span lines. With ``keep_other_fields``, the filled
+    fields of all other named columns are kept in the map ``other_fields``.
     """
     line = F.col("line")
     lines = scan_text(spark.read, folder).withColumn(
         "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     )
-    headers = checkpoint(first_lines(lines, folder).withColumnRenamed("line", "header"))
-    width = (headers.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0) + 1
+    headers = first_lines(lines, folder).withColumn("names", F.transform(_cells(line), _value))
+    layout = {"places": F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])}
+    values = {alias: _value(F.get("cells", F.col("places")[index])) for index, alias in enumerate(columns.values())}
+    if keep_other_fields:
+        others = F.array_except(F.array_compact("names"), F.lit(list(columns)))
+        layout["others"] = others
+        layout["other_places"] = F.transform(others, lambda name: F.array_position("names", name).cast("int") - 1)
+        fields = F.map_from_arrays("others", F.transform("other_places", lambda place: _value(F.get("cells", place))))
+        values["other_fields"] = F.map_filter(fields, lambda _, value: value.isNotNull())
+
+    layouts = headers.withColumns(layout).withColumnRenamed("line", "header").drop("names")
+    body = lookup_join(lines.where(line != ""), layouts, ["uri"], spread_by=["line"]).where(line != F.col("header"))
+    return body.withColumn("cells", _cells(line)).select("file_name", *values.values()).toDF("file_name", *values)
+
 
-    places = F.array(*[F.array_position("cells", name) for name in columns])
-    layouts = _with_cells(headers, F.col("header"), width).withColumn("places", places).drop("cells")
-    body = lookup_join(lines.where(line != ""), layouts, ["uri"], spread_by=["line"])
-    values = [
-        F.get("cells", F.col("places")[index].cast("int") - 1).alias(alias)
-        for index, alias in enumerate(columns.values())
-    ]
-    return _with_cells(body.where(line != F.col("header")), line, width).select("file_name", *values)
+def _cells(line: Column) -> Column:
+    """A line's fields as they are written."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_IN_QUOTES})?+[^,]*+)'), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _with_cells(rows: DataFrame, text: Column, width: int) -> DataFrame:
-    """Add ``cells``: the first ``width`` fields of the text, null where empty or missing."""
-    schema = ", ".join(f"cell_{index} string" for index in range(width))
-    return rows.withColumn("cells", F.from_csv(text, schema, DIALECT)).withColumn("cells", F.array("cells.*"))
+def _value(cell: Column) -> Column:
+    """A field without its quotes; null if it is empty."""
+    inside, after = (F.regexp_extract(cell, f'(?s)"({_IN_QUOTES})"?(.*)', part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return null_if_empty(F.when(cell.startswith('"'), unquoted).otherwise(cell))

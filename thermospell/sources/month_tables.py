@@ -3,21 +3,32 @@
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.functions.months import MonthRange, year_of_code
 from thermospell.sources.storage import Location, empty_table
 
 
-def month_writer(rows: DataFrame, *inner_folders: str) -> DataFrameWriter:
-    """A writer that files rows by their ``file_month``.
+def month_writer(rows: DataFrame, *inner_folders: str, code: Column | None = None) -> DataFrameWriter:
+    """A writer that files rows by their ``file_month``, or by another month ``code``.
 
-    The rebalance gathers a small month into one file and spreads a large one over many tasks.
+    The rebalance gathers a small folder into one file and spreads a large one over many tasks.
     """
-    code = F.col("file_month")
+    code, folders = F.col("file_month") if code is None else code, ("year", "month", *inner_folders)
     filed = rows.withColumns({"year": year_of_code(code), "month": F.pmod(code, F.lit(100))})
-    return filed.hint("rebalance", "year", "month").write.partitionBy("year", "month", *inner_folders)
+    return filed.hint("rebalance", *folders).write.partitionBy(*folders)
+
+
+def month_folder(path: str, code: int) -> str:
+    """Where ``month_writer`` puts the month YYYYMM."""
+    return f"{path}/year={code // 100}/month={code % 100}"
+
+
+def stored_months(spark: SparkSession, path: str) -> list[int]:
+    """The months, as YYYYMM, that have a folder."""
+    years = _numbered_folders(spark, path)
+    return [year * 100 + month for year, folder in years.items() for month in _numbered_folders(spark, folder)]
 
 
 def read_months(spark: SparkSession, path: str, schema: str, months: MonthRange | None = None) -> DataFrame:

@@ -1,93 +1,127 @@
 """The raw table: every field of every delivered month file, as text, by year and month."""
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.functions.months import MonthRange
 from thermospell.operators.fixed_width import READING_FIELDS, Archive
 from thermospell.operators.joins import lookup_join
-from thermospell.sources.month_tables import month_writer, read_months
-from thermospell.sources.storage import Location, checkpoint, empty_table, is_complete, replacing
+from thermospell.sources.month_tables import month_folder, month_writer, read_months
+from thermospell.sources.storage import Location, checkpoint, empty_table, replacing, replacing_folders
 
 MONTH_KEY = ["network", "file_month"]
+# The four usual fields are columns under their own names. Any others are entries of a map.
+USUAL_FIELDS = {field: field for field in READING_FIELDS}
+FIELDS_SCHEMA = "".join(f"{field} string, " for field in USUAL_FIELDS) + "other_fields map<string, string>"
 
-_LEDGER = "network string, file_month int, file_name string, has_rows boolean, stored_by string, load string"
-_ROWS = (
-    "network string, file_month int, file_name string, line_no bigint, "
-    + "".join(f"{field} string, " for field in READING_FIELDS)
-    + "other_fields map<string, string>, load string"
-)
+_KEYS = "network string, file_month int"
+_FILES = f"{_KEYS}, file_name string, has_rows boolean, stored_by string"
+_ROWS = f"{_KEYS}, file_name string, line_no bigint, {FIELDS_SCHEMA}, network_hash string"
 
 
 class RawStore:
-    """Holds one delivered file for each network and month.
+    """Holds one delivered file for each network and month, in ``rows/year=/month=/network_hash=``.
 
-    A load appends its rows under ``rows/year=/month=/load=`` and then names its files in ``ledger/``.
-    Rows count only once that ledger entry is complete, and only until a later load brings another file
-    for their network and month. So a stop leaves no half-written month behind, a stored file is never
-    touched, and a redelivery costs its own size rather than that of all networks' rows for the month.
-    One job at a time may write.
+    A load overwrites just the folders of its own files, so a redelivery costs its own size, and any Parquet
+    reader finds in ``rows`` what a fresh load would give. A small ledger beside it names the file in each folder.
+    A load notes there which folders it starts on, writes them, and then lists the files anew. Folders that were
+    started but not listed count as absent, and the next load writes them again. The ledger alternates between two
+    copies, so one is always whole and it does not grow with the loads. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._rows_path = f"{path}/rows"
         self._ledger_path = f"{path}/ledger"
-        self._finished: set[str] = set()
 
     def files(self) -> DataFrame:
         """The file in force for each network and month, with ``has_rows`` and ``stored_by``."""
-        return self._ledger(self._loads()).where("in_force").drop("in_force", "load")
+        loads = self._finished_loads()
+        files = self._ledger("files", loads, _FILES) if loads else empty_table(self.spark, _FILES)
+        return files.join(self._ledger("started", loads + 1), MONTH_KEY, "anti") if self._was_stopped() else files
 
     def rows(self, months: MonthRange | None = None) -> DataFrame:
-        """The rows in force. The four usual fields are columns, any others are in ``other_fields``."""
-        loads = self._loads()
-        if not loads:
-            return empty_table(self._spark, _ROWS).drop("load")
-        rows = read_months(self._spark, self._rows_path, _ROWS, months).where(F.col("load").isin(loads))
-        if len(loads) > 1:
-            replaced = self._ledger(loads).where(~F.col("in_force")).select("file_name", "load")
-            rows = lookup_join(rows, replaced, ["file_name", "load"], spread_by=["line_no"], how="anti")
-        return rows.drop("load")
+        """The rows in force, with the fields of ``FIELDS_SCHEMA``."""
+        loads = self._finished_loads()
+        rows = read_months(self.spark, self._rows_path, _ROWS, months) if loads else empty_table(self.spark, _ROWS)
+        if self._was_stopped():
+            rows = lookup_join(rows, self._ledger("started", loads + 1), MONTH_KEY, ["line_no"], "anti")
+        return rows.drop("network_hash")
 
     def readings(self, months: MonthRange | None = None) -> DataFrame:
         """The rows in force, under the column names that cleaning expects."""
         return self.rows(months).drop("other_fields").withColumnsRenamed(READING_FIELDS)
 
+    def missing(self, offered: DataFrame) -> DataFrame:
+        """The ``offered`` files whose network and month has no rows yet, but for those known to hold none."""
+        stored = F.col("stored")
+        return self._unless(offered, stored["has_rows"] | (stored["file_name"] == F.col("file_name")))
+
+    def newer(self, offered: DataFrame) -> DataFrame:
+        """The ``offered`` files, unless the same or a later delivery is in force."""
+        return self._unless(offered, F.col("stored.file_name") >= F.col("file_name"))
+
     def add_missing(self, archive: Archive, offered: DataFrame, stored_by: str) -> None:
-        """Store the ``offered`` files of ``archive`` whose network and month has no rows yet."""
-        present = self.files().where("has_rows")
-        self._load(archive, offered.where("has_rows").join(present, MONTH_KEY, "anti"), stored_by)
+        """Store those of the ``offered`` files of ``archive`` that are ``missing``."""
+        self.load(archive, self.missing(offered), stored_by)
 
     def add_newer(self, archive: Archive, offered: DataFrame, stored_by: str) -> None:
-        """Store the ``offered`` files of ``archive``, unless the same or a later delivery is in force."""
-        stored = self.files().select(*MONTH_KEY, F.col("file_name").alias("stored_name"))
-        is_newer = F.col("stored_name").isNull() | (F.col("file_name") > F.col("stored_name"))
-        self._load(archive, offered.join(stored, MONTH_KEY, "left").where(is_newer), stored_by)
-
-    def _load(self, archive: Archive, files: DataFrame, stored_by: str) -> None:
-        files = checkpoint(files.select(*MONTH_KEY, "file_name", "has_rows"))
-        if files.isEmpty():
+        """Store those of the ``offered`` files of ``archive`` that are ``newer``."""
+        self.load(archive, self.newer(offered), stored_by)
+
+    def load(self, archive: Archive, files: DataFrame, stored_by: str) -> None:
+        """Put each of these ``files`` of ``archive`` in place of its network's month, even if it has no rows."""
+        files = checkpoint(files.select(*MONTH_KEY, "file_name", "has_rows", F.lit(stored_by).alias("stored_by")))
+        number = self._finished_loads() + 1
+        if self._was_stopped():
+            files.select(*MONTH_KEY).write.mode("append").parquet(self._ledger_folder("started", number))
+        elif files.isEmpty():
             return
-        load = f"{len(self._loads()):08d}-{uuid.uuid4().hex[:12]}"
-        rows = archive.rows(files, {field: field for field in READING_FIELDS}, keep_other_fields=True)
-        month_writer(rows.withColumn("load", F.lit(load)), "load").mode("append").parquet(self._rows_path)
-        self._commit(files.withColumn("stored_by", F.lit(stored_by)), load)
-
-    def _commit(self, entries: DataFrame, load: str) -> None:
-        replacing(entries.write).parquet(f"{self._ledger_path}/load={load}")
-
-    def _loads(self) -> list[str]:
-        """The finished loads, oldest first."""
-        unchecked = set(Location(self._spark, self._ledger_path).names()) - self._finished
-        self._finished |= {name for name in unchecked if is_complete(self._spark, f"{self._ledger_path}/{name}")}
-        return [name.removeprefix("load=") for name in sorted(self._finished)]
-
-    def _ledger(self, loads: list[str]) -> DataFrame:
-        if not loads:
-            return empty_table(self._spark, f"{_LEDGER}, in_force boolean")
-        entries = self._spark.read.schema(_LEDGER).parquet(self._ledger_path).where(F.col("load").isin(loads))
-        latest = F.max("load").over(Window.partitionBy(*MONTH_KEY))
-        return entries.withColumn("in_force", F.col("load") == latest)
+        else:
+            self._note("started", number, files.select(*MONTH_KEY))
+
+        folder = F.md5("network").alias("network_hash")
+        rows = archive.rows(files, USUAL_FIELDS, keep_other_fields=True).select("*", folder)
+        replacing_folders(month_writer(rows, "network_hash")).parquet(self._rows_path)
+        # That writer passes over the months that get no rows.
+        rowless = self._ledger("started", number).join(files.where("has_rows"), MONTH_KEY, "anti")
+        for month, network_hash in rowless.select("file_month", folder).toLocalIterator():
+            path = f"{month_folder(self._rows_path, month)}/network_hash={network_hash}"
+            if Location(self.spark, path).exists():
+                replacing(empty_table(self.spark, _ROWS).drop("network_hash").write).parquet(path)
+        self._commit(self.files().unionByName(files), number)
+
+    def _unless(self, offered: DataFrame, is_settled: Column) -> DataFrame:
+        stored = self.files().select(*MONTH_KEY, F.struct("file_name", "has_rows").alias("stored"))
+        return offered.join(stored, MONTH_KEY, "left").where(~is_settled.eqNullSafe(True)).drop("stored")
+
+    def _commit(self, files: DataFrame, number: int) -> None:
+        self._note("files", number, files)
+
+    def _note(self, table: str, number: int, entries: DataFrame) -> None:
+        folder = self._ledger_folder(table, number)
+        replacing(entries.hint("rebalance").write).parquet(folder)
+        Location(self.spark, f"{folder}/_load").publish_text(str(number))
+
+    def _last_noted(self, table: str) -> int:
+        marks = (Location(self.spark, f"{self._ledger_folder(table, copy)}/_load") for copy in range(2))
+        return max((int(mark.read_text()) for mark in marks if mark.exists()), default=0)
+
+    def _finished_loads(self) -> int:
+        return self._last_noted("files")
+
+    def _was_stopped(self) -> bool:
+        return self._last_noted("started") > self._finished_loads()
+
+    def _ledger(self, table: str, number: int, schema: str = _KEYS) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._ledger_folder(table, number))
+
+    def _ledger_folder(self, table: str, number: int) -> str:
+        return f"{self._ledger_path}/{table}-{number % 2}"
+
+
+def filled_fields(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns with ``field_name`` and ``field_value``, for each filled field of ``FIELDS_SCHEMA``."""
+    usual = F.map_from_arrays(F.lit(list(USUAL_FIELDS)), F.array(*USUAL_FIELDS))
+    fields = F.explode(F.map_concat(usual, "other_fields")).alias("field_name", "field_value")
+    return rows.select(*kept, fields).where(F.isnotnull("field_value"))

@@ -9,9 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermospell.sources.storage import Location, empty_table
+from thermospell.functions.months import month_code
+from thermospell.sources.storage import Location, checkpoint, empty_table
 
 MAX_FOLDERS_PER_PERIOD = 32
+BUCKET_BYTES_SETTING = "spark.thermospell.bucketBytes"
+DEFAULT_BUCKET_BYTES = 512 * 1024 * 1024
+
+
+def place_of(key: str) -> Column:
+    """A place from 0 to below 1 that is the same for all rows of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(2**32)) / 2**32
+
+
+def by_month(day: Column, key: str) -> tuple[Column, Column]:
+    """The period and place of rows that are kept by month, and within it by day and then by key."""
+    return month_code(day), (F.day(day) - 1 + place_of(key)) / 31
+
+
+def by_year(day: Column, key: str) -> tuple[Column, Column]:
+    """The period and place of rows that are kept by year, and within it by month and then by key."""
+    return F.year(day), (F.month(day) - 1 + place_of(key)) / 12
 
 
 class SnapshotTable:
@@ -19,44 +37,43 @@ class SnapshotTable:
 
     Overwriting a partition in place loses its rows if the job stops at the wrong moment. Here a change
     writes new folders and then publishes a new list in one step: until then readers see the old table,
-    and a DataFrame from ``read`` keeps showing the table as it was. Periods that a change does not touch
-    keep their files. A change that carries a stream's ``batch_id`` is applied at most once.
-    One job at a time may write.
+    and a DataFrame from ``read`` keeps showing the table as it was. A change that carries a stream's
+    ``batch_id`` is applied at most once. One job at a time may write.
+
+    A period starts as one *bucket*. Whenever its buckets outgrow ``spark.thermospell.bucketBytes``, it is cut into
+    more, by the rows' ``place`` between 0 and 1. A change reads and rewrites only the buckets that it touches, so
+    its cost follows its own size and not that of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, period: Column | None = None, place: Column | None = None
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._has_periods = period is not None
-        self._period = (period if self._has_periods else F.lit(0)).alias("period")
+        self._is_divided = period is not None or place is not None
+        self._period = F.lit(0) if period is None else period
+        self._place = place
         self._last_seen: dict | None = None
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of ``periods`` (default: all)."""
-        folders = [
-            f"{self._path}/data/{folder}"
-            for folder in self._snapshot()["folders"]
-            if periods is None or _period_of(folder) in periods
-        ]
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._read(self._folders_in(periods))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the periods that ``rows`` fall in."""
-        return self.read(self._stored_periods_of(rows))
+        """The current rows of the buckets that ``rows`` fall in."""
+        return self._read(self._folders_around(rows))
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this batch of a stream has been applied."""
         return batch_id is not None and batch_id <= self._snapshot()["batch_id"]
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Periods that many appends have scattered are gathered into one folder along the way."""
-        folders = Counter(map(_period_of, self._snapshot()["folders"]))
-        scattered = {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}
-        self.replace(self.read(scattered).unionByName(rows), scattered, batch_id)
+        """Add rows. Buckets that many appends have scattered are gathered into one folder along the way."""
+        counts = Counter(map(_bucket_of, self._folders_in(None)))
+        scattered = [name for name in self._folders_in(None) if counts[_bucket_of(name)] >= MAX_FOLDERS_PER_PERIOD]
+        self._change(self._read(scattered).unionByName(rows), scattered, batch_id)
 
     def merge(
         self,
@@ -64,41 +81,87 @@ class SnapshotTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Replace the periods that ``changes`` fall in by ``combine(their stored rows, changes)``."""
+        """Replace the buckets that ``changes`` fall in by ``combine(their stored rows, changes)``.
+
+        The changes are stored first if they are also needed to find those buckets.
+        """
         if not self.has_batch(batch_id):
-            periods = self._stored_periods_of(changes)
-            self.replace(combine(self.read(periods), changes), periods, batch_id)
+            changes = checkpoint(changes) if self._folders_in(None) else changes
+            touched = self._folders_around(changes)
+            self._change(combine(self._read(touched), changes), touched, batch_id)
 
     def replace(
         self, rows: DataFrame, periods: Collection[int] | None = None, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of the stored rows of ``periods`` (default: all)."""
+        self._change(rows, self._folders_in(periods), batch_id)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders of earlier snapshots and stopped writes, for a retention job to expire."""
+        stored = {folder for write in self._location("data").names() for folder in self._folders_of(write)}
+        return [f"{self._path}/data/{folder}" for folder in sorted(stored - set(self._snapshot()["folders"]))]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/data/{folder}" for folder in folders])
+
+    def _folders_in(self, periods: Collection[int] | None) -> list[str]:
+        return [folder for folder in self._snapshot()["folders"] if periods is None or _period_of(folder) in periods]
+
+    def _folders_around(self, rows: DataFrame) -> list[str]:
+        stored = self._folders_in(None)
+        touched = stored and {bucket for (bucket,) in rows.select(self._bucket(self._cuts())).distinct().collect()}
+        return [folder for folder in stored if _bucket_of(folder) in touched]
+
+    def _cuts(self) -> dict[str, int]:
+        """The number of buckets of each period that has several."""
+        return self._snapshot().get("buckets", {})
+
+    def _bucket(self, cuts: dict[str, int]) -> Column:
+        """A row's period, followed by a dot and its bucket if that period has several."""
+        period = self._period.cast("string")
+        if not cuts:
+            return period
+        buckets = F.try_element_at(F.from_json(F.lit(json.dumps(cuts)), "map<string, int>"), period)
+        return F.concat_ws(".", period, F.floor(self._place * buckets))
+
+    def _change(self, rows: DataFrame, replaced: list[str], batch_id: int | None) -> None:
         if self.has_batch(batch_id):
             return
+        write = self._publish(rows, replaced, self._cuts(), batch_id)
+        if self._place is not None and (finer := self._outgrown(write)):
+            outgrown = self._folders_in(set(map(int, finer)))
+            self._publish(self._read(outgrown), outgrown, self._cuts() | finer, None)
+
+    def _outgrown(self, write: str) -> dict[str, int]:
+        """For the periods whose buckets this write found too large on average, so many that each is a quarter full."""
+        limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        written = self._folders_of(write) if self._size(write) > limit else []
+        suspects = {_period_of(folder) for folder in written if self._size(folder) > limit}
+        sizes = {str(period): sum(map(self._size, self._folders_in([period]))) for period in suspects}
+        cuts = self._cuts()
+        return {period: 4 * size // limit for period, size in sizes.items() if size > limit * cuts.get(period, 1)}
+
+    def _publish(self, rows: DataFrame, replaced: list[str], cuts: dict[str, int], batch_id: int | None) -> str:
         before = self._snapshot()
         version = before["version"] + 1
         write = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        filed = rows.select(*self._columns, self._period)
-        if self._has_periods:
+        filed = rows.select(*self._columns, self._bucket(cuts).alias("period"))
+        if self._is_divided:
             filed = filed.hint("rebalance", "period")
         filed.write.partitionBy("period").parquet(f"{self._path}/data/{write}")
-
-        kept = [] if periods is None else [f for f in before["folders"] if _period_of(f) not in periods]
         after = {
             "version": version,
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
-            "folders": kept + self._folders_of(write),
+            "folders": sorted(set(before["folders"]).difference(replaced)) + self._folders_of(write),
+            "buckets": cuts,
         }
         self._snapshot_file(version).publish_text(json.dumps(after))
+        return write
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of earlier snapshots and stopped writes, for a retention job to expire."""
-        stored = {folder for write in self._location("data").names() for folder in self._folders_of(write)}
-        return [f"{self._path}/data/{folder}" for folder in sorted(stored - set(self._snapshot()["folders"]))]
-
-    def _stored_periods_of(self, rows: DataFrame) -> set[int]:
-        stored = {_period_of(folder) for folder in self._snapshot()["folders"]}
-        return stored and stored & {row.period for row in rows.select(self._period).distinct().collect()}
+    def _size(self, folder: str) -> int:
+        return self._location(f"data/{folder}").size()
 
     def _snapshot(self) -> dict:
         """The latest snapshot. The folder is listed once; after that, only newer versions are looked for."""
@@ -119,5 +182,9 @@ class SnapshotTable:
         return Location(self._spark, f"{self._path}/{name}")
 
 
+def _bucket_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _period_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    return int(_bucket_of(folder).partition(".")[0])

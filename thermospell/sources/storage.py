@@ -4,17 +4,22 @@ Lineage is only ever cut into the folder named by ``spark.checkpoint.dir``, whic
 reach, so losing an executor loses nothing that cannot be read or computed again.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 class Location:
     """A path on any file system that the session can reach."""
@@ -29,7 +34,7 @@ class Location:
 
     def uri(self) -> str:
         """The path with its scheme and host."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""
@@ -45,6 +50,10 @@ class Location:
         """How many files lie below this folder; 1 for a file."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -82,29 +91,39 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="thermospell-"))
+    own_folder = tempfile.mkdtemp(prefix="thermospell-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/thermospell/{label}-{uuid.uuid4().hex}"
+    parent = _open_temporary_folder.get() or f"{shared_folder(spark)}/thermospell"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new ``scratch_folder`` that is removed again at the end of the block."""
+    """A new ``scratch_folder`` that is removed again at the end of the block, also after a failure.
+
+    All scratch folders and checkpoints made within the block lie in it, so results must be written elsewhere.
+    """
     folder = scratch_folder(spark, label)
     location = Location(spark, folder)
     location.make_folder()
+    outer = _open_temporary_folder.set(folder)
     try:
         yield folder
     finally:
+        _open_temporary_folder.reset(outer)
         location._remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint. Best for small results."""
+    if _open_temporary_folder.get():
+        return materialize(rows, "checkpoint")
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -128,6 +147,11 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").options(**options)
 
 
+def replacing_folders(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a partitioned writer replace just the folders that it has rows for."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a ``replacing`` writer finished this folder."""
     return Location(spark, f"{path}/_SUCCESS").exists()

@@ -5,22 +5,40 @@ carry ``net/20020801/name`` as ``net%2F20020801%2Fname``. Only a line feed ends
 UTF-8 become U+FFFD, and a file of no bytes counts as not yet delivered.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from thermospell.operators.joins import lookup_join
-from thermospell.sources.storage import Location, scratch_folder, write_table
+from thermospell.sources.storage import Location, empty_table, materialize
+from thermospell.sources.tables import SCHEMAS
 
 
 def read_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
     """The numbered lines of the files below ``folder``. Files that miss ``name_glob`` are not opened."""
-    return number_lines(scan_text(spark.read, folder, name_glob), folder, scratch_folder(spark, "text"))
+    return number_lines(scan_text(spark.read, folder, name_glob), folder)
+
+
+def list_text_files(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
+    """The ``path`` and ``file_name`` of the files that ``read_lines`` would read, without opening any."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=name_glob)
+    return files.select("path", _name_below(Location(spark, folder), F.col("_metadata.file_path")).alias("file_name"))
+
+
+def read_listed_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The numbered lines of some of the files that ``list_text_files`` found in ``folder``."""
+    # A scan is planned from a list of its files anyway. Their names must not be taken for patterns.
+    paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    if not paths:
+        return empty_table(files.sparkSession, SCHEMAS["archive_lines"])
+    return number_lines(scan_text(files.sparkSession.read, paths), folder)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, name_glob: str = "*") -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str], name_glob: str = "*") -> DataFrame:
     """Lines with the file and the split that they came from, as a batch or as a stream."""
-    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_glob)
+    text = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_glob)
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -39,14 +57,14 @@ def first_lines(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(scan: DataFrame, folder: str, staging: str) -> DataFrame:
+def number_lines(scan: DataFrame, folder: str) -> DataFrame:
     """Number the lines of ``scan_text`` within their files, without gathering a file in one task.
 
     Each task counts up through its splits, and a split is then shifted by the lines in the splits before
-    it. The scan is first stored in ``staging``: Spark may cut files differently once the number of executors
-    changes, and the counts would no longer fit a second scan.
+    it. The scan is first stored, so use a ``temporary_folder``: Spark may cut files differently once the number
+    of executors changes, and the counts would no longer fit a second scan.
     """
-    counted = write_table(scan.withColumn("ordinal", F.monotonically_increasing_id()), staging, "lines")
+    counted = materialize(scan.withColumn("ordinal", F.monotonically_increasing_id()), "lines")
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         counted.groupBy("uri", "split")

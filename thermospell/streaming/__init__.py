@@ -2,5 +2,5 @@
 
 Readings arrive up to a year late and reports up to five, and all of them count. No watermark could
 expire anything, so Spark's state store would grow into a second copy of the data. These jobs keep their
-state in the tables that they maintain instead, and a batch reads only the periods that it can change.
+state in the tables that they maintain instead, and a batch reads only the buckets that it can change.
 """

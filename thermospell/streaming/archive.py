@@ -29,8 +29,8 @@ class ArchiveIngest(StreamJob):
         return scan_text(file_stream(self._spark, files_per_batch), self._archive_folder, month_file_glob())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_folder(self._spark, "batch") as staging:
-            archive = Archive(number_lines(batch, self._archive_folder, staging))
+        with temporary_folder(self._spark, "batch"):
+            archive = Archive(number_lines(batch, self._archive_folder))
             self.store.add_newer(archive, archive.current_files(), "stream")
 
     def result(self) -> DataFrame:

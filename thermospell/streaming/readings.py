@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermospell.functions.months import month_code, year_of_code
+from thermospell.functions.months import year_of_code
 from thermospell.functions.stamps import DAY, seconds_between, utc_date
 from thermospell.operators.cleaning import QUARANTINE_SCHEMA, clean_readings, faulty_readings
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings
 from thermospell.operators.districts import combine_heat_windows, heat_windows
 from thermospell.operators.joins import narrowed_to
 from thermospell.operators.rules import HEATWAVE
-from thermospell.sources.snapshot_table import SnapshotTable
+from thermospell.sources.snapshot_table import SnapshotTable, by_month, by_year
 from thermospell.sources.storage import checkpoint
 from thermospell.streaming.job import StreamJob
 
@@ -24,15 +24,15 @@ class DistinctReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        month = month_code(utc_date(F.col("observed_at")))
-        self.accepted = SnapshotTable(spark, f"{folder}/accepted", self._SCHEMA, month)
+        by_day = by_month(utc_date(F.col("observed_at")), "station")
+        self.accepted = SnapshotTable(spark, f"{folder}/accepted", self._SCHEMA, *by_day)
         year = year_of_code(F.col("file_month"))
         self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, year)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(faulty_readings(batch).where("dropped"), batch_id)
         arrived = clean_readings(batch)
-        # A reading can only repeat one of the same station and date, so only those are fetched to compare.
+        # A reading can only repeat one of the same station and date, so only their buckets are read.
         days = checkpoint(arrived.groupBy(*DAY_KEY).agg(F.min("observed_at").alias("observed_at")))
         stored = self.accepted.read_around(days)
         known = narrowed_to(stored.withColumn("obs_date", utc_date(F.col("observed_at"))), days.select(*DAY_KEY))
@@ -47,20 +47,18 @@ class DistinctReadings(StreamJob):
 
 
 class DailyExtremes(StreamJob):
-    """Keeps the daily table current; a batch rewrites only the months that its readings fall in."""
+    """Keeps the daily table current; a batch rewrites only the buckets that its readings fall in."""
 
     _SCHEMA = f"{DAY_SCHEMA}, readings bigint, last_loaded_at timestamp"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.days = SnapshotTable(spark, f"{folder}/days", self._SCHEMA, month_code(F.col("obs_date")))
+        self.days = SnapshotTable(spark, f"{folder}/days", self._SCHEMA, *by_month(F.col("obs_date"), "station"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = days_from_readings(clean_readings(batch), F.max("loaded_at").alias("last_loaded_at"))
         totals = [F.sum("readings").alias("readings"), F.max("last_loaded_at").alias("last_loaded_at")]
-        self.days.merge(
-            checkpoint(arrived), lambda stored, new: combine_days(stored.unionByName(new), *totals), batch_id
-        )
+        self.days.merge(arrived, lambda stored, new: combine_days(stored.unionByName(new), *totals), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -74,11 +72,11 @@ class DistrictHeat(StreamJob):
     def __init__(self, stations: DataFrame, folder: str):
         super().__init__(folder)
         self._stations = stations
-        year = F.year(utc_date(F.col("window_start")))
-        self.windows = SnapshotTable(stations.sparkSession, f"{folder}/windows", self._SCHEMA, year)
+        by_start = by_year(utc_date(F.col("window_start")), "district")
+        self.windows = SnapshotTable(stations.sparkSession, f"{folder}/windows", self._SCHEMA, *by_start)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(heat_windows(clean_readings(batch), self._stations))
+        arrived = heat_windows(clean_readings(batch), self._stations)
         self.windows.merge(arrived, lambda stored, new: combine_heat_windows(stored.unionByName(new)), batch_id)
 
     def result(self) -> DataFrame:

@@ -17,16 +17,27 @@ _UNUSED_COLUMNS = ("rh_10", "remark")
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, job: StreamJob, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: StreamJob,
+    folder: str,
+    batches: int = BATCHES,
+    in_place: bool | None = None,
 ) -> DataFrame:
     """Stream every row of a table through a job in several batches, and return the job's result.
 
-    A table of many files is read where it lies, and the job can go on watching it. A single file, or any table
-    for a job that needs rows in their order of arrival, is delivered to ``folder/inbox`` piece by piece instead.
+    ``in_place``, the table's files are read where they lie, and the job can go on watching them. Otherwise the
+    rows are delivered to ``folder/inbox`` piece by piece, in their order of arrival. The result is the same. The
+    default is in place wherever that can be done: with enough files, for a job that takes rows in any order.
     """
     path = table_path(data_dir, table)
     files = Location(spark, path).file_count()
-    if files > batches and not job.needs_arrival_order:
+    if in_place is None:
+        in_place = files > batches and not job.needs_arrival_order
+    if in_place and job.needs_arrival_order:
+        raise ValueError("this job needs its rows in their order of arrival")
+    if in_place:
         job.catch_up(file_stream(spark, math.ceil(files / batches)).schema(SCHEMAS[table]).parquet(path))
     else:
         _deliver_in_order(read_table(spark, data_dir, table).drop(*_UNUSED_COLUMNS), table, job, folder, batches)

@@ -1,18 +1,16 @@
 """Streaming jobs over daily reports: alerts and a live board, both read off a table of spells."""
 
-import sys
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermospell.functions.values import finite
 from thermospell.operators.daily import BLOCK_SCHEMA, blocks_from_reports, days_from_blocks, days_from_reports
-from thermospell.operators.joins import sized_for_join
-from thermospell.operators.packing import BLOCK_DAYS
+from thermospell.operators.packing import BLOCK_DAYS, block_start
 from thermospell.operators.rules import COLDWAVE, HEATWAVE, STANDARD_RULES
-from thermospell.operators.runs import summarize_runs
+from thermospell.operators.runs import label_chains, summarize_runs
 from thermospell.operators.waves import WAVE_KEY, per_rule, spell_progress
-from thermospell.sources.snapshot_table import SnapshotTable
+from thermospell.sources.snapshot_table import SnapshotTable, by_year, place_of
+from thermospell.sources.storage import checkpoint
 from thermospell.streaming.job import StreamJob
 
 SPELL_SCHEMA = (
@@ -40,51 +38,62 @@ def spells_with_alerts(days: DataFrame) -> DataFrame:
 class SpellTracker:
     """Keeps all hot and cold spells current while reports arrive in any order.
 
-    A report can only change a spell that includes or borders its date. So for each station, a batch
-    recomputes the stretch from its first to its last reported date, widened to the ends of the stored
-    spells there, and reads only the years that those stretches cover.
+    A report can only change a spell that includes or borders its date. So a batch recomputes one stretch for each
+    cluster of a station's new dates, widened to the ends of the stored spells there, and touches only the buckets
+    that these stretches meet. A spell is stored in each year that it reaches, where it is found from any date.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reported = SnapshotTable(spark, f"{folder}/reported", BLOCK_SCHEMA, F.year("first_date"))
-        self.spells = SnapshotTable(spark, f"{folder}/spells", SPELL_SCHEMA, F.year("to_date"))
-
-    def update(self, reports: DataFrame, batch_id: int) -> range:
-        """Take in the reports of one batch. Only spells that end in the returned years can have changed."""
-        since = reports.agg(F.year(F.date_sub(F.min("obs_date"), 1))).first()[0]
-        if since is None:
-            return range(0)
-        open_years = range(since, sys.maxsize)
-        self.reported.append(blocks_from_reports(reports), batch_id)
-        self._recompute(sized_for_join(_stretches(reports, self.spells.read(open_years))), batch_id)
-        return open_years
-
-    def _recompute(self, stretches: DataFrame, batch_id: int) -> None:
-        first, last = stretches.agg(F.min(F.year(F.date_sub("first", BLOCK_DAYS))), F.max(F.year("last"))).first()
-        years = range(first, last + 1)
-
-        def in_stretch(day: str) -> Column:
-            return F.col(day).between(F.col("first"), F.col("last")).eqNullSafe(True)
-
+        by_block = by_year(F.col("first_date"), "station")
+        self.reported = SnapshotTable(spark, f"{folder}/reported", BLOCK_SCHEMA, *by_block)
+        schema = f"{SPELL_SCHEMA}, year int"
+        self.spells = SnapshotTable(spark, f"{folder}/spells", schema, F.col("year"), place_of("station"))
+
+    def update(self, reports: DataFrame, batch_id: int) -> None:
+        """Take in the reports of one batch."""
+        if self.spells.has_batch(batch_id):
+            return
+        blocks = checkpoint(blocks_from_reports(reports))
+        self.reported.append(blocks, batch_id)
+        arrived = blocks.select("station", "first_date", F.date_add("first_date", BLOCK_DAYS - 1))
+        arrived = arrived.toDF("station", "from_date", "to_date")
+        near = self.spells.read_around(_in_years(arrived, margin=1))
+        self.spells.merge(_in_years(_stretches(arrived, near)), self._recomputed, batch_id)
+
+    def _recomputed(self, spells: DataFrame, stretches: DataFrame) -> DataFrame:
+        stretches = stretches.withColumnsRenamed({"from_date": "first", "to_date": "last"})
+        first, last, day = F.col("first"), F.col("last"), F.col("day")
+        blocks = (
+            stretches.where(F.col("year") == F.year(first))
+            .withColumn("day", F.explode(F.sequence(block_start(first), last)))
+            .where(day == block_start(day))
+            .select("station", day.alias("first_date"), first, last)
+        )
         # Several batches may have stored a block for the same days, so these are combined like reports.
-        stored = days_from_blocks(self.reported.read(years).join(stretches, "station"))
-        days = days_from_reports(stored.where(in_stretch("obs_date")))
-        unaffected = self.spells.read(years).join(stretches, "station", "left").where(~in_stretch("from_date"))
-        self.spells.replace(unaffected.drop("first", "last").unionByName(spells_with_alerts(days)), years, batch_id)
+        stored = self.reported.read_around(blocks).join(blocks, ["station", "first_date"])
+        days = days_from_reports(days_from_blocks(stored).where(F.col("obs_date").between(first, last)))
+        redone = stretches.withColumnsRenamed({"station": "redone", "year": "redone_year"})
+        is_redone = F.expr("station = redone AND year = redone_year") & F.col("from_date").between(first, last)
+        return spells.join(redone, is_redone, "anti").unionByName(_in_years(spells_with_alerts(days)))
+
+
+def _in_years(spans: DataFrame, margin: int = 0) -> DataFrame:
+    """Each span once for each ``year`` that it reaches, or comes within ``margin`` days of."""
+    years = F.sequence(F.year(F.date_sub("from_date", margin)), F.year(F.date_add("to_date", margin)))
+    return spans.withColumn("year", F.explode(years))
 
 
-def _stretches(reports: DataFrame, spells: DataFrame) -> DataFrame:
-    """Each station's ``first`` and ``last`` reported date, widened to the ends of the spells that touch them."""
-    reported = reports.groupBy("station").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-    touches = (F.col("to_date") >= F.date_sub("first", 1)) & (F.col("from_date") <= F.date_add("last", 1))
+def _stretches(arrived: DataFrame, spells: DataFrame) -> DataFrame:
+    """Join the ``arrived`` spans of each station with the spans and spells that they overlap or border."""
+    spans = arrived.withColumn("is_new", F.lit(True)).unionByName(spells.select(arrived.columns), True)
+    in_order = Window.partitionBy("station").orderBy("from_date", "to_date")
+    reached = F.max("to_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        reported.hint("shuffle_hash")
-        .join(spells, "station", "left")
-        .groupBy("station")
-        .agg(
-            F.min(F.least("first", F.when(touches, F.col("from_date")))).alias("first"),
-            F.max(F.greatest("last", F.when(touches, F.col("to_date")))).alias("last"),
-        )
+        label_chains(spans, in_order, F.datediff("from_date", reached) <= 1)
+        .groupBy("station", "run_id")
+        .agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"), F.max("is_new").alias("is_new"))
+        .where("is_new")
+        .select(arrived.columns)
     )
 
 
@@ -100,7 +109,8 @@ class WaveAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         """The standing alerts."""
-        return self.tracker.spells.read().where(F.col("alert").isNotNull()).select(*WAVE_KEY, "alert.*")
+        spells = self.tracker.spells.read().where(F.col("year") == F.year("from_date"))
+        return spells.where(F.col("alert").isNotNull()).select(*WAVE_KEY, "alert.*")
 
 
 class OpenSpells(StreamJob):
@@ -109,23 +119,19 @@ class OpenSpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self.tracker = SpellTracker(spark, folder)
-        self.board = SnapshotTable(spark, f"{folder}/board", BOARD_SCHEMA)
+        self.board = SnapshotTable(spark, f"{folder}/board", BOARD_SCHEMA, place=place_of("station"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        open_years = self.tracker.update(batch, batch_id)
-        if not open_years:
-            return
-        board, is_open = self.board.read(), F.year("latest_date") >= open_years.start
-        latest = (
-            batch.where(F.col("obs_date").isNotNull() & finite(F.col("daily_max")).isNotNull())
-            .select("station", F.col("obs_date").alias("latest_date"))
-            .unionByName(board.where(is_open).select("station", "latest_date"))
-            .groupBy("station")
-            .agg(F.max("latest_date").alias("latest_date"))
-        )
-        long_silent = board.where(~is_open).join(latest, "station", "anti")
-        updated = _board(latest, self.tracker.spells.read(open_years))
-        self.board.replace(updated.unionByName(long_silent), batch_id=batch_id)
+        self.tracker.update(batch, batch_id)
+        with_maximum = F.when(finite(F.col("daily_max")).isNotNull(), F.col("obs_date"))
+        self.board.merge(batch.groupBy("station").agg(F.max(with_maximum).alias("newest")), self._updated, batch_id)
+
+    def _updated(self, board: DataFrame, reporting: DataFrame) -> DataFrame:
+        latest_date = F.greatest("latest_date", "newest").alias("latest_date")
+        latest = reporting.join(board, "station", "left").select("station", latest_date).dropna()
+        latest = latest.withColumn("year", F.year("latest_date"))
+        updated = _board(latest, self.tracker.spells.read_around(latest))
+        return board.join(reporting, "station", "anti").unionByName(updated)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -140,7 +146,7 @@ def _board(latest: DataFrame, spells: DataFrame) -> DataFrame:
     ending = spells.withColumnRenamed("to_date", "latest_date")
     return (
         latest.hint("shuffle_hash")
-        .join(ending, ["station", "latest_date"], "left")
+        .join(ending, ["station", "latest_date", "year"], "left")
         .select(
             "station",
             "latest_date",
