@@ -16,12 +16,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def earlier_plans(spark, monkeypatch):
+    """The plans of all that a query writes or checkpoints on the way, which its result's plan no longer shows."""
+    plans, frame_class = [], type(spark.range(0))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
+def test_sample_tables(spark, sample_dir, earlier_plans, name):
     result = QUERIES[name](spark, sample_dir)
     assert assert_matches_sql(result, STATEMENTS[name], sample_dir) > 0
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert step not in plan_of(result)
+        assert not [plan for plan in (*earlier_plans, plan_of(result)) if step in plan]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -6,6 +6,7 @@ from thermospell.models import homogenization
 from thermospell.operators import districts
 from thermospell.operators.events import group_into_events
 from thermospell.operators.gap_filling import fill_gaps, waves_across_gaps
+from thermospell.operators.gridding import POINT_KEY, gridded_days
 from thermospell.operators.neighbours import disagreeing_maxima
 from thermospell.operators.register import register_problems
 from thermospell.operators.waves import find_waves
@@ -120,6 +121,32 @@ SELECT station, wave_type, from_date, to_date, duration, special_days, extreme_t
 FROM days_in_waves GROUP BY ALL HAVING estimated_days > 0"""
 
 
+def gridded_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves at every tenth of a degree on the map, also where no station stands."""
+    return find_waves(gridded_days(read_days(spark, data_dir), read_table(spark, data_dir, "stations")), keys=POINT_KEY)
+
+
+_WEIGHTED_MEAN = """CASE WHEN count({0}) >= 3
+        THEN round(sum(weight * {0}) / sum(weight) FILTER ({0} IS NOT NULL), 6) END AS {0}"""
+
+GRIDDED_WAVES_SQL = f"""
+WITH reported AS (WITH {REPORTED_DAYS} FROM days),
+parallels AS (
+    SELECT station, latitude, longitude, ((latitude * 10)::INT + unnest(range(-4, 5)))::INT AS lat_index
+    FROM stations WHERE isfinite(latitude) AND isfinite(longitude)),
+weights AS (
+    SELECT station, lat_index, lon_index::INT AS lon_index, 2 * 6371 * asin(least(1, sqrt(abs(
+        sin(radians(lat_index / 10 - latitude) / 2) ^ 2 + cos(radians(latitude)) * cos(radians(lat_index / 10))
+            * sin(radians(lon_index / 10 - longitude) / 2) ^ 2)))) AS km, 1 / greatest(km, 1) ^ 2 AS weight
+    FROM parallels, range(-1800, 1800) meridians(lon_index) WHERE abs(lat_index) <= 900 AND km <= 30),
+days AS (
+    SELECT [lat_index, lon_index] AS station, obs_date,
+        {_WEIGHTED_MEAN.format("daily_max")}, {_WEIGHTED_MEAN.format("daily_min")}
+    FROM reported JOIN weights USING (station) GROUP BY lat_index, lon_index, obs_date),
+{WAVES_FROM_DAYS}
+SELECT station[1] AS lat_index, station[2] AS lon_index, * EXCLUDE (station) FROM waves"""
+
+
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a station's level jumped against its neighbours, as after a move, and by how much."""
     sites = read_sites(spark, data_dir, homogenization.WITNESS_RADIUS_KM)
