@@ -21,7 +21,7 @@ def test_lines_are_judged_by_their_own_host(spark):
         (6, "http://b.example/", "six"),
         (7, "http://alone.example/", "menu"),
     ]
-    assert rows_of(drop_site_boilerplate(frame(spark, pages, PAGES))) == [
+    assert rows_of(drop_site_boilerplate(frame(spark, pages, PAGES), max_ratio=0.5, min_pages=2)) == [
         (1, "a.example", "half\n\none\none", 4, 1),
         (2, "a.example", "half\ntwo", 3, 1),
         (3, "a.example", "three", 3, 2),
@@ -74,7 +74,7 @@ def test_the_query_equals_plain_counting(spark, sample_dir):
     counts = Counter((host, line) for _, host, lines in pages for line in set(lines))
     expected = []
     for page_id, host, lines in pages:
-        kept = [line for line in lines if counts[host, line] <= max(1, sizes[host] / 2)]
+        kept = [line for line in lines if counts[host, line] <= max(2, sizes[host] / 10)]
         expected.append((page_id, host, "\n".join(kept), len(lines), len(lines) - len(kept)))
     assert any(row[4] for row in expected)
     assert_rows(queries.pages_without_boilerplate(spark, sample_dir), expected)

@@ -19,7 +19,8 @@ def library_encoder(ranks, pattern=word_memo.SPLIT_PATTERN):
 def assert_encodes_like_the_library(ranks, texts, pattern=word_memo.SPLIT_PATTERN):
     encoder = bpe.BacktrackingEncoder(*bpe.latin1_vocabulary(ranks), {}, {}, pattern)
     batches = (pa.array(texts[start : start + 1000], pa.binary()) for start in range(0, len(texts), 1000))
-    found, expected = [ids for batch in batches for ids in encoder.encode(batch).to_pylist()], library_encoder(ranks, pattern)
+    found = [ids for batch in batches for ids in encoder.encode(batch).to_pylist()]
+    expected = library_encoder(ranks, pattern)
     assert [text[:40] for text, ids in zip(texts, found, strict=True) if ids != expected(text)] == []
 
 
@@ -60,7 +61,8 @@ def test_odd_rows_round_trip(spark, ranks):
 
 
 def test_decoding_null_and_unknown_ids(spark, ranks):
-    rows = frame(spark, [(1, None, "x"), (2, [ranks[b"a"], None, -1, 10**9], "x")], "n int, token_ids array<int>, decoded string")
+    schema = "n int, token_ids array<int>, decoded string"
+    rows = frame(spark, [(1, None, "x"), (2, [ranks[b"a"], None, -1, 10**9], "x")], schema)
     assert rows_of(bpe.decode(rows, ranks).drop("token_ids")) == [(1, b""), (2, "a���".encode())]
 
 

@@ -46,7 +46,8 @@ def test_a_notice_needs_its_rare_words_in_place_and_its_key_phrases(spark):
         template.text.replace("quokka", "quokka" + " so" * 30),
         *["the and of or a"] * 20,
     ]
-    found = rows_of(scan_licenses(docs_frame(spark, list(enumerate(texts))), [template]).select("doc_id", "labels", "score"))
+    docs = docs_frame(spark, list(enumerate(texts)))
+    found = rows_of(scan_licenses(docs, [template]).select("doc_id", "labels", "score"))
     assert found[:2] == [(0, "zoo", 1.0), (1, "zoo", 1.0)]
     assert found[2] == (2, "zoo", pytest.approx(7 / 8, abs=0.02))
     assert {row[1:] for row in found[3:]} == {("", 0.0)}

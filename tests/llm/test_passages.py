@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -61,7 +62,8 @@ def test_alignments_claim_no_fewer_edits_than_are_needed(seed):
     draw = random.Random(seed)
     source = draw.choices(range(12), k=200)
     words = [new for word in source for new in draw.choices([[word], [], [-1], [word, -2]], [25, 1, 1, 1])[0]]
-    seeds = [Anchor(x, y, 5) for x in range(len(words) - 4) for y in range(196) if words[x : x + 5] == source[y : y + 5]]
+    places = product(range(len(words) - 4), range(196))
+    seeds = [Anchor(x, y, 5) for x, y in places if words[x : x + 5] == source[y : y + 5]]
     found = [span for chain in collinear_chains(seeds, 64) for span in align_chain(words, source, chain, 0.8)]
     assert max(span.end - span.start for span in found) > 90
     for span in found:
@@ -96,7 +98,8 @@ def test_a_patchwork_of_overlapping_and_periodic_copies_loses_no_repeat(spark, s
         for _ in range(5):
             source = draw.choice(texts)
             start = draw.randrange(len(source))
-            words += source[start : start + draw.randint(5, 45)] + prose(draw.random(), draw.choice([0, 0, 1, 9])).split()
+            words += source[start : start + draw.randint(5, 45)]
+            words += prose(draw.random(), draw.choice([0, 0, 1, 9])).split()
         texts.append(words + ["la", "di", "da"][: 1 + number % 3] * draw.choice([0, 0, 0, 9, 50]))
     draw.shuffle(texts)
     rows = [(number, " ".join(words)) for number, words in enumerate(texts)]

@@ -26,7 +26,8 @@ def write_no_labels(folder):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path, shared_dir):
     docs = corpus_sql("SELECT doc_id, text, lang, source FROM documents", sample_dir)
-    longest = corpus_sql("SELECT arg_max(text, n_chars) FROM documents JOIN labels USING (doc_id) WHERE quality", sample_dir)
+    longest_good = "SELECT arg_max(text, n_chars) FROM documents JOIN labels USING (doc_id) WHERE quality"
+    longest = corpus_sql(longest_good, sample_dir)
     docs.append((-1, f"{longest[0][0]} indeed", "en", "near copies"))
     pq.write_table(arrow_table(docs, DOC_SCHEMA), tmp_path / "documents.parquet")
     shutil.copy(f"{sample_dir}/labels.parquet", tmp_path)

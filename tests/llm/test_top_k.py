@@ -22,7 +22,8 @@ def by_all_products(asked, offered, k):
     candidates = usable(offered)
     for query_id, query in set(usable(asked)):
         products = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates]
-        scores = sorted((-max(min(product, 2**63 - 1), -(2**63)), vec_id) for product, vec_id in products if vec_id != query_id)
+        others = [(product, vec_id) for product, vec_id in products if vec_id != query_id]
+        scores = sorted((-max(min(product, 2**63 - 1), -(2**63)), vec_id) for product, vec_id in others)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1))
 
 

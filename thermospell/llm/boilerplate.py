@@ -1,4 +1,4 @@
-"""Line deduplication by site: a line on most pages of one host is its menu, footer or banner, not content.
+"""Line deduplication by site: a line on many pages of one host is its menu, footer or banner, not content.
 
 The same line on another host is judged by that host's pages alone. Only hashes of lines are counted, and counts
 are combined within each task before they are shuffled. A host's boilerplate lines are few, at most the lines of
@@ -13,11 +13,14 @@ from thermospell.llm.batches import per_value, utf8
 from thermospell.llm.web import url_host
 from thermospell.operators.joins import lookup_join
 
+# A site has several templates, so none need be on most of its pages (Gibson, Punera and Tomkins, 2005).
+MAX_RATIO = 0.1
+
 
 def drop_site_boilerplate(
     pages: DataFrame,
-    max_ratio: float = 0.5,
-    min_pages: int = 2,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = 3,
     id_column: str = "page_id",
     url_column: str = "url",
     text_column: str = "text",
@@ -31,7 +34,7 @@ def drop_site_boilerplate(
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
-    pages = pages.select(F.col(id_column).alias("page_id"), url_host(url_column).alias("host"), utf8(text_column).alias("text"))
+    pages = pages.select(id_column, url_host(url_column), utf8(text_column)).toDF("page_id", "host", "text")
     on_sites = pages.where(F.isnotnull("host"))
 
     hashed = on_sites.select("host", per_value(_distinct_line_keys, "array<bigint>")("text").alias("lines"))
@@ -44,7 +47,7 @@ def drop_site_boilerplate(
 
     clean = per_value(_without_lines, "struct<text string, n_lines bigint, n_dropped bigint>")
     cleaned = lookup_join(pages, boilerplate, ["host"], ["page_id", "text"], "left")
-    return cleaned.select("page_id", "host", clean("text", "boilerplate").alias("page")).select("page_id", "host", "page.*")
+    return cleaned.withColumn("page", clean("text", "boilerplate")).select("page_id", "host", "page.*")
 
 
 def _line_key(line: bytes) -> int:

@@ -113,7 +113,9 @@ def align_chain(words: Sequence, source: Sequence, chain: Iterable[Anchor], min_
     return found
 
 
-def _extend(words: Sequence, source: Sequence, start: int, source_start: int, min_similarity: float) -> tuple[int, int, int]:
+def _extend(
+    words: Sequence, source: Sequence, start: int, source_start: int, min_similarity: float
+) -> tuple[int, int, int]:
     """The ends and the edits of the best alignment from two starts, by furthest-reaching diagonals (Ukkonen, 1985).
 
     An edit costs 1 and a word earns ``1 - min_similarity``, so every part that is added is similar enough itself.
@@ -141,5 +143,5 @@ def _extend(words: Sequence, source: Sequence, start: int, source_start: int, mi
 def _joined(first: Alignment, second: Alignment, min_similarity: float) -> Alignment | None:
     gap, source_gap = second.start - first.end, second.source_start - first.source_end
     bridge = max(gap, source_gap, abs(gap - source_gap))
-    both = Alignment(first.start, second.end, first.source_start, second.source_end, first.edits + bridge + second.edits)
+    both = first._replace(end=second.end, source_end=second.source_end, edits=first.edits + bridge + second.edits)
     return both if bridge <= min(first.matches(), second.matches()) and both.similarity() >= min_similarity else None

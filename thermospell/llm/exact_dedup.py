@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thermospell.llm.batches import list_array, utf8
 from thermospell.llm.rows import hot_keys, one_per_group, salted_join
-from thermospell.sources.storage import checkpoint, materialize
+from thermospell.sources.storage import materialize
 
 Normaliser = Callable[[Column], Column]
 Keep = Literal["smallest", "largest"]
@@ -119,4 +119,5 @@ def _united(runs: DataFrame, keep: Keep) -> DataFrame:
     )
     groups = materialize(groups, "open-runs")
     totals = groups.select("open_content", "best.keep_id", F.col("best.run").alias("keep_run"), "group_size")
-    return salted_join(runs.drop("keep_id", "group_size"), totals, hot_keys(groups, "open_content"), "open_content", "run")
+    hot = hot_keys(groups, "open_content")
+    return salted_join(runs.drop("keep_id", "group_size"), totals, hot, "open_content", spread_by="run")

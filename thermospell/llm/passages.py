@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -98,7 +99,8 @@ def remove_repeated_passages(
     """
     texts = _texts(docs, id_column, text_column)
     found = sized_for_join(_passages_by_doc(texts, rules).drop("doc_id"))
-    rows = texts.join(found, "doc", "left").withColumn("passages", F.coalesce("passages", F.array().cast(PASSAGES_TYPE)))
+    passages = F.coalesce("passages", F.array().cast(PASSAGES_TYPE))
+    rows = texts.join(found, "doc", "left").withColumn("passages", passages)
     cut = per_value(_cut_out, "struct<text string, n_words bigint, removed_words bigint>")
     return rows.withColumn("left", cut("text", "passages")).select("doc_id", "left.*", "passages")
 
@@ -120,8 +122,9 @@ def _distinct(texts: DataFrame) -> DataFrame:
 
 def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
     texts = _distinct(texts)
-    short = repeated_seeds(texts, minimizers(rules.seed_words, rules.window)).withColumn("length", F.lit(rules.seed_words))
-    requests = _per_text(short, lambda matches: _requests(*matches, rules), "doc bigint, blocks array<int>")
+    short = repeated_seeds(texts, minimizers(rules.seed_words, rules.window))
+    short = short.withColumn("length", F.lit(rules.seed_words))
+    requests = _per_text(short, partial(_requests, rules=rules), "doc bigint, blocks array<int>")
     blocks = requests.select("doc", F.explode_outer("blocks").alias("block"))
     blocks = blocks.groupBy("doc").agg(F.collect_set("block").alias("blocks"))
     # From here on only the texts that share something are read.
@@ -130,17 +133,18 @@ def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
     whole = repeated_seeds(involved.where(F.size("blocks") > 0), every_start(rules.min_words, _BLOCK_WORDS))
     chains = _per_text(
         short.unionByName(whole.withColumn("length", F.lit(rules.min_words))).where(F.col("doc") != F.col("source")),
-        lambda matches: _chains(*matches, rules),
+        partial(_chains, rules=rules),
         "doc bigint, source bigint, source_start int, source_words int, anchors array<int>",
     )
     jobs = _with_excerpts(materialize(chains, "chains"), involved)
-    jobs = jobs.groupBy("doc").agg(F.collect_list(F.struct("source_id", "source_start", "excerpt", "anchors")).alias("jobs"))
+    job = F.struct("source_id", "source_start", "excerpt", "anchors")
+    jobs = jobs.groupBy("doc").agg(F.collect_list(job).alias("jobs"))
     align = per_value(lambda text, own: _aligned(text, own, rules), PASSAGES_TYPE)
     targets = involved.drop("blocks").join(jobs.hint("merge"), "doc")
     return targets.select("doc", "doc_id", align("text", "jobs").alias("passages"))
 
 
-def _per_text(matches: DataFrame, step: Callable[[tuple[int, list[_Match]]], Iterable[tuple]], schema: str) -> DataFrame:
+def _per_text(matches: DataFrame, step: Callable[[int, list[_Match]], Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that ``step`` makes of each text's key and its matches, in the order of their starts."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -148,7 +152,8 @@ def _per_text(matches: DataFrame, step: Callable[[tuple[int, list[_Match]]], Ite
         for batch in whole_groups(batches, "doc"):
             docs = batch["doc"].to_numpy()
             found = list(map(_Match, *(batch[name].to_numpy(zero_copy_only=False).tolist() for name in _Match._fields)))
-            rows = [row for start, end in pairwise(run_bounds(docs)) for row in step((int(docs[start]), found[start:end]))]
+            texts = pairwise(run_bounds(docs))
+            rows = [row for start, end in texts for row in step(int(docs[start]), found[start:end])]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return matches.repartition("doc").sortWithinPartitions("doc", "start", "length").mapInArrow(apply, schema)
@@ -227,7 +232,8 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     sources = texts.select(F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), "text")
     sources = sources.join(sized_for_join(uses.select("source")), "source", "semi")
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\S+"), 0)
-    chains = salted_join(chains, sources.withColumn("words", words).drop("text"), hot_keys(uses, "source"), "source", "doc")
+    sources = sources.withColumn("words", words).drop("text")
+    chains = salted_join(chains, sources, hot_keys(uses, "source"), "source", spread_by="doc")
     excerpt = F.array_join(F.slice("words", F.col("source_start") + 1, "source_words"), " ")
     return chains.withColumn("excerpt", excerpt.cast("binary"))
 

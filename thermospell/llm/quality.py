@@ -155,7 +155,7 @@ def _scored(
         per_value(text_measures, "array<float>")(utf8(text_column)).alias("measures"),
     )
     rows = materialize(rows, "text-measures")
-    labels = labels.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(label_column).cast("double").alias("label"))
+    labels = labels.select(F.col(id_column).cast("bigint"), F.col(label_column).cast("double")).toDF("doc_id", "label")
     examples = _examples(rows, labels, max_examples)
     classifier = TextClassifier.fit(_matrix(examples["measures"].combine_chunks()), examples["label"].to_numpy())
 

@@ -52,7 +52,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each web page's visible text, without the lines that are on most pages of its host."""
+    """Each web page's visible text, without the lines that are on over a tenth of its host's pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return drop_site_boilerplate(pages.select("page_id", "url", visible_text("html").alias("text")))
 

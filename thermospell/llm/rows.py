@@ -70,7 +70,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row so many ``times``. It is unfolded in two steps, so that even billions need no long array."""
     blocks = F.explode(F.sequence(F.lit(0), times - 1, F.lit(REPEAT_BLOCK))).alias("repeated_from")
     block = F.array_repeat(F.lit(True), F.least(times - F.col("repeated_from"), F.lit(REPEAT_BLOCK)).cast("int"))
-    return rows.where(times > 0).select("*", blocks).select("*", F.explode(block).alias("repeated")).select(rows.columns)
+    return rows.where(times > 0).select("*", blocks).withColumn("repeated", F.explode(block)).select(rows.columns)
 
 
 def with_part_offsets(rows: DataFrame, amount: Column) -> DataFrame:

@@ -105,7 +105,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, id_column:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprint_of = per_value(lambda text: fingerprint(text, shingle_words), "bigint")
-    rows = docs.select(row_key(id_column, text_column).alias("key"), fingerprint_of(utf8(text_column)).alias("fingerprint"))
+    rows = docs.select(row_key(id_column, text_column), fingerprint_of(utf8(text_column))).toDF("key", "fingerprint")
     rows = materialize(rows, "fingerprints")
 
     own = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key.doc_id", "key")

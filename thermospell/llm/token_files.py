@@ -9,14 +9,12 @@ Tasks open the shards through PyArrow, so the folder must be on a file system th
 mount, HDFS or S3.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from thermospell.llm.batches import flat_lists, list_array, run_bounds, slices,
 from thermospell.llm.rows import with_part_offsets
 from thermospell.llm.tokenizing import BatchTokenizer, load_tokenizer, token_lengths
 from thermospell.operators.joins import lookup_join
+from thermospell.sources.listings import file_system
 from thermospell.sources.storage import Location, materialize
 
 MANIFEST_SCHEMA = "shard string, first_token bigint, n_tokens bigint, n_docs bigint"
@@ -58,7 +57,7 @@ def write_token_files(
     tokenizer = spark.sparkContext.broadcast((loaded, token_lengths(loaded), {}))
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(shards_uri)
+        files, path = file_system(shards_uri)
         written = 0
         for shard in _filled(_tokenized(batches, BatchTokenizer(*tokenizer.value), end_id), shard_tokens):
             name, (ids, offsets) = f"{uuid.uuid4().hex}.dac", flat_lists(shard["token_ids"])
@@ -93,7 +92,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     shards_uri = Location(spark, f"{folder}/shards").uri()
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(shards_uri)
+        files, path = file_system(shards_uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{path}/{entry['shard']}") as file:
                 shard = Shard(file)
@@ -120,7 +119,7 @@ def tokens_at(positions: DataFrame, folder: str, position_column: str = "positio
     shards_uri = Location(spark, f"{folder}/shards").uri()
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(shards_uri)
+        files, path = file_system(shards_uri)
         for batch in batches:
             for start, end in pairwise(run_bounds(batch["first_token"].fill_null(-1).to_numpy())):
                 name, wanted = batch["shard"][start].as_py(), batch["position"][start:end]
@@ -144,10 +143,6 @@ def tokens_at(positions: DataFrame, folder: str, position_column: str = "positio
     return located.mapInArrow(fetch, "position bigint, token_id int")
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _tokenized(batches: Iterable[pa.RecordBatch], tokenizer: BatchTokenizer, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         ids, offsets = flat_lists(tokenizer.encode(batch["text"]))

@@ -90,23 +90,26 @@ def top_inner_products(
     floors = floors.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "lot", "score")
     queries = queries.join(floors, ["id", "lot"], "left").withColumn("floor", F.coalesce("score", "floor"))
 
-    routes = materialize(queries.drop("score"), "query-floors").withColumn("bucket", F.explode(F.lit(list(parts)).cast("array<bigint>")))
+    every_bucket = F.explode(F.lit(list(parts)).cast("array<bigint>"))
+    routes = materialize(queries.drop("score"), "query-floors").withColumn("bucket", every_bucket)
     ceiling = F.col("norm") * _by_bucket({bucket: norm for bucket, _, norm, _ in buckets}, "double") * (1 + _MARGIN)
     best = ranked(routes.where(ceiling >= F.col("floor")), candidates, _by_bucket(parts, "bigint"))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _quantized(rows: DataFrame, scale: float, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("given"))
+    rows = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<double>")).toDF("id", "given")
     is_finite = F.forall("given", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    rows = rows.where(F.isnotnull("id") & is_finite).select("id", F.transform("given", lambda x: F.floor(x * scale)).alias("vector"))
+    vector = F.transform("given", lambda x: F.floor(x * scale)).alias("vector")
+    rows = rows.where(F.isnotnull("id") & is_finite).select("id", vector)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     rows = rows.withColumns({"norm": norm, "lot": F.xxhash64("id", "vector")})
     return rows.withColumn("bucket", F.floor(F.log(BUCKET_RATIO, F.greatest("norm", F.lit(0.5)))))
 
 
 def _by_bucket(values: dict[int, float], value_type: str) -> Column:
-    table = F.map_from_arrays(F.lit(list(values)).cast("array<bigint>"), F.lit(list(values.values())).cast(f"array<{value_type}>"))
+    buckets = F.lit(list(values)).cast("array<bigint>")
+    table = F.map_from_arrays(buckets, F.lit(list(values.values())).cast(f"array<{value_type}>"))
     return F.try_element_at(table, "bucket")
 
 
