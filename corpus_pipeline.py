@@ -13,7 +13,7 @@ from thermospell.llm.mixing import mix_sources
 from thermospell.llm.quality import drop_low_quality
 from thermospell.llm.queries import EXACT, MIX, RANKS_FILE, SIMHASH, SITES, read_corpus_table, vocabulary_path
 from thermospell.llm.simhash import drop_near_duplicates
-from thermospell.sources.storage import scratch_folder, write_table
+from thermospell.sources.storage import scratch_folder, temporary_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        with temporary_folder(spark, name):
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs

@@ -1,9 +1,9 @@
 """Byte-level BPE without running the merges over the text.
 
 Of all ways to cut a piece of text into tokens, merging gives the only one in which every two neighbours are
-*compatible*: merging their bytes alone gives just these two again. So an Aho-Corasick automaton lists the tokens
-that start at each byte, and the encoder takes the longest that is compatible with the one before, stepping back
-at a dead end. A dead end is never entered twice, which makes the time linear in the length of the piece.
+*compatible*: merging their bytes alone gives just these two again. So an Aho-Corasick automaton finds the longest
+token at each byte. The encoder shortens it until it is compatible with the one before, and steps back at a dead
+end. A dead end is never entered twice, which makes the time linear in the length of the piece.
 
 Bytes are held as Latin-1 strings, one character to a byte, because the automaton works on strings.
 """
@@ -82,17 +82,22 @@ def decode(rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids") -> Data
     return rows.withColumn("decoded", F.arrow_udf(decoded, "binary")(ids_column))
 
 
-def latin1_vocabulary(ranks: Ranks) -> tuple[dict[str, int], ahocorasick.Automaton]:
-    """The ranks by Latin-1 token, and an automaton of the reversed tokens.
+def latin1_vocabulary(ranks: Ranks) -> tuple[dict[str, int], dict[str, int], ahocorasick.Automaton]:
+    """By Latin-1 token, its rank and the length of the next shorter token that it starts with; and an automaton.
 
-    An automaton reports matches by their end, longest first. Run backwards, it reports them by their start.
+    An automaton reports matches by their end. This one holds the tokens reversed, so run backwards it reports
+    them by their start.
     """
     by_token = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+    shorter = {
+        token: max((length for length in range(len(token)) if token[:length] in by_token), default=0)
+        for token in by_token
+    }
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for token in by_token:
         automaton.add_word(token[::-1])
     automaton.make_automaton()
-    return by_token, automaton
+    return by_token, shorter, automaton
 
 
 class BacktrackingEncoder:
@@ -101,12 +106,14 @@ class BacktrackingEncoder:
     def __init__(
         self,
         ranks: dict[str, int],
+        shorter: dict[str, int],
         automaton: ahocorasick.Automaton,
         words: Memo,
         pairs: dict[str, bool],
         pattern: str = SPLIT_PATTERN,
     ):
         self._ranks = ranks
+        self._shorter = shorter
         self._automaton = automaton
         self._words = words
         self._pairs = pairs
@@ -132,12 +139,13 @@ class BacktrackingEncoder:
         return list_array(np.array(ends), np.fromiter(map(self._ranks.__getitem__, tokens), np.int32))
 
     def _cut(self, data: str) -> list[str]:
-        size, compatible = len(data), self._pairs.get
-        # For each start, the lengths of the tokens not yet tried there, longest last. Only one chain of
-        # compatible tokens leads to any start, so a token that failed there once is gone for good.
-        untried: list[list[int]] = [[] for _ in data]
-        for reversed_end, length in reversed(list(self._automaton.iter(data[::-1]))):
-            untried[~reversed_end].append(length)
+        size, compatible, shorter = len(data), self._pairs.get, self._shorter
+        # For each start, the length of the longest token not yet tried there. Only one chain of compatible
+        # tokens leads to any start, so a token that failed there once is gone for good.
+        untried = [0] * size
+        for reversed_end, length in self._automaton.iter(data[::-1]):
+            if length > untried[~reversed_end]:
+                untried[~reversed_end] = length
 
         # The empty token stands before the first, which must be what its own bytes merge into.
         tokens, start = [""], 0
@@ -145,8 +153,9 @@ class BacktrackingEncoder:
             if not untried[start]:
                 start -= len(tokens.pop())
                 continue
-            end = start + untried[start].pop()
+            end = start + untried[start]
             token = data[start:end]
+            untried[start] = shorter[token]
             fits = compatible(pair := f"{tokens[-1]}{_PARTING}{token}")
             if fits or (fits is None and self._check_pair(pair)):
                 tokens.append(token)
