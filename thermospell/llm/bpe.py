@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.llm.batches import list_array, offsets_of, slices, strings_of, utf8
@@ -41,27 +41,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    round_trip: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """For every row, ``doc_id`` and the ``token_ids`` of its whole text. There are no special tokens.
 
     Null and empty texts have no tokens. Ids are passed through, null and repeated ones too. Of equal pairs the
     leftmost merges first. No rows give no rows. Nothing is shuffled.
+
+    With ``round_trip``, the column of ``decode`` is added in the same pass, which saves a Python worker a task.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
     vocabulary = docs.sparkSession.sparkContext.broadcast((*latin1_vocabulary(ranks), {}, {}))
+    decoded = _decoder(docs.sparkSession, ranks) if round_trip else None
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BacktrackingEncoder(*vocabulary.value, pattern)
         for batch in slices(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder.encode(batch["text"])})
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": encoder.encode(batch["text"])})
+            yield rows.append_column("decoded", decoded(rows["token_ids"])) if decoded else rows
 
     text = utf8(F.make_valid_utf8(text_column))
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text.alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id bigint, token_ids array<int>")
+    return texts.mapInArrow(encode_batches, "doc_id bigint, token_ids array<int>" + ", decoded binary" * round_trip)
 
 
 def decode(rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids") -> DataFrame:
@@ -69,17 +78,21 @@ def decode(rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids") -> Data
 
     A null list decodes like an empty one. A null id, or one that the vocabulary lacks, becomes U+FFFD.
     """
+    return rows.withColumn("decoded", F.arrow_udf(_decoder(rows.sparkSession, ranks), "binary")(ids_column))
+
+
+def _decoder(spark: SparkSession, ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown_id = max(by_id) + 1
     table = pa.array([by_id.get(token_id, UNKNOWN_TOKEN) for token_id in range(unknown_id + 1)], pa.binary())
-    tokens = rows.sparkSession.sparkContext.broadcast(table)
+    tokens = spark.sparkContext.broadcast(table)
 
     def decoded(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown_id).to_numpy()
         parts = tokens.value.take(np.where((ids < 0) | (ids > unknown_id), unknown_id, ids))
         return pc.binary_join(list_array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), parts), b"")
 
-    return rows.withColumn("decoded", F.arrow_udf(decoded, "binary")(ids_column))
+    return decoded
 
 
 def latin1_vocabulary(ranks: Ranks) -> tuple[dict[str, int], dict[str, int], ahocorasick.Automaton]:

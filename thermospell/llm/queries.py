@@ -3,11 +3,8 @@
 Where SQL can state a query's result, the constant below it does so in DuckDB's dialect, for the tests.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,16 +89,11 @@ FROM worded LEFT JOIN places USING (row_id) GROUP BY row_id, doc_id, n_words
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the number of its ids and digests of them and the decoded text."""
-
-    def ids_sha256(token_ids: pa.Array) -> pa.Array:
-        listed = pc.binary_join(token_ids.cast(pa.list_(pa.string())), ",")
-        return pa.array([hashlib.sha256(ids.as_buffer()).hexdigest() for ids in listed], pa.string())
-
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
