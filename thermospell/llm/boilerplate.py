@@ -46,7 +46,7 @@ def drop_site_boilerplate(
     boilerplate = frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
 
     clean = per_value(_without_lines, "struct<text string, n_lines bigint, n_dropped bigint>")
-    cleaned = lookup_join(pages, boilerplate, ["host"], ["page_id", "text"], "left")
+    cleaned = lookup_join(pages, boilerplate, ["host"], ["page_id"], "left")
     return cleaned.withColumn("page", clean("text", "boilerplate")).select("page_id", "host", "page.*")
 
 
