@@ -28,12 +28,14 @@ def sized_for_join(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows) else "shuffle_hash")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *coarser: DataFrame) -> DataFrame:
     """Skip the rows that match no row of ``wanted`` (a checkpoint), if that can be done without a shuffle.
 
-    This is for saving work only: where ``wanted`` is too large to broadcast, all rows are kept.
+    This is for saving work only: where ``wanted`` is too large to broadcast, the ``coarser`` tables are tried in
+    its place, and at last all rows are kept.
     """
-    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+    keys = next(filter(fits_broadcast, (wanted, *coarser)), None)
+    return rows if keys is None else rows.join(F.broadcast(keys), keys.columns, "semi")
 
 
 def lookup_join(

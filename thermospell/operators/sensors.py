@@ -40,10 +40,12 @@ def hot_episodes(readings: DataFrame, limit: float = HEATWAVE.special.limit) ->
     """Unbroken stretches of an hour or more in which every reading reaches ``limit``.
 
     A cooler reading only matters between two hot ones, and then it shares a date with one of them. So the
-    readings of all other dates need not be shuffled.
+    readings of all other dates need not be shuffled. If the stations' hot dates are too many to broadcast, the
+    dates on which no station was hot are still left out.
     """
     is_hot = F.col("tx") >= limit
-    on_hot_days = narrowed_to(readings, checkpoint(readings.where(is_hot).select(*DAY_KEY).distinct()))
+    hot_days = checkpoint(readings.where(is_hot).select(*DAY_KEY).distinct())
+    on_hot_days = narrowed_to(readings, hot_days, hot_days.select("obs_date").distinct())
     return point_runs(points(on_hot_days), F.when(is_hot, True), MAX_PAUSE, MIN_EPISODE).drop("state")
 
 

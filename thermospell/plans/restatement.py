@@ -8,7 +8,7 @@ from thermospell.operators.cleaning import clean_readings
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, days_from_readings
 from thermospell.operators.deliveries import lines_of
 from thermospell.operators.fixed_width import Archive
-from thermospell.operators.joins import lookup_join
+from thermospell.operators.joins import lookup_join, sized_for_join
 from thermospell.operators.waves import find_waves
 from thermospell.plans.merges import apply_wave_changes, wave_changes, wave_table
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
@@ -57,7 +57,7 @@ class RestatedLayers:
 
             self.clean.merge(days, with_new_readings)
             self.daily.merge(days, with_new_days)
-            self._restate_waves(checkpoint(days.select("station").distinct()))
+            self._restate_waves(sized_for_join(days.select("station").distinct()))
             self.raw.load(archive, archive.files(), stored_by)
             self._pending.replace(days.limit(0))
 
