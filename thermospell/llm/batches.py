@@ -7,13 +7,23 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Work on a slice takes some tens of times its bytes in arrays.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices' worth at a time, unless it names a size itself.
+
+    A batch is held several times over outside the heap, and Spark's default lets texts fill it with 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
 
 
 def utf8(text: Column | str) -> Column:
@@ -36,9 +46,10 @@ def per_value(function: Callable[..., Any], result_type: str) -> Callable[..., C
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``. No row is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        for start, end in pairwise(run_bounds(ends // size)):
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        for start, end in pairwise(run_bounds(starts // size)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

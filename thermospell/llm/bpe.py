@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermospell.llm.batches import list_array, offsets_of, slices, strings_of, utf8
+from thermospell.llm.batches import list_array, offsets_of, prefer_small_batches, slices, strings_of, utf8
 from thermospell.llm.word_memo import SPLIT_PATTERN, Memo, encode_once, split_words
 
 Ranks = Mapping[bytes, int]
@@ -59,6 +59,8 @@ def encode(
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
+    # The memos of words and pairs start empty and grow in each worker, which leaves less room for batches.
+    prefer_small_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast((*latin1_vocabulary(ranks), {}, {}))
     decoded = _decoder(docs.sparkSession, ranks) if round_trip else None
 

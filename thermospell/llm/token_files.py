@@ -54,6 +54,7 @@ def write_token_files(
     shards.make_folder()
     shards_uri = shards.uri()
     loaded = load_tokenizer(tokenizer_path)
+    # The memo of words starts empty and grows in each worker.
     tokenizer = spark.sparkContext.broadcast((loaded, token_lengths(loaded), {}))
 
     def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
