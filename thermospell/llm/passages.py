@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from thermospell.llm.batches import per_value, run_bounds, utf8, whole_groups
+from thermospell.llm.batches import per_value, prefer_small_batches, run_bounds, utf8, whole_groups
 from thermospell.llm.chaining import Anchor, align_chain, collinear_chains
 from thermospell.llm.rows import hot_keys, salted_join
 from thermospell.llm.seeds import every_start, minimizers, repeated_seeds, words_of
@@ -121,6 +121,7 @@ def _distinct(texts: DataFrame) -> DataFrame:
 
 
 def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    prefer_small_batches(texts.sparkSession)
     texts = _distinct(texts)
     short = repeated_seeds(texts, minimizers(rules.seed_words, rules.window))
     short = short.withColumn("length", F.lit(rules.seed_words))
