@@ -46,7 +46,7 @@ def test_normalised_texts_are_equal_but_rows_stay_as_they_were(spark):
     assert rows_of(kept.select("doc_id", "text")) == [(1, " Été  CHAUD\n"), (3, "étéchaud")]
 
 
-def test_dropping_keeps_one_whole_row_of_each_text(spark):
+def test_dropping_keeps_one_whole_row_of_each_text(spark, either_join):
     docs = odd_docs(spark)
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes

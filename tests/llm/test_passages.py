@@ -118,7 +118,7 @@ def test_removal_keeps_the_layout_around_a_long_passage(spark):
     assert rows_of(left) == [(1, LONG_TEXT, 60_000, 0), (2, "  First line.\n\nLast  line.\n", 60_004, 60_000)]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     expected = []
     for doc_id, text, *_ in ODD_DOCS:
         words, is_copy = len((text or "").encode().split()), doc_id == 9 or (doc_id, text) == (None, prose(10, 70))

@@ -72,7 +72,7 @@ def test_chains_and_crowds_are_linked_as_by_all_pairs(spark, setting, monkeypatc
     assert groups_of(prints, links) == by_all_pairs(prints, distance)
 
 
-def test_dropping_keeps_one_whole_row_of_each_group(spark):
+def test_dropping_keeps_one_whole_row_of_each_group(spark, either_join):
     docs = odd_docs(spark)
     kept = rows_of(simhash.drop_near_duplicates(docs))
     assert set(kept) <= set(rows_of(docs))
