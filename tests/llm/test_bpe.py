@@ -41,8 +41,7 @@ def test_random_joins_of_tokens_and_long_runs(ranks, monkeypatch, pattern):
 
 
 def test_every_character_is_split_off_as_the_library_does(ranks):
-    # Libraries follow new versions of Unicode at different times, so only what Python's own tables know is compared.
-    characters = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) != "Cs"]
     assert_encodes_like_the_library(ranks, [f"{character}'s" for character in characters])
 
 

@@ -10,6 +10,7 @@ Bytes are held as Latin-1 strings, one character to a byte, because the automato
 
 import base64
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -32,6 +33,7 @@ MEMO_PAIRS = 400_000
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 # Parts the two tokens of a pair. It is beyond Latin-1, so no token holds it.
 _PARTING = "\N{DIVIDES}"
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,6 +117,12 @@ def latin1_vocabulary(ranks: Ranks) -> tuple[dict[str, int], dict[str, int], aho
     return by_token, shorter, automaton
 
 
+@lru_cache(maxsize=2**16)
+def _is_too_new(character: str) -> bool:
+    """Whether only ``regex`` knows this letter or digit. Its Unicode tables are ahead of Arrow's and tiktoken's."""
+    return bool(_LETTER_OR_DIGIT.match(character)) and not pc.utf8_is_alnum(character).as_py()
+
+
 class BacktrackingEncoder:
     """Encodes batches of texts, remembering the ``words`` and the token ``pairs`` that it has seen."""
 
@@ -136,14 +144,20 @@ class BacktrackingEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as valid UTF-8."""
-        find_pieces = self._pattern.findall
         if self._pattern.pattern == SPLIT_PATTERN:
             # The pattern is slow, and need only be run on the words that are new.
-            return encode_once(*split_words(texts), self._words, lambda new: self._encode_words(new, find_pieces))
-        pieces = pa.array(map(find_pieces, strings_of(texts)), pa.list_(pa.binary()))
+            return encode_once(*split_words(texts), self._words, lambda new: self._encode_words(new, self._pieces))
+        pieces = pa.array(map(self._pieces, strings_of(texts)), pa.list_(pa.binary()))
         ends = pieces.offsets.to_numpy()
         return encode_once(pieces.values, ends, self._words, lambda new: self._encode_words(new, lambda one: [one]))
 
+    def _pieces(self, text: str) -> list[str]:
+        """The matches of the split pattern, to which a letter or digit that ``_is_too_new`` is a symbol."""
+        if text.isascii() or not any(map(_is_too_new, text)):
+            return self._pattern.findall(text)
+        masked = "".join("\N{REPLACEMENT CHARACTER}" if _is_too_new(character) else character for character in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_words(self, words: pa.Array, find_pieces: Callable[[str], list[str]]) -> pa.ListArray:
         tokens, ends = [], [0]
         for word in strings_of(words):
