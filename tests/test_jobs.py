@@ -33,6 +33,7 @@ from thermospell.plans.restatement import RestatedLayers
 from thermospell.sources import text_files
 from thermospell.sources.exports import export_waves
 from thermospell.sources.raw_store import RawStore, filled_fields
+from thermospell.sources.snapshot_table import SnapshotTable
 from thermospell.sources.tables import read_table
 
 ARCHIVE = {
@@ -147,6 +148,26 @@ def test_a_redelivery_takes_back_its_days_and_waves_across_stops(spark, tmp_path
     assert stored_files(tmp_path) == finished
 
 
+def test_a_redelivery_follows_a_long_spell_to_its_ends_and_opens_no_far_year(spark, tmp_path, monkeypatch):
+    def waves_after(files):
+        lines = lines_frame(spark, files)
+        layers.apply(lines, delivered_files(lines).where("is_current"), "test")
+        return layers.waves.read().select("from_date", "to_date")
+
+    layers = RestatedLayers(spark, str(tmp_path))
+    lengths = {5: 31, 6: 30, 7: 31, 8: 31, 9: 30}
+    warm = {f"n/1/kis_tot_20030{month}": month_text(f"2003-0{month}-01", [26.0] * n) for month, n in lengths.items()}
+    far_wave = (date(1999, 7, 1), date(1999, 7, 5))
+    assert_rows(waves_after(warm | {"n/1/kis_tot_199907": month_text("1999-07-01", [31.0] * 5)}), [far_wave])
+
+    read, opened = SnapshotTable._read, []
+    monkeypatch.setattr(layers.daily, "_read", lambda folders: opened.extend(folders) or read(layers.daily, folders))
+    hotter = {"n/2/kis_tot_200307": month_text("2003-07-01", [31.0] * 31)}
+    assert_rows(waves_after(hotter), [far_wave, (date(2003, 5, 1), date(2003, 9, 30))])
+    assert_rows(waves_after({"n/3/kis_tot_200307": [HEADER]}), [far_wave])
+    assert opened and not [folder for folder in opened if "period=1999" in folder]
+
+
 def test_a_refresh_that_loses_rows_publishes_no_days(spark, tmp_path, monkeypatch):
     clean = medallion.clean_readings
     monkeypatch.setattr(medallion, "clean_readings", lambda raw: clean(raw, "other"))

@@ -8,8 +8,9 @@ from thermospell.operators.cleaning import clean_readings
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, days_from_readings
 from thermospell.operators.deliveries import lines_of
 from thermospell.operators.fixed_width import Archive
-from thermospell.operators.joins import lookup_join, sized_for_join
-from thermospell.operators.waves import find_waves
+from thermospell.operators.joins import lookup_join
+from thermospell.operators.rules import STANDARD_RULES
+from thermospell.operators.waves import find_spells, is_wave
 from thermospell.plans.merges import apply_wave_changes, wave_changes, wave_table
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
 from thermospell.sources.snapshot_table import SnapshotTable, by_month
@@ -24,7 +25,7 @@ class RestatedLayers:
     """The four layers in ``folder``, kept equal to what a full refresh from the files in force would give.
 
     An extreme cannot be taken back by itself, so each day that loses or gains a reading is computed again from
-    the clean readings, and the waves of its station from the days. These days are noted in ``pending`` first and
+    the clean readings, and the waves around it from the days. These days are noted in ``pending`` first and
     the raw table changes last, so after any stop the same call finishes the work.
     """
 
@@ -57,7 +58,7 @@ class RestatedLayers:
 
             self.clean.merge(days, with_new_readings)
             self.daily.merge(days, with_new_days)
-            self._restate_waves(sized_for_join(days.select("station").distinct()))
+            self._restate_waves(days)
             self.raw.load(archive, archive.files(), stored_by)
             self._pending.replace(days.limit(0))
 
@@ -67,6 +68,38 @@ class RestatedLayers:
         replaced = lookup_join(stored, files.select(*MONTH_KEY), MONTH_KEY, ["line_no"], "semi")
         return clean_readings(replaced).select(*DAY_KEY)
 
-    def _restate_waves(self, stations: DataFrame) -> None:
-        old, days = (table.read().join(stations, "station", "semi") for table in (self.waves, self.daily))
-        apply_wave_changes(self.waves, wave_changes(old, find_waves(days)))
+    def _restate_waves(self, days: DataFrame) -> None:
+        """Only spells that include or border one of the ``days`` can have changed.
+
+        They are looked for in the months around these days, and twice as far out each time that one runs on.
+        """
+        reach = 1
+        covered = checkpoint(_months_around(days, reach))
+        while True:
+            stored = self.daily.read_around(covered).join(covered, DAY_KEY, "semi")
+            spells = checkpoint(_meeting(find_spells(stored), days))
+            beyond = _with_near_dates(spells).join(covered, DAY_KEY, "anti")
+            if beyond.isEmpty():
+                break
+            reach *= 2
+            covered = checkpoint(covered.union(_months_around(beyond, reach)).distinct())
+        old = _meeting(self.waves.read_around(covered.withColumnRenamed("obs_date", "from_date")), days)
+        new = spells.where(is_wave(STANDARD_RULES, F.col("duration"), F.col("special_days")))
+        apply_wave_changes(self.waves, wave_changes(old, new))
+
+
+def _months_around(days: DataFrame, reach: int) -> DataFrame:
+    """Each station's dates in the months of its ``days``, and in the ``reach`` months before and after them."""
+    months = days.select("station", F.trunc("obs_date", "month").alias("month")).distinct()
+    dates = F.sequence(F.add_months("month", -reach), F.last_day(F.add_months("month", reach)))
+    return months.select("station", F.explode(dates).alias("obs_date")).distinct()
+
+
+def _with_near_dates(runs: DataFrame) -> DataFrame:
+    """Each run once for each ``obs_date`` that it includes or borders."""
+    return runs.withColumn("obs_date", F.explode(F.sequence(F.date_sub("from_date", 1), F.date_add("to_date", 1))))
+
+
+def _meeting(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The runs that include or border one of their station's ``days``."""
+    return _with_near_dates(runs).join(days, DAY_KEY, "semi").drop("obs_date").distinct()
