@@ -5,6 +5,7 @@ from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from thermospell.llm import queries
 from thermospell.llm.boilerplate import drop_site_boilerplate
+from thermospell.llm.tables import read_corpus_table
 from thermospell.llm.web import url_host, url_section, visible_text
 from thermospell.operators.joins import BROADCAST_LIMIT_SETTING
 
@@ -68,7 +69,7 @@ def test_visible_text(spark):
 
 
 def test_the_query_equals_plain_counting(spark, sample_dir):
-    pages = queries.read_corpus_table(spark, sample_dir, "pages").select("page_id", "url", visible_text("html"))
+    pages = read_corpus_table(spark, sample_dir, "pages").select("page_id", "url", visible_text("html"))
     pages = [(page_id, urlsplit(url).hostname, text.split("\n")) for page_id, url, text in rows_of(pages)]
     sizes = Counter(host for _, host, _ in pages)
     counts = Counter((host, line) for _, host, lines in pages for line in set(lines))

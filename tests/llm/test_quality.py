@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_DOCS, docs_frame, odd_docs, prose, with_clashing_columns
 from thermospell.llm import quality, queries
+from thermospell.llm.tables import read_corpus_table
 from thermospell.llm.text_classifier import TextClassifier
 from thermospell.operators.joins import BROADCAST_LIMIT_SETTING
 
@@ -13,7 +14,7 @@ VERDICTS = "key string, site struct<host string, path string>, text_score double
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    docs, labels = (queries.read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 2 == 0
     scores = quality.score_quality(docs, labels.where(~is_held_out), **queries.SITES)
     kept = scores.join(labels.where(is_held_out), "doc_id").groupBy("quality").agg(F.avg(F.col("keep").cast("int")))
@@ -23,7 +24,7 @@ def test_held_out_accuracy(spark, sample_dir):
 
 def test_the_query_scores_every_document(spark, sample_dir):
     scores = queries.document_quality(spark, sample_dir).where(F.col("score").between(0, 1))
-    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    docs = read_corpus_table(spark, sample_dir, "documents")
     assert rows_of(scores.select("doc_id")) == rows_of(docs.select("doc_id"))
 
 

@@ -16,11 +16,11 @@ from thermospell.llm.mixing import plan_mix
 from thermospell.llm.passages import remove_repeated_passages
 from thermospell.llm.quality import score_quality
 from thermospell.llm.simhash import near_duplicate_groups
+from thermospell.llm.tables import read_corpus_table, read_spread
 from thermospell.llm.token_files import read_token_files, write_token_files
 from thermospell.llm.top_k import top_inner_products
 from thermospell.llm.web import visible_text
 from thermospell.sources.storage import scratch_folder
-from thermospell.sources.tables import table_path
 
 # Documents have no URL. Their source stands for the host, and their language for its section.
 SITES = {"host": "source", "path": "lang"}
@@ -33,11 +33,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``embeddings``, with whatever columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in ``tokenizer_dir``, which defaults to the environment's ``TOKENIZER_DIR``."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -45,7 +40,7 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near duplicates that it belongs to."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), **SIMHASH)
+    return near_duplicate_groups(read_spread(spark, data_dir, "documents"), **SIMHASH)
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +56,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scan_licenses(read_spread(spark, data_dir, "documents"))
 
 
 # The columns of ``document_licenses`` that the licences' names decide.
@@ -90,7 +85,7 @@ FROM worded LEFT JOIN places USING (row_id) GROUP BY row_id, doc_id, n_words
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the number of its ids and digests of them and the decoded text."""
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks, round_trip=True).select(
+    return bpe.encode(read_spread(spark, data_dir, "documents"), ranks, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -119,7 +114,7 @@ FROM scores QUALIFY rank <= 5
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, from its text and its source, and whether to keep it."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_spread(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels")
     return score_quality(docs, labels, **SITES)
 
 
