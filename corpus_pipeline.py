@@ -11,8 +11,9 @@ from thermospell.llm import bpe
 from thermospell.llm.exact_dedup import drop_exact_duplicates
 from thermospell.llm.mixing import mix_sources
 from thermospell.llm.quality import drop_low_quality
-from thermospell.llm.queries import EXACT, MIX, RANKS_FILE, SIMHASH, SITES, read_corpus_table, vocabulary_path
+from thermospell.llm.queries import EXACT, MIX, RANKS_FILE, SIMHASH, SITES, vocabulary_path
 from thermospell.llm.simhash import drop_near_duplicates
+from thermospell.llm.tables import read_corpus_table, read_spread
 from thermospell.sources.storage import scratch_folder, temporary_folder, write_table
 
 
@@ -58,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    docs, folder = read_spread(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         with temporary_folder(spark, name):
             docs = write_table(stage(spark, docs, sf_dir), folder, name)
