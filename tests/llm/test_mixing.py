@@ -69,6 +69,12 @@ def test_odd_rows_are_repeated_whole_as_planned(spark):
     assert Counter(row[0] for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
 
 
+def test_rows_that_differ_in_one_column_or_not_at_all_each_get_their_copies(spark, either_join):
+    rows = [(1, "a b", "en", "x")] * 3 + [(1, "a b", "de", "x"), (2, None, "en", "x"), (2, "null", "en", "x")]
+    docs = docs_frame(spark, rows).selectExpr("*", "map('lang', lang) AS tags")
+    assert Counter(rows_of(mixing.mix_sources(docs, [1], budget=2).drop("tags"))) == Counter(rows * 2)
+
+
 def test_weights_by_name_and_a_budget_that_cannot_be_filled(spark):
     docs = docs_frame(spark, [(1, "a b", "en", "x"), (2, "a b c", "en", None), (3, "a", "en", "unnamed")])
     plan = mixing.plan_mix(docs, {"x": 1, None: 3, "absent": 9}, budget=10, max_copies=3)

@@ -8,7 +8,7 @@ would scatter widely.
 
 The duels form a tree. Each node settles all of its few rows but one and hands that residual up, so a large
 source is spread over as many tasks as it needs. Nodes and draws come from hashes of the rows, so the result
-does not depend on partitioning, row order or retries.
+does not depend on partitioning, row order or retries. Only keys and sizes go through the tree, never texts.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospell.llm.batches import per_value, utf8
-from thermospell.llm.rows import repeat_rows, with_part_offsets
+from thermospell.llm.rows import repeat_by_key, row_key, with_part_offsets
 from thermospell.operators.joins import lookup_join
 from thermospell.sources.storage import materialize
 
@@ -51,9 +51,9 @@ def plan_mix(
     or not at all. Rows with null or repeated ids are each rounded on their own. No rows give no rows.
     """
     rows = _sized(docs, F.col(id_column).cast("bigint"), seed, id_column, text_column, source_column)
-    plan = _rounded(materialize(rows, "mix-sizes"), weights, budget, max_copies)
+    plan = _rounded(rows, weights, budget, max_copies)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan.select(F.col("row").alias("doc_id"), "size", "source_size", "target", taken, "copies", "group.source")
+    return plan.select(F.col("key").alias("doc_id"), "size", "source_size", "target", taken, "copies", "group.source")
 
 
 def mix_sources(
@@ -67,19 +67,20 @@ def mix_sources(
     source_column: str = "source",
 ) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it."""
-    rows = _sized(docs, F.struct("*"), seed, id_column, text_column, source_column)
-    plan = _rounded(rows, weights, budget, max_copies).select("row", "copies")
-    return repeat_rows(plan, F.col("copies")).select("row.*")
+    key = row_key(id_column, F.struct("*").cast("string"), F.isnull(text_column), F.isnull(source_column))
+    rows = _sized(docs, key, seed, id_column, text_column, source_column)
+    return repeat_by_key(docs, key, _rounded(rows, weights, budget, max_copies))
 
 
-def _sized(docs: DataFrame, row: Column, seed: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
-    return docs.select(
-        row.alias("row"),
+def _sized(docs: DataFrame, key: Column, seed: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    sizes = docs.select(
+        key.alias("key"),
         # Inside a struct, a null source joins like any other.
         F.struct(F.col(source_column).cast("string").alias("source")).alias("group"),
         per_value(_word_count, "bigint")(utf8(text_column)).alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_column).cast("bigint"), text_column).alias("lot"),
     )
+    return materialize(sizes, "mix-sizes")
 
 
 def _word_count(text: bytes) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermospell.operators.joins import sized_for_join
-from thermospell.sources.storage import checkpoint
+from thermospell.sources.storage import checkpoint, materialize
 
 HOT_KEYS = 50_000
 ROWS_PER_SALT = 200
@@ -66,6 +66,21 @@ def one_per_group(docs: DataFrame, key: Column, members: DataFrame) -> DataFrame
     return kept.select("row.*")
 
 
+def repeat_by_key(docs: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
+    """Each row as often as ``plan`` says, which has a ``key`` and a number of ``copies`` for each row of ``docs``.
+
+    Only identical rows may share a key. They are folded into one before the join, which takes all their copies.
+    """
+    totals = plan.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("count"))
+    totals = materialize(totals.where((F.col("copies") != 1) | (F.col("count") > 1)), "copies")
+    rows, repeated = _packed(docs, key), totals.where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        folded = _matching(rows, repeated, "semi").groupBy("key").agg(F.any_value("row").alias("row"))
+        rows = _matching(rows, repeated, "anti").unionByName(folded)
+    rows = rows.join(sized_for_join(totals.drop("count")), "key", "left").fillna(1, "copies")
+    return repeat_rows(rows, F.col("copies")).select("row.*")
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row so many ``times``. It is unfolded in two steps, so that even billions need no long array."""
     blocks = F.explode(F.sequence(F.lit(0), times - 1, F.lit(REPEAT_BLOCK))).alias("repeated_from")
