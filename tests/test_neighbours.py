@@ -3,12 +3,14 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_rows, days_frame, frame, rows_of, run_sql, series
 from thermospell.models.homogenization import find_level_shifts, remove_level_shifts, wave_counts_before_and_after
-from thermospell.operators.components import connected_components
+from thermospell.operators.components import connected_components, in_node_ranges
 from thermospell.operators.events import group_into_events
 from thermospell.operators.gap_filling import fill_gaps
+from thermospell.operators.joins import BROADCAST_LIMIT_SETTING
 from thermospell.operators.neighbours import disagreeing_maxima
 from thermospell.operators.sites import map_sites
 from thermospell.operators.waves import find_waves
@@ -62,6 +64,15 @@ def test_long_chains_with_scattered_ids_are_connected_across_tasks(spark, settin
     assert_rows(components, [(-1, -1), *[(node, min(chain)) for chain in chains for node in chain]])
 
 
+def test_a_node_with_most_of_the_edges_is_shared_among_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting(BROADCAST_LIMIT_SETTING, "-1")
+    edges = frame(spark, [(2000, leaf) for leaf in range(4000)] + [(5001, 5000)], "src bigint, dst bigint")
+    loads = [edge_count for _, edge_count in in_node_ranges(edges).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2 * 4001 and max(loads) < sum(loads) / 4
+    assert_rows(connected_components(edges), [(leaf, 0) for leaf in range(4000)] + [(5000, 5000), (5001, 5000)])
+
+
 def test_planted_moves_are_found_at_the_right_stations_and_undone(spark):
     """Stations differ in level and seasons, open late, miss days and mistype; two of them move."""
     chance, start, day = np.random.default_rng(5), date(1995, 1, 1), np.arange(8 * 365)

@@ -7,9 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermospell.operators.joins import lookup_join
 from thermospell.sources.storage import checkpoint
 
 _EDGES_PER_CHUNK = 4_000_000
+_EDGES_PER_SALT = 64
+# A hub has more than one in so many of all edges, so there are fewer hubs than this to broadcast.
+_MAX_HUBS = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least doubles with each level, so even a long chain takes few; and the more that close ids mean close
     nodes, the more is settled in the first.
     """
-    # Cutting into ranges reads its input twice, first for a sample.
-    both_ways = checkpoint(edges.select("src", "dst")).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    # The order makes a task that is run again cut the same chunks, and so name the same roots.
-    parts = both_ways.repartitionByRange("src").sortWithinPartitions("src", "dst")
-    roots = parts.mapInArrow(_local_roots, "node bigint, root bigint")
+    roots = in_node_ranges(edges).mapInArrow(_local_roots, "node bigint, root bigint")
     roots = checkpoint(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
 
     parents = roots.select("node", "parent").distinct()
@@ -32,11 +32,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if links.isEmpty():
         return parents.withColumnRenamed("parent", "component")
     above = connected_components(links).withColumnRenamed("node", "parent")
-    return parents.join(above.hint("shuffle_hash"), "parent", "left").select(
+    return lookup_join(parents, above, ["parent"], ["node"], "left").select(
         "node", F.coalesce("component", "parent").alias("component")
     )
 
 
+def in_node_ranges(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, sorted into ranges of ``src``. Only a hub's edges may span several ranges."""
+    both_ways = checkpoint(edges.select("src", "dst")).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    degree = F.col("count")
+    hubs = both_ways.groupBy("src").count().where(degree > max(_EDGES_PER_SALT, both_ways.count() / _MAX_HUBS))
+    salt = F.pmod(F.xxhash64("dst"), F.ceil(degree / _EDGES_PER_SALT)).alias("salt")
+    salted = both_ways.join(F.broadcast(hubs), "src", "left").select("src", "dst", salt)
+    # The order makes a task that is run again cut the same chunks, and so name the same roots.
+    return salted.repartitionByRange("src", "salt").drop("salt").sortWithinPartitions("src", "dst")
+
+
 def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
