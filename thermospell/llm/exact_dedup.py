@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.llm.batches import list_array, utf8
+from thermospell.llm.batches import list_array, prefer_small_batches, utf8
 from thermospell.llm.rows import hot_keys, one_per_group, salted_join
 from thermospell.sources.storage import materialize
 
@@ -50,6 +50,7 @@ def exact_duplicate_groups(
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    prefer_small_batches(docs.sparkSession)
     content = _content(text_column, normalise)
     rows = docs.select(
         F.substring(content, 1, SPLITTER_BYTES).alias("lead"),

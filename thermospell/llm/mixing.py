@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.llm.batches import per_value, utf8
+from thermospell.llm.batches import per_value, prefer_small_batches, utf8
 from thermospell.llm.rows import repeat_by_key, row_key, with_part_offsets
 from thermospell.operators.joins import lookup_join
 from thermospell.sources.storage import materialize
@@ -73,6 +73,7 @@ def mix_sources(
 
 
 def _sized(docs: DataFrame, key: Column, seed: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     sizes = docs.select(
         key.alias("key"),
         # Inside a struct, a null source joins like any other.

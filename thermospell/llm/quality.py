@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.llm.batches import per_value, utf8
+from thermospell.llm.batches import per_value, prefer_small_batches, utf8
 from thermospell.llm.rows import row_key, without_keys
 from thermospell.llm.text_classifier import MEASURE_COUNT, TextClassifier, text_measures
 from thermospell.operators.joins import lookup_join
@@ -149,6 +149,7 @@ def _scored(
     text_column: str,
     label_column: str,
 ) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     rows = docs.select(
         row_key(id_column, text_column, host, path).alias("key"),
         F.struct(host, path).cast("struct<host string, path string>").alias("site"),

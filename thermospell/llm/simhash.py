@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from thermospell.llm.batches import per_value, utf8, whole_groups
+from thermospell.llm.batches import per_value, prefer_small_batches, utf8, whole_groups
 from thermospell.llm.rows import one_per_group, row_key
 from thermospell.operators.components import connected_components, stars
 from thermospell.operators.joins import lookup_join
@@ -104,6 +104,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, id_column:
     """Each row's ``key`` and ``fingerprint``, and the ``first`` row and the ``group_size`` of its component."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
+    prefer_small_batches(docs.sparkSession)
     fingerprint_of = per_value(lambda text: fingerprint(text, shingle_words), "bigint")
     rows = docs.select(row_key(id_column, text_column), fingerprint_of(utf8(text_column))).toDF("key", "fingerprint")
     rows = materialize(rows, "fingerprints")
