@@ -1,9 +1,12 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
-the last return rows of ``docs`` unchanged.
+the last return rows of ``docs`` unchanged, with any further columns whatever their names. In every stage a null text
+counts as empty, a text of any length counts whole, ids may be null or repeated, and no rows give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +17,44 @@ from thermospell.llm.quality import drop_low_quality
 from thermospell.llm.queries import EXACT, MIX, RANKS_FILE, SIMHASH, SITES, vocabulary_path
 from thermospell.llm.simhash import drop_near_duplicates
 from thermospell.llm.tables import read_corpus_table, read_spread
-from thermospell.sources.storage import scratch_folder, temporary_folder, write_table
+from thermospell.sources.storage import Location, is_complete, scratch_folder, temporary_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the table ``labels`` rejects."""
+    """Drop the documents that a classifier trained on the table ``labels`` rejects.
+
+    A score of exactly one half stays, so without labels all rows do. A null source or language is a site like any
+    other, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"), **SITES)
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of identical texts."""
+    """Keep one row of each group of identical texts, also of repeated rows: that with the largest id, null last."""
     return drop_exact_duplicates(docs, **EXACT)
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of texts with linked SimHash fingerprints."""
+    """Keep one row of each group of texts with linked SimHash fingerprints: that with the smallest id, null last.
+
+    Repeated rows are in one group, and so are all texts without words.
+    """
     return drop_near_duplicates(docs, **SIMHASH)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources reach their target weights."""
+    """Take each document up to twice, so that the sources reach their target weights.
+
+    Null is the last source. Repeated rows are each drawn on their own, and rows without words at their source's rate.
+    """
     return mix_sources(docs, **MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the digest of the text that the ids decode to."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the digest of the text that the ids decode to.
+
+    An empty text has no tokens, and repeated rows are each encoded.
+    """
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
     return bpe.encode(docs, ranks, round_trip=True).select(
         "doc_id",
@@ -57,10 +73,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs, folder = read_spread(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written below ``output`` and read again.
+
+    ``output`` defaults to a new part of the shared folder. Given that of a stopped run over the same tables, the job
+    goes on after the last finished stage. Each attempt writes a folder of its own, so nothing is overwritten.
+    """
+    docs, output = read_spread(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        with temporary_folder(spark, name):
-            docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        folder = f"{output}/{name}"
+        if finished := _finished_attempt(spark, folder):
+            docs = spark.read.parquet(finished)
+        else:
+            with temporary_folder(spark, name):
+                docs = write_table(stage(spark, docs, sf_dir), folder, uuid.uuid4().hex)
     return docs
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    attempts = (f"{folder}/{name}" for name in Location(spark, folder).names())
+    return next((attempt for attempt in attempts if is_complete(spark, attempt)), None)

@@ -3,9 +3,10 @@ import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.helpers import arrow_table, rows_of
+from tests.helpers import arrow_table, assert_rows, rows_of
 from tests.llm.corpus import DOC_SCHEMA, ODD_DOCS, corpus_sql, odd_docs
 from thermospell.llm.simhash import fingerprint
 
@@ -57,6 +58,32 @@ def test_odd_rows(spark, tmp_path, shared_dir):
     assert_encodes(tokens, rows_of(stages[-1]))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(arrow_table(ODD_DOCS, DOC_SCHEMA), tmp_path / "documents.parquet")
+    output, calls = tmp_path / "output", []
+    half_written = output / "named" / "0" / "part-0.parquet"
+
+    def english(spark, docs, sf_dir):
+        calls.append("english")
+        return docs.where("lang = 'en'")
+
+    def named(spark, docs, sf_dir):
+        calls.append("named")
+        if not half_written.exists():
+            half_written.parent.mkdir(parents=True)
+            pq.write_table(arrow_table(ODD_DOCS[:1], DOC_SCHEMA), half_written)
+            raise InterruptedError
+        return docs.dropna(subset="doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("english", english), ("named", named)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    expected = [row for row in ODD_DOCS if row[2] == "en" and row[0] is not None]
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, str(tmp_path), str(output)), expected)
+    assert calls == ["english", "named", "named"] and half_written.exists()
+
+
 def test_no_rows(spark, tmp_path):
     pq.write_table(arrow_table([], DOC_SCHEMA), tmp_path / "documents.parquet")
     write_no_labels(tmp_path)
