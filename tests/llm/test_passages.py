@@ -90,6 +90,26 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_seeds(spark)
     assert_rows(find_repeated_passages(docs_frame(spark, rows)), [(15, 14, 20, 80, 20, 80, 1.0)])
 
 
+def quoted_and_copied(copies):
+    """Made up for the tests: quotations of all parts of a passage, the passage, and copies with one word changed."""
+    passage = prose("passage", 60).split()
+    pieces = [passage[start : start + 22] for start in range(0, 40, 3)]
+    edited = [[*passage[:30], f"changed{number}", *passage[31:]] for number in range(copies)]
+    texts = [*pieces, passage, *edited]
+    return [(n, " ".join([prose(f"a{n}", 20), *words, prose(f"b{n}", 20)])) for n, words in enumerate(texts)]
+
+
+def test_an_edited_passage_is_found_although_earlier_documents_hold_all_its_seeds(spark):
+    found = find_repeated_passages(docs_frame(spark, quoted_and_copied(1)))
+    assert_rows(found, [(15, 14, 20, 80, 20, 80, 1 - 1 / 60)])
+
+
+def test_holders_that_are_dealt_into_parts_still_meet_the_first_source(spark, monkeypatch):
+    monkeypatch.setattr("thermospell.llm.holders.PART_HOLDERS", 4)
+    found = find_repeated_passages(docs_frame(spark, quoted_and_copied(12)))
+    assert_rows(found, [(number, 14, 20, 80, 20, 80, 1 - 1 / 60) for number in range(15, 27)])
+
+
 def test_a_patchwork_of_overlapping_and_periodic_copies_loses_no_repeat(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     draw, texts = random.Random(3), [prose(0, 300).split()]

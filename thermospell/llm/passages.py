@@ -6,9 +6,9 @@
    seed, in this text and at the places that its seeds point to. Thereby no verbatim repeat is missed.
 3. *Chain.* The matches between two texts are chained in order, with a cost for gaps.
 4. *Align.* Each chain gets the words around it from its source, and is aligned with the text word by word.
+5. *Search the rest.* Each seed that is in no passage yet is tried with all its earlier holders; see ``holders``.
 
-Work is linear in the corpus: a match belongs to one chain, and a group is at most one text's matches. A passage
-with edits is found if some of its seeds are intact, which is all but certain at one edit in twenty words.
+Up to step 4, work is linear in the corpus: a match belongs to one chain, and a group is at most one text's matches.
 """
 
 import re
@@ -16,17 +16,20 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermospell.llm.batches import per_value, prefer_small_batches, run_bounds, utf8, whole_groups
-from thermospell.llm.chaining import Anchor, align_chain, collinear_chains
+from thermospell.llm.chaining import Alignment, Anchor, align_chain, collinear_chains
+from thermospell.llm.flanks import FlankAligner
+from thermospell.llm.holders import matches_of_open_seeds
 from thermospell.llm.rows import hot_keys, salted_join
 from thermospell.llm.seeds import every_start, minimizers, repeated_seeds, words_of
 from thermospell.operators.joins import sized_for_join
@@ -44,9 +47,9 @@ _BLOCK_WORDS = 4
 class PassageRules:
     """What counts as a repeated passage, and how densely it is looked for.
 
-    Similarity is 1 less the word edits per word. One seed of ``seed_words`` is kept in every ``window``; in a
-    corpus so large that most runs of five words occur somewhere, longer seeds save work. A chain bridges up to
-    ``max_gap`` words without a seed.
+    Similarity is 1 less the word edits per word. A passage must share ``seed_words`` words in a row with its
+    source; in a corpus so large that most runs of five words occur somewhere, longer seeds save work. The first,
+    quick search keeps one seed in every ``window``. A chain bridges up to ``max_gap`` words without a seed.
     """
 
     min_words: int = 50
@@ -74,6 +77,15 @@ class _Match(NamedTuple):
     length: int
 
 
+class _Passage(NamedTuple):
+    source_id: int | None
+    start: int
+    end: int
+    source_start: int
+    source_end: int
+    similarity: float
+
+
 def find_repeated_passages(
     docs: DataFrame, rules: PassageRules = PassageRules(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -123,6 +135,22 @@ def _distinct(texts: DataFrame) -> DataFrame:
 def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
     prefer_small_batches(texts.sparkSession)
     texts = _distinct(texts)
+    known = materialize(_from_first_holders(texts, rules).where(F.size("passages") > 0), "first-passages")
+    marked = texts.join(sized_for_join(known.drop("doc_id")), "doc", "left")
+    aligner = FlankAligner(rules.min_words, rules.min_similarity, rules.seed_words)
+    seeds = F.sort_array(F.collect_set(F.struct("start", "source_start"))).alias("seeds")
+    pairs = materialize(matches_of_open_seeds(marked, aligner).groupBy("doc", "source").agg(seeds), "open-pairs")
+
+    job = F.struct(F.isnull("source_id").alias("unnamed"), "source_id", "source", "text", "seeds")
+    jobs = _with_sources(pairs, texts).groupBy("doc").agg(F.sort_array(F.collect_list(job)).alias("jobs"))
+    changed = sized_for_join(pairs.select("doc").distinct())
+    complete = per_value(lambda *row: _completed(*row, rules), PASSAGES_TYPE)
+    targets = marked.join(changed, "doc", "semi").join(jobs.hint("merge"), "doc")
+    completed = targets.select("doc", "doc_id", complete("text", "passages", "jobs").alias("passages"))
+    return known.join(changed, "doc", "anti").unionByName(completed)
+
+
+def _from_first_holders(texts: DataFrame, rules: PassageRules) -> DataFrame:
     short = repeated_seeds(texts, minimizers(rules.seed_words, rules.window))
     short = short.withColumn("length", F.lit(rules.seed_words))
     requests = _per_text(short, partial(_requests, rules=rules), "doc bigint, blocks array<int>")
@@ -227,35 +255,79 @@ def _chains(doc: int, matches: list[_Match], rules: PassageRules) -> Iterator[tu
                 yield doc, source, first, end - first, flat
 
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``source_id`` and the ``excerpt`` of each chain's source. A much-copied source is split."""
-    uses = materialize(chains.groupBy("source").agg(F.count("*").alias("n_rows")), "source-uses")
+def _with_sources(rows: DataFrame, texts: DataFrame, content: Column | str = "text") -> DataFrame:
+    """Add the ``source_id`` and the ``content`` of each row's source. A much-copied source is split."""
+    uses = materialize(rows.groupBy("source").agg(F.count("*").alias("n_rows")), "source-uses")
     sources = texts.select(F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), "text")
     sources = sources.join(sized_for_join(uses.select("source")), "source", "semi")
+    sources = sources.select("source", "source_id", content)
+    return salted_join(rows, sources, hot_keys(uses, "source"), "source", spread_by="doc")
+
+
+def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``source_id`` and the ``excerpt`` of each chain's source."""
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\S+"), 0)
-    sources = sources.withColumn("words", words).drop("text")
-    chains = salted_join(chains, sources, hot_keys(uses, "source"), "source", spread_by="doc")
     excerpt = F.array_join(F.slice("words", F.col("source_start") + 1, "source_words"), " ")
-    return chains.withColumn("excerpt", excerpt.cast("binary"))
+    return _with_sources(chains, texts, words.alias("words")).withColumn("excerpt", excerpt.cast("binary"))
 
 
-def _aligned(text: bytes, jobs: list[dict], rules: PassageRules) -> list[tuple]:
-    """A text's passages in order, without those that lie inside another."""
+def _aligned(text: bytes, jobs: list[dict], rules: PassageRules) -> list[_Passage]:
+    """The passages along a text's chains."""
     words, found = words_of(text), []
     for job in jobs:
-        flat, offset = job["anchors"], job["source_start"]
+        flat = job["anchors"]
         chain = map(Anchor, flat[::3], flat[1::3], flat[2::3])
-        for span in align_chain(words, words_of(job["excerpt"]), chain, rules.min_similarity):
-            if span.end - span.start >= rules.min_words:
-                source_span = (offset + span.source_start, offset + span.source_end)
-                order = (span.start, -span.end, span.edits, job["source_id"] is None, job["source_id"])
-                found.append((order, (job["source_id"], span.start, span.end, *source_span, span.similarity())))
-
-    passages, covered = [], 0
-    for (_, negative_end, *_), passage in sorted(found):
-        if -negative_end > covered:
+        spans = _long_spans(words, words_of(job["excerpt"]), chain, rules)
+        found += [_passage(job["source_id"], span, job["source_start"]) for span in spans]
+    return _outermost(found)
+
+
+def _completed(
+    text: bytes, known: list[dict] | None, jobs: list[dict], rules: PassageRules
+) -> list[_Passage]:
+    """A text's ``known`` passages, and those that its open seeds give in chains or each on its own."""
+    words, found = words_of(text), [_Passage(**passage) for passage in known or ()]
+    is_covered = np.zeros(len(words), bool)
+
+    def add(source_id: int | None, spans: Iterable[Alignment | None]) -> None:
+        for span in filter(None, spans):
+            found.append(_passage(source_id, span))
+            is_covered[span.start : span.end] = True
+
+    def adds_words(source: list[bytes], seed: Anchor) -> bool:
+        start, source_start, length = seed
+        if words[start : start + length] != source[source_start : source_start + length]:
+            return False
+        places = zip(range(start, len(words)), range(source_start, len(source)))
+        return not all(is_covered[at] for at, _ in takewhile(lambda both: words[both[0]] == source[both[1]], places))
+
+    for job in jobs:
+        source = words_of(job["text"])
+        seeds = [Anchor(**seed, length=rules.seed_words) for seed in job["seeds"]]
+        for chain in collinear_chains(filter(partial(adds_words, source), seeds), rules.max_gap):
+            add(job["source_id"], _long_spans(words, source, chain, rules))
+        for seed in filter(partial(adds_words, source), seeds):
+            extended = _long_spans(words, source, [seed], rules)
+            add(job["source_id"], extended)
+    return _outermost(found)
+
+
+def _long_spans(words: list, source: list, chain: Iterable[Anchor], rules: PassageRules) -> list[Alignment]:
+    spans = align_chain(words, source, chain, rules.min_similarity)
+    return [span for span in spans if span.end - span.start >= rules.min_words]
+
+
+def _passage(source_id: int | None, span: Alignment, offset: int = 0) -> _Passage:
+    source_span = (offset + span.source_start, offset + span.source_end)
+    return _Passage(source_id, span.start, span.end, *source_span, span.similarity())
+
+
+def _outermost(found: list[_Passage]) -> list[_Passage]:
+    """The passages in order, without those that lie inside another."""
+    passages: list[_Passage] = []
+    for passage in sorted(found, key=lambda own: (own.start, -own.end, -own.similarity, own.source_id is None, own)):
+        if not passages or passage.end > passages[-1].end:
             passages.append(passage)
-            covered = -negative_end
     return passages
 
 
