@@ -110,6 +110,32 @@ def test_holders_that_are_dealt_into_parts_still_meet_the_first_source(spark, mo
     assert_rows(found, [(number, 14, 20, 80, 20, 80, 1 - 1 / 60) for number in range(15, 27)])
 
 
+def test_short_edited_passages_are_found_wherever_the_edit_distance_allows(spark):
+    # Made up for the test: passages with words changed, left out or put in at random, and one with a single seed.
+    draw, pairs = random.Random(5), []
+    for number, (length, share, kinds, _) in enumerate(product((50, 60, 80, 100), (10, 15, 18, 20), (1, 3), range(10))):
+        passage = prose(f"p{number}", length).split()
+        copy = [[word] for word in passage]
+        for place in draw.sample(range(1, length - 1), length * share // 100):
+            copy[place] = draw.choice([["changed"], [], ["added", passage[place]]][:kinds])
+        pairs.append((passage, [word for words in copy for word in words]))
+    passage = prose("single", 50).split()
+    pairs.append((passage, ["changed" if place in range(5, 50, 5) else word for place, word in enumerate(passage)]))
+
+    texts = [words for pair in pairs for words in pair]
+    texts = [[*prose(f"a{n}", 20).split(), *words, *prose(f"b{n}", 20).split()] for n, words in enumerate(texts)]
+    expected = {
+        (2 * number + 1, 2 * number)
+        for number, (passage, copy) in enumerate(pairs)
+        if len(copy) >= 50 and 5 * edit_distance(copy, passage) <= max(len(copy), len(passage))
+    }
+    found = find_repeated_passages(docs_frame(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert len(expected & {(span.doc_id, span.source_id) for span in found}) == len(expected) > 250
+    for doc_id, source_id, start, end, source_start, source_end, _ in found:
+        copy, source = texts[doc_id][start:end], texts[source_id][source_start:source_end]
+        assert len(copy) >= 50 and 5 * edit_distance(copy, source) <= max(len(copy), len(source))
+
+
 def test_a_patchwork_of_overlapping_and_periodic_copies_loses_no_repeat(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     draw, texts = random.Random(3), [prose(0, 300).split()]

@@ -1,10 +1,12 @@
 """Whether a single shared seed lies in a passage, by the edit distances of the words on its two sides."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from thermospell.llm.chaining import Alignment, Anchor
+
 # Lets a passage that is exactly as similar as asked pass in spite of rounding.
 TOLERANCE = 1e-9
 
@@ -46,6 +48,30 @@ class FlankAligner:
                     np.maximum.at(by_text[length], pairs, (1 - self.min_similarity) * counted - edits)
         return self._add_up(spare)
 
+    def passage_around(self, words: Sequence, source: Sequence, seed: Anchor) -> Alignment | None:
+        """The passage around an intact seed that has the most edits to spare, if there is one."""
+        codes = {None: 0}
+
+        def coded(text: Sequence, start: int) -> np.ndarray:
+            places = range(start - self.reach, start + self.seed_words + self.reach)
+            around = (text[place] if 0 <= place < len(text) else None for place in places)
+            return np.array([[codes.setdefault(word, len(codes)) for word in around]])
+
+        left, right = (
+            np.hstack([np.broadcast_arrays(length, *rest) for length, _, *rest in self._shared_words(*flanks)])
+            for flanks in zip(self._flanks(coded(words, seed.start)), self._flanks(coded(source, seed.source_start)))
+        )
+        right[:2] += self.seed_words
+        length, source_length, edits = left[:, :, None] + right[:, None, :]
+        spare = (1 - self.min_similarity) * np.maximum(length, source_length) - edits
+        spare[length < self.min_words] = -np.inf
+        first, last = np.unravel_index(spare.argmax(), spare.shape)
+        if spare[first, last] < -TOLERANCE:
+            return None
+        start, source_start = (seed[:2] - left[:2, first]).tolist()
+        end, source_end = (seed[:2] + right[:2, last]).tolist()
+        return Alignment(start, end, source_start, source_end, int(edits[first, last]))
+
     def _add_up(self, spare: np.ndarray) -> np.ndarray:
         """Whether two flanks make a passage, from the edits to spare by side, way of counting, length and pair."""
         from_length = np.maximum.accumulate(spare[1, :, ::-1], axis=1)[:, ::-1]

@@ -9,6 +9,7 @@
 5. *Search the rest.* Each seed that is in no passage yet is tried with all its earlier holders; see ``holders``.
 
 Up to step 4, work is linear in the corpus: a match belongs to one chain, and a group is at most one text's matches.
+Step 5 takes all seeds, unthinned, so one intact seed is enough for a passage with edits to be found.
 """
 
 import re
@@ -144,7 +145,7 @@ def _passages_by_doc(texts: DataFrame, rules: PassageRules) -> DataFrame:
     job = F.struct(F.isnull("source_id").alias("unnamed"), "source_id", "source", "text", "seeds")
     jobs = _with_sources(pairs, texts).groupBy("doc").agg(F.sort_array(F.collect_list(job)).alias("jobs"))
     changed = sized_for_join(pairs.select("doc").distinct())
-    complete = per_value(lambda *row: _completed(*row, rules), PASSAGES_TYPE)
+    complete = per_value(lambda *row: _completed(*row, rules, aligner), PASSAGES_TYPE)
     targets = marked.join(changed, "doc", "semi").join(jobs.hint("merge"), "doc")
     completed = targets.select("doc", "doc_id", complete("text", "passages", "jobs").alias("passages"))
     return known.join(changed, "doc", "anti").unionByName(completed)
@@ -283,7 +284,7 @@ def _aligned(text: bytes, jobs: list[dict], rules: PassageRules) -> list[_Passag
 
 
 def _completed(
-    text: bytes, known: list[dict] | None, jobs: list[dict], rules: PassageRules
+    text: bytes, known: list[dict] | None, jobs: list[dict], rules: PassageRules, aligner: FlankAligner
 ) -> list[_Passage]:
     """A text's ``known`` passages, and those that its open seeds give in chains or each on its own."""
     words, found = words_of(text), [_Passage(**passage) for passage in known or ()]
@@ -308,7 +309,7 @@ def _completed(
             add(job["source_id"], _long_spans(words, source, chain, rules))
         for seed in filter(partial(adds_words, source), seeds):
             extended = _long_spans(words, source, [seed], rules)
-            add(job["source_id"], extended)
+            add(job["source_id"], extended or [aligner.passage_around(words, source, seed)])
     return _outermost(found)
 
 
