@@ -137,3 +137,20 @@ def test_removing_a_shift_makes_equal_summers_count_the_same(spark):
         wave_counts_before_and_after(remove_level_shifts(days, shifts)).drop("station", "wave_type"),
         [(2001, 1, 6, 1, 5, True), (2002, 1, 5, 0, 0, True), (2003, 1, 5, 1, 5, True)],
     )
+
+
+def test_a_shift_is_found_on_days_that_only_two_far_and_brief_neighbours_share(spark):
+    chance, start, day = np.random.default_rng(2), date(1994, 12, 26), np.arange(365)
+    weather = chance.normal(15, 4, len(day))
+    spans = {"moved": (0, 365), "far1": (220, 365), "far2": (220, 365)} | {f"crowd{n}": (0, 220) for n in range(14)}
+    days = []
+    for station, (first, end) in spans.items():
+        values = weather + chance.normal(0, 0.3, len(day)) + 3.0 * (day >= 290) * (station == "moved")
+        days += series(str(start + timedelta(first)), values[first:end].round(1).tolist(), station=station)
+    places = [(code, 52.2 if code.startswith("far") else 52.0, 5.0) for code in spans]
+
+    found = rows_of(find_level_shifts(days_frame(spark, days), map_sites(frame(spark, places, PLACES))))
+    assert [(station, (when - start).days, shift) for station, when, shift, *_ in found if when] == [
+        ("moved", 290, pytest.approx(3.0, abs=0.3))
+    ]
+    assert all(assessed for *_, assessed in found)

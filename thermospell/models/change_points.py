@@ -58,10 +58,22 @@ def find_shifts(days: np.ndarray, differences: np.ndarray) -> list[Shift] | None
     return [
         Shift(int(days[cut]), round(float(size), 1), int(end - start))
         for (start, cut, end), size in zip(_sides(cuts, len(days)).T, sizes)
-        if min(cut - start, end - cut) > MIN_LEVEL_DAYS
+        if np.isfinite(size) and min(cut - start, end - cut) > MIN_LEVEL_DAYS
+        if not _is_disputed(differences[:, start:cut], differences[:, cut:end], size)
     ]
 
 
+def _is_disputed(before: np.ndarray, after: np.ndarray, size: float) -> bool:
+    """Whether half of the witnesses see no step and the others a larger one, which is then their own.
+
+    In a short record, the fitted seasons take up that disagreement, so the plain differences are asked.
+    """
+    spanning = np.minimum(*(np.isfinite(side).sum(axis=1) for side in (before, after))) >= MIN_LEVEL_DAYS / 2
+    seen = np.nanmean(after[spanning], axis=1) - np.nanmean(before[spanning], axis=1)
+    weaker, stronger = _middles(np.sign(size) * seen[:, None]).ravel()
+    return weaker < MIN_SHIFT / 2 and stronger > abs(size)
+
+
 def _season_terms(days: np.ndarray) -> np.ndarray:
     angle = 2 * np.pi * days / 365.25
     return np.stack([np.ones(len(days)), np.cos(angle), np.sin(angle)])
@@ -82,7 +94,7 @@ def _without_seasons(days: np.ndarray, differences: np.ndarray, level: np.ndarra
 
 
 def _confirmed_cuts(remainders: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Where the level changes, and by how much."""
+    """Where the level changes, and by how much; NaN where other witnesses take over, whose level is their own."""
     running = _running_sums(_medians(remainders))
     noise, length = _noise(running), remainders.shape[1]
     sums, counts = _running_sums(np.nan_to_num(remainders)), _running_sums(np.isfinite(remainders))
@@ -102,6 +114,7 @@ def _confirmed_cuts(remainders: np.ndarray) -> tuple[list[int], np.ndarray]:
         agreed = np.where(np.isfinite(seen).sum(axis=0) >= MIN_WITNESSES, np.maximum(lower, -upper), -np.inf)
         error = noise * np.sqrt(1 / (middles - starts) + 1 / (ends - middles))
         support = agreed / np.maximum(MIN_SHIFT, MIN_STANDARD_ERRORS * error)
+        support[np.isnan(seen).all(axis=0)] = np.inf
         if support.min() >= 1:
             return cuts, (lower + upper) / 2
         del cuts[support.argmin()]

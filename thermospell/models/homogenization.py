@@ -1,16 +1,16 @@
 """Finding and removing the level shifts that station moves leave in a series.
 
-Each year of a station is compared with its *witnesses*: the nearest other stations with data in that year. One
+Each year of a station is compared with its *witnesses*: the neighbours that share most days with it. One
 task then searches one station's differences, which the calendar bounds; see ``change_points``.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from thermospell.models.change_points import find_shifts
+from thermospell.models.change_points import MIN_WITNESSES, find_shifts
 from thermospell.operators.daily import DAY_KEY, packed_maxima
 from thermospell.operators.packing import YEAR_DAYS
 from thermospell.operators.sites import SiteMap
@@ -20,8 +20,12 @@ from thermospell.sources.storage import checkpoint
 # Few stations have long records, so witnesses are sought further afield than other neighbours.
 WITNESS_RADIUS_KM = 50.0
 # Beyond about this many, further witnesses add more of their own weather than they average out.
+# More are taken wherever these leave a day with too few.
 WITNESSES = 12
 
+# The columns that hold a bit for each day of a packed year.
+_DAY_BITS = [f"days_from_{first}" for first in range(0, YEAR_DAYS, 64)]
+
 _SHIFTS = pa.schema(
     {
         "station": pa.string(),
@@ -86,21 +90,40 @@ def wave_counts_before_and_after(adjusted: DataFrame) -> DataFrame:
 
 
 def _witnesses(years: DataFrame, sites: SiteMap, count: int) -> DataFrame:
-    """Each ``station`` and packed year with each ``witness``; those that cover most of the year come first.
+    """Each ``station`` and packed year with each ``witness``, so that every day that can be compared is.
 
-    The choice is made per site, with one to spare for the station itself, so a crowd never turns into pairs.
+    A site offers its foremost stations, with one to spare for the station itself, so a crowd never turns into pairs.
     """
-    is_patchy = F.size(F.array_compact("value")) < YEAR_DAYS / 2
-    placed = years.select("station", "first_date", is_patchy.alias("is_patchy")).join(sites.members, "station")
-
-    def foremost(rows: DataFrame, of: str, places: int, *order: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(of, "first_date").orderBy("is_patchy", *order, "witness"))
-        return rows.withColumn("place", place).where(F.col("place") <= places).drop("place")
-
-    offered = foremost(placed.withColumnsRenamed({"station": "witness", "site": "near_site"}), "near_site", count + 1)
-    near = foremost(offered.join(sites.links, "near_site"), "site", count + 1, "distance_km")
-    others = placed.drop("is_patchy").join(near, ["site", "first_date"]).where(F.col("station") != F.col("witness"))
-    return foremost(others, "station", count, "distance_km").select("station", "first_date", "witness")
+    bits = [_known_bits(F.slice("value", 64 * number + 1, 64)).alias(name) for number, name in enumerate(_DAY_BITS)]
+    placed = checkpoint(years.select("station", "first_date", *bits).join(sites.members, "station"))
+    offered = placed.withColumnsRenamed({"station": "witness", "site": "near_site"})
+    offered = _foremost(offered, "near_site", count + 1, MIN_WITNESSES + 1).join(sites.links, "near_site")
+
+    own = placed.withColumnsRenamed({name: f"own_{name}" for name in _DAY_BITS})
+    others = own.join(offered.hint("merge"), ["site", "first_date"]).where(F.col("station") != F.col("witness"))
+    shared = others.withColumns({name: F.col(name).bitwiseAND(F.col(f"own_{name}")) for name in _DAY_BITS})
+    return _foremost(shared, "station", count, MIN_WITNESSES, "distance_km").select("station", "first_date", "witness")
+
+
+def _known_bits(values: Column) -> Column:
+    no_bits = F.lit(0).cast("bigint")
+    return F.aggregate(values, no_bits, lambda bits, value: F.shiftleft(bits, 1) + value.isNotNull().cast("bigint"))
+
+
+def _foremost(rows: DataFrame, of: str, places: int, per_day: int, *order: str) -> DataFrame:
+    """The ``places`` witnesses with most days, and each other with a day that fewer than ``per_day`` before it have."""
+    days = sum(map(F.bit_count, _DAY_BITS))
+    ranked = Window.partitionBy(of, "first_date").orderBy(F.desc("n_days"), *order, "witness")
+    before = ranked.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("n_days", days).withColumn("place", F.row_number().over(ranked))
+    # After n turns, these hold the days of a witness that at least n before it have too.
+    met = {f"met_{name}": F.col(name) for name in _DAY_BITS}
+    rows = rows.withColumns(met)
+    for _ in range(per_day):
+        earlier = {name: F.zeroifnull(F.bit_or(name).over(before)) for name in met}
+        rows = rows.withColumns({name: bits.bitwiseAND(earlier[name]) for name, bits in met.items()})
+    is_needed = sum(map(F.bit_count, met)) < F.col("n_days")
+    return rows.where((F.col("place") <= places) | is_needed).drop("place", "n_days", *met)
 
 
 def _shifts_of_station(rows: pa.Table) -> pa.Table:
