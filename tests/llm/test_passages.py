@@ -4,9 +4,9 @@ from itertools import product
 
 import pytest
 
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, stored_files
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, corpus_sql, docs_frame, odd_docs, prose
-from thermospell.llm import queries
+from thermospell.llm import holders, queries
 from thermospell.llm.chaining import Anchor, align_chain, chain_scores, collinear_chains
 from thermospell.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
 
@@ -110,6 +110,22 @@ def test_holders_that_are_dealt_into_parts_still_meet_the_first_source(spark, mo
     assert_rows(found, [(number, 14, 20, 80, 20, 80, 1 - 1 / 60) for number in range(15, 27)])
 
 
+@pytest.mark.parametrize("part_holders", [8, holders.PART_HOLDERS])
+def test_surroundings_that_outgrow_the_corpus_are_compared_in_passes(spark, monkeypatch, part_holders):
+    sizes, compare = [], holders._matches
+    monkeypatch.setattr(holders, "_matches", lambda *arguments: sizes.append(arguments[-1]) or compare(*arguments))
+    monkeypatch.setattr(holders, "MIN_PASS_BYTES", 150_000)
+    monkeypatch.setattr(holders, "PART_HOLDERS", part_holders)
+    found = find_repeated_passages(docs_frame(spark, quoted_and_copied(20)))
+    assert_rows(found, [(number, 14, 20, 80, 20, 80, 1 - 1 / 60) for number in range(15, 35)])
+    assert len(sizes) > 1 and max(sizes) <= 150_000
+
+
+def test_only_the_passages_stay_on_disk(spark, shared_dir):
+    found = find_repeated_passages(docs_frame(spark, quoted_and_copied(1)))
+    assert {path.as_uri() for path in stored_files(shared_dir)} == set(found.inputFiles())
+
+
 def test_short_edited_passages_are_found_wherever_the_edit_distance_allows(spark):
     # Made up for the test: passages with words changed, left out or put in at random, and one with a single seed.
     draw, pairs = random.Random(5), []
