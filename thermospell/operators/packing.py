@@ -8,6 +8,8 @@ same values in a fraction of the rows. Series travel in that form and are unpack
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermospell.operators.spreading import spread
+
 BLOCK_DAYS = 16
 # Packed years are all this long, so they drift against the calendar by a day in four years.
 YEAR_DAYS = 365
@@ -78,8 +80,11 @@ def unpack(packed: DataFrame, values: str, *others: str) -> DataFrame:
 
 
 def in_station_order(packed: DataFrame) -> DataFrame:
-    """Gather and order each station's rows, so that windows over its days need no shuffle and little sorting."""
-    return packed.repartition("station").sortWithinPartitions("station", "first_date")
+    """Gather and order each station's rows, so that windows over its days need no shuffle and little sorting.
+
+    Unpacked days take many times the room of packed ones, so the number of tasks follows the size of the input.
+    """
+    return spread(packed, "station").sortWithinPartitions("station", "first_date")
 
 
 def _day_in_year(day: Column) -> Column:
