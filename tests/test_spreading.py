@@ -27,3 +27,8 @@ def test_rules_are_applied_in_as_many_tasks_as_the_reports_need(spark, setting,
     tasks = ask_for_small_tasks(spark, setting, sample_dir, "daily_reports")
     assert shuffle_widths(query(spark, sample_dir))[0] == tasks
     helpers.assert_rows(query(spark, sample_dir), expected)
+
+
+def test_records_are_compared_in_as_many_tasks_as_the_reports_need(spark, setting, sample_dir):
+    tasks = ask_for_small_tasks(spark, setting, sample_dir, "daily_reports")
+    assert shuffle_widths(all_queries()["record_days"](spark, sample_dir))[0] == tasks
