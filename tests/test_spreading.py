@@ -32,3 +32,11 @@ def test_rules_are_applied_in_as_many_tasks_as_the_reports_need(spark, setting,
 def test_records_are_compared_in_as_many_tasks_as_the_reports_need(spark, setting, sample_dir):
     tasks = ask_for_small_tasks(spark, setting, sample_dir, "daily_reports")
     assert shuffle_widths(all_queries()["record_days"](spark, sample_dir))[0] == tasks
+
+
+def test_history_is_delivered_without_a_write_that_sorts_it(spark, sample_dir, monkeypatch):
+    writer, sorted_tables = type(spark.range(0).write), []
+    partition = writer.partitionBy
+    monkeypatch.setattr(writer, "partitionBy", lambda own, *by: sorted_tables.append(own._df) or partition(own, *by))
+    assert not all_queries()["stream_late_readings"](spark, sample_dir).isEmpty()
+    assert not [table for table in sorted_tables if "dtg" in table.columns]

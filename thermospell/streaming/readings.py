@@ -110,7 +110,8 @@ class LateReadings(StreamJob):
 
         # Only the days whose oldest reading is late are looked at again, to count their late readings.
         suspects = history.where(seconds_between(F.col("oldest"), F.col("mark")) > LATE_AFTER)
-        instants = narrowed_to(readings, suspects.select(*key)).groupBy(*key, "observed_at").count()
+        of_any_station = suspects.select("loaded_at", "obs_date").distinct()
+        instants = narrowed_to(readings, suspects.select(*key), of_any_station).groupBy(*key, "observed_at").count()
         behind = seconds_between(F.col("observed_at"), F.col("mark"))
         late_days = (
             instants.join(suspects.hint("merge"), key)

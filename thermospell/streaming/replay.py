@@ -51,12 +51,15 @@ def _deliver_in_order(rows: DataFrame, table: str, job: StreamJob, folder: str,
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
+    if Location(spark, pending).exists():
+        raise FileExistsError(f"history has been delivered to {folder} before")
 
     Location(spark, inbox).make_folder()
     stream = watch_inbox(spark, inbox, table)
     for index in range(deliveries):
-        waiting = Location(spark, f"{pending}/delivery={index}")
-        if waiting.exists():
-            waiting.move_to(f"{inbox}/history-{index}")
+        # Each delivery streams from its own scan. One partitioned write would sort all that a task reads.
+        due = rows.where(delivery == index)
+        if not due.isEmpty():
+            due.write.parquet(f"{pending}/delivery={index}")
+            Location(spark, f"{pending}/delivery={index}").move_to(f"{inbox}/history-{index}")
             job.catch_up(stream)
