@@ -40,3 +40,10 @@ def test_history_is_delivered_without_a_write_that_sorts_it(spark, sample_dir, m
     monkeypatch.setattr(writer, "partitionBy", lambda own, *by: sorted_tables.append(own._df) or partition(own, *by))
     assert not all_queries()["stream_late_readings"](spark, sample_dir).isEmpty()
     assert not [table for table in sorted_tables if "dtg" in table.columns]
+
+
+def test_readings_are_flagged_after_one_shuffle_and_not_held_in_the_scan(spark, setting, sample_dir):
+    tasks = ask_for_small_tasks(spark, setting, sample_dir, "readings")
+    flags = all_queries()["reading_quality_flags"](spark, sample_dir)
+    assert shuffle_widths(flags) == [tasks]
+    assert "Aggregate" not in helpers.plan_of(flags).rpartition("Exchange")[2]

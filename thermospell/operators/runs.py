@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermospell.functions.stamps import DAY, seconds_between
+from thermospell.operators.spreading import spread
 
 CHUNK_SECONDS = 7 * DAY
 
@@ -75,7 +76,7 @@ def point_runs(
         "may_go_on": (F.lead(own_state).over(in_chunk) == own_state) | F.lit(min_span <= 0),
     }
     chunked = points.withColumns({"state": state, "chunk": F.floor(F.unix_seconds(instant) / chunk_seconds)})
-    candidates = chunked.withColumns(ties).where(F.greatest(*ties))
+    candidates = spread(chunked, "station", "chunk").withColumns(ties).where(F.greatest(*ties))
     pieces = (
         label_chains(candidates, in_chunk, F.col("continues"))
         .groupBy("station", "chunk", "run_id", "state")

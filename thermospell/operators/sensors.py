@@ -14,6 +14,7 @@ from thermospell.operators.daily import DAY_KEY, days_from_readings
 from thermospell.operators.joins import narrowed_to
 from thermospell.operators.rules import HEATWAVE
 from thermospell.operators.runs import CHUNK_SECONDS, point_runs
+from thermospell.operators.spreading import spread
 from thermospell.operators.waves import WAVE_KEY, WAVE_VALUES, find_waves
 from thermospell.sources.storage import checkpoint
 
@@ -28,7 +29,12 @@ SPIKE_DEGREES = 10
 
 def instants(readings: DataFrame) -> DataFrame:
     """One row per station and ``observed_at``, with the highest ``tx`` and the lowest ``tn`` sent for it."""
-    return readings.groupBy("station", "observed_at").agg(F.max("tx").alias("tx"), F.min("tn").alias("tn"))
+    # Nearly every reading is an instant of its own, so combining them before the shuffle would only fill memory.
+    return _extremes(spread(readings, "station", "observed_at"))
+
+
+def _extremes(readings: DataFrame, *keys: str) -> DataFrame:
+    return readings.groupBy("station", "observed_at", *keys).agg(F.max("tx").alias("tx"), F.min("tn").alias("tn"))
 
 
 def points(readings: DataFrame) -> DataFrame:
@@ -109,9 +115,10 @@ def with_quality_flags(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS)
         "inverted": tn > tx,
         "spike": plausible & (before * after > SPIKE_DEGREES**2) & (F.round(smaller_jump, 2) > SPIKE_DEGREES),
     }
+    visits = readings.withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk)))
     return (
-        instants(readings)
-        .withColumns({"plausible": plausible, "chunk": F.explode(F.sequence(first_chunk, last_chunk))})
+        _extremes(spread(visits, "station", "chunk"), "chunk")
+        .withColumn("plausible", plausible)
         .withColumns({"rise_from_previous": rise_from(F.lag), "rise_from_next": rise_from(F.lead)})
         .where(F.col("chunk") == own_chunk)
         .select("station", instant, tx, tn, *[flag.eqNullSafe(True).alias(name) for name, flag in flags.items()])
