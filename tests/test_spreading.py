@@ -47,3 +47,15 @@ def test_readings_are_flagged_after_one_shuffle_and_not_held_in_the_scan(spark,
     flags = all_queries()["reading_quality_flags"](spark, sample_dir)
     assert shuffle_widths(flags) == [tasks]
     assert "Aggregate" not in helpers.plan_of(flags).rpartition("Exchange")[2]
+
+
+def test_loads_are_merged_in_as_many_tasks_as_they_need(spark, setting, sample_dir, monkeypatch):
+    tasks, written = ask_for_small_tasks(spark, setting, sample_dir, "readings"), []
+    write = type(spark.range(0)).write.fget
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: written.append(rows) or write(rows)))
+    all_queries()["readings_upsert"](spark, sample_dir)
+    first, merged = written
+    assert shuffle_widths(first)[1:] == [tasks]
+    assert "Sort" not in helpers.plan_of(first).rpartition("Exchange")[2]
+    _, stored, new = shuffle_widths(merged)
+    assert stored == new > tasks

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from thermospell.functions.stamps import in_long_format, parse_long_format, utc_date
 from thermospell.functions.values import decimal_number, is_blank, is_unreadable_number
+from thermospell.operators.spreading import spread
 
 DEFAULT_STATION = "260_T_a"
 
@@ -80,8 +81,10 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     ``first_loaded_at`` becomes the earliest of all versions. The result can be fed in again together
     with further rows, in any order and any number of times.
     """
+    # Few readings have a second version, so combining them before the shuffle would sort whole scans for nothing.
     return (
-        readings.groupBy("station", "observed_at")
+        spread(readings, "station", "observed_at")
+        .groupBy("station", "observed_at")
         .agg(
             F.max(F.struct("loaded_at", "tx", "tn")).alias("winner"),
             F.min("first_loaded_at").alias("first_loaded_at"),

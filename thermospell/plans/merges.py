@@ -9,6 +9,7 @@ from thermospell.functions.stamps import utc_date
 from thermospell.operators.cleaning import latest_versions
 from thermospell.operators.daily import DAY_KEY, DAY_SCHEMA, combine_days, days_from_readings, days_from_reports
 from thermospell.operators.joins import narrowed_to
+from thermospell.operators.spreading import input_bytes, spread
 from thermospell.operators.waves import WAVE_KEY, WAVE_SCHEMA, WAVE_VALUES, find_waves
 from thermospell.sources.snapshot_table import SnapshotTable, by_month, by_year
 from thermospell.sources.storage import checkpoint
@@ -31,6 +32,8 @@ def upsert_readings(table: SnapshotTable, readings: DataFrame) -> None:
     key, version = ["station", "observed_at"], F.struct("loaded_at", "tx", "tn")
 
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        size = input_bytes(stored) + input_bytes(readings)
+        stored, new = (spread(side, *key, size=size) for side in (stored, new))
         new = new.select(*key, version.alias("new"), F.col("first_loaded_at").alias("new_since"))
         both = stored.withColumn("old", version).join(new.hint("shuffle_hash"), key, "full")
         first_loaded_at = F.least("first_loaded_at", "new_since").alias("first_loaded_at")
