@@ -106,6 +106,32 @@ def test_a_stopped_load_leaves_no_trace_and_the_ledger_does_not_grow(spark, tmp_
     assert len(stored_files(tmp_path / "ledger")) == ledger_files
 
 
+def test_many_small_files_share_a_folder_that_later_additions_leave_alone(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path))
+    offer(spark, store.add_missing, {f"n{code}/1/kis_tot_200301": code for code in [*"abcdef", ""]})
+    before = stored_files(tmp_path / "rows")
+    assert len(before) == 1
+    offer(spark, store.add_missing, {f"n{code}/2/kis_tot_200301": code.upper() or "z" for code in [*"aghij", ""]})
+    assert stored_stations(store) == plainly_read_stations(tmp_path) == "GHIJabcdefz"
+    assert before.items() < stored_files(tmp_path / "rows").items()
+
+
+def test_a_stopped_redelivery_takes_nothing_from_the_others_in_a_shared_folder(spark, tmp_path, monkeypatch):
+    store = RawStore(spark, str(tmp_path))
+    offer(spark, store.add_newer, {f"{code}/1/kis_tot_200301": code for code in "abcdef"})
+    for again, left in (({"a/2/kis_tot_200301": "x"}, "bcdef"), ({"b/2/kis_tot_200301": ""}, "cdef")):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(RawStore, "_commit", stop)
+            offer(spark, store.add_newer, again)
+        # As if the stop had come between removing the folder and moving the new one there.
+        for path in stored_files(tmp_path / "rows"):
+            path.unlink()
+        assert stored_stations(store) == left
+    offer(spark, store.add_newer, {"a/2/kis_tot_200301": "x"})
+    assert stored_stations(store) == plainly_read_stations(tmp_path) == "cdefx"
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("ledger/saved-*/part-*")) == 0
+
+
 def test_one_late_reading_rewrites_one_bucket_of_a_large_month(spark, setting, tmp_path):
     setting(BUCKET_BYTES_SETTING, "20000")
     instants = [datetime(2003, 7, day, hour) for day in range(1, 32) for hour in range(24)]

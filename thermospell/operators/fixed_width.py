@@ -5,7 +5,7 @@ the next name's; the first starts with the line and the last runs to its end. A
 below it, up to the next header. Other lines that start with ``#`` are comments.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,17 +93,18 @@ class Archive:
         files: DataFrame | None = None,
         fields: Mapping[str, str] = READING_FIELDS,
         keep_other_fields: bool = False,
+        file_columns: Sequence[str] = ("network", "file_month"),
     ) -> DataFrame:
         """One row per data line, with ``fields`` (header name to column name) picked by name.
 
         Values are trimmed text, and null where empty or absent. If ``files`` is given, only those are
-        split, and rows carry their ``network`` and ``file_month``. With ``keep_other_fields``, the filled
+        split, and rows carry their ``file_columns``. With ``keep_other_fields``, the filled
         fields that were not asked for are kept in the map ``other_fields``.
         """
         spans, keys, strategy = self._header_lookup
         carried = []
         if files is not None:
-            carried = ["network", "file_month"]
+            carried = list(file_columns)
             spans = spans.join(files.select("file_name", *carried), "file_name")
         spans = spans.select(
             *keys,

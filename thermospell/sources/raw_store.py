@@ -1,6 +1,6 @@
 """The raw table: every field of every delivered month file, as text, by year and month."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermospell.functions.months import MonthRange
@@ -14,8 +14,17 @@ MONTH_KEY = ["network", "file_month"]
 USUAL_FIELDS = {field: field for field in READING_FIELDS}
 FIELDS_SCHEMA = "".join(f"{field} string, " for field in USUAL_FIELDS) + "other_fields map<string, string>"
 
+# A folder costs about as much as some thousands of rows. So if a load brings a month more than a few small files,
+# they share folders of about ``SHARED_FOLDER_LINES`` lines.
+FEW_FILES = 4
+SMALL_FILE_LINES = 10_000
+SHARED_FOLDER_LINES = 50_000
+
+_SHARED = "shared-"
+_FOLDER_KEY = ["file_month", "network_hash"]
 _KEYS = "network string, file_month int"
-_FILES = f"{_KEYS}, file_name string, has_rows boolean, stored_by string"
+_STARTED = f"{_KEYS}, network_hash string"
+_FILES = f"{_STARTED}, file_name string, has_rows boolean, stored_by string"
 _ROWS = f"{_KEYS}, file_name string, line_no bigint, {FIELDS_SCHEMA}, network_hash string"
 
 
@@ -27,6 +36,9 @@ class RawStore:
     A load notes there which folders it starts on, writes them, and then lists the files anew. Folders that were
     started but not listed count as absent, and the next load writes them again. The ledger alternates between two
     copies, so one is always whole and it does not grow with the loads. One job at a time may write.
+
+    Small files share folders, so the number of folders follows the rows and not the networks. Before a redelivery
+    overwrites a shared folder, its rows are saved beside the ledger, and a stop takes none from the other networks.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,17 +48,11 @@ class RawStore:
 
     def files(self) -> DataFrame:
         """The file in force for each network and month, with ``has_rows`` and ``stored_by``."""
-        loads = self._finished_loads()
-        files = self._ledger("files", loads, _FILES) if loads else empty_table(self.spark, _FILES)
-        return files.join(self._ledger("started", loads + 1), MONTH_KEY, "anti") if self._was_stopped() else files
+        return self._in_force(self._listed()).drop("network_hash")
 
     def rows(self, months: MonthRange | None = None) -> DataFrame:
         """The rows in force, with the fields of ``FIELDS_SCHEMA``."""
-        loads = self._finished_loads()
-        rows = read_months(self.spark, self._rows_path, _ROWS, months) if loads else empty_table(self.spark, _ROWS)
-        if self._was_stopped():
-            rows = lookup_join(rows, self._ledger("started", loads + 1), MONTH_KEY, ["line_no"], "anti")
-        return rows.drop("network_hash")
+        return self._filed_rows(months).drop("network_hash")
 
     def readings(self, months: MonthRange | None = None) -> DataFrame:
         """The rows in force, under the column names that cleaning expects."""
@@ -71,25 +77,85 @@ class RawStore:
 
     def load(self, archive: Archive, files: DataFrame, stored_by: str) -> None:
         """Put each of these ``files`` of ``archive`` in place of its network's month, even if it has no rows."""
-        files = checkpoint(files.select(*MONTH_KEY, "file_name", "has_rows", F.lit(stored_by).alias("stored_by")))
         number = self._finished_loads() + 1
+        files = checkpoint(self._with_folders(files, number).withColumn("stored_by", F.lit(stored_by)))
+        started = files.select(*MONTH_KEY, "network_hash")
         if self._was_stopped():
-            files.select(*MONTH_KEY).write.mode("append").parquet(self._ledger_folder("started", number))
+            saved = self._save_shared(started.unionByName(self._ledger("started", number)))
+            started.write.mode("append").parquet(self._ledger_folder("started", number))
         elif files.isEmpty():
             return
         else:
-            self._note("started", number, files.select(*MONTH_KEY))
+            saved = self._save_shared(started)
+            self._note("started", number, started)
 
-        folder = F.md5("network").alias("network_hash")
-        rows = archive.rows(files, USUAL_FIELDS, keep_other_fields=True).select("*", folder)
+        started = self._ledger("started", number)
+        rows = archive.rows(files, USUAL_FIELDS, keep_other_fields=True, file_columns=[*MONTH_KEY, "network_hash"])
+        if saved:
+            rows = rows.unionByName(lookup_join(self._saved(), started, MONTH_KEY, ["line_no"], "anti"))
         replacing_folders(month_writer(rows, "network_hash")).parquet(self._rows_path)
-        # That writer passes over the months that get no rows.
-        rowless = self._ledger("started", number).join(files.where("has_rows"), MONTH_KEY, "anti")
-        for month, network_hash in rowless.select("file_month", folder).toLocalIterator():
-            path = f"{month_folder(self._rows_path, month)}/network_hash={network_hash}"
-            if Location(self.spark, path).exists():
-                replacing(empty_table(self.spark, _ROWS).drop("network_hash").write).parquet(path)
-        self._commit(self.files().unionByName(files), number)
+        listed = self._in_force(self._listed()).unionByName(files)
+        # That writer passes over the folders that get no rows.
+        rowless = started.join(listed.where("has_rows"), _FOLDER_KEY, "anti")
+        for month, network_hash in rowless.select(*_FOLDER_KEY).distinct().toLocalIterator():
+            self._empty(f"{month_folder(self._rows_path, month)}/network_hash={network_hash}")
+        self._commit(listed, number)
+        for copy in range(2):
+            if Location(self.spark, f"{self._ledger_folder('saved', copy)}/_load").exists():
+                self._empty(self._ledger_folder("saved", copy))
+
+    def _with_folders(self, files: DataFrame, number: int) -> DataFrame:
+        """Each file with its folder: the one whose rows it replaces, a new shared one, or its network's own."""
+        replaced = self._listed().where("has_rows").select(*MONTH_KEY, "network_hash")
+        is_small = F.isnull("network_hash") & (F.col("text_lines") < SMALL_FILE_LINES)
+        lines, month = F.when(is_small, F.col("text_lines")), Window.partitionBy("file_month")
+        part = F.floor(F.sum(lines).over(month.orderBy("network")) / SHARED_FOLDER_LINES).cast("string")
+        shares = is_small & (F.count(lines).over(month) > FEW_FILES)
+        shared = F.when(shares, F.concat(F.lit(f"{_SHARED}{number}-"), part))
+        folder = F.coalesce("network_hash", shared, F.md5("network")).alias("network_hash")
+        return files.join(replaced, MONTH_KEY, "left").select(*MONTH_KEY, folder, "file_name", "has_rows")
+
+    def _save_shared(self, started: DataFrame) -> bool:
+        """Save the rows in force of the shared folders among the ``started`` ones, and say whether there are any."""
+        shared = self._listed().where(F.col("has_rows") & F.col("network_hash").startswith(_SHARED))
+        folders = shared.join(started, _FOLDER_KEY, "semi").select(*_FOLDER_KEY).distinct()
+        if not (found := folders.collect()):
+            return False
+        months, names = map(set, zip(*found))
+        near = self._filed_rows(MonthRange(min(months), max(months)))
+        near = near.where(F.col("file_month").isin(months) & F.col("network_hash").isin(names))
+        self._note("saved", self._last_noted("saved") + 1, lookup_join(near, folders, _FOLDER_KEY, ["line_no"], "semi"))
+        return True
+
+    def _saved(self) -> DataFrame:
+        return self._ledger("saved", self._last_noted("saved"), _ROWS)
+
+    def _filed_rows(self, months: MonthRange | None) -> DataFrame:
+        loads = self._finished_loads()
+        rows = read_months(self.spark, self._rows_path, _ROWS, months) if loads else empty_table(self.spark, _ROWS)
+        if not self._was_stopped():
+            return rows
+        started = self._ledger("started", loads + 1)
+        folders = started.select(*_FOLDER_KEY).distinct()
+        whole = lookup_join(rows, folders, _FOLDER_KEY, ["line_no"], "anti")
+        if self._last_noted("saved"):
+            saved = self._saved().where(months.contains(F.col("file_month")) if months else F.lit(True))
+            saved = lookup_join(saved, folders, _FOLDER_KEY, ["line_no"], "semi")
+            whole = whole.unionByName(lookup_join(saved, started, MONTH_KEY, ["line_no"], "anti"))
+        return whole.select(rows.columns)
+
+    def _listed(self) -> DataFrame:
+        loads = self._finished_loads()
+        return self._ledger("files", loads, _FILES) if loads else empty_table(self.spark, _FILES)
+
+    def _in_force(self, files: DataFrame) -> DataFrame:
+        if not self._was_stopped():
+            return files
+        return files.join(self._ledger("started", self._finished_loads() + 1), MONTH_KEY, "anti")
+
+    def _empty(self, folder: str) -> None:
+        if Location(self.spark, folder).exists():
+            replacing(empty_table(self.spark, _ROWS).drop("network_hash").write).parquet(folder)
 
     def _unless(self, offered: DataFrame, is_settled: Column) -> DataFrame:
         stored = self.files().select(*MONTH_KEY, F.struct("file_name", "has_rows").alias("stored"))
@@ -113,8 +179,10 @@ class RawStore:
     def _was_stopped(self) -> bool:
         return self._last_noted("started") > self._finished_loads()
 
-    def _ledger(self, table: str, number: int, schema: str = _KEYS) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._ledger_folder(table, number))
+    def _ledger(self, table: str, number: int, schema: str = _STARTED) -> DataFrame:
+        """Entries that name no folder mean their network's own."""
+        entries = self.spark.read.schema(schema).parquet(self._ledger_folder(table, number))
+        return entries.withColumn("network_hash", F.coalesce("network_hash", F.md5("network")))
 
     def _ledger_folder(self, table: str, number: int) -> str:
         return f"{self._ledger_path}/{table}-{number % 2}"
