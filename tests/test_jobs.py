@@ -168,6 +168,14 @@ def test_a_redelivery_follows_a_long_spell_to_its_ends_and_opens_no_far_year(spa
     assert opened and not [folder for folder in opened if "period=1999" in folder]
 
 
+def test_the_first_delivery_gets_its_waves_without_listing_the_dates_around_its_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("thermospell.plans.restatement._months_around", stop)
+    lines = lines_frame(spark, {"n/1/kis_tot_199907": month_text("1999-07-01", [31.0] * 5)})
+    layers = RestatedLayers(spark, str(tmp_path))
+    layers.apply(lines, delivered_files(lines), "test")
+    assert_rows(layers.waves.read().select("from_date", "to_date"), [(date(1999, 7, 1), date(1999, 7, 5))])
+
+
 def test_a_refresh_that_loses_rows_publishes_no_days(spark, tmp_path, monkeypatch):
     clean = medallion.clean_readings
     monkeypatch.setattr(medallion, "clean_readings", lambda raw: clean(raw, "other"))

@@ -10,7 +10,7 @@ from thermospell.operators.deliveries import lines_of
 from thermospell.operators.fixed_width import Archive
 from thermospell.operators.joins import lookup_join
 from thermospell.operators.rules import STANDARD_RULES
-from thermospell.operators.waves import find_spells, is_wave
+from thermospell.operators.waves import find_spells, find_waves, is_wave
 from thermospell.plans.merges import apply_wave_changes, wave_changes, wave_table
 from thermospell.sources.raw_store import MONTH_KEY, RawStore
 from thermospell.sources.snapshot_table import SnapshotTable, by_month
@@ -72,7 +72,11 @@ class RestatedLayers:
         """Only spells that include or border one of the ``days`` can have changed.
 
         They are looked for in the months around these days, and twice as far out each time that one runs on.
+        While no file is in force, there is nothing to spare, and all waves are found in one pass over the days.
         """
+        if self.raw.files().isEmpty():
+            self.waves.replace(find_waves(self.daily.read()))
+            return
         reach = 1
         covered = checkpoint(_months_around(days, reach))
         while True:
