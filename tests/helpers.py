@@ -3,6 +3,7 @@
 import io
 import math
 import tarfile
+import uuid
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -128,6 +129,24 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_tasks(spark, action):
+    """The number of tasks in the largest stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return most_tasks_of_group(spark, group)
+
+
+def most_tasks_of_group(spark, group):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

@@ -13,9 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermospell.sources.storage import Location
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _LISTING = pa.schema({"file_name": pa.string(), "folder": pa.string(), "path": pa.string(), "size": pa.int64()})
 
 
+def prefer_few_listing_tasks(spark: SparkSession) -> None:
+    """Have the session list many paths with a few tasks a core, unless it names a number itself.
+
+    By default Spark starts a task for each path, and each sends the driver far more than the names that it found.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, str(4 * spark.sparkContext.defaultParallelism))
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system for one of Spark's URIs, and the path on it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from thermospell.functions.months import MonthRange, year_of_code
+from thermospell.sources.listings import prefer_few_listing_tasks
 from thermospell.sources.storage import Location, empty_table
 
 
@@ -36,6 +37,7 @@ def read_months(spark: SparkSession, path: str, schema: str, months: MonthRange
     folders = list(_folders_of(spark, path, months)) if months else [path]
     if not folders:
         return empty_table(spark, schema)
+    prefer_few_listing_tasks(spark)
     reader = spark.read.schema(f"{schema}, year int, month int").option("basePath", path)
     return reader.parquet(*folders).drop("year", "month")
 
