@@ -7,6 +7,7 @@ import pytest
 from tests import helpers
 from thermospell.sources.listings import LISTING_TASKS_SETTING
 from thermospell.sources.month_tables import read_months
+from thermospell.streaming.job import file_stream
 
 
 @pytest.fixture
@@ -22,3 +23,12 @@ def test_the_folders_of_a_month_do_not_get_a_task_each(spark, tmp_path, many):
     pq.write_to_dataset(rows, tmp_path, ["year", "month", "part"])
     assert helpers.most_tasks(spark, lambda: read_months(spark, str(tmp_path), "id bigint")) < many
     assert read_months(spark, str(tmp_path), "id bigint").count() == many
+
+
+def test_the_new_files_of_a_stream_do_not_get_a_task_each(spark, tmp_path, many):
+    inbox, counts = helpers.write_files(tmp_path / "inbox", {f"file{n}": ["line"] for n in range(many)}), []
+    writer = file_stream(spark).text(inbox).writeStream.foreachBatch(lambda batch, _: counts.append(batch.count()))
+    stream = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    stream.awaitTermination()
+    assert counts == [many]
+    assert helpers.most_tasks_of_group(spark, str(stream.runId)) < many
