@@ -4,6 +4,8 @@ import re
 from math import ceil
 from pathlib import Path
 
+import pytest
+
 from tests import helpers
 from thermospell.operators.spreading import TASK_INPUT_SETTING
 from thermospell.queries.catalog import all_queries
@@ -34,6 +36,20 @@ def test_records_are_compared_in_as_many_tasks_as_the_reports_need(spark, settin
     assert shuffle_widths(all_queries()["record_days"](spark, sample_dir))[0] == tasks
 
 
+@pytest.mark.parametrize("name", ["record_days", "daily_anomalies"])
+def test_reports_are_packed_after_a_shuffle_and_not_held_in_the_scan(spark, setting, sample_dir, name):
+    tasks = ask_for_small_tasks(spark, setting, sample_dir, "daily_reports")
+    result = all_queries()[name](spark, sample_dir)
+    assert shuffle_widths(result) == [tasks, tasks]
+    assert "Aggregate" not in helpers.plan_of(result).rpartition("Exchange")[2]
+
+
+def test_the_scan_of_very_many_reports_feeds_a_shuffle_that_needs_no_sort(spark, setting, sample_dir):
+    setting(TASK_INPUT_SETTING, "100")
+    by_station, by_block = shuffle_widths(all_queries()["record_days"](spark, sample_dir))
+    assert by_station > by_block == 200
+
+
 def test_history_is_delivered_without_a_write_that_sorts_it(spark, sample_dir, monkeypatch):
     writer, sorted_tables = type(spark.range(0).write), []
     partition = writer.partitionBy

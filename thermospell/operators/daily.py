@@ -1,6 +1,6 @@
 """Daily series: one row per ``station`` and ``obs_date``, with ``daily_max`` and ``daily_min``.
 
-These aggregations combine rows before the shuffle. However many rows a station has, it is left with at
+These aggregations combine rows before a station is gathered. However many rows it has, it is left with at
 most 366 a year, which is why later steps can safely use a window over a whole station.
 """
 

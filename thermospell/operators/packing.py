@@ -1,14 +1,14 @@
 """Daily series packed into arrays: a row holds a ``station``'s values for the dates from ``first_date`` on.
 
-A station sends about one report a day, so grouping by station and date combines next to nothing before the
-shuffle. Grouping by station and *block* of days, with one aggregate for each day of the block, gives the
-same values in a fraction of the rows. Series travel in that form and are unpacked after the last shuffle.
+A station sends about one report a day, so grouping by station and date combines next to nothing. Grouping by
+station and *block* of days, with one aggregate for each day of the block, gives the same values in a fraction
+of the rows. Series travel on in that form and are unpacked after the last shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermospell.operators.spreading import spread
+from thermospell.operators.spreading import spread, spread_scan
 
 BLOCK_DAYS = 16
 # Packed years are all this long, so they drift against the calendar by a day in four years.
@@ -39,16 +39,18 @@ def dates_with(values: str) -> Column:
 def pack_blocks(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Pack rows with a ``station`` and an ``obs_date`` into blocks, leaving out those without a date.
 
-    Each keyword names a column, and the SQL aggregate that combines its values of one date.
+    Each keyword names a column, and the SQL aggregate that combines its values of one date. Rows are combined only
+    after a shuffle that is sized by the input, as a scan task would hold all blocks of its files in a hash table.
     """
     arrays = []
     for column, aggregate in aggregates.items():
         slots = ", ".join(f"{aggregate}({column}) FILTER (WHERE slot = {slot})" for slot in range(BLOCK_DAYS))
         arrays.append(F.expr(f"array({slots})").alias(column))
+    day = F.col("obs_date")
     return (
-        rows.where(F.col("obs_date").isNotNull())
-        .withColumn("slot", _day_in_year(F.col("obs_date")) % BLOCK_DAYS)
-        .groupBy("station", F.date_sub("obs_date", "slot").alias("first_date"))
+        spread_scan(rows.where(day.isNotNull()), "station", block_start(day))
+        .withColumns({"first_date": block_start(day), "slot": _day_in_year(day) % BLOCK_DAYS})
+        .groupBy("station", "first_date")
         .agg(*arrays)
     )
 

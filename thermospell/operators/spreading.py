@@ -6,23 +6,33 @@ partitions. Rows that are unpacked, multiplied or sorted after a shuffle take ma
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TASK_INPUT_SETTING = "spark.thermospell.taskInputBytes"
 DEFAULT_TASK_INPUT = 2 * 1024 * 1024
+UNSORTED_WIDTH_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
-def spread(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, size: int | None = None) -> DataFrame:
     """Shuffle by ``keys``, with a task for every few megabytes of ``size``: by default, the rows' ``input_bytes``.
 
     An input too small to give each core such a task is left to adaptive execution.
     """
     spark = rows.sparkSession
-    per_task = int(spark.conf.get(TASK_INPUT_SETTING, str(DEFAULT_TASK_INPUT)))
-    tasks = ceil((input_bytes(rows) if size is None else size) / per_task)
+    tasks = ceil((input_bytes(rows) if size is None else size) / _task_input(spark))
     return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*keys)
 
 
+def spread_scan(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` rows straight from a scan, whose tasks are as large as the files make them and so must hold nothing.
+
+    The shuffle gets no wider than Spark writes without first sorting a task's rows in memory.
+    """
+    spark = rows.sparkSession
+    widest = int(spark.sparkContext.getConf().get(UNSORTED_WIDTH_SETTING, "200"))
+    return spread(rows, *keys, size=min(input_bytes(rows), widest * _task_input(spark)))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are computed from. This runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -30,5 +40,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(source.relation().sizeInBytes() for source in sources if _is_file_source(source))
 
 
+def _task_input(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_INPUT_SETTING, str(DEFAULT_TASK_INPUT)))
+
+
 def _is_file_source(source) -> bool:
     return source.nodeName() == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation"
