@@ -2,12 +2,15 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_rows, rows_of, stored_files
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, corpus_sql, docs_frame, odd_docs, prose
 from thermospell.llm import holders, queries
 from thermospell.llm.chaining import Anchor, align_chain, chain_scores, collinear_chains
+from thermospell.llm.flanks import FlankAligner
 from thermospell.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
 
 
@@ -121,6 +124,47 @@ def test_surroundings_that_outgrow_the_corpus_are_compared_in_passes(spark, monk
     assert len(sizes) > 1 and max(sizes) <= 150_000
 
 
+def test_more_copies_of_a_phrase_add_no_surroundings_to_compare(spark, monkeypatch):
+    counts, compare = [], holders._matches
+    monkeypatch.setattr(holders, "_matches", lambda rows, *rest: counts.append(rows.count()) or compare(rows, *rest))
+    for copies in (2, 30):
+        # Made up for the test: copies of a chant, a short quotation of it, and the chant in ever new surroundings.
+        chant, quotation = "la di " * 40, f"{prose('a', 30)} la di la di la di {prose('b', 30)}"
+        texts = [*[chant] * copies, quotation, *(f"#{number} {chant}" for number in range(copies))]
+        found = find_repeated_passages(docs_frame(spark, list(enumerate(texts))))
+        plain = [(number, 0, 0, 80, 0, 80, 1.0) for number in range(1, copies)]
+        assert_rows(found, plain + [(copies + 1 + number, 0, 1, 81, 0, 80, 1.0) for number in range(copies)])
+    assert counts == [counts[0]] * 2
+
+
+def shared_ends(flank, other):
+    """Both lengths and the edits wherever two flanks end on the same word."""
+    lengths = product(range(1, len(flank) + 1), range(1, len(other) + 1))
+    ends = [(0, 0), *((a, b) for a, b in lengths if flank[a - 1] == other[b - 1])]
+    return [(a, b, edit_distance(flank[:a], other[:b])) for a, b in ends]
+
+
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 1.0])
+def test_holders_fit_exactly_where_the_edit_distance_allows(similarity):
+    draw, aligner = random.Random(7), FlankAligner(10, similarity, 3)
+    rows, expected = [], []
+    for group in range(150):
+        # Made up for the test: flanks that go on with the seed's word for a while, and then with a few others.
+        flanks = [[1] * draw.randrange(6) + draw.choices(range(1, 6), k=draw.randrange(13)) for _ in range(4)]
+        for doc, sides in enumerate((flanks[:2], flanks[2:]), 2 * group):
+            left, right = (side + [0] * (aligner.reach - len(side)) for side in sides)
+            words = np.array([*left[::-1], 1, 1, 1, *right], np.uint16) * 9973
+            place = {"doc_id": doc, "doc": doc, "start": 0, "words": words.tobytes()}
+            rows.append({"group": group, "asks": True, "offers": True, **place})
+        sides = ([end for end in shared_ends(flanks[2 + n], flanks[n]) if end[2] <= aligner.most_edits] for n in (0, 1))
+        spans = ((a + x + 3, b + y + 3, c + z) for (a, b, c), (x, y, z) in product(*sides))
+        if any(own >= 10 and edits <= (1 - similarity) * max(own, other) + 1e-9 for own, other, edits in spans):
+            expected.append(2 * group + 1)
+    fits = holders._first_fits([pa.RecordBatch.from_pylist(rows)], aligner)
+    assert sorted(doc for batch in fits for doc in batch["doc"].to_pylist()) == expected
+    assert 0 < len(expected) < 150
+
+
 def test_only_the_passages_stay_on_disk(spark, shared_dir):
     found = find_repeated_passages(docs_frame(spark, quoted_and_copied(1)))
     assert {path.as_uri() for path in stored_files(shared_dir)} == set(found.inputFiles())
