@@ -8,10 +8,12 @@ import pytest
 
 from tests.helpers import assert_rows, rows_of, stored_files
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, corpus_sql, docs_frame, odd_docs, prose
-from thermospell.llm import holders, queries
+from thermospell.llm import buckets, holders, queries
 from thermospell.llm.chaining import Anchor, align_chain, chain_scores, collinear_chains
+from thermospell.llm.code_sets import TILE_SETS, CodeSets
 from thermospell.llm.flanks import FlankAligner
 from thermospell.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
+from thermospell.llm.seeds import MATCH, minimizers, repeated_seeds
 
 
 def edit_distance(first, second):
@@ -165,6 +167,54 @@ def test_holders_fit_exactly_where_the_edit_distance_allows(similarity):
     assert 0 < len(expected) < 150
 
 
+@pytest.mark.parametrize("count", [0, 1, 9, 16, 30, 200])
+def test_bit_tables_count_the_held_codes_as_sets_do(count):
+    draw = np.random.default_rng(count)
+    members, codes = draw.integers(0, 70, (600, 2, 15), np.uint16), draw.integers(0, 70, (30, 40), np.uint16)
+    sets, tiles = [set(row.ravel().tolist()) - {0} for row in members], np.arange(40) % 3
+    expected = [
+        (column, number)
+        for (column, own), (number, held) in product(enumerate(codes.T.tolist()), enumerate(sets))
+        if number // TILE_SETS == tiles[column] and sum(code in held for code in own) >= count
+    ]
+    assert list(zip(*CodeSets(members).holding(count, codes, tiles))) == expected
+
+
+def test_a_holder_finds_its_first_source_among_thousands():
+    # Made up for the test: random words around one seed, and a few rows that copy an earlier one with edits.
+    aligner, sources = FlankAligner(50, 0.8, 5), {256: 255, 700: 0, 1500: 512, 2999: 512}
+    words = np.random.default_rng(1).integers(1, 2**16, (3000, 195), np.uint16)
+    for copy, source in sources.items():
+        words[copy] = np.where(np.arange(195) % 10, words[source], 7)
+    words[:, 95:100] = range(1, 6)
+    seat = {"group": 0, "asks": True, "offers": True, "start": 0}
+    rows = [{**seat, "doc_id": doc, "doc": doc, "words": row.tobytes()} for doc, row in enumerate(words)]
+    fits = pa.Table.from_batches(holders._first_fits([pa.RecordBatch.from_pylist(rows)], aligner))
+    assert sorted(zip(fits["doc"].to_pylist(), fits["source"].to_pylist())) == list(sources.items())
+
+
+def test_seeds_reach_their_first_occurrences_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_RECORDS", 2000)
+    # Made up for the test: texts of rare words and one frequent one, with negative, repeated and null ids.
+    draw, rows, places = random.Random(2), [], defaultdict(list)
+    for number in range(500):
+        doc_id, doc = number // 2 - 100 if number % 7 else None, draw.getrandbits(64) - 2**63
+        words = [f"w{draw.randrange(20_000)}" if start % 20 else "often" for start in range(100)]
+        rows.append((doc_id, doc, " ".join(words).encode()))
+        for start, word in enumerate(words):
+            places[word].append((doc_id is None, doc_id or 0, doc, start))
+    shared = [sorted(own) for own in places.values() if len({place[2] for place in own}) > 1]
+    expected = sorted((*place[2:], *first[2:]) for first, *later in shared for place in later)
+
+    texts = spark.createDataFrame(rows, "doc_id bigint, doc bigint, text binary")
+    matches, n_buckets = repeated_seeds(texts, minimizers(1, 1), 1)
+    (packed,) = matches.toArrow().combine_chunks().to_batches()
+    assert sorted(buckets.records_of(packed, MATCH)[["doc", "start", "source", "source_start"]].tolist()) == expected
+    # A task sends a bucket one row for its rare seeds, and one for its frequent ones.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks < n_buckets and len(packed) <= 2 * tasks * n_buckets < len(expected) / 20
+
+
 def test_only_the_passages_stay_on_disk(spark, shared_dir):
     found = find_repeated_passages(docs_frame(spark, quoted_and_copied(1)))
     assert {path.as_uri() for path in stored_files(shared_dir)} == set(found.inputFiles())
